@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions import arrays
 from tallyforge.functions.arrays import to_matrix
-from tallyforge.runtime import map_partition_batches, reduce_in_tree
+from tallyforge.runtime import map_partition_batches, merge_in_tree
 
 # Count, mean, sum of centred outer products, and minimum.
 Partial = tuple[int, np.ndarray, np.ndarray, np.ndarray]
@@ -35,7 +35,7 @@ def moments_by(rows: DataFrame, vector: Column | str, group: Column | str) -> di
     partials = map_partition_batches(rows.select(group, vector), _summarize)
     return {
         key: Moments(count, mean, scatter / count, minimum)
-        for key, (count, mean, scatter, minimum) in reduce_in_tree(partials, _merge_groups).items()
+        for key, (count, mean, scatter, minimum) in merge_in_tree(partials, {}, _merge_groups).items()
     }
 
 

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import TypeVar
 
 import pyarrow as pa
@@ -92,7 +93,7 @@ def map_partition_batches(rows: DataFrame, convert: Callable[[Iterator[pa.Record
     return rows.mapInArrow(pack, "item binary").rdd.map(lambda row: pickle.loads(row[0]))
 
 
-def reduce_in_tree(partials: RDD, merge: Callable[[T, T], T]) -> T:
-    """Merge one partial result per partition, in as many levels as keep the inputs of each merge few."""
+def merge_in_tree(partials: RDD, nothing: T, merge: Callable[[T, T], T]) -> T:
+    """Merge the partitions' partial results, in as many levels as keep the inputs of each merge few."""
     depth = math.ceil(math.log(max(partials.getNumPartitions(), 2), TREE_FAN_IN))
-    return partials.reduce(merge) if depth == 1 else partials.treeReduce(merge, depth)
+    return reduce(merge, partials.collect(), nothing) if depth == 1 else partials.treeAggregate(nothing, merge, merge, depth)

@@ -69,8 +69,8 @@ def follow_daily_hosts(
     def update(batch: DataFrame, _batch_id: int) -> None:
         changed = materialize(batch)
         host_days.upsert(changed.sortWithinPartitions("log_date"))
-        first, last = changed.agg(F.min("log_date"), F.max("log_date")).collect()[0]
-        touched = host_days.read().where(F.col("log_date").between(first, last))
+        dates = changed.selectExpr("CAST(collect_set(log_date) AS array<string>)").collect()[0][0]
+        touched = host_days.read().where(F.col("log_date").isin(dates))
         daily.upsert(touched.groupBy("log_date").agg(F.sum("requests").alias("requests"), F.count("*").alias("hosts")))
 
     return start(counts, update, f"{output}/_checkpoints/daily_hosts", every)
