@@ -7,12 +7,15 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SHORT_MAP = 200
+
 
 def computed_once(value: Column) -> Column:
     """``value``, as a column that later filters refer to instead of computing it again.
 
     Catalyst moves a filter below the projection that it reads by copying the projection's expression into it. That
-    doubles the cost of a regular expression or a long parse. It does not move filters below a generator.
+    doubles the cost of a regular expression or a long parse, or runs it before the rows are spread over the cores.
+    Catalyst does not move filters below a generator.
     """
     return F.explode(F.array(value))
 
@@ -48,10 +51,13 @@ def squared_distance(left: Column | str, right: Column | str) -> Column:
     return total(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)))
 
 
-def sparse_dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product of two maps from key to weight; 0 if either is null."""
-    products = F.map_zip_with(left, right, lambda _, a, b: F.coalesce(a * b, F.lit(0.0)))
-    return F.coalesce(total(F.map_values(products)), F.lit(0.0))
+def sparse_dot(left: str, right: str) -> Column:
+    """The dot product of two columns that map keys to weights; 0 if either is null."""
+    a, b = f"`{left}`", f"`{right}`"
+    # Spark finds a key by scanning the map. That beats zipping for short maps but is quadratic for two long ones.
+    scanned = f"aggregate(array_intersect(map_keys({a}), map_keys({b})), 0D, (sum, key) -> sum + {a}[key] * {b}[key])"
+    zipped = f"aggregate(map_values(map_zip_with({a}, {b}, (key, x, y) -> nvl(x * y, 0D))), 0D, (sum, xy) -> sum + xy)"
+    return F.expr(f"coalesce(IF(least(size({a}), size({b})) <= {SHORT_MAP}, {scanned}, {zipped}), 0D)")
 
 
 def with_products(values: Column | str) -> Column:
@@ -59,28 +65,16 @@ def with_products(values: Column | str) -> Column:
     return F.concat(values, F.flatten(F.transform(values, lambda a: F.transform(values, lambda b: a * b))))
 
 
-def value_counts(values: Column | str) -> Column:
-    """The distinct values of an array in ascending order, as ``array<struct<value, count>>``."""
-
-    def count_runs(ordered: Column) -> Column:
-        def run(ends: Column) -> Column:
-            return F.transform(
-                ends,
-                lambda end, k: F.struct(
-                    F.get(ordered, end).alias("value"),
-                    (end - F.coalesce(F.get(ends, k - 1), F.lit(-1))).alias("count"),
-                ),
-            )
-
-        last_of_run = F.transform(ordered, lambda value, i: F.when(~value.eqNullSafe(F.get(ordered, i + 1)), i))
-        return _let(F.array_compact(last_of_run), run)
-
-    return _let(F.sort_array(values), count_runs)
-
-
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with the value computed once, however often the body's lambdas use it."""
-    return F.get(F.transform(F.array(value), body), 0)
+def value_counts(values: str) -> Column:
+    """The distinct values of an array column in ascending order, as ``array<struct<value, count>>``."""
+    # Mapping over an array of one element gives that element a name, so that it is computed only once.
+    return F.expr(
+        f"""transform(array(sort_array(`{values}`)), ordered ->
+            transform(array(array_compact(transform(ordered, (v, i) -> IF(v <=> get(ordered, i + 1), NULL, i)))), ends ->
+                transform(ends, (last, k) -> struct(ordered[last] AS value, last - coalesce(get(ends, k - 1), -1) AS count))
+            )[0]
+        )[0]"""
+    )
 
 
 def to_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:

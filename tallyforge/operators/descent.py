@@ -1,10 +1,15 @@
-"""What the linear and the logistic model share: the descent schedule and the choice among candidates."""
+"""How weights move between two passes over the data, and how the best of several models is chosen."""
 
 import math
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+
 STARTING_INTERCEPT = 1.0
+REMEMBERED_STEPS = 20
+MAX_PASSES = 1000
 
 
 @dataclass(frozen=True)
@@ -24,6 +29,46 @@ class Descent:
         return weights - (weights * self.l2 + gradient) * (self.step / math.sqrt(iteration))
 
 
+def minimize(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], curvature: np.ndarray, convexity: float, tolerance: float
+) -> np.ndarray:
+    """L-BFGS from zero for a positive objective, given as value and gradient, and a guess at its ``curvature`` per weight.
+
+    A function that curves by at least ``convexity`` everywhere lies at most ``|gradient|^2 / (2 * convexity)`` above its
+    minimum. The search ends when that is within the share ``tolerance`` of its value.
+    """
+    if convexity <= 0:
+        raise ValueError("Convergence can only be proven under a positive penalty.")
+    weights, history, length = np.zeros(len(curvature)), deque(maxlen=REMEMBERED_STEPS), 1.0
+    value, gradient = objective(weights)
+    for _ in range(MAX_PASSES):
+        if gradient @ gradient / (2 * convexity) <= tolerance * value:
+            return weights
+        step = -length * _newton_estimate(gradient, history, curvature)
+        new_value, new_gradient = objective(weights + step)
+        if new_value <= value + 1e-4 * gradient @ step:
+            history.append((step, new_gradient - gradient))
+            weights, value, gradient, length = weights + step, new_value, new_gradient, 1.0
+        else:
+            length /= 4
+    raise ArithmeticError(f"No convergence in {MAX_PASSES} passes.")
+
+
+def _newton_estimate(gradient: np.ndarray, history: Sequence[tuple], curvature: np.ndarray) -> np.ndarray:
+    """The inverse Hessian times the gradient, as past steps and their changes of the gradient suggest (Nocedal, 1980)."""
+    direction, amounts = gradient.copy(), []
+    for step, change in reversed(history):
+        amounts.append(step @ direction / (step @ change))
+        direction -= amounts[-1] * change
+    direction /= curvature
+    if history:
+        step, change = history[-1]
+        direction *= step @ change / (change @ (change / curvature))
+    for (step, change), amount in zip(history, reversed(amounts)):
+        direction += (amount - change @ direction / (step @ change)) * step
+    return direction
+
+
 def finite_or_none(value: float | None) -> float | None:
     return float(value) if value is not None and math.isfinite(value) else None
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.operators import similarity, tfidf
+from tallyforge.operators.candidates import common_tokens, count_candidates
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.similarity import PAIR, SIDES
 from tallyforge.runtime import materialize, run_concurrently, table_of_rows
@@ -37,17 +38,6 @@ def sides(rows: DataFrame) -> list[DataFrame]:
     return [rows.where(F.col("catalog_name") == side) for side in SIDES]
 
 
-def _fingerprinted(vectors: DataFrame) -> DataFrame:
-    return vectors.withColumn("fingerprint", F.expr("unhex(sha2(concat(catalog_name, to_json(terms)), 256))"))
-
-
-def _without_copies(vectors: DataFrame) -> DataFrame:
-    """One row for each group of equal vectors in a catalog, under its smallest id, with the number of ``copies``."""
-    groups = _fingerprinted(vectors).groupBy("catalog_name", "fingerprint")
-    kept = [F.min("record_id").alias("record_id"), F.first("terms").alias("terms"), F.count("*").alias("copies")]
-    return materialize(groups.agg(*kept))
-
-
 def _bin() -> Column:
     # Rounding first keeps a similarity of 0.29, which is a little less in binary, out of bin 28.
     return F.expr("int(floor(round(100 * similarity, 7)))").alias("bin")
@@ -92,7 +82,7 @@ def score_histogram(corpus: Corpus, gold: DataFrame) -> DataFrame:
 
     Gold pairs that are no candidates are in bin 0. Nearly all candidates are too, so they are counted but not scored.
     """
-    spark, (shop, feed) = gold.sparkSession, sides(_without_copies(corpus.vectors))
+    spark, (shop, feed) = gold.sparkSession, sides(similarity.without_copies(corpus.vectors))
 
     def above_zero() -> dict[int, int]:
         pairs = similarity.similar_pairs(shop, feed, 0.01, carry=["copies"])
@@ -103,7 +93,7 @@ def score_histogram(corpus: Corpus, gold: DataFrame) -> DataFrame:
         return scored.groupBy(_bin()).agg(F.expr("count(*) AS gold"), F.expr("count_if(similarity > 0) AS met")).collect()
 
     candidates, labelled, total = run_concurrently(
-        spark, above_zero, gold_bins, lambda: similarity.count_candidates(shop, feed, corpus.frequencies)
+        spark, above_zero, gold_bins, lambda: count_candidates(shop, feed, common_tokens(corpus.frequencies))
     )
     candidates[0] = total - sum(candidates.values())
     gold_pairs, gold_candidates = ({row.bin: row[name] for row in labelled} for name in ("gold", "met"))
@@ -149,18 +139,15 @@ def label_links(corpus: Corpus, gold: DataFrame, threshold_pct: int) -> DataFram
 
 def mutual_best_matches(corpus: Corpus) -> DataFrame:
     """Every feed record's best shop record, and whether the choice is ``mutual``. Copies are matched only once."""
-    distinct = _without_copies(corpus.vectors)
+    distinct = similarity.without_copies(corpus.vectors)
     shop, feed = sides(distinct)
     chosen, returned = run_concurrently(
         distinct.sparkSession,
         lambda: materialize(similarity.best_matches(feed, shop).toDF("record_id", "shop_id", "similarity")),
         lambda: materialize(similarity.best_matches(shop, feed).selectExpr("probe_id AS shop_id", "target_id AS back")),
     )
-    per_group = lookup(chosen, returned, ["shop_id"]).join(feed.select("record_id", "fingerprint", "copies"), "record_id")
-    members = _fingerprinted(sides(corpus.vectors)[1]).select("record_id", "fingerprint")
-    matched = lookup(members, materialize(per_group.drop("record_id")), ["fingerprint"], uses="copies")
-    return (
-        sides(corpus.tokenized)[1]
-        .join(matched, "record_id", "left")
-        .selectExpr("record_id AS feed_id", "shop_id", "coalesce(similarity, 0) AS similarity", "back <=> record_id AS mutual")
+    matched = similarity.for_all_copies(lookup(chosen, returned, ["shop_id"]), feed, sides(corpus.vectors)[1])
+    every_record = sides(corpus.tokenized)[1].join(matched, "record_id", "left")
+    return every_record.selectExpr(
+        "record_id AS feed_id", "shop_id", "coalesce(similarity, 0) AS similarity", "back <=> record_id AS mutual"
     )

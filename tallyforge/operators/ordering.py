@@ -1,5 +1,6 @@
 """Ranks, running totals and "latest wins" without sorting a whole table in one task."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,28 +31,24 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str = "line_id")
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, first: int = 0, totals: Sequence[str] = ()) -> DataFrame:
-    """Number all rows without gaps in a total ``order``; add ``running_<column>`` for each column in ``totals``.
+    """Number all rows without gaps in a total ``order``; add ``running_<column>`` for each integer column in ``totals``.
 
     The rows are sorted into ranges, one per shuffle partition. Each range is numbered and summed by itself and then
-    shifted by what the ranges before it hold, which is a table of one row per partition.
+    shifted by what the ranges before it hold. Only those shifts, one row per partition, are collected.
     """
-    places = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    ranges = materialize(rows.orderBy(*order).withColumns(places))
-
-    def before(amount: str) -> str:
-        return f"coalesce(sum({amount}) OVER (ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
-
-    def within(amount: str) -> str:
-        return f"sum({amount}) OVER (PARTITION BY _range ORDER BY _position ROWS UNBOUNDED PRECEDING)"
-
-    sizes = ranges.groupBy("_range").agg(
-        F.expr("count(*) AS _rows"), F.expr("min(_position) AS _start"), *(F.sum(c).alias(c) for c in totals)
-    )
-    shifts = sizes.selectExpr(
-        "_range", f"{before('_rows')} - _start AS _shift", *(f"{before(c)} AS _before_{c}" for c in totals)
-    )
-    return ranges.join(F.broadcast(shifts), "_range").selectExpr(
+    placed = rows.orderBy(*order).selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id")
+    ranges = materialize(placed)
+    sizes = ranges.groupBy("_range").agg(F.expr("min(_id)"), F.expr("count(*)"), *map(F.sum, totals)).collect()
+
+    shifts, before = {}, [first] + [0] * len(totals)
+    for index, lowest_id, *amounts in sorted(sizes):
+        shifts[index] = [before[0] - lowest_id, *before[1:]]
+        before = [so_far + amount for so_far, amount in zip(before, amounts)]
+    by_range = json.dumps([shifts.get(index, []) for index in range(max(shifts, default=0) + 1)])
+
+    within = "OVER (PARTITION BY _range ORDER BY _id ROWS UNBOUNDED PRECEDING)"
+    return ranges.selectExpr("*", f"from_json('{by_range}', 'array<array<bigint>>')[_range] AS _shift").selectExpr(
         *rows.columns,
-        f"_position + _shift + {first} AS {name}",
-        *(f"_before_{c} + {within(c)} AS running_{c}" for c in totals),
+        f"_id + _shift[0] AS {name}",
+        *(f"_shift[{k}] + sum({column}) {within} AS running_{column}" for k, column in enumerate(totals, start=1)),
     )

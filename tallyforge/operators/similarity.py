@@ -1,15 +1,12 @@
-"""Exact cosine joins between the records of a shop and of a feed.
+"""Exact cosine searches between the records of a shop and of a feed, without forming all pairs that share a token.
 
-The pairs that share a token grow with the square of its frequency. Only :func:`shared_tokens` and
-:func:`similarity_join`, whose result they are, form all of them. The other operators use a bound: if ``t`` is the
-rarest token that two records share, everything they share lies at or before ``t``, so by Cauchy-Schwarz their cosine is
-at most the product of their two reaches at ``t`` (Bayardo et al., 2007; Anastasiu and Karypis, 2014). Common tokens come
-first and weigh little, so they seldom have the reach to be joined on. No result is approximate.
+They rest on a bound. If ``t`` is the rarest token that two records share, everything they share lies at or before ``t``,
+so by Cauchy-Schwarz their cosine is at most the product of their two reaches at ``t`` (Bayardo et al., 2007; Anastasiu
+and Karypis, 2014). Common tokens come first and weigh little, so they seldom have the reach to be joined on.
 
-Unless stated otherwise, inputs are ``(record_id, terms)`` rows from :func:`tallyforge.operators.tfidf.unit_vectors`.
+Inputs are ``(record_id, terms)`` rows from :func:`tallyforge.operators.tfidf.unit_vectors`, stored or materialized.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,8 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.arrays import computed_once, sparse_dot
 from tallyforge.operators.joins import lookup, tiled_join
-from tallyforge.runtime import map_concurrently, materialize
-from tallyforge.settings import ROWS_PER_KEY
+from tallyforge.runtime import materialize
 
 PAIR = ["shop_id", "feed_id"]
 SIDES = ("shop", "feed")
@@ -26,7 +22,6 @@ SIDES = ("shop", "feed")
 # Similarities are compared to this many decimals; the bounds leave room for that rounding.
 DECIMALS = 9
 SLACK = 2e-9
-MAX_COMMON_TOKENS = 1000
 
 
 def _postings(vectors: DataFrame, side: str, *fields: str) -> DataFrame:
@@ -34,17 +29,22 @@ def _postings(vectors: DataFrame, side: str, *fields: str) -> DataFrame:
     return terms.selectExpr("token", f"record_id AS {side}_id", *(f"{field} AS {side}_{field}" for field in fields))
 
 
-def shared_tokens(shop_index: DataFrame, feed_index: DataFrame) -> DataFrame:
-    """Every pair with a token in common, and those tokens in order. Inputs are ``(token, record_id)`` rows."""
-    sides = (index.selectExpr("token", f"record_id AS {side}_id") for index, side in zip((shop_index, feed_index), SIDES))
-    pairs = tiled_join(*sides, ["token"]).groupBy(*PAIR).agg(F.expr("sort_array(collect_list(token)) AS shared_tokens"))
-    return pairs.withColumn("shared_count", F.size("shared_tokens"))
+def _fingerprinted(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn("fingerprint", F.expr("unhex(sha2(concat(catalog_name, to_json(terms)), 256))"))
 
 
-def similarity_join(shop: DataFrame, feed: DataFrame) -> DataFrame:
-    """The cosine of every pair with a token in common. All other pairs score 0."""
-    products = tiled_join(_postings(shop, "shop", "unit"), _postings(feed, "feed", "unit"), ["token"])
-    return products.groupBy(*PAIR).agg(F.expr("sum(shop_unit * feed_unit) AS similarity"))
+def without_copies(vectors: DataFrame) -> DataFrame:
+    """One row for each group of equal vectors in a catalog, under its smallest id, with the number of ``copies``."""
+    groups = _fingerprinted(vectors).groupBy("catalog_name", "fingerprint")
+    kept = [F.min("record_id").alias("record_id"), F.first("terms").alias("terms"), F.count("*").alias("copies")]
+    return materialize(groups.agg(*kept))
+
+
+def for_all_copies(results: DataFrame, distinct: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Hand each row of ``results``, which belongs to a ``record_id`` of ``distinct``, to all of that record's copies."""
+    per_group = distinct.select("record_id", "fingerprint", "copies").join(results, "record_id").drop("record_id")
+    members = _fingerprinted(vectors).select("record_id", "fingerprint")
+    return lookup(members, materialize(per_group), ["fingerprint"], uses="copies").select(*results.columns)
 
 
 def score_pairs(
@@ -106,38 +106,3 @@ def total_similarity(shop: DataFrame, feed: DataFrame) -> float:
         for vectors, side in zip((shop, feed), SIDES)
     )
     return shop_sums.join(feed_sums, "token").selectExpr("coalesce(sum(shop * feed), 0)").collect()[0][0]
-
-
-def count_candidates(shop: DataFrame, feed: DataFrame, frequencies: DataFrame) -> int:
-    """The number of pairs with a token in common, where each input row stands for ``copies`` records.
-
-    Pairs that share one of the commonest tokens are counted at the first of those that they share. All records with the
-    same common tokens before it behave alike there, so whole groups are multiplied instead of paired. Only the pairs
-    that share nothing but rarer tokens are formed.
-    """
-    spark = shop.sparkSession
-    beyond = frequencies.orderBy(F.desc("df")).select("df").take(MAX_COMMON_TOKENS + 1)[MAX_COMMON_TOKENS:]
-    cut = max([math.isqrt(ROWS_PER_KEY.of(spark)), *(row.df for row in beyond)])
-
-    def grouped(vectors: DataFrame, side: str) -> DataFrame:
-        tokens = vectors.select("copies", "common", F.posexplode("common").alias("position", "token"))
-        groups = tokens.groupBy("token", F.expr(f"slice(common, 1, position) AS {side}_before"))
-        return materialize(groups.agg(F.sum("copies").alias(f"{side}_copies")))
-
-    def single(vectors: DataFrame, side: str) -> DataFrame:
-        return vectors.selectExpr(
-            f"explode(filter(terms, term -> term.df <= {cut}).token) AS token",
-            f"record_id AS {side}_id",
-            f"common AS {side}_before",
-            f"copies AS {side}_copies",
-        )
-
-    def count(entries) -> int:
-        common = F.expr(f"filter(terms, term -> term.df > {cut}).token")
-        sides = (entries(vectors.withColumn("common", common), side) for vectors, side in zip((shop, feed), SIDES))
-        first_met = tiled_join(*sides, ["token"]).where("NOT arrays_overlap(shop_before, feed_before)")
-        if entries is single:
-            first_met = first_met.select(*PAIR, "shop_copies", "feed_copies").distinct()
-        return first_met.selectExpr("coalesce(sum(shop_copies * feed_copies), 0)").collect()[0][0]
-
-    return sum(map_concurrently(spark, count, (grouped, single)))

@@ -66,8 +66,9 @@ def term_frequencies(tokenized: DataFrame) -> DataFrame:
 
 def document_frequencies(tokenized: DataFrame) -> DataFrame:
     """Per token: ``df``, the records that hold it; ``idf``; and whether it is ``shared`` by several catalogs."""
-    per_catalog = inverted_index(tokenized).groupBy("token", "catalog_name").count()
-    counted = per_catalog.groupBy("token").agg(F.expr("sum(count) AS df"), F.expr("count(*) > 1 AS shared"))
+    # Comparing the catalogs' names by their hashes keeps this a hash aggregate; strings would make it sort.
+    shared = F.expr("min(xxhash64(catalog_name)) != max(xxhash64(catalog_name)) AS shared")
+    counted = inverted_index(tokenized).groupBy("token").agg(F.expr("count(*) AS df"), shared)
     return counted.select("token", "df", (tokenized.groupBy().count().scalar() / F.col("df")).alias("idf"), "shared")
 
 

@@ -50,8 +50,8 @@ def _quarantine(landed: DataFrame, *source: str) -> DataFrame:
 
 def load_requests(spark: SparkSession, log: str, output: str) -> dict[str, DataFrame]:
     """Load an access log into a table of requests that is stored by calendar date."""
-    parsed = formats.parse_requests(read_lines(spark, log)).withColumn("log_date", F.to_date("date_time"))
-    landed = _land(parsed, f"{output}/requests", ["log_date"])
+    parsed = formats.parse_requests(read_lines(spark, log, keep_neighbours=True))
+    landed = _land(parsed.withColumn("log_date", F.to_date("date_time")), f"{output}/requests", ["log_date"])
     return {"requests": accepted(landed), "quarantine": _quarantine(landed)}
 
 

@@ -92,7 +92,7 @@ def store_factors(
     spark: SparkSession, ratings: str, output: str, settings: Factorization = Factorization()
 ) -> dict[str, DataFrame]:
     """Fit the factor model on the training ratings and store it."""
-    train = only(split_ratings(read_ratings(spark, ratings)), TRAIN)
+    train = materialize(only(split_ratings(read_ratings(spark, ratings)), TRAIN).drop("line_id", "split_name"))
     return write_tables(output, {"factors": factorization.fit_factors(train, settings)})
 
 

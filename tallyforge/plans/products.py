@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.operators import linkage, similarity, tfidf
+from tallyforge.operators import candidates, linkage, similarity, tfidf
 from tallyforge.operators.audit import audit_lines
 from tallyforge.operators.linkage import Corpus, sides
 from tallyforge.operators.tfidf import RECORD
@@ -164,12 +164,14 @@ def relisting_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shop and feed pair with a token in common, and the tokens that it shares."""
-    return similarity.shared_tokens(*sides(tfidf.inverted_index(materialize(_tokenized(spark, data_dir)))))
+    tokenized = materialize(_tokenized(spark, data_dir))
+    return candidates.shared_tokens(*sides(tokenized), candidates.common_tokens(tfidf.document_frequencies(tokenized)))
 
 
 def similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine of every shop and feed pair with a token in common."""
-    return similarity.similarity_join(*sides(_corpus(spark, data_dir).vectors))
+    corpus = _corpus(spark, data_dir)
+    return candidates.similarity_join(*sides(corpus.vectors), candidates.common_tokens(corpus.frequencies))
 
 
 def strongly_similar_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:

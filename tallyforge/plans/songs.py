@@ -18,7 +18,7 @@ from tallyforge.operators.linear import LinearModel, SquaredLoss, Trial
 from tallyforge.operators.splits import TRAIN, VALIDATION, only, split_dataset, split_sizes
 from tallyforge.runtime import materialize, run_concurrently, scratch_folder, table_of_rows
 from tallyforge.sources.files import table_path
-from tallyforge.sources.formats import SONG_FEATURES, accepted, parse_songs
+from tallyforge.sources.formats import SONG_FEATURES, accepted, parse_songs, without_valid_text
 from tallyforge.sources.lines import read_lines
 from tallyforge.sources.readers import read_songs
 from tallyforge.sources.tables import read_table, write_tables
@@ -40,7 +40,7 @@ Splits = dict[str, SquaredLoss]
 
 def compare_year_models(spark: SparkSession, songs: str, output: str) -> dict[str, DataFrame]:
     """Fit five models, from the mean year to one with two-way interactions, and write their errors and weights."""
-    parsed = parse_songs(read_lines(spark, songs))
+    parsed = materialize(without_valid_text(parse_songs(read_lines(spark, songs))))
     audit, wide = run_concurrently(
         spark,
         lambda: audit_lines({"song_lines": parsed}),

@@ -90,8 +90,8 @@ def sketch_hosts(spark: SparkSession, log: str, output: str) -> dict[str, DataFr
     return write_tables(output, {"host_sketches": sketches.distinct_sketches(tallies, ["log_date"], "host")})
 
 
-def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.as_tallies(read_requests(spark, table_path(data_dir, "access_log")))
+def _tallies(spark: SparkSession, data_dir: str, response_code: int | None = None) -> DataFrame:
+    return traffic.as_tallies(read_requests(spark, table_path(data_dir, "access_log"), response_code))
 
 
 def web_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,37 +146,37 @@ def daily_host_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def not_found_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of requests that were answered with 404."""
-    return count_by(with_code(_tallies(spark, data_dir)), name="not_found")
+    return count_by(_tallies(spark, data_dir, 404), name="not_found")
 
 
 def not_found_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forty examples of endpoints that returned 404: the first in code-point order."""
-    return traffic.first_values(with_code(_tallies(spark, data_dir)), "endpoint", 40)
+    return traffic.first_values(_tallies(spark, data_dir, 404), "endpoint", 40)
 
 
 def top_404_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 endpoints that return the most 404s."""
-    return busiest(with_code(_tallies(spark, data_dir)), "endpoint", 20, name="not_found")
+    return busiest(_tallies(spark, data_dir, 404), "endpoint", 20, name="not_found")
 
 
 def top_404_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 hosts that receive the most 404s."""
-    return busiest(with_code(_tallies(spark, data_dir)), "host", 25, name="not_found")
+    return busiest(_tallies(spark, data_dir, 404), "host", 25, name="not_found")
 
 
 def daily_404(spark: SparkSession, data_dir: str) -> DataFrame:
     """404s per calendar date; a date without one has no row."""
-    return count_by(with_code(_tallies(spark, data_dir)), "log_date", name="not_found")
+    return count_by(_tallies(spark, data_dir, 404), "log_date", name="not_found")
 
 
 def top_404_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 dates with the most 404s."""
-    return busiest(with_code(_tallies(spark, data_dir)), "log_date", 5, name="not_found")
+    return busiest(_tallies(spark, data_dir, 404), "log_date", 5, name="not_found")
 
 
 def hourly_404(spark: SparkSession, data_dir: str) -> DataFrame:
     """404s per hour of the day, over all days."""
-    return count_by(with_code(_tallies(spark, data_dir)), "hour", name="not_found")
+    return count_by(_tallies(spark, data_dir, 404), "hour", name="not_found")
 
 
 def approx_daily_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,11 +21,18 @@ R = TypeVar("R")
 CONCURRENT_JOBS = 8
 TREE_FAN_IN = 16
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Spark removes a checkpoint once no DataFrame of this session refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression takes a dozen calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "tallyforge", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and shuffle width come from ``settings`` or from spark-submit."""
-    chosen = {"spark.ui.enabled": "false", **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

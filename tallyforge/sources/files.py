@@ -20,14 +20,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return len(found) == 1 and found[0].isFile()
 
 
-def is_smaller_than(spark: SparkSession, pattern: str, limit: int) -> bool:
-    """Whether all files at or under the matching paths hold fewer than ``limit`` bytes together."""
+def size_up_to(spark: SparkSession, pattern: str, limit: int) -> int:
+    """The bytes in all files at or under the matching paths; counting stops at ``limit``, so huge inputs cost little."""
     system, found = _matches(spark, pattern)
-    for status in found:
-        limit -= system.getContentSummary(status.getPath()).getLength()
-        if limit <= 0:
-            return False
-    return True
+    size, folders = 0, [found]
+    while folders:
+        for status in folders.pop():
+            if status.isDirectory():
+                folders.append(system.listStatus(status.getPath()))
+            elif (size := size + status.getLen()) >= limit:
+                return limit
+    return size
 
 
 def table_path(data_dir: str, name: str) -> str:

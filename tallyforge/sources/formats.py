@@ -4,7 +4,7 @@ Every parser keeps all rows and columns of its input and adds a ``status`` and t
 mean something only where the status is valid. No line, however broken, raises an error.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arrays import computed_once
@@ -22,8 +22,8 @@ CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 # The look-ahead leaves an endpoint only the two places where it can end, which keeps a failing match linear.
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 LOG_TIME = rf"\d\d/(?:{MONTHS})/(?!0000)\d{{4}}:\d\d:\d\d:[0-5]\d\s[+\-]\d{{4}}"
-LOG_REQUEST = r'"\S++ \S+(?="?\s)\s*+\S*\s*+"'
-LOG_LINE = rf"^\S++ \S++ \S++ \[({LOG_TIME}\] {LOG_REQUEST} \d{{3}} (?:{WHOLE_NUMBER}|-))(?!\S)"
+LOG_REQUEST = r'"\S+ \S+(?="?\s)\s*+\S*\s*"'
+LOG_LINE = rf"^\S+ \S+ \S+ \[({LOG_TIME}\] {LOG_REQUEST} \d{{3}} (?:{WHOLE_NUMBER}|-))(?!\S)"
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -40,12 +40,17 @@ def without_valid_text(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("line", F.when(F.col("status") != VALID, F.col("line")))
 
 
-def _status(valid: Column) -> Column:
-    return F.when(valid, VALID).otherwise(REJECTED)
+def _status(valid: str) -> str:
+    return f"IF({valid}, '{VALID}', '{REJECTED}')"
 
 
 def _classify(lines: DataFrame, pattern: str) -> DataFrame:
-    return lines.withColumn("status", _status(F.col("line").rlike(pattern)))
+    return lines.withColumn("status", computed_once(F.expr(_status(f"line RLIKE r'{pattern}'"))))
+
+
+def mentioning_code(lines: DataFrame, response_code: int) -> DataFrame:
+    """The log lines that can be requests with this code. Looking for a substring costs far less than parsing."""
+    return lines.where(F.col("line").contains(f'" {response_code:03d} '))
 
 
 def parse_requests(lines: DataFrame) -> DataFrame:
@@ -63,9 +68,9 @@ def parse_requests(lines: DataFrame) -> DataFrame:
         "*",
         "substr(_entry, 30, length(_entry) - length(substring_index(_entry, ' ', -2)) - 31) AS _request",
     ).withColumn("date_time", computed_once(F.expr(f"IF(_entry != '', {timestamp}, NULL)")))
-    return parts.withColumn("status", _status(F.col("date_time").isNotNull())).selectExpr(
+    return parts.selectExpr(
         *lines.columns,
-        "status",
+        _status("date_time IS NOT NULL") + " AS status",
         "substring_index(line, ' ', 1) AS host",
         "substring_index(substring_index(line, ' ', 2), ' ', -1) AS client_identd",
         "substring_index(substring_index(line, ' ', 3), ' ', -1) AS user_id",
@@ -134,14 +139,11 @@ def _parse_csv(lines: DataFrame, width: int, required: int, header: str) -> Data
 
     Spark's CSV reader repairs stray quotes instead of reporting them, so the grammar is checked by a pattern.
     """
-    well_formed = F.col("line").rlike(rf"^{CSV_FIELD}(?:,{CSV_FIELD}){{{width - 1}}}\z")
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(f",({CSV_FIELD})"))
-
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
-
-    cells = lines.withColumn("_cells", computed_once(F.when(well_formed, F.transform(fields, unquote))))
+    line_pattern = rf"^{CSV_FIELD}(?:,{CSV_FIELD}){{{width - 1}}}\z"
+    fields = f"regexp_extract_all(concat(',', line), r',({CSV_FIELD})')"
+    unquoted = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    parsed = F.expr(f"IF(line RLIKE r'{line_pattern}', transform({fields}, field -> {unquoted}), NULL)")
+    cells = lines.withColumn("_cells", computed_once(parsed))
     status = f"""CASE WHEN _cells IS NULL OR array_contains(slice(_cells, 1, {required}), '') THEN '{REJECTED}'
                       WHEN _cells[0] = '{header}' THEN '{HEADER}' ELSE '{VALID}' END"""
     return cells.withColumn("status", F.expr(status))

@@ -19,18 +19,26 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return path.rstrip("/").endswith(".parquet") or bool(files.glob(spark, f"{path}/part-00000*.parquet"))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, keep_neighbours: bool = False) -> DataFrame:
     """The lines at ``path``. A table brings its own ``line_id``; text is numbered from 1 through the files by name."""
-    cores = spark.sparkContext.defaultParallelism
     if is_parquet(spark, path):
-        lines = spark.read.schema("line_id bigint, line string").parquet(path)
-        narrow = files.is_smaller_than(spark, path, cores * BYTES_PER_SCAN_TASK)
-    else:
-        text = with_origin(spark.read.text(path))
-        lines, narrow = number_lines(text), text.rdd.getNumPartitions() < cores
-    if narrow and not files.is_smaller_than(spark, path, BYTES_WORTH_SPREADING):
-        return lines.repartition(cores, "line_id")
-    return lines
+        return spread(spark.read.schema("line_id bigint, line string").parquet(path), path, keep_neighbours)
+    text = with_origin(spark.read.text(path))
+    unsplit = text.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+    return spread(number_lines(text), path, keep_neighbours, unsplit)
+
+
+def spread(lines: DataFrame, path: str, keep_neighbours: bool = False, unsplit: bool = False) -> DataFrame:
+    """Deal lines out over all cores if their files are too small to occupy them, or ``unsplit``, as gzip is.
+
+    A large input that splits is never shuffled. ``keep_neighbours`` deals runs of consecutive lines, which costs a
+    sampling pass but lets each task of a partitioned write open few files.
+    """
+    spark, cores = lines.sparkSession, lines.sparkSession.sparkContext.defaultParallelism
+    size = files.size_up_to(spark, path, cores * BYTES_PER_SCAN_TASK)
+    if size < BYTES_WORTH_SPREADING or (size >= cores * BYTES_PER_SCAN_TASK and not unsplit):
+        return lines
+    return lines.repartitionByRange(cores, "line_id") if keep_neighbours else lines.repartition(cores, "line_id")
 
 
 def with_origin(text: DataFrame) -> DataFrame:

@@ -11,8 +11,13 @@ from tallyforge.sources.lines import read_lines
 SHOP, FEED = "shop", "feed"
 
 
-def read_requests(spark: SparkSession, path: str) -> DataFrame:
-    return accepted(formats.parse_requests(read_lines(spark, path)))
+def read_requests(spark: SparkSession, path: str, response_code: int | None = None) -> DataFrame:
+    """All requests, or only those with one response code, which spares parsing most other lines."""
+    lines = read_lines(spark, path)
+    if response_code is None:
+        return accepted(formats.parse_requests(lines))
+    requests = accepted(formats.parse_requests(formats.mentioning_code(lines, response_code)))
+    return requests.where(F.col("response_code") == response_code)
 
 
 def read_songs(spark: SparkSession, path: str, features: int = formats.SONG_FEATURES) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyforge.operators import tfidf
-from tallyforge.operators.similarity import best_matches
+from tallyforge.operators import similarity, tfidf
 from tallyforge.runtime import materialize, scratch_folder
 from tallyforge.sources.files import table_path
 from tallyforge.sources.lines import read_lines, read_words
@@ -40,13 +39,14 @@ def follow_matches(
 
     stocked = tokenize(read_lines(spark, shop), SHOP)
     frequencies = materialize(tfidf.document_frequencies(stocked).withColumn("shared", F.lit(True)))
-    shop_vectors, table = materialize(tfidf.unit_vectors(stocked, frequencies)), matches_table(spark, output)
+    shop_vectors = similarity.without_copies(tfidf.unit_vectors(stocked, frequencies))
+    table = matches_table(spark, output)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         listings = tokenize(with_line_ids(batch, batch_id), FEED)
-        best = best_matches(materialize(tfidf.unit_vectors(listings, frequencies)), shop_vectors)
-        arrived = listings.selectExpr("record_id AS feed_id", "line_id")
-        table.upsert(arrived.join(best.toDF("feed_id", "shop_id", "similarity"), "feed_id", "left").fillna(0.0))
+        vectors = materialize(tfidf.unit_vectors(listings, frequencies))
+        best = similarity.best_matches(vectors, shop_vectors).toDF("feed_id", "shop_id", "similarity")
+        table.upsert(listings.selectExpr("record_id AS feed_id", "line_id").join(best, "feed_id", "left").fillna(0.0))
 
     lines = stream_lines(spark, feed, files_per_batch=files_per_batch)
     return start(lines, update, f"{output}/_checkpoints/matches", every)

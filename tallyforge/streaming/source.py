@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyforge.sources import files
-from tallyforge.sources.lines import is_parquet, number_lines, with_origin
+from tallyforge.sources.lines import is_parquet, number_lines, spread, with_origin
 
 LINES = "line_id bigint, line string"
 LINE_IDS_PER_BATCH = 2**40
 
 
-def stream_lines(spark: SparkSession, path: str, schema: str = LINES, files_per_batch: int | None = None) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, path: str, schema: str = LINES, files_per_batch: int | None = None, keep_neighbours: bool = False
+) -> DataFrame:
     """New files at ``path`` as they arrive: Parquet with the declared ``schema``, or text with the origin of each line.
 
     Name the folder ``*.parquet`` if Parquet files will arrive in it.
@@ -23,7 +25,9 @@ def stream_lines(spark: SparkSession, path: str, schema: str = LINES, files_per_
         # Spark watches folders and patterns only, so a single file is given as a pattern that matches it alone.
         folder, slash, name = path.rpartition("/")
         watched = f"{folder}{slash}{{{name}}}"
-    return reader.schema(schema).parquet(watched) if is_parquet(spark, path) else with_origin(reader.text(watched))
+    if is_parquet(spark, path):
+        return spread(reader.schema(schema).parquet(watched), path, keep_neighbours)
+    return with_origin(reader.text(watched))
 
 
 def with_line_ids(batch: DataFrame, batch_id: int) -> DataFrame:

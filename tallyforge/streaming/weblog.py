@@ -43,7 +43,8 @@ def follow_requests(
 
     The ``server`` of a text file is the name of the folder that it is in.
     """
-    lines, table = stream_lines(spark, log, LOG_LINES, files_per_batch), requests_table(spark, output)
+    table = requests_table(spark, output)
+    lines = stream_lines(spark, log, LOG_LINES, files_per_batch, keep_neighbours=True)
     if "server" not in lines.columns:
         lines = lines.withColumn("server", F.regexp_extract("file", "([^/]*)/[^/]*$", 1))
 

@@ -89,16 +89,17 @@ def test_value_counts(spark, lists):
 
 
 def test_array_examples(spark):
-    six, a, b = arrays.vector_literal(range(6)), F.expr("map('x', 2D, 'y', 3D)"), F.expr("map('y', 5D, 'z', 7D)")
+    six = arrays.vector_literal(range(6))
+    row = spark.sql("SELECT map('x', 2D, 'y', 3D) AS a, map('y', 5D, 'z', 7D) AS b")
     examples = [
         (fold_by_phase(six, 2), [6, 9]),
         (fold_by_phase(six, 3), [3, 5, 7]),
         (fold_by_block(six, 3), [3, 12]),
         (fold_by_block(six, 4), [6, 9]),
         (arrays.with_products(arrays.vector_literal([2, 3])), [2, 3, 4, 6, 6, 9]),
-        (arrays.sparse_dot(a, b), 15),
+        (arrays.sparse_dot("a", "b"), 15),
     ]
-    assert list(spark.range(1).select(*(column for column, _ in examples)).first()) == [value for _, value in examples]
+    assert list(row.select(*(column for column, _ in examples)).first()) == [value for _, value in examples]
 
 
 @pytest.mark.parametrize("in_plan", [100, 1])
