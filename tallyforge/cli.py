@@ -32,6 +32,7 @@ JOBS: Sequence[Callable] = (
     movies.store_factors,
     movies.evaluate_factors,
     movies.recommend_to_everyone,
+    movies.recommend_without_refit,
     products.index_catalogs,
     products.link_catalogs,
     ingest.load_requests,

@@ -49,14 +49,14 @@ def audit_lines(inputs: Mapping[str, DataFrame], shown: Mapping[str, int] | None
 
 def audit_counts(counted: DataFrame, shown: Mapping[str, int]) -> Audit:
     """The audit of lines that are already counted by ``table_name``, ``status`` and their reject keys."""
-    inputs = table_of_rows(counted.sparkSession, shown.items(), "table_name string, shown int")
+    limits = ", ".join(f"'{name}', {limit}" for name, limit in shown.items())
     first_rejects = (
         top_k_per_group(rejected(counted), ["table_name"], ["line_id"], max(shown.values()))
-        .join(F.broadcast(inputs), "table_name")
-        .where("place <= shown")
+        .where(f"place <= map({limits})[table_name]")
         .select("table_name", "line_id", "line")
     )
-    parts = [counted.select("table_name", "status", "count"), first_rejects.drop("line"), inputs.drop("shown")]
+    every_input = table_of_rows(counted.sparkSession, [(name,) for name in shown], "table_name string").coalesce(1)
+    parts = [counted.select("table_name", "status", "count"), first_rejects.drop("line"), every_input]
     counts = (
         reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
         .groupBy("table_name")

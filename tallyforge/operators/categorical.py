@@ -17,7 +17,8 @@ HASH_BUCKETS = 2**15
 
 def features(records: DataFrame) -> DataFrame:
     """One row per record and field, in place of the ``fields`` array."""
-    return records.select(*records.drop("fields").columns, F.posexplode("fields").alias(*FEATURE))
+    # A record has at least one field. The outer form spares the check for none, which would split every line twice.
+    return records.select(*records.drop("fields").columns, F.posexplode_outer("fields").alias(*FEATURE))
 
 
 def feature_counts(records: DataFrame) -> DataFrame:

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, MapType, StringType, StructType
 
 from tallyforge.runtime import materialize
 from tallyforge.settings import BROADCAST_BYTES, ROWS_PER_KEY
 
-MAX_SPLIT_KEYS = 100_000
+MIN_HOT_KEYS, MAX_HOT_KEYS = 20, 1_000_000
 PAIRS_PER_TASK = 5_000_000
 
 
@@ -29,20 +29,11 @@ def _size_sql(value: str, kind: DataType, depth: int = 0) -> str:
     return "8"
 
 
-def measure_bytes(table: DataFrame) -> int:
-    """The uncompressed size of a table, measured on its rows rather than estimated from its files."""
-    row = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in table.schema)
-    return table.selectExpr(f"coalesce(sum(8 + {row}), 0)").collect()[0][0]
-
-
-def _slot(rows: DataFrame, ways: str) -> Column:
-    """One of ``ways`` slots for each row. It follows from the row's values, so a retried task chooses the same."""
-    plain = [field.name for field in rows.schema if not isinstance(field.dataType, (ArrayType, MapType))]
-    return F.pmod(F.xxhash64(*plain), F.coalesce(ways, F.lit(1)))
-
-
-def _every_slot(ways: str) -> Column:
-    return F.explode(F.expr(f"sequence(0L, coalesce({ways}, 1) - 1)"))
+def measure_bytes(table: DataFrame) -> tuple[int, int]:
+    """The uncompressed size of a table and of its widest row, measured on the rows rather than estimated from files."""
+    row = " + ".join(["8", *(_size_sql(f"`{field.name}`", field.dataType) for field in table.schema)])
+    sizes = table.selectExpr(f"{row} AS bytes")
+    return tuple(sizes.selectExpr("coalesce(sum(bytes), 0)", "coalesce(max(bytes), 0)").collect()[0])
 
 
 def lookup(
@@ -50,24 +41,24 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key; ``how`` is inner, left or left_anti.
 
-    The table is measured, so it should be stored or materialized. A small one is broadcast. Otherwise the rows of
-    each frequent key are dealt over several slots and its table row is copied to all of them. ``uses`` names a table
-    column that tells about how many rows have the key; without it, ``rows`` is counted.
+    The table is measured, so it should be stored or materialized. A small one is broadcast. Of a large one, only the
+    most used keys are: their rows stay where they are, and the rest, which has no hot key left, is shuffled. ``uses``
+    names a table column that tells about how many rows have the key; without it, ``rows`` is counted.
     """
-    spark, keys = rows.sparkSession, list(keys)
-    if measure_bytes(table) <= BROADCAST_BYTES.of(spark):
+    keys, budget = list(keys), BROADCAST_BYTES.of(rows.sparkSession)
+    size, widest = measure_bytes(table)
+    if size <= budget:
         return rows.join(F.broadcast(table), keys, how)
 
-    counts = table.select(*keys, F.col(uses).alias("count")) if uses else materialize(rows.groupBy(*keys).count())
-    total = counts.agg(F.sum("count")).collect()[0][0] or 0
-    # No more than MAX_SPLIT_KEYS keys can exceed this share of the total, which bounds the broadcast.
-    share = max(ROWS_PER_KEY.of(spark), math.ceil(total / MAX_SPLIT_KEYS))
-    ways = F.ceil(F.col("count") / share).alias("_ways")
-    frequent = F.broadcast(counts.where(F.col("count") > share).select(*keys, ways))
+    counts = table.select(*keys, F.col(uses).alias("count")) if uses else rows.groupBy(*keys).count()
+    # Fewer than n keys can each have more than an n-th of all uses, which bounds the broadcast.
+    most_keys = min(max(budget // widest, MIN_HOT_KEYS), MAX_HOT_KEYS)
+    is_hot = F.col("count") > counts.agg(F.sum("count") / most_keys).scalar()
+    hot = F.broadcast(materialize(counts.where(is_hot).select(*keys)))
 
-    dealt = rows.join(frequent, keys, "left").withColumn("_slot", _slot(rows, "_ways")).drop("_ways")
-    copied = table.join(frequent, keys, "left").withColumn("_slot", _every_slot("_ways")).drop("_ways")
-    return dealt.join(copied.hint("merge"), [*keys, "_slot"], how).drop("_slot")
+    in_place = rows.join(hot, keys, "left_semi").join(F.broadcast(table.join(hot, keys, "left_semi")), keys, how)
+    shuffled = rows.join(hot, keys, "left_anti").join(table.hint("merge"), keys, how)
+    return in_place.union(shuffled)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,6 +92,18 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def _copy_to_tiles(side: DataFrame, grid: DataFrame, keys: list[str], own: str, across: str) -> DataFrame:
-    """Give each row one place along its ``own`` axis of the key's grid, and copy it to every place ``across``."""
-    placed = lookup(side, grid, keys, "left", uses="_uses").withColumn(own, _slot(side, f"{own}s"))
-    return placed.select(*side.columns, own, _every_slot(f"{across}s").alias(across))
+    """Give each row one place along its ``own`` axis of the key's grid, and copy it to every place ``across``.
+
+    A retried task must choose the same place, so it follows from the row's integers and strings. Sums of floats can
+    come out differently when they are computed again.
+    """
+    exact = [field.name for field in side.schema if _is_exact(field.dataType)]
+    return lookup(side, grid, keys, "left", uses="_uses").select(
+        *side.columns,
+        F.pmod(F.xxhash64(*exact), F.coalesce(f"{own}s", F.lit(1))).alias(own),
+        F.expr(f"explode(sequence(0L, coalesce({across}s, 1) - 1)) AS {across}"),
+    )
+
+
+def _is_exact(kind: DataType) -> bool:
+    return _is_exact(kind.elementType) if isinstance(kind, ArrayType) else isinstance(kind, (IntegralType, StringType))

@@ -35,7 +35,7 @@ def unrated_movies(
     stock = materialize(movies.groupBy(_shelf(shelves)).agg(F.collect_list("movie_id").alias("listed")))
     # The output dwarfs the input, so the number of tasks follows the output.
     tasks = max(users.sparkSession.sparkContext.defaultParallelism, users.count() * movie_count // PAIRS_PER_TASK)
-    visits = _visits(users, movies, ratings, shelves).repartition(tasks, "user_id", "shelf")
+    visits = _visits(users, movies, ratings, shelves).repartition(tasks, F.xxhash64("user_id", "shelf"))
     return lookup(visits, stock, ["shelf"]).selectExpr("user_id", "explode(array_except(listed, rated)) AS movie_id")
 
 

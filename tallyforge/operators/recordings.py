@@ -159,7 +159,7 @@ def direction_coupling(rescaled: DataFrame, period: int = STIMULUS_SECONDS) -> D
         "int(array_position(strengths, array_max(strengths))) - 1 AS direction", "changes"
     )
     responses = materialize(
-        preferred.select("direction", F.posexplode("changes").alias("second", "change"))
+        preferred.select("direction", F.posexplode_outer("changes").alias("second", "change"))
         .groupBy("direction", "second")
         .agg(F.count("*").alias("series"), F.avg("change").alias("response"))
     )

@@ -5,7 +5,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,16 +42,16 @@ def heavy_hitters(rows: DataFrame, column: str, share: float = 0.01, error: floa
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters, seen = None, 0
         for batch in batches:
-            seen += batch.num_rows
-            counted = pa.Table.from_struct_array(pc.value_counts(batch.column(0)))
+            values = batch.column(0).drop_null()
+            seen += len(values)
+            counted = pa.Table.from_struct_array(values.value_counts())
             counters = _merge_counters([counted] if counters is None else [counters, counted], capacity)
         if counters is not None:
             yield from counters.to_batches()
             yield pa.record_batch([[None], [seen]], schema=counters.schema)
 
-    values = rows.select(column).dropna()
     # The counter of the null value carries the number of rows that a task saw.
-    summaries = materialize(values.mapInArrow(summarize, "value string, estimate bigint"))
+    summaries = materialize(rows.select(column).mapInArrow(summarize, "value string, estimate bigint"))
     total = summaries.where("value IS NULL").agg(F.sum("estimate")).scalar()
     estimates = summaries.dropna().groupBy(F.col("value").alias(column)).agg(F.sum("estimate").alias("estimate"))
     return estimates.withColumn("total", total).where(F.col("estimate") > (share - error) * F.col("total"))

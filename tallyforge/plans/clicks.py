@@ -195,10 +195,19 @@ def baseline_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.baseline_log_loss(_records(spark, data_dir))
 
 
+def _validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = click_models.fit_onehot(_train(spark, data_dir), ONEHOT)
+    return click_models.score_onehot(only(_records(spark, data_dir), VALIDATION), model)
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-hot model's true and false positive rates at every validation score."""
-    model = click_models.fit_onehot(_train(spark, data_dir), ONEHOT)
-    return evaluation.roc_curve(click_models.score_onehot(only(_records(spark, data_dir), VALIDATION), model))
+    return evaluation.roc_curve(_validation_scores(spark, data_dir))
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area under that curve: how well the model ranks clicks above other ads, whatever its calibration."""
+    return evaluation.area_under_roc(_validation_scores(spark, data_dir))
 
 
 def hashed_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,14 +15,14 @@ from tallyforge.operators.audit import audit_lines
 from tallyforge.operators.descent import finite_or_none, index_of_lowest
 from tallyforge.operators.factorization import MOVIE, USER, Factorization, held_out_error, of_kind
 from tallyforge.operators.joins import lookup
-from tallyforge.operators.ratings import baseline_errors, movie_stats, split_ratings, top_rated, with_titles
+from tallyforge.operators.ratings import baseline_errors, movie_stats, split_ratings, top_rated, top_weighted, with_titles
 from tallyforge.operators.splits import TEST, TRAIN, VALIDATION, only
 from tallyforge.runtime import map_concurrently, materialize, run_concurrently, scratch_folder, table_of_rows
 from tallyforge.sources.files import table_path
 from tallyforge.sources.formats import accepted, parse_movies, parse_ratings
 from tallyforge.sources.lines import read_lines
 from tallyforge.sources.readers import current_movies, read_movies, read_ratings
-from tallyforge.sources.tables import write_tables
+from tallyforge.sources.tables import read_table, write_tables
 
 RANK_GRID = tuple(Factorization(rank) for rank in (4, 8, 12))
 WELL_KNOWN_FROM = 75
@@ -58,7 +58,7 @@ def recommend_to_newcomers(
     return write_tables(
         output,
         {
-            "recommendations": chosen.select("user_id", "place", "movie_id", "title", "ratings", "prediction"),
+            "recommendations": chosen,
             "factors": refit.model,
             "rank_search": refit.search,
             "test_errors": refit.report,
@@ -84,8 +84,31 @@ def recommend_to_everyone(
         lambda: _well_known(rated, read_movies(spark, movies), min_ratings),
     )
     chosen = _recommend(of_kind(model, USER), model, eligible, rated, k)
-    listed = chosen.select("user_id", "place", "movie_id", "title", "prediction")
-    return write_tables(output, {"recommendations": listed, "factors": model})
+    return write_tables(output, {"recommendations": chosen.drop("ratings"), "factors": model})
+
+
+def recommend_without_refit(
+    spark: SparkSession,
+    model_folder: str,
+    ratings: str,
+    new_ratings: str,
+    movies: str,
+    output: str,
+    l2: float = Factorization.l2,
+    min_ratings: int = WELL_KNOWN_FROM,
+    k: int = RECOMMENDATIONS,
+) -> dict[str, DataFrame]:
+    """Serve new users from the factors stored in ``model_folder``, by solving for those users alone."""
+    model = read_table(spark, model_folder, "factors")
+    old, new = read_ratings(spark, ratings), read_ratings(spark, new_ratings)
+    rated, eligible = run_concurrently(
+        spark,
+        lambda: materialize(recommend.ratings_by(materialize(new.select("user_id").distinct()), old.union(new))),
+        lambda: _well_known(old, read_movies(spark, movies), min_ratings),
+    )
+    tables = write_tables(output, {"newcomer_factors": factorization.fold_in_users(rated, model, l2)})
+    chosen = _recommend(of_kind(tables["newcomer_factors"], USER), model, eligible, rated, k)
+    return tables | write_tables(output, {"recommendations": chosen})
 
 
 def store_factors(
@@ -152,7 +175,8 @@ def _well_known(ratings: DataFrame, movies: DataFrame, min_ratings: int) -> Data
 
 def _recommend(users: DataFrame, model: DataFrame, eligible: DataFrame, rated: DataFrame, k: int) -> DataFrame:
     candidates = materialize(eligible.join(of_kind(model, MOVIE).drop("ratings"), "movie_id"))
-    return lookup(recommend.recommend(users, candidates, rated, k), eligible, ["movie_id"])
+    titled = lookup(recommend.recommend(users, candidates, rated, k), eligible, ["movie_id"])
+    return titled.select("user_id", "place", "movie_id", "title", "ratings", "prediction")
 
 
 def _ratings(spark: SparkSession, data_dir: str, name: str = "rating_lines") -> DataFrame:
@@ -169,6 +193,14 @@ def movie_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_to_newcomers(spark, *paths, scratch_folder(spark))["recommendations"]
 
 
+def newcomer_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new user's 20 best well-known movies from a stored model, as they can be served before the next refit."""
+    folder = scratch_folder(spark)
+    paths = [table_path(data_dir, name) for name in ("rating_lines", "new_rating_lines", "movie_lines")]
+    store_factors(spark, paths[0], folder)
+    return recommend_without_refit(spark, folder, *paths, folder)["recommendations"]
+
+
 def item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and mean of the ratings of every rated movie, listed or not."""
     return movie_stats(_ratings(spark, data_dir))
@@ -184,6 +216,11 @@ def top_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_rated(movie_rating_stats(spark, data_dir))
 
 
+def weighted_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best movies when a mean of few ratings is drawn towards the overall mean instead of being left out."""
+    return top_weighted(materialize(item_rating_stats(spark, data_dir)), _movies(spark, data_dir))
+
+
 def rating_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the overall training mean and of each movie's training mean on each split."""
     return baseline_errors(split_ratings(_ratings(spark, data_dir)))

@@ -15,6 +15,13 @@ TOP_RATED_MOVIES = f"""{WITH_RATINGS}
 SELECT row_number() OVER (ORDER BY round(mean_rating, 3) DESC, title DESC, movie_id)::INT AS place, *
 FROM titled WHERE ratings > 500 QUALIFY place <= 20"""
 
+WEIGHTED_TOP_MOVIES = f"""{WITH_RATINGS},
+weighted AS (
+    SELECT *, (ratings * mean_rating + 75 * (SELECT avg(rating) FROM split_ratings)) / (ratings + 75) AS weighted_rating
+    FROM titled)
+SELECT row_number() OVER (ORDER BY round(weighted_rating, 9) DESC, movie_id)::INT AS place, *
+FROM weighted QUALIFY place <= 20"""
+
 RATING_BASELINES = f"""{WITH_RATINGS},
 predicted AS (
     SELECT 'global_mean' AS predictor, *, avg(rating) FILTER (split_name = 'train') OVER () AS prediction

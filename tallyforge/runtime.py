@@ -63,14 +63,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def table_of_columns(spark: SparkSession, columns: Sequence[Sequence], schema: str) -> DataFrame:
+def as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def table_of_columns(spark: SparkSession, columns: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A model-sized result as a DataFrame. It is handed over through Arrow, so reading it starts no Python task."""
-    struct = StructType.fromDDL(schema)
+    struct = as_struct(schema)
     table = pa.table(list(columns) or [[] for _ in struct], schema=to_arrow_schema(struct))
     return spark.createDataFrame(table, struct)
 
 
-def table_of_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def table_of_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Like :func:`table_of_columns`, from tuples."""
     return table_of_columns(spark, list(zip(*rows)), schema)
 

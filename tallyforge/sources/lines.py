@@ -48,7 +48,11 @@ def with_origin(text: DataFrame) -> DataFrame:
 
 def number_lines(text: DataFrame, first: int = 1) -> DataFrame:
     """Replace the origin of each line by its ``line_id``, which does not depend on how the files were split."""
-    placed = materialize(text.withColumn("position", F.monotonically_increasing_id()))
+    placed = text.withColumn("position", F.monotonically_increasing_id())
+    # The lines are counted in one scan and numbered in another, so both must split the files alike. Unless this
+    # setting fixes the splits, they follow the number of executors, and the lines have to be stored instead.
+    if text.sparkSession.conf.get("spark.sql.files.minPartitionNum", None) is None:
+        placed = materialize(placed)
     blocks = placed.groupBy("file", "block").agg(F.expr("count(*) AS lines"), F.expr("min(position) AS start"))
     blocks = number_rows(blocks, ["file", "block"], "block_number", totals=["lines"])
     shifts = blocks.selectExpr("file", "block", "lines", f"running_lines - lines - start + {first} AS shift")

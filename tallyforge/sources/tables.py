@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyforge.operators.ordering import latest_per_key
-from tallyforge.runtime import map_concurrently
+from tallyforge.runtime import as_struct, map_concurrently, table_of_rows
 from tallyforge.sources import files
 
 FULL = "full"
@@ -46,11 +46,10 @@ class Table:
         if not commits and self.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
         if not commits:
-            return self.spark.createDataFrame([], self.schema)
+            return table_of_rows(self.spark, [], self.schema)
         reader = self.spark.read.option("basePath", self.path)
         if self.schema:
-            fields = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-            reader = reader.schema(StructType(list(fields)).add("commit", "string"))
+            reader = reader.schema(StructType(list(as_struct(self.schema))).add("commit", "string"))
         rows = reader.parquet(*(commit.path for commit in commits))
         if self.keys and len(commits) > 1:
             # A key never moves between partitions, and grouping by them lets filters on them prune the scan.

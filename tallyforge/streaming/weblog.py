@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyforge.runtime import materialize, scratch_folder, table_of_rows
+from tallyforge.runtime import scratch_folder, table_of_rows
 from tallyforge.sources.files import table_path
 from tallyforge.sources.formats import REJECTED, VALID, accepted, parse_requests, without_valid_text
 from tallyforge.sources.tables import Table
@@ -28,7 +28,8 @@ def requests_table(spark: SparkSession, output: str) -> Table:
 
 
 def daily_hosts_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/daily_hosts", "log_date date, requests bigint, hosts bigint", keys=["log_date"])
+    schema = "log_date date, requests bigint, hosts bigint, last_batch bigint"
+    return Table(spark, f"{output}/daily_hosts", schema, keys=["log_date"])
 
 
 def hourly_404_table(spark: SparkSession, output: str) -> Table:
@@ -59,20 +60,26 @@ def follow_daily_hosts(
 ) -> StreamingQuery:
     """Keep the exact numbers of requests and of distinct hosts of each date current.
 
-    The stream counts requests per date and host. Each batch stores the counts that changed, and sums up again just
-    the dates that they belong to.
+    The state has a row for each date and for each date and host. A host is new to a date if all its requests on it came
+    in one batch; so a batch adds its new hosts to the stored count, and costs no more as the history grows. Unlike
+    ``dropDuplicates``, an aggregate thins out a busy host before the shuffle.
     """
     requests = accepted(parse_requests(stream_lines(spark, log, files_per_batch=files_per_batch)))
-    counts = requests.groupBy(F.to_date("date_time").alias("log_date"), "host").agg(F.count("*").alias("requests"))
-    host_days = Table(spark, f"{output}/host_days", counts.schema, keys=["log_date", "host"])
+    # In a stream, current_timestamp() is the time of the batch, and stays the same when the batch is replayed.
+    stamped = requests.selectExpr("to_date(date_time) AS log_date", "host", "current_timestamp() AS batch_time")
+    counts = stamped.groupingSets([["log_date", "host"], ["log_date"]], "log_date", "host").agg(
+        F.expr("count(*) AS requests"), F.expr("min(batch_time) = max(batch_time) AS is_new")
+    )
     daily = daily_hosts_table(spark, output)
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        changed = materialize(batch)
-        host_days.upsert(changed.sortWithinPartitions("log_date"))
-        dates = changed.selectExpr("CAST(collect_set(log_date) AS array<string>)").collect()[0][0]
-        touched = host_days.read().where(F.col("log_date").isin(dates))
-        daily.upsert(touched.groupBy("log_date").agg(F.sum("requests").alias("requests"), F.count("*").alias("hosts")))
+    def update(changed: DataFrame, batch_id: int) -> None:
+        dates = changed.groupBy("log_date").agg(
+            F.expr("max(requests) FILTER (WHERE host IS NULL) AS requests"),
+            F.expr("count_if(is_new AND host IS NOT NULL) AS new_hosts"),
+        )
+        hosts = f"IF(last_batch = {batch_id}, hosts, coalesce(hosts, 0) + new_hosts) AS hosts"
+        so_far = dates.join(daily.read().drop("requests"), "log_date", "left")
+        daily.upsert(so_far.selectExpr("log_date", "requests", hosts, f"{batch_id}L AS last_batch"))
 
     return start(counts, update, f"{output}/_checkpoints/daily_hosts", every)
 
@@ -107,7 +114,7 @@ def stream_daily_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and distinct hosts per date, once the stream has caught up with the log."""
     output = scratch_folder(spark)
     follow_daily_hosts(spark, table_path(data_dir, "access_log"), output).awaitTermination()
-    return daily_hosts_table(spark, output).read()
+    return daily_hosts_table(spark, output).read().drop("last_batch")
 
 
 def stream_hourly_404(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,9 @@ def largest_share(rows) -> float:
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_lookup_deals_out_a_hot_key(spark, as_if_large, how):
-    rows = spark.range(3000).selectExpr("id", "CASE WHEN id < 1200 THEN 1 WHEN id < 2400 THEN -1 ELSE id % 90 END AS key")
+def test_lookup_gathers_no_hot_key_in_one_task(spark, as_if_large, how):
+    key = "CASE WHEN id % 5 < 2 THEN 1 WHEN id % 5 < 4 THEN -1 WHEN id % 7 > 0 THEN id % 91 END AS key"
+    rows = spark.range(3000, numPartitions=8).selectExpr("id", key)
     table = spark.range(60).selectExpr("id AS key", "-id AS value")
     with session_settings(spark, KEEP_PARTITIONS):
         joined = lookup(rows, table, ["key"], how)
@@ -42,7 +43,7 @@ def test_lookup_deals_out_a_hot_key(spark, as_if_large, how):
 
 def test_lookup_broadcasts_only_what_it_has_measured_as_small(spark):
     table = spark.range(100).selectExpr("id", "map('k', array(named_struct('text', repeat('x', 1000000)))) AS nested")
-    assert 100_000_000 < measure_bytes(table) < 100_100_000
+    assert measure_bytes(table) == pytest.approx((100_000_000, 1_000_000), rel=0.001)
     assert "SortMergeJoin" in plan_of(lookup(spark.range(5), table, ["id"]))
     assert "SortMergeJoin" not in plan_of(lookup(spark.range(5), table.select("id"), ["id"]))
 

@@ -104,6 +104,8 @@ def test_roc_curve(spark, some_data):
         hits, alarms = (int(((scores >= score) & (labels == label)).sum()) for label in (1, 0))
         expected.append((place, score, hits, alarms, hits / labels.sum(), alarms / (1 - labels).sum()))
     assert_rows(clicks.roc_curve(spark, some_data), expected)
+    duels = np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0]))
+    assert_rows(clicks.roc_auc(spark, some_data), [(*duels.shape, (1 + duels.mean()) / 2)])
 
 
 def test_roc_rate_is_null_without_that_label(spark):

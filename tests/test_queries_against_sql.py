@@ -85,6 +85,7 @@ OTHERS = [
     (movies.item_rating_stats, movies_sql.RATING_STATS),
     (movies.movie_rating_stats, movies_sql.TITLED_RATING_STATS),
     (movies.top_rated_movies, movies_sql.TOP_RATED_MOVIES),
+    (movies.weighted_top_movies, movies_sql.WEIGHTED_TOP_MOVIES),
     (movies.rating_baselines, movies_sql.RATING_BASELINES),
     (movies.repeat_rating_error, movies_sql.REPEAT_RATING_ERROR),
     (products.catalog_words, products_sql.CATALOG_WORDS),

@@ -31,7 +31,11 @@ def assert_fitted_to(model, ratings: list[tuple], l2: float = 0.1) -> None:
     """Every user and movie is there with its count, and each user's factors are the best for the movies' factors."""
     counts = Counter(key for user, movie, _ in ratings for key in (("user", user), ("movie", movie)))
     assert_rows(model.drop("factors"), [(*key, count) for key, count in counts.items()])
-    (users, films), rated = by_kind(model), defaultdict(list)
+    assert_optimal(*by_kind(model), ratings, l2)
+
+
+def assert_optimal(users: dict, films: dict, ratings: list[tuple], l2: float = 0.1) -> None:
+    rated = defaultdict(list)
     for user, movie, rating in ratings:
         rated[user].append((films[movie], rating))
     for user, rows in rated.items():
@@ -122,6 +126,21 @@ def test_everyone_gets_the_best_unrated_well_known_movies(spark, some_data, tmp_
     assert_rows(tables["recommendations"], [(u, place, m, titles[m], p) for u, m, p, place in ranked])
 
 
+def test_newcomers_are_served_from_a_stored_model(spark, odd_data, tmp_path):
+    paths = [f"{odd_data}/{name}.parquet" for name in ("rating_lines", "new_rating_lines", "movie_lines")]
+    _, films = by_kind(movies.store_factors(spark, paths[0], str(tmp_path), Factorization(3))["factors"])
+    tables = movies.recommend_without_refit(spark, str(tmp_path), *paths, str(tmp_path), min_ratings=1, k=4)
+
+    new = [row[2:] for row in tuples(run_sql(odd_data, ingest_sql.TRAINING_AND_NEW_RATINGS)) if row[0] == "new"]
+    users, _ = by_kind(tables["newcomer_factors"])
+    theirs = [row for row in ratings_in(odd_data) + new if row[0] in users and row[1] in films]
+    assert users.keys() == {row[0] for row in new}
+    assert_optimal(users, films, theirs)
+    listed = {movie: films[movie] for movie, _ in tuples(run_sql(odd_data, ingest_sql.CURRENT_MOVIES)) if movie in films}
+    ranked = brute_force(users, listed, {row[:2] for row in theirs}, 4)
+    assert_rows(tables["recommendations"].select("user_id", "movie_id", "prediction", "place"), ranked)
+
+
 def test_rank_search_scores_only_pairs_known_from_training(spark, odd_data):
     users, films, values = zip(*ratings_in(odd_data, "train"))
     known = [r for user, movie, r in ratings_in(odd_data, "validation") if user in users and movie in films]
@@ -154,7 +173,13 @@ def test_keyed_error_equals_that_of_the_joined_pairs(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [movies.als_factors, movies.als_test_predictions, movies.movie_recommendation, movies.recommend_all_users],
+    [
+        movies.als_factors,
+        movies.als_test_predictions,
+        movies.movie_recommendation,
+        movies.newcomer_fold_in,
+        movies.recommend_all_users,
+    ],
     ids=name_of,
 )
 def test_no_ratings_give_no_rows(spark, no_data, query):

@@ -110,14 +110,16 @@ def test_a_report_matches_each_line_once_and_reads_one_column(spark, odd_data):
     assert "ReadSchema: struct<line:string>" in plan
 
 
+@pytest.mark.parametrize("fixed_splits", [{}, {"spark.sql.files.minPartitionNum": 3}])
 @pytest.mark.parametrize("split_bytes", [300, 2**27])
-def test_text_is_numbered_through_its_files_however_it_is_split(spark, tmp_path, split_bytes):
+def test_text_is_numbered_through_its_files_however_it_is_split(spark, tmp_path, split_bytes, fixed_splits):
     lines = [f"line {k}" if k % 50 else "" for k in range(1, 301)]
     write_text(tmp_path / "a.txt", lines[:20])
     (tmp_path / "b.txt.gz").write_bytes(gzip.compress("\r\n".join(lines[20:60]).encode()))
     write_text(tmp_path / "c.txt", [])
     write_text(tmp_path / "d.txt", lines[60:])
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 0}):
+    sizes = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 0}
+    with session_settings(spark, sizes | fixed_splits):
         assert_rows(read_lines(spark, str(tmp_path)), enumerate(lines, start=1))
 
 

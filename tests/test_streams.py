@@ -46,7 +46,7 @@ def deliver_in_pieces(table_file: str, tmp_path: Path, follow) -> str:
 )
 def test_log_aggregates(spark, odd_data, tmp_path, follow, table, sql):
     output = deliver_in_pieces(f"{odd_data}/access_log.parquet", tmp_path, lambda *a, **k: follow(spark, *a, **k))
-    assert_matches_sql(table(spark, output).read(), odd_data, sql)
+    assert_matches_sql(table(spark, output).read().drop("last_batch"), odd_data, sql)
 
 
 def test_every_log_line_lands_once(spark, odd_data, tmp_path):
