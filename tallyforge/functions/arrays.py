@@ -67,14 +67,14 @@ def with_products(values: Column | str) -> Column:
 
 def value_counts(values: str) -> Column:
     """The distinct values of an array column in ascending order, as ``array<struct<value, count>>``."""
-    # Mapping over an array of one element gives that element a name, so that it is computed only once.
-    return F.expr(
-        f"""transform(array(sort_array(`{values}`)), ordered ->
-            transform(array(array_compact(transform(ordered, (v, i) -> IF(v <=> get(ordered, i + 1), NULL, i)))), ends ->
-                transform(ends, (last, k) -> struct(ordered[last] AS value, last - coalesce(get(ends, k - 1), -1) AS count))
-            )[0]
-        )[0]"""
-    )
+    ends = "array_compact(transform(ordered, (value, i) -> IF(value <=> get(ordered, i + 1), NULL, i)))"
+    runs = "transform(ends, (last, k) -> struct(ordered[last] AS value, last - nvl(get(ends, k - 1), -1) AS count))"
+    return F.expr(_let("ordered", f"sort_array(`{values}`)", _let("ends", ends, runs)))
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for ``value``. That is computed once, however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def to_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:

@@ -15,20 +15,20 @@ from tallyforge.functions.text import only_words, without_words
 from tallyforge.operators.joins import tiled_join
 from tallyforge.operators.similarity import PAIR, SIDES
 from tallyforge.runtime import materialize, run_concurrently
-from tallyforge.settings import ROWS_PER_KEY
+from tallyforge.settings import PAIRS_PER_TILE
 
 MAX_COMMON_TOKENS = 1000
 
 
 def common_tokens(frequencies: DataFrame) -> set[str]:
     """The tokens that are frequent enough to be worth carrying. Any choice gives the same results."""
-    frequent = frequencies.where(F.col("df") > math.isqrt(ROWS_PER_KEY.of(frequencies.sparkSession)))
+    frequent = frequencies.where(F.col("df") > math.isqrt(PAIRS_PER_TILE.of(frequencies.sparkSession)))
     return {row.token for row in frequent.orderBy(F.desc("df"), "token").select("token").take(MAX_COMMON_TOKENS)}
 
 
 def shared_tokens(shop: DataFrame, feed: DataFrame, common: set[str]) -> DataFrame:
     """Every pair with the tokens that it shares, in order. Inputs are ``(record_id, tokens)`` rows."""
-    sides = [_divided(rows.selectExpr("record_id", "array_distinct(tokens) AS tokens"), common) for rows in (shop, feed)]
+    sides = [_divided(rows.withColumn("tokens", F.array_distinct("tokens")), common) for rows in (shop, feed)]
     met = _first_met([_rare_postings(side) for side in sides], id="record_id")
     pairs = met.groupBy(*PAIR).agg(F.collect_list("token").alias("shared"))
     if common:

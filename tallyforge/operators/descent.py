@@ -11,6 +11,9 @@ STARTING_INTERCEPT = 1.0
 REMEMBERED_STEPS = 20
 MAX_PASSES = 1000
 
+# One pass over the data: from weights to a value and its gradient.
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -29,13 +32,11 @@ class Descent:
         return weights - (weights * self.l2 + gradient) * (self.step / math.sqrt(iteration))
 
 
-def minimize(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], curvature: np.ndarray, convexity: float, tolerance: float
-) -> np.ndarray:
-    """L-BFGS from zero for a positive objective, given as value and gradient, and a guess at its ``curvature`` per weight.
+def minimize(objective: Objective, curvature: np.ndarray, convexity: float, tolerance: float) -> np.ndarray:
+    """L-BFGS from zero for a positive objective, given a guess at its ``curvature`` along each weight.
 
-    A function that curves by at least ``convexity`` everywhere lies at most ``|gradient|^2 / (2 * convexity)`` above its
-    minimum. The search ends when that is within the share ``tolerance`` of its value.
+    A function that curves by at least ``convexity`` everywhere lies at most ``|gradient|^2 / (2 * convexity)`` above
+    its minimum. The search ends when that is within the share ``tolerance`` of its value.
     """
     if convexity <= 0:
         raise ValueError("Convergence can only be proven under a positive penalty.")
@@ -55,7 +56,7 @@ def minimize(
 
 
 def _newton_estimate(gradient: np.ndarray, history: Sequence[tuple], curvature: np.ndarray) -> np.ndarray:
-    """The inverse Hessian times the gradient, as past steps and their changes of the gradient suggest (Nocedal, 1980)."""
+    """The inverse Hessian times the gradient, judged by how past steps changed the gradient (Nocedal, 1980)."""
     direction, amounts = gradient.copy(), []
     for step, change in reversed(history):
         amounts.append(step @ direction / (step @ change))

@@ -3,12 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, MapType, StringType, StructType
 
 from tallyforge.runtime import materialize
-from tallyforge.settings import BROADCAST_BYTES, ROWS_PER_KEY
+from tallyforge.settings import BROADCAST_BYTES, PAIRS_PER_TILE
 
 MIN_HOT_KEYS, MAX_HOT_KEYS = 20, 1_000_000
 PAIRS_PER_TASK = 5_000_000
@@ -68,7 +68,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     number of tasks follows the size of the output rather than that of the inputs. Both sides are read more than once.
     """
     spark, keys = left.sparkSession, list(keys)
-    edge = math.isqrt(ROWS_PER_KEY.of(spark))
+    edge = math.isqrt(PAIRS_PER_TILE.of(spark))
     sizes = (
         left.select(*keys, F.lit(True).alias("_is_left"))
         .unionByName(right.select(*keys, F.lit(False).alias("_is_left")))

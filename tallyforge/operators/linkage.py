@@ -90,7 +90,8 @@ def score_histogram(corpus: Corpus, gold: DataFrame) -> DataFrame:
 
     def gold_bins() -> list:
         scored = similarity.score_pairs(gold, *sides(corpus.vectors))
-        return scored.groupBy(_bin()).agg(F.expr("count(*) AS gold"), F.expr("count_if(similarity > 0) AS met")).collect()
+        counts = F.expr("count(*) AS gold"), F.expr("count_if(similarity > 0) AS met")
+        return scored.groupBy(_bin()).agg(*counts).collect()
 
     candidates, labelled, total = run_concurrently(
         spark, above_zero, gold_bins, lambda: count_candidates(shop, feed, common_tokens(corpus.frequencies))

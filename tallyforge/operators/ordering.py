@@ -31,13 +31,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str = "line_id")
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, first: int = 0, totals: Sequence[str] = ()) -> DataFrame:
-    """Number all rows without gaps in a total ``order``; add ``running_<column>`` for each integer column in ``totals``.
+    """Number all rows without gaps in a total ``order``, and add ``running_<column>`` for the integer ``totals``.
 
     The rows are sorted into ranges, one per shuffle partition. Each range is numbered and summed by itself and then
     shifted by what the ranges before it hold. Only those shifts, one row per partition, are collected.
     """
-    placed = rows.orderBy(*order).selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id")
-    ranges = materialize(placed)
+    places = "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id"
+    ranges = materialize(rows.orderBy(*order).selectExpr("*", *places))
     sizes = ranges.groupBy("_range").agg(F.expr("min(_id)"), F.expr("count(*)"), *map(F.sum, totals)).collect()
 
     shifts, before = {}, [first] + [0] * len(totals)

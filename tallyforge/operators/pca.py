@@ -13,7 +13,7 @@ from tallyforge.runtime import table_of_columns
 
 @dataclass(frozen=True)
 class PrincipalComponents:
-    """All eigenvalues in descending order, and as rows their unit eigenvectors, each with its largest entry positive."""
+    """All eigenvalues, descending, and as rows their unit eigenvectors, each with its largest entry positive."""
 
     mean: np.ndarray
     eigenvalues: np.ndarray
@@ -52,7 +52,8 @@ def covariance(rows: DataFrame, vector: Column | str) -> DataFrame:
     found = moments(rows, vector)
     matrix = found.covariance if found else np.empty((0, 0))
     i, j = np.indices(matrix.shape, dtype=np.int32)
-    return table_of_columns(rows.sparkSession, [i.ravel(), j.ravel(), matrix.ravel()], "i int, j int, covariance double")
+    columns = [i.ravel(), j.ravel(), matrix.ravel()]
+    return table_of_columns(rows.sparkSession, columns, "i int, j int, covariance double")
 
 
 def reconstruct(rows: DataFrame, vector: str, k: int = 1) -> DataFrame:

@@ -1,8 +1,8 @@
 """Exact cosine searches between the records of a shop and of a feed, without forming all pairs that share a token.
 
-They rest on a bound. If ``t`` is the rarest token that two records share, everything they share lies at or before ``t``,
-so by Cauchy-Schwarz their cosine is at most the product of their two reaches at ``t`` (Bayardo et al., 2007; Anastasiu
-and Karypis, 2014). Common tokens come first and weigh little, so they seldom have the reach to be joined on.
+They rest on a bound. If ``t`` is the rarest token that two records share, everything they share lies at or before
+``t``. So by Cauchy-Schwarz their cosine is at most the product of their two reaches at ``t`` (Bayardo et al., 2007;
+Anastasiu and Karypis, 2014). Common tokens come first and weigh little, so they seldom have the reach to be joined on.
 
 Inputs are ``(record_id, terms)`` rows from :func:`tallyforge.operators.tfidf.unit_vectors`, stored or materialized.
 """
@@ -41,7 +41,7 @@ def without_copies(vectors: DataFrame) -> DataFrame:
 
 
 def for_all_copies(results: DataFrame, distinct: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Hand each row of ``results``, which belongs to a ``record_id`` of ``distinct``, to all of that record's copies."""
+    """Hand each row of ``results``, which belongs to a ``record_id`` of ``distinct``, to all its copies."""
     per_group = distinct.select("record_id", "fingerprint", "copies").join(results, "record_id").drop("record_id")
     members = _fingerprinted(vectors).select("record_id", "fingerprint")
     return lookup(members, materialize(per_group), ["fingerprint"], uses="copies").select(*results.columns)
@@ -87,7 +87,8 @@ def best_matches(probes: DataFrame, targets: DataFrame) -> DataFrame:
     peaks = offered.groupBy("token").agg(F.expr("max(target_unit) AS peak"), F.expr("max(target_reach) AS farthest"))
     asked = lookup(_postings(probes, "probe", "unit", "reach"), materialize(peaks), ["token"])
     need = f"(max(probe_unit * peak) OVER (PARTITION BY probe_id) - {SLACK}) / probe_reach AS need"
-    needs = materialize(asked.selectExpr("token", "probe_id", "farthest", need).where("need <= farthest").drop("farthest"))
+    attainable = asked.selectExpr("token", "probe_id", "farthest", need).where("need <= farthest")
+    needs = materialize(attainable.drop("farthest"))
 
     lowest = materialize(needs.groupBy("token").agg(F.min("need").alias("lowest")))
     reaching = lookup(offered.drop("target_unit"), lowest, ["token"]).where("target_reach >= lowest").drop("lowest")

@@ -25,7 +25,8 @@ def distinct_sketches(rows: DataFrame, by: Sequence[str], value: str) -> DataFra
 
 def merge_sketches(sketches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Combine sketches into coarser groups; a value in several of them counts once."""
-    return sketches.groupBy(*by).agg(F.expr("coalesce(sum(rows), 0) AS rows"), F.hll_union_agg("sketch").alias("sketch"))
+    union = F.hll_union_agg("sketch")
+    return sketches.groupBy(*by).agg(F.expr("coalesce(sum(rows), 0) AS rows"), union.alias("sketch"))
 
 
 def heavy_hitters(rows: DataFrame, column: str, share: float = 0.01, error: float = 0.001) -> DataFrame:

@@ -123,10 +123,12 @@ def unit_vectors(tokenized: DataFrame, frequencies: DataFrame) -> DataFrame:
 
 def pair_cosine(pairs: DataFrame, frequencies: DataFrame, stop_words: DataFrame | None = None) -> DataFrame:
     """The ``similarity`` of ``left_text`` and ``right_text`` for each ``pair_id``, under the given frequencies."""
-    texts = pairs.selectExpr("stack(2, 'left', left_text, 'right', right_text) AS (catalog_name, record_text)", "pair_id")
-    weighted = _weighted(with_tokens(texts.withColumnRenamed("pair_id", "record_id"), stop_words), frequencies)
+    both = "stack(2, 'left', left_text, 'right', right_text) AS (catalog_name, record_text)"
+    weighted = _weighted(with_tokens(pairs.selectExpr("pair_id AS record_id", both), stop_words), frequencies)
     aligned = weighted.groupBy(F.col("record_id").alias("pair_id"), "token").agg(
-        F.expr("sum(IF(catalog_name = 'left', weight, 0)) AS a"), F.expr("sum(IF(catalog_name = 'right', weight, 0)) AS b")
+        F.expr("sum(IF(catalog_name = 'left', weight, 0)) AS a"),
+        F.expr("sum(IF(catalog_name = 'right', weight, 0)) AS b"),
     )
-    cosines = aligned.groupBy("pair_id").agg(F.expr("try_divide(sum(a * b), sqrt(sum(a * a) * sum(b * b))) AS similarity"))
+    cosine = F.expr("try_divide(sum(a * b), sqrt(sum(a * a) * sum(b * b))) AS similarity")
+    cosines = aligned.groupBy("pair_id").agg(cosine)
     return pairs.drop("left_text", "right_text").join(cosines, "pair_id", "left").fillna(0.0, "similarity")

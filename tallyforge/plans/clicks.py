@@ -108,7 +108,10 @@ def _search_tables(spark: SparkSession, trials: Sequence[HashedTrial]) -> dict[s
     best = index_of_lowest([trial.validation_loss for trial in trials])
     rows = [(k + 1, t.descent.step, t.descent.l2, t.validation_loss, k == best) for k, t in enumerate(trials)]
     schema = "grid_index int, step double, l2 double, validation_loss double, is_best boolean"
-    return {"hashed_grid": table_of_rows(spark, rows, schema), "hashed_weights": click_models.best_hashed(trials).weights}
+    return {
+        "hashed_grid": table_of_rows(spark, rows, schema),
+        "hashed_weights": click_models.best_hashed(trials).weights,
+    }
 
 
 def _path(data_dir: str) -> str:
@@ -168,7 +171,8 @@ def hash_features(spark: SparkSession, data_dir: str, buckets: int = HASH_BUCKET
 def feature_sparsity(spark: SparkSession, data_dir: str, buckets: int = HASH_BUCKETS) -> DataFrame:
     """The share of non-zero entries in the one-hot and in the hashed training vectors."""
     train = _train(spark, data_dir)
-    onehot = categorical.sparsity(train.selectExpr("size(fields) AS nonzeros"), categorical.feature_counts(train).count())
+    dictionary_size = categorical.feature_counts(train).count()
+    onehot = categorical.sparsity(train.selectExpr("size(fields) AS nonzeros"), dictionary_size)
     used = categorical.hash_indices(train, buckets).selectExpr("size(array_distinct(indices)) AS nonzeros")
     hashed = categorical.sparsity(used, buckets)
     return onehot.selectExpr("'onehot' AS encoding", "*").union(hashed.selectExpr("'hashed'", "*"))
@@ -176,7 +180,8 @@ def feature_sparsity(spark: SparkSession, data_dir: str, buckets: int = HASH_BUC
 
 def onehot_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-hot model's weight for every training feature, and its intercept as field -1."""
-    return store_onehot_model(spark, _path(data_dir), scratch_folder(spark))["onehot_weights"].select(*FEATURE, "weight")
+    tables = store_onehot_model(spark, _path(data_dir), scratch_folder(spark))
+    return tables["onehot_weights"].select(*FEATURE, "weight")
 
 
 def click_probability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,8 @@ SELECT *, mean_nonzeros / dimensions AS sparsity FROM (
            count(*) / count(DISTINCT line_id) AS mean_nonzeros
     FROM cells WHERE split_name = 'train' HAVING count(*) > 0
     UNION ALL
-    SELECT 'hashed', 32768, count(*) / count(DISTINCT line_id) FROM hashed WHERE split_name = 'train' HAVING count(*) > 0)"""
+    SELECT 'hashed', 32768, count(*) / count(DISTINCT line_id)
+    FROM hashed WHERE split_name = 'train' HAVING count(*) > 0)"""
 
 BASELINE_LOG_LOSS = f"""{_WITH},
 rated AS (

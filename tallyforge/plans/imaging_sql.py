@@ -16,7 +16,8 @@ FRACTIONAL_CHANGE = f"{_WITH} SELECT line_id, x, y, mean_level, changes FROM cha
 CENTRED_CHANGES = f"{_WITH} SELECT line_id, x, y, list(v ORDER BY t) AS centred FROM centred GROUP BY 1, 2, 3"
 
 SERIES_RANGE = f"""{_WITH}
-SELECT 'raw' AS units, count(*) AS series_count, min(list_min(samples)) AS min_value, max(list_max(samples)) AS max_value
+SELECT 'raw' AS units, count(*) AS series_count, min(list_min(samples)) AS min_value,
+       max(list_max(samples)) AS max_value
 FROM changed
 UNION ALL SELECT 'rescaled', count(*), min(list_min(changes)), max(list_max(changes)) FROM rescaled"""
 

@@ -15,7 +15,14 @@ from tallyforge.operators.audit import audit_lines
 from tallyforge.operators.descent import finite_or_none, index_of_lowest
 from tallyforge.operators.factorization import MOVIE, USER, Factorization, held_out_error, of_kind
 from tallyforge.operators.joins import lookup
-from tallyforge.operators.ratings import baseline_errors, movie_stats, split_ratings, top_rated, top_weighted, with_titles
+from tallyforge.operators.ratings import (
+    baseline_errors,
+    movie_stats,
+    split_ratings,
+    top_rated,
+    top_weighted,
+    with_titles,
+)
 from tallyforge.operators.splits import TEST, TRAIN, VALIDATION, only
 from tallyforge.runtime import map_concurrently, materialize, run_concurrently, scratch_folder, table_of_rows
 from tallyforge.sources.files import table_path
@@ -39,7 +46,7 @@ def recommend_to_newcomers(
     min_ratings: int = WELL_KNOWN_FROM,
     k: int = RECOMMENDATIONS,
 ) -> dict[str, DataFrame]:
-    """Tune a factor model, refit it with the new users' ratings, and list well-known movies that they have not rated."""
+    """Tune a factor model, refit it with the new users' ratings, and list their best well-known, unrated movies."""
     parsed = {
         "rating_lines": parse_ratings(read_lines(spark, ratings)),
         "new_rating_lines": parse_ratings(read_lines(spark, new_ratings)),
@@ -160,7 +167,8 @@ def _tune_and_refit(split: DataFrame, new: DataFrame, grid: Sequence[Factorizati
     refitted = factorization.fit_factors(extended, tuned.settings)
 
     def measure(stage: str, model: DataFrame, fitted: DataFrame) -> tuple:
-        return stage, tuned.settings.rank, fitted.count(), *held_out_error(only(split, TEST), model, fitted).collect()[0]
+        errors = held_out_error(only(split, TEST), model, fitted).collect()[0]
+        return stage, tuned.settings.rank, fitted.count(), *errors
 
     rows = run_concurrently(
         spark, lambda: measure("before", tuned.model, train), lambda: measure("after", refitted, extended)
@@ -240,7 +248,8 @@ def repeat_rating_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far held-out ratings lie from the same user's training ratings of the same movie: the noise in the labels."""
     split = split_ratings(_ratings(spark, data_dir))
     remembered = only(split, TRAIN).withColumnRenamed("rating", "prediction")
-    return evaluation.keyed_rmse(remembered, split.where(F.col("split_name") != TRAIN), ["user_id", "movie_id"], "rating")
+    held_out = split.where(F.col("split_name") != TRAIN)
+    return evaluation.keyed_rmse(remembered, held_out, ["user_id", "movie_id"], "rating")
 
 
 def als_rank_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,10 @@ def evaluate_matching(
     )
     histogram = linkage.score_histogram(corpus, readers.distinct_gold_pairs(labels))
     sizes = histogram.selectExpr("sum(candidates) AS candidates", "sum(gold) AS gold_pairs").withColumns(
-        {"records": corpus.tokenized.groupBy().count().scalar(), "tokens": corpus.frequencies.groupBy().count().scalar()}
+        {
+            "records": corpus.tokenized.groupBy().count().scalar(),
+            "tokens": corpus.frequencies.groupBy().count().scalar(),
+        }
     )
     tables = {"thresholds": linkage.threshold_report(histogram), "score_histogram": histogram, "sizes": sizes}
     return write_tables(output, tables | audit.tables())
@@ -36,7 +39,7 @@ def evaluate_matching(
 def link_catalogs(
     spark: SparkSession, shop: str, feed: str, stop_words: str, gold: str, output: str
 ) -> dict[str, DataFrame]:
-    """Tune the threshold on the gold pairs; write the ``links`` that pass it, and all ``outcomes`` for a second look."""
+    """Tune the threshold on the gold pairs; write the ``links`` that pass it, and all ``outcomes`` for checking."""
     corpus, labels = run_concurrently(
         spark,
         lambda: Corpus.of(readers.read_catalogs(spark, shop, feed), read_words(spark, stop_words)),
@@ -150,7 +153,7 @@ def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relisting_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each id that is listed more than once, the cosine of its first and its last text; a low one suggests reuse."""
+    """For each id that is listed again, the cosine of its first and its last text; a low one suggests reuse."""
     listings = accepted(readers.parse_catalogs(spark, *_paths(data_dir))).groupBy(F.struct(*RECORD).alias("pair_id"))
     texts = listings.agg(
         F.expr("count(*) AS listings"),

@@ -50,13 +50,15 @@ CATALOG_TOKENS = f"{WITH_TOKENS} SELECT catalog_name, record_id, tokens, len(tok
 TERM_FREQUENCIES = f"{WITH_TOKENS} SELECT * FROM frequencies"
 TOKEN_IDF = f"{WITH_TOKENS} SELECT * FROM idfs"
 TFIDF_WEIGHTS = f"{WITH_TOKENS} SELECT * FROM weights"
-VECTOR_NORMS = f"{WITH_TOKENS} SELECT catalog_name, record_id, max(record_norm) AS record_norm FROM weights GROUP BY 1, 2"
 INVERTED_INDEX = f"{WITH_TOKENS} SELECT token, catalog_name, record_id FROM frequencies"
 ALL_SIMILARITIES = f"{WITH_TOKENS} SELECT shop_id, feed_id, similarity FROM candidates"
 STRONG_SIMILARITIES = f"{ALL_SIMILARITIES} WHERE round(similarity, 9) >= 0.5"
 GOLD_PAIR_SCORES = f"{_WITH_GOLD} SELECT shop_id, feed_id, both_known, similarity FROM pairs WHERE is_gold"
 THRESHOLD_MEASURES = f"{_WITH_GOLD} SELECT * FROM measures"
 
+VECTOR_NORMS = f"""{WITH_TOKENS}
+SELECT catalog_name, record_id, max(record_norm) AS record_norm FROM weights GROUP BY 1, 2"""
+
 TOKEN_TOTALS = f"""{WITH_TOKENS}
 SELECT catalog_name, count(*) AS records, sum(len(tokens))::BIGINT AS tokens,
        first(record_id ORDER BY len(tokens) DESC, record_id) AS longest_id, max(len(tokens))::INT AS longest_tokens

@@ -18,7 +18,8 @@ SONG_PROFILE = f"""{_WITH},
 cells AS (
     SELECT 'year' AS column_name, release_year AS v FROM songs
     UNION ALL SELECT 'f' || unnest(range(12)), unnest(features) FROM songs)
-SELECT column_name, count(*) AS songs, min(v) AS min_value, max(v) AS max_value, sum(v) AS total FROM cells GROUP BY 1"""
+SELECT column_name, count(*) AS songs, min(v) AS min_value, max(v) AS max_value, sum(v) AS total
+FROM cells GROUP BY 1"""
 
 FEATURE_SUBSET = f"""{_WITH}
 SELECT line_id, label, features[:3] AS features FROM labelled WHERE split_name = 'train' ORDER BY line_id LIMIT 10"""

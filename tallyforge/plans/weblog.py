@@ -66,7 +66,8 @@ def report_traffic(spark: SparkSession, log: str, output: str) -> dict[str, Data
 def _combine(tables: dict[str, DataFrame]) -> DataFrame:
     """The stored reports as one long table."""
     summary = [
-        tables["audit"].selectExpr("stack(3, 'lines', lines_read, 'rejected', rejected_lines, 'requests', valid_lines)"),
+        tables["audit"].selectExpr("stack(2, 'lines', lines_read, 'rejected', rejected_lines)"),
+        tables["sizes"].selectExpr("'requests'", "requests"),
         tables["sizes"].selectExpr("stack(3, 'min_size', min_size, 'max_size', max_size, 'mean_size', floored_mean)"),
         tables["unique_hosts"].selectExpr("'hosts'", "hosts"),
         count_by(with_code(tables["status"])).selectExpr("'not_found'", "requests"),

@@ -107,4 +107,6 @@ def map_partition_batches(rows: DataFrame, convert: Callable[[Iterator[pa.Record
 def merge_in_tree(partials: RDD, nothing: T, merge: Callable[[T, T], T]) -> T:
     """Merge the partitions' partial results, in as many levels as keep the inputs of each merge few."""
     depth = math.ceil(math.log(max(partials.getNumPartitions(), 2), TREE_FAN_IN))
-    return reduce(merge, partials.collect(), nothing) if depth == 1 else partials.treeAggregate(nothing, merge, merge, depth)
+    if depth == 1:
+        return reduce(merge, partials.collect(), nothing)
+    return partials.treeAggregate(nothing, merge, merge, depth)

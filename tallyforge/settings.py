@@ -1,4 +1,4 @@
-"""Size limits that decide how work is laid out. They are Spark settings and never change what is computed."""
+"""Size limits that decide how work is laid out. They are Spark settings, so a cluster can adjust them."""
 
 from dataclasses import dataclass
 
@@ -14,11 +14,11 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The largest measured table, word list or weight vector that is sent to every executor.
+# The largest measured table, or set of weight vectors, that is sent to every executor.
 BROADCAST_BYTES = Limit("spark.tallyforge.broadcastBytes", 64 * 2**20)
 
-# The rows, or pairs of rows, that one join key may bring to a task before the key is split.
-ROWS_PER_KEY = Limit("spark.tallyforge.rowsPerKey", 250_000)
+# The pairs that one key of a many-to-many join may form before it is cut into tiles.
+PAIRS_PER_TILE = Limit("spark.tallyforge.pairsPerTile", 250_000)
 
 # The ratings that one block of a factor model holds in memory.
 RATINGS_PER_BLOCK = Limit("spark.tallyforge.ratingsPerBlock", 10_000_000)

@@ -21,7 +21,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def size_up_to(spark: SparkSession, pattern: str, limit: int) -> int:
-    """The bytes in all files at or under the matching paths; counting stops at ``limit``, so huge inputs cost little."""
+    """The bytes in all files at or under the matching paths. Counting stops at ``limit``."""
     system, found = _matches(spark, pattern)
     size, folders = 0, [found]
     while folders:

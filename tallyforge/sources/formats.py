@@ -124,8 +124,9 @@ def parse_movies(lines: DataFrame) -> DataFrame:
 def parse_series(lines: DataFrame, samples: int = SERIES_SAMPLES) -> DataFrame:
     """Pixel coordinates ``x`` and ``y``, then exactly ``samples`` values, between runs of blanks and tabs."""
     pattern = rf"^[ \t]*+{WHOLE_NUMBER}[ \t]++{WHOLE_NUMBER}(?:[ \t]++{NUMBER}){{{samples}}}+[ \t]*+\z"
-    items = _classify(lines, pattern).selectExpr("*", r"array_remove(split(replace(line, '\t', ' '), ' '), '') AS _items")
-    return items.selectExpr(
+    items = r"array_remove(split(replace(line, '\t', ' '), ' '), '') AS _items"
+    itemized = _classify(lines, pattern).selectExpr("*", items)
+    return itemized.selectExpr(
         *lines.columns,
         "status",
         "try_cast(get(_items, 0) AS bigint) AS x",

@@ -13,7 +13,11 @@ LINE_IDS_PER_BATCH = 2**40
 
 
 def stream_lines(
-    spark: SparkSession, path: str, schema: str = LINES, files_per_batch: int | None = None, keep_neighbours: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: str = LINES,
+    files_per_batch: int | None = None,
+    keep_neighbours: bool = False,
 ) -> DataFrame:
     """New files at ``path`` as they arrive: Parquet with the declared ``schema``, or text with the origin of each line.
 

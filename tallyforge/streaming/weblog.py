@@ -90,8 +90,8 @@ def follow_hourly_404(
     """Keep the requests and 404s of each clock hour current; a late line corrects its hour."""
     requests = accepted(parse_requests(stream_lines(spark, log, files_per_batch=files_per_batch)))
     # date_trunc would go through the session's time zone and move the hour that daylight saving skips.
-    hour_start = F.expr("CAST(to_date(date_time) AS timestamp_ntz) + make_dt_interval(0, hour(date_time)) AS hour_start")
-    counts = requests.groupBy(hour_start).agg(
+    hour_start = F.expr("CAST(to_date(date_time) AS timestamp_ntz) + make_dt_interval(0, hour(date_time))")
+    counts = requests.groupBy(hour_start.alias("hour_start")).agg(
         F.expr("count(*) AS requests"), F.expr("count_if(response_code = 404) AS not_found")
     )
     hourly, table = counts.selectExpr("*", "not_found / requests AS not_found_share"), hourly_404_table(spark, output)

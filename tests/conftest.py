@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyforge.runtime import build_session
-from tallyforge.settings import BROADCAST_BYTES, RATINGS_PER_BLOCK, ROWS_PER_KEY
+from tallyforge.settings import BROADCAST_BYTES, PAIRS_PER_TILE, RATINGS_PER_BLOCK
 from tests import samples
 from tests.support import session_settings, write_folder
 
@@ -57,5 +57,5 @@ def some_data(request) -> str:
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     """Limits so low that small inputs take the routes that are meant for huge and skewed ones."""
-    with session_settings(spark, {BROADCAST_BYTES.key: 0, ROWS_PER_KEY.key: 9, RATINGS_PER_BLOCK.key: 5}):
+    with session_settings(spark, {BROADCAST_BYTES.key: 0, PAIRS_PER_TILE.key: 9, RATINGS_PER_BLOCK.key: 5}):
         yield

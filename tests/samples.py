@@ -87,7 +87,8 @@ def _songs(draw: random.Random) -> list:
 
 def _ads(draw: random.Random) -> list:
     def field(k: int) -> str:
-        return draw.choice(["", "1", "01", "a", "A", " ", "\u00e9", "\uff5e", "\U0001f600", f"v{draw.randrange(9 * k + 1)}"])
+        odd = ["", "1", "01", "a", "A", " ", "\u00e9", "\uff5e", "\U0001f600"]
+        return draw.choice([*odd, f"v{draw.randrange(9 * k + 1)}"])
 
     lines = [
         draw.choice("\t,").join([draw.choice("0001"), *map(field, range(draw.choice([3, 13, 13, 14])))])
@@ -99,7 +100,7 @@ def _ads(draw: random.Random) -> list:
 
 def _ratings(draw: random.Random) -> list:
     users, movies = [0, *range(2**32 + 1, 2**32 + 30), *range(1, 30)], [*range(1, 12), 2**33, 99]
-    plain = [f"{draw.choice(users)}::{draw.choice(movies)}::{draw.randrange(2, 11) / 2}::1500000000" for _ in range(300)]
+    plain = [f"{draw.choice(users)}::{draw.choice(movies)}::{draw.randrange(2, 11) / 2}::15000000" for _ in range(300)]
     popular = [f"{draw.choice(users[3:30])}::{movie}::{4 + k % 2}" for movie in (1, 2, 3, 2**33) for k in range(510)]
     odd = ["7::007::4:::late", "7::4::3.5e0::", "7::4", "7::4::4:", "7:::4::4", "-7::4::4", "7,4,4", None, ""]
     return plain + popular + odd + [f"7::4::{number}::1" for number in BROKEN_NUMBERS]
@@ -143,7 +144,8 @@ def _catalogs(draw: random.Random) -> dict[str, list]:
 def _pixels(draw: random.Random) -> list:
     def series() -> list[float]:
         level, direction, gain = draw.uniform(100, 900), draw.randrange(5), draw.uniform(0, 0.9)
-        return [round(level * (1 + gain * (t // 20 == direction) * (t % 20) / 20 + draw.gauss(0, 0.02)), 1) for t in range(240)]
+        response = [gain * (t // 20 == direction) * (t % 20) / 20 for t in range(240)]
+        return [round(level * (1 + value + draw.gauss(0, 0.02)), 1) for value in response]
 
     lines = [pixel_line(x, y, series()) for x in range(7) for y in range(5) if (x, y) != (3, 3)]
     return [
@@ -171,7 +173,10 @@ def odd_tables() -> dict[str, list]:
         "song_lines": _songs(draw),
         "ad_lines": _ads(draw),
         "rating_lines": _ratings(draw),
-        "new_rating_lines": ["0::1::4.1", "0::1::2.3", "500::2::3.3", "500::404::5", f"{2**40}::5::1.2", "500::x::1", None],
+        "new_rating_lines": [
+            *("0::1::4.1", "0::1::2.3", "500::2::3.3", "500::404::5", f"{2**40}::5::1.2"),
+            *("500::x::1", None),
+        ],
         "movie_lines": [
             *(f"{k}::Film {k % 2} ::Drama" for k in range(1, 14)),
             f'{2**33}::"\u00c9t\u00e9", Part: 2',

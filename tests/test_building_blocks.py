@@ -18,7 +18,7 @@ from tallyforge.operators.ordering import number_rows
 from tallyforge.operators.splits import split_dataset
 from tallyforge.plans import clicks, ingest_sql, weblog
 from tallyforge.runtime import materialize, scratch_folder, shared_folder, table_of_rows
-from tallyforge.settings import ROWS_PER_KEY
+from tallyforge.settings import PAIRS_PER_TILE
 from tallyforge.sources.readers import read_requests
 from tests.support import assert_rows, plan_of, run_sql, session_settings, split_of, tuples
 
@@ -50,7 +50,7 @@ def test_lookup_broadcasts_only_what_it_has_measured_as_small(spark):
 
 def test_tiled_join_spreads_the_output_of_a_hot_key(spark):
     left, right = (spark.range(300).selectExpr(f"id AS {name}", "greatest(id, 199) AS key") for name in "ab")
-    with session_settings(spark, {ROWS_PER_KEY.key: 400}):
+    with session_settings(spark, {PAIRS_PER_TILE.key: 400}):
         joined = tiled_join(left, right, ["key"])
     assert_rows(joined, tuples(left.join(right, "key")))
     assert largest_share(joined) < 0.25
@@ -60,7 +60,8 @@ def test_rows_are_numbered_and_summed_across_partitions(spark):
     keys = random.Random(2).sample(range(10_000), 2000)
     rows = table_of_rows(spark, [(key, key % 7) for key in keys], "key bigint, amount bigint")
     ordered = sorted(keys, reverse=True)
-    expected = [(key, key % 7, k + 1, total) for k, (key, total) in enumerate(zip(ordered, accumulate(k % 7 for k in ordered)))]
+    amounts = [key % 7 for key in ordered]
+    expected = list(zip(ordered, amounts, range(1, 2001), accumulate(amounts)))
     with session_settings(spark, KEEP_PARTITIONS):
         numbered = number_rows(rows, [F.desc("key")], "place", first=1, totals=["amount"])
         assert_rows(numbered, expected)
@@ -115,7 +116,8 @@ def test_stop_words_leave_order_and_repeats(spark, in_plan):
 def test_days_of_the_month_merge_months(spark, odd_data):
     tallies = traffic.as_tallies(read_requests(spark, f"{odd_data}/access_log.parquet"))
     days = Counter(row[4].day for row in tuples(run_sql(odd_data, ingest_sql.TYPED_REQUESTS)))
-    assert_rows(traffic.daily_host_traffic(tallies, by_day_of_month=True).select("day_of_month", "requests"), days.items())
+    merged = traffic.daily_host_traffic(tallies, by_day_of_month=True)
+    assert_rows(merged.select("day_of_month", "requests"), days.items())
 
 
 def assert_estimates(found, groups: dict[object, list]) -> None:

@@ -32,7 +32,8 @@ def test_matching_from_text_to_tables(spark, odd_data, tmp_path):
     cli.main(["evaluate-matching", *(word for option in options.items() for word in option)])
     sizes, at_zero = (read_table(spark, options["--output"], name) for name in ("sizes", "thresholds"))
     assert at_zero.where("threshold_pct = 0").first().true_pos == sizes.first().gold_pairs
-    assert dict(tuples(read_table(spark, options["--output"], "audit").select("table_name", "header_lines"))) == dict.fromkeys(names.values(), 2)
+    headers = read_table(spark, options["--output"], "audit").select("table_name", "header_lines")
+    assert dict(tuples(headers)) == dict.fromkeys(names.values(), 2)
 
 
 def test_settings_become_options(spark, odd_data, tmp_path):

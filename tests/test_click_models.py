@@ -39,7 +39,8 @@ class Ads:
         self.ids, labels, fields = zip(*tuples(run_sql(data_dir, ingest_sql.TYPED_ADS)))
         self.labels, self.splits = np.array(labels), np.array([split_of(line_id) for line_id in self.ids])
         self.train, self.columns = self.splits == "train", {}
-        cells = [(k, self.columns.setdefault(f, len(self.columns))) for k, row in enumerate(fields) for f in encode(row)]
+        features = [(k, feature) for k, row in enumerate(fields) for feature in encode(row)]
+        cells = [(k, self.columns.setdefault(feature, len(self.columns))) for k, feature in features]
         self.row, self.column = np.array(cells).T
         self.trained = np.bincount(self.column, self.train[self.row]) > 0
 
@@ -195,7 +196,8 @@ def test_dictionary_and_strict_encoding(spark):
     animals = [(1, ["mouse", "black"]), (2, ["cat", "tabby", "mouse"]), (3, ["bear", "black", "salmon"])]
     known, strange = table_of_rows(spark, animals, schema), table_of_rows(spark, [(4, ["dog"])], schema)
     dictionary = categorical.build_dictionary(known)
-    assert_rows(categorical.encode(known, dictionary, strict=True), [(1, [2, 3], 0), (2, [1, 4, 5], 0), (3, [0, 3, 6], 0)])
+    encoded = categorical.encode(known, dictionary, strict=True)
+    assert_rows(encoded, [(1, [2, 3], 0), (2, [1, 4, 5], 0), (3, [0, 3, 6], 0)])
     assert_rows(categorical.encode(strange, dictionary), [(4, [], 1)])
     with pytest.raises(SparkRuntimeException, match="not in the dictionary: dog"):
         categorical.encode(strange, dictionary, strict=True).collect()

@@ -10,8 +10,8 @@ from tallyforge.operators import pca
 from tallyforge.operators.moments import moments_by
 from tallyforge.plans import imaging, ingest_sql
 from tallyforge.runtime import table_of_rows
-from tests.support import assert_rows, name_of, run_sql, session_settings, table_lines, tuples, write_folder, write_text
 from tests.samples import pixel_line
+from tests.support import assert_rows, name_of, run_sql, session_settings, table_lines, tuples, write_folder, write_text
 
 
 class Recording:
@@ -87,7 +87,7 @@ def test_job_counts_rejects_and_dead_series(spark, odd_data, tmp_path):
     tables = imaging.map_activity(spark, path, str(tmp_path / "out"))
     assert tuples(tables["dead_series"]) == [(2,)]
     assert tables["audit"].first().rejected_lines == 6
-    assert (tables["components"].count(), tables["eigenvalues"].count(), tables["value_ranges"].count()) == (816, 272, 2)
+    assert [tables[name].count() for name in ("components", "eigenvalues", "value_ranges")] == [816, 272, 2]
 
 
 def test_moments_merge_across_batches_partitions_and_a_large_mean(spark):

@@ -93,7 +93,8 @@ def test_test_predictions_beat_the_training_mean(spark, sample_data, tmp_path):
 def test_newcomers_get_the_best_unrated_well_known_movies(spark, sample_data, tmp_path):
     packed = tmp_path / "ratings.dat.gz"
     packed.write_bytes(gzip.compress("\n".join(table_lines(sample_data, "rating_lines")).encode()))
-    paths = [write_text(tmp_path / name, table_lines(sample_data, name)) for name in ("new_rating_lines", "movie_lines")]
+    names = "new_rating_lines", "movie_lines"
+    paths = [write_text(tmp_path / name, table_lines(sample_data, name)) for name in names]
     tables = movies.recommend_to_newcomers(spark, str(packed), *paths, str(tmp_path / "out"))
 
     fitted = tuples(run_sql(sample_data, ingest_sql.TRAINING_AND_NEW_RATINGS))
@@ -136,7 +137,8 @@ def test_newcomers_are_served_from_a_stored_model(spark, odd_data, tmp_path):
     theirs = [row for row in ratings_in(odd_data) + new if row[0] in users and row[1] in films]
     assert users.keys() == {row[0] for row in new}
     assert_optimal(users, films, theirs)
-    listed = {movie: films[movie] for movie, _ in tuples(run_sql(odd_data, ingest_sql.CURRENT_MOVIES)) if movie in films}
+    titles = dict(tuples(run_sql(odd_data, ingest_sql.CURRENT_MOVIES)))
+    listed = {movie: f for movie, f in films.items() if movie in titles}
     ranked = brute_force(users, listed, {row[:2] for row in theirs}, 4)
     assert_rows(tables["recommendations"].select("user_id", "movie_id", "prediction", "place"), ranked)
 
@@ -167,7 +169,8 @@ def test_keyed_error_equals_that_of_the_joined_pairs(spark):
     predicted = [(1, 1, 5.0), (1, 2, 3.0), (1, 3, 4.0), (2, 1, 3.0), (2, 2, 2.0), (2, 2, 4.5)]
     actual = [(1, 2, 3.0), (1, 3, 5.0), (2, 1, 5.0), (2, 2, 1.0), (2, 2, 2.0), (3, 3, 3.0)]
     pairs = [(p[2], a[2]) for p in predicted for a in actual if p[:2] == a[:2]]
-    sides = table_of_rows(spark, predicted, RATINGS.replace("rating", "prediction")), table_of_rows(spark, actual, RATINGS)
+    sides = [table_of_rows(spark, rows, RATINGS) for rows in (predicted, actual)]
+    sides[0] = sides[0].withColumnRenamed("rating", "prediction")
     assert_rows(evaluation.keyed_rmse(*sides, ["user_id", "movie_id"], "rating"), [(len(pairs), rmse(pairs))])
 
 
@@ -187,4 +190,5 @@ def test_no_ratings_give_no_rows(spark, no_data, query):
 
 
 def test_no_ratings_leave_the_errors_undefined(spark, no_data):
-    assert_rows(movies.als_refit_report(spark, no_data), [(stage, 4, 0, 0, None, None) for stage in ("before", "after")])
+    expected = [(stage, 4, 0, 0, None, None) for stage in ("before", "after")]
+    assert_rows(movies.als_refit_report(spark, no_data), expected)

@@ -23,7 +23,6 @@ from tests.support import (
     plan_of,
     session_settings,
     table_lines,
-    tuples,
     write_folder,
     write_text,
 )
@@ -62,7 +61,8 @@ def test_odd_log_lines_are_valid_and_broken_ones_are_not(spark):
 @pytest.mark.parametrize("ansi", [True, False])
 def test_log_parser_agrees_with_the_plain_pattern(spark, ansi):
     seeds = [log_line(request="GET /a B"), log_line(request="GET /a", size='5 "x" 404 7'), log_line(size="-")]
-    lines = damaged(seeds, ["", " ", "\t", '"', '" 200 1', "0", "9", "-", "]", "é", "\U0001f600", " "], 30_000)
+    pieces = ["", " ", "\t", '"', '" 200 1', "0", "9", "-", "]", "é", "\U0001f600", " "]
+    lines = damaged(seeds, pieces, 30_000)
     expected = [(k, *fields) for k, fields in enumerate(map(request_in, lines), start=1) if fields]
     assert 5000 < len(expected) < 25_000
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
@@ -70,7 +70,7 @@ def test_log_parser_agrees_with_the_plain_pattern(spark, ansi):
 
 
 def test_other_parsers_agree_with_sql_on_damaged_lines(spark, tmp_path):
-    pieces = ["", " ", "\t", '"', '""', ",", ":", "::", ".", "e", "-", "0", "é", " ", "id"]
+    pieces = ["", " ", "\t", '"', '""', ",", ":", "::", ".", "e", "-", "0", "\u00e9", "\u2028", "id"]
     data_dir = write_folder(
         tmp_path,
         song_lines=damaged(["2001" + ",0.5" * 12], pieces, 3000),
