@@ -24,6 +24,7 @@ JOBS: Sequence[Callable] = (
     products.evaluate_matching,
     imaging.map_activity,
     weblog.sketch_hosts,
+    songs.split_songs,
     songs.store_interaction_model,
     clicks.store_dictionary,
     clicks.store_onehot_model,
@@ -70,7 +71,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: object,
     elif kind is bool:
         parser.add_argument(flag, action="store_true")
     elif kind in (int, float, str):
-        parser.add_argument(flag, type=kind, default=default, help="default: %(default)s")
+        count = len(default) if isinstance(default, tuple) else None
+        parser.add_argument(flag, type=kind, nargs=count, default=default, help="default: %(default)s")
 
 
 def build_parser() -> argparse.ArgumentParser:

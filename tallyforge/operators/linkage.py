@@ -4,16 +4,21 @@ A *candidate* is a pair that shares a token. A pair's *bin* is its similarity in
 threshold up to that bin.
 """
 
+import math
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.operators import similarity, tfidf
 from tallyforge.operators.candidates import common_tokens, count_candidates
+from tallyforge.operators.copies import Copies
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.similarity import PAIR, SIDES
-from tallyforge.runtime import materialize, run_concurrently, table_of_rows
+from tallyforge.runtime import map_concurrently, materialize, run_concurrently, table_of_rows
+from tallyforge.settings import PAIRS_PER_TILE
+from tallyforge.sources.readers import FEED, SHOP
 
 BINS = 101
 
@@ -32,6 +37,10 @@ class Corpus:
         frequencies = materialize(tfidf.document_frequencies(tokenized))
         return cls(tokenized, frequencies, materialize(tfidf.unit_vectors(tokenized, frequencies)))
 
+    @cached_property
+    def copies(self) -> Copies:
+        return Copies.among(self.vectors)
+
 
 def sides(rows: DataFrame) -> list[DataFrame]:
     """The shop's rows and the feed's rows."""
@@ -67,7 +76,7 @@ def score_stats(corpus: Corpus, gold: DataFrame) -> DataFrame:
         lambda: similarity.total_similarity(*sides(corpus.vectors)),
         lambda: dict(corpus.tokenized.groupBy("catalog_name").count().collect()),
     )
-    other_pairs = sizes.get("shop", 0) * sizes.get("feed", 0) - gold_pairs
+    other_pairs = sizes.get(SHOP, 0) * sizes.get(FEED, 0) - gold_pairs
     other_total = total - (gold_total or 0.0)
     # Where only gold pairs share tokens, the difference of the two sums is rounding error.
     if other_total <= 1e-13 * total:
@@ -82,7 +91,7 @@ def score_histogram(corpus: Corpus, gold: DataFrame) -> DataFrame:
 
     Gold pairs that are no candidates are in bin 0. Nearly all candidates are too, so they are counted but not scored.
     """
-    spark, (shop, feed) = gold.sparkSession, sides(similarity.without_copies(corpus.vectors))
+    spark, (shop, feed) = gold.sparkSession, sides(corpus.copies.distinct)
 
     def above_zero() -> dict[int, int]:
         pairs = similarity.similar_pairs(shop, feed, 0.01, carry=["copies"])
@@ -126,29 +135,37 @@ def best_threshold(report: DataFrame) -> int:
     return report.orderBy(F.expr("round(coalesce(f_measure, 0), 9)").desc(), "threshold_pct").first().threshold_pct
 
 
+def similar_records(corpus: Corpus, threshold: float) -> DataFrame:
+    """Every candidate whose rounded cosine is at least ``threshold``."""
+    if corpus.copies.largest_group() <= math.isqrt(PAIRS_PER_TILE.of(corpus.vectors.sparkSession)):
+        return similarity.similar_pairs(*sides(corpus.vectors), threshold)
+    groups = similarity.similar_pairs(*sides(corpus.copies.distinct), threshold, carry=["fingerprint"])
+    return reduce(corpus.copies.multiply_out, SIDES, groups)
+
+
 def label_links(corpus: Corpus, gold: DataFrame, threshold_pct: int) -> DataFrame:
     """Every gold pair and every candidate that passes the threshold, with its ``outcome``."""
-    shop, feed = sides(corpus.vectors)
     passes = _bin() >= threshold_pct
-    labelled = similarity.score_pairs(gold, shop, feed).withColumn(
-        "outcome", F.when(passes, "true_pos").otherwise("false_neg")
-    )
-    passing = similarity.similar_pairs(shop, feed, threshold_pct / 100).where(passes)
+    scored = similarity.score_pairs(gold, *sides(corpus.vectors))
+    labelled = scored.withColumn("outcome", F.when(passes, "true_pos").otherwise("false_neg"))
+    passing = similar_records(corpus, threshold_pct / 100).where(passes)
     unlabelled = passing.join(gold, PAIR, "left_anti").withColumn("outcome", F.lit("false_pos"))
     return labelled.union(unlabelled).selectExpr(*PAIR, "similarity", f"{threshold_pct} AS threshold_pct", "outcome")
 
 
 def mutual_best_matches(corpus: Corpus) -> DataFrame:
-    """Every feed record's best shop record, and whether the choice is ``mutual``. Copies are matched only once."""
-    distinct = similarity.without_copies(corpus.vectors)
-    shop, feed = sides(distinct)
-    chosen, returned = run_concurrently(
-        distinct.sparkSession,
-        lambda: materialize(similarity.best_matches(feed, shop).toDF("record_id", "shop_id", "similarity")),
-        lambda: materialize(similarity.best_matches(shop, feed).selectExpr("probe_id AS shop_id", "target_id AS back")),
+    """Every feed record's best shop record, and whether the choice is ``mutual``.
+
+    Ties go to the smallest id, and that is the id under which a group of copies is matched.
+    """
+    shop, feed = sides(corpus.copies.distinct)
+    of_feed, of_shop = map_concurrently(
+        shop.sparkSession, lambda ends: materialize(similarity.best_matches(*ends)), [(feed, shop), (shop, feed)]
     )
-    matched = similarity.for_all_copies(lookup(chosen, returned, ["shop_id"]), feed, sides(corpus.vectors)[1])
-    every_record = sides(corpus.tokenized)[1].join(matched, "record_id", "left")
+    chosen = of_feed.toDF("record_id", "shop_id", "similarity")
+    returned = of_shop.selectExpr("probe_id AS shop_id", "target_id AS shops_choice")
+    matched = corpus.copies.for_every_member(lookup(chosen, returned, ["shop_id"]), FEED)
+    every_record = corpus.tokenized.where(F.col("catalog_name") == FEED).join(matched, "record_id", "left")
     return every_record.selectExpr(
-        "record_id AS feed_id", "shop_id", "coalesce(similarity, 0) AS similarity", "back <=> record_id AS mutual"
+        "record_id AS feed_id", "shop_id", "nvl(similarity, 0) AS similarity", "shops_choice <=> record_id AS mutual"
     )

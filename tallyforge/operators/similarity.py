@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from tallyforge.functions.arrays import computed_once, sparse_dot
 from tallyforge.operators.joins import lookup, tiled_join
 from tallyforge.runtime import materialize
+from tallyforge.sources.readers import FEED, SHOP
 
 PAIR = ["shop_id", "feed_id"]
-SIDES = ("shop", "feed")
+SIDES = (SHOP, FEED)
 
 # Similarities are compared to this many decimals; the bounds leave room for that rounding.
 DECIMALS = 9
@@ -29,24 +30,6 @@ def _postings(vectors: DataFrame, side: str, *fields: str) -> DataFrame:
     return terms.selectExpr("token", f"record_id AS {side}_id", *(f"{field} AS {side}_{field}" for field in fields))
 
 
-def _fingerprinted(vectors: DataFrame) -> DataFrame:
-    return vectors.withColumn("fingerprint", F.expr("unhex(sha2(concat(catalog_name, to_json(terms)), 256))"))
-
-
-def without_copies(vectors: DataFrame) -> DataFrame:
-    """One row for each group of equal vectors in a catalog, under its smallest id, with the number of ``copies``."""
-    groups = _fingerprinted(vectors).groupBy("catalog_name", "fingerprint")
-    kept = [F.min("record_id").alias("record_id"), F.first("terms").alias("terms"), F.count("*").alias("copies")]
-    return materialize(groups.agg(*kept))
-
-
-def for_all_copies(results: DataFrame, distinct: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Hand each row of ``results``, which belongs to a ``record_id`` of ``distinct``, to all its copies."""
-    per_group = distinct.select("record_id", "fingerprint", "copies").join(results, "record_id").drop("record_id")
-    members = _fingerprinted(vectors).select("record_id", "fingerprint")
-    return lookup(members, materialize(per_group), ["fingerprint"], uses="copies").select(*results.columns)
-
-
 def score_pairs(
     pairs: DataFrame, left: DataFrame, right: DataFrame, sides: Sequence[str] = SIDES, carry: Sequence[str] = ()
 ) -> DataFrame:

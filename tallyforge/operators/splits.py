@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
+SPLIT_WEIGHTS, SPLIT_SEED = (0.8, 0.1, 0.1), 42
 
 
 def split_dataset(
-    rows: DataFrame, weights: Sequence[float] = (0.8, 0.1, 0.1), seed: int = 42, key: str = "line_id"
+    rows: DataFrame, weights: Sequence[float] = SPLIT_WEIGHTS, seed: int = SPLIT_SEED, key: str = "line_id"
 ) -> DataFrame:
     """Add ``split_name``, drawn in proportion to ``weights``.
 

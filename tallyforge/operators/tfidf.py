@@ -104,7 +104,7 @@ def norms(tokenized: DataFrame, frequencies: DataFrame) -> DataFrame:
 
 
 def unit_vectors(tokenized: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """Each record's ``terms``, commonest first, as ``array<struct<token, df, unit, reach>>``.
+    """Each record's ``terms``, commonest first, as ``array<struct<token, unit, reach>>``.
 
     ``unit`` is the token's weight over the record's norm, so a cosine is a plain dot product. ``reach`` is the length
     of the vector up to and including the token. Tokens that are not ``shared`` count towards the norm but are then
@@ -116,7 +116,7 @@ def unit_vectors(tokenized: DataFrame, frequencies: DataFrame) -> DataFrame:
         f"sqrt(sum(weight * weight) OVER ({in_order} UNBOUNDED FOLLOWING)) AS norm",
         f"sqrt(sum(IF(shared, weight * weight, 0)) OVER ({in_order} CURRENT ROW)) AS so_far",
     )
-    term = "struct(token, df, weight / norm AS unit, so_far / norm AS reach)"
+    term = "struct(token, weight / norm AS unit, so_far / norm AS reach)"
     terms = F.expr(f"sort_array(collect_list(struct(-df, {term} AS term))).term AS terms")
     return running.where("shared").groupBy(*RECORD).agg(terms)
 

@@ -5,7 +5,6 @@ is the typed table and the ``rejected`` partition is the quarantine, so the two
 again replaces both together.
 """
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +22,6 @@ from tallyforge.sources.formats import accepted, rejected
 from tallyforge.sources.lines import read_lines, read_words
 from tallyforge.sources.tables import Table, write_tables
 
-logger = logging.getLogger(__name__)
-
 PARSERS = {
     "access_log": formats.parse_requests,
     "song_lines": formats.parse_songs,
@@ -117,12 +114,15 @@ def store_training_ratings(spark: SparkSession, ratings: str, output: str) -> di
 
 
 def append_ratings(spark: SparkSession, ratings: str, output: str, delivery: str) -> dict[str, DataFrame]:
-    """Append the valid lines of a named delivery to the stored training ratings, once however often it is sent."""
-    table = training_ratings_table(spark, output)
-    new = readers.read_ratings(spark, ratings).selectExpr("'new' AS origin", "*")
-    added = new.count() if table.append(new, delivery) else 0
-    logger.info("Delivery %s added %d ratings.", delivery, added)
-    return {"training_ratings": table.read()}
+    """Append the valid lines of a named delivery to the stored training ratings, once however often it is sent.
+
+    The table ``last_delivery`` reports the delivery's lines and how many ratings were ``added`` this time.
+    """
+    table, parsed = training_ratings_table(spark, output), formats.parse_ratings(read_lines(spark, ratings))
+    is_new = table.append(accepted(parsed).selectExpr("'new' AS origin", "*"), delivery)
+    counts = audit_lines({delivery: parsed}).counts.withColumnRenamed("table_name", "delivery")
+    report = counts.withColumn("added", F.col("valid_lines") * int(is_new))
+    return {"training_ratings": table.read()} | write_tables(output, {"last_delivery": report})
 
 
 def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

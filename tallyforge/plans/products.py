@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.operators import candidates, linkage, similarity, tfidf
+from tallyforge.operators import candidates, linkage, tfidf
 from tallyforge.operators.audit import audit_lines
 from tallyforge.operators.linkage import Corpus, sides
 from tallyforge.operators.tfidf import RECORD
@@ -179,7 +179,7 @@ def similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strongly_similar_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Every pair whose cosine reaches ``threshold``, found without scoring all pairs that share a token."""
-    return similarity.similar_pairs(*sides(_corpus(spark, data_dir).vectors), threshold)
+    return linkage.similar_records(_corpus(spark, data_dir), threshold)
 
 
 def gold_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:

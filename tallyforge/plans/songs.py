@@ -4,6 +4,7 @@ The label is the year minus the earliest year of all songs. Songs are split 80/1
 fitted on the training set, chosen on the validation set and only reported on the test set.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from itertools import pairwise, product
 
@@ -15,7 +16,7 @@ from tallyforge.operators import datasets, evaluation, linear
 from tallyforge.operators.audit import audit_lines
 from tallyforge.operators.descent import Descent, index_of_lowest
 from tallyforge.operators.linear import LinearModel, SquaredLoss, Trial
-from tallyforge.operators.splits import TRAIN, VALIDATION, only, split_dataset, split_sizes
+from tallyforge.operators.splits import SPLIT_SEED, SPLIT_WEIGHTS, TRAIN, VALIDATION, only, split_dataset, split_sizes
 from tallyforge.runtime import materialize, run_concurrently, scratch_folder, table_of_rows
 from tallyforge.sources.files import table_path
 from tallyforge.sources.formats import SONG_FEATURES, accepted, parse_songs, without_valid_text
@@ -82,6 +83,15 @@ def compare_year_models(spark: SparkSession, songs: str, output: str) -> dict[st
     )
 
 
+def split_songs(
+    spark: SparkSession, songs: str, output: str, weights: Sequence[float] = SPLIT_WEIGHTS, seed: int = SPLIT_SEED
+) -> dict[str, DataFrame]:
+    """Store every song with its shifted label and the set that it falls into, and the size of each set."""
+    split = split_dataset(datasets.shift_labels(read_songs(spark, songs), "release_year"), weights, seed)
+    tables = write_tables(output, {"split": split.select("line_id", "split_name", "label", "features")})
+    return tables | write_tables(output, {"split_sizes": split_sizes(tables["split"])})
+
+
 def store_interaction_model(
     spark: SparkSession, songs: str, output: str, descent: Descent = INTERACTIONS
 ) -> dict[str, DataFrame]:
@@ -137,18 +147,14 @@ def _sane_rmse(trial: Trial) -> float | None:
     return None if trial.diverged else trial.validation_rmse
 
 
-def song_split(
-    spark: SparkSession, data_dir: str, weights: tuple[float, float, float] = (0.8, 0.1, 0.1), seed: int = 42
-) -> DataFrame:
-    """Every song with its shifted label and the set that it falls into; :func:`song_split_sizes` counts the sets."""
-    return split_dataset(_labelled(spark, data_dir), weights, seed).select("line_id", "split_name", "label", "features")
+def song_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every song with its shifted label and the set that it falls into."""
+    return split_songs(spark, table_path(data_dir, "song_lines"), scratch_folder(spark))["split"]
 
 
-def song_split_sizes(
-    spark: SparkSession, data_dir: str, weights: tuple[float, float, float] = (0.8, 0.1, 0.1), seed: int = 42
-) -> DataFrame:
+def song_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of songs in each set."""
-    return split_sizes(split_dataset(_songs(spark, data_dir), weights, seed))
+    return split_sizes(split_dataset(_songs(spark, data_dir)))
 
 
 def song_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,8 +170,8 @@ def song_year_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_feature_subset(spark: SparkSession, data_dir: str, songs: int = 10, features: int = 3) -> DataFrame:
     """A trial set small enough to check by hand: the first features of the first training songs."""
-    train = only(song_split(spark, data_dir), TRAIN)
-    return datasets.feature_subset(train, songs, features).drop("split_name")
+    train = only(split_dataset(_labelled(spark, data_dir)), TRAIN)
+    return datasets.feature_subset(train, songs, features).select("line_id", "label", "features")
 
 
 def two_way_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,36 +1,27 @@
 """Read-only questions to whichever file system holds a path."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def _matches(spark: SparkSession, pattern: str):
+def _matches(spark: SparkSession, pattern: str) -> list:
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return system, system.globStatus(path) or []
+    return list(system.globStatus(path) or [])
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob, in order."""
-    _, found = _matches(spark, pattern)
-    return sorted(status.getPath().toString() for status in found)
+    return sorted(status.getPath().toString() for status in _matches(spark, pattern))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    _, found = _matches(spark, path)
+    found = _matches(spark, path)
     return len(found) == 1 and found[0].isFile()
 
 
-def size_up_to(spark: SparkSession, pattern: str, limit: int) -> int:
-    """The bytes in all files at or under the matching paths. Counting stops at ``limit``."""
-    system, found = _matches(spark, pattern)
-    size, folders = 0, [found]
-    while folders:
-        for status in folders.pop():
-            if status.isDirectory():
-                folders.append(system.listStatus(status.getPath()))
-            elif (size := size + status.getLen()) >= limit:
-                return limit
-    return size
+def scanned_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a DataFrame that comes straight from a reader, which has listed them already."""
+    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
 def table_path(data_dir: str, name: str) -> str:

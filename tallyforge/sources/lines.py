@@ -8,10 +8,12 @@ from tallyforge.operators.ordering import number_rows
 from tallyforge.runtime import materialize
 from tallyforge.sources import files
 
-# Spark gives a scan task at least this much of a file, so a smaller input cannot occupy every core.
-BYTES_PER_SCAN_TASK = 4 * 2**20
+LINES = "line_id bigint, line string"
+
 # Below this size, dealing the lines out costs more than parsing them where they are.
 BYTES_WORTH_SPREADING = 2**19
+# What a scan task gets of a table: at least Spark's smallest split, and at most a usual row group.
+SMALLEST_SPLIT_BYTES, ROW_GROUP_BYTES = 4 * 2**20, 128 * 2**20
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
@@ -20,24 +22,36 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def read_lines(spark: SparkSession, path: str, keep_neighbours: bool = False) -> DataFrame:
-    """The lines at ``path``. A table brings its own ``line_id``; text is numbered from 1 through the files by name."""
+    """The lines at ``path``. A table brings its own ``line_id``; text is numbered from 1 through the files by name.
+
+    Lines that come in too few pieces to occupy the cores, such as one gzip file, are spread. Others are not shuffled.
+    """
     if is_parquet(spark, path):
-        return spread(spark.read.schema("line_id bigint, line string").parquet(path), path, keep_neighbours)
-    text = with_origin(spark.read.text(path))
-    unsplit = text.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-    return spread(number_lines(text), path, keep_neighbours, unsplit)
+        lines = spark.read.schema(LINES).parquet(path)
+        narrow = leaves_cores_idle(lines)
+    else:
+        text = spark.read.text(path)
+        lines, cores = number_lines(with_origin(text)), spark.sparkContext.defaultParallelism
+        narrow = files.scanned_bytes(text) >= BYTES_WORTH_SPREADING and text.rdd.getNumPartitions() <= cores // 2
+    return spread(lines, keep_neighbours) if narrow else lines
+
+
+def leaves_cores_idle(table: DataFrame) -> bool:
+    """Whether a Parquet table is worth spreading because it would occupy half of the cores at most."""
+    size, half = files.scanned_bytes(table), table.sparkSession.sparkContext.defaultParallelism // 2
+    if not BYTES_WORTH_SPREADING <= size <= half * ROW_GROUP_BYTES:
+        return False
+    # Counting the tasks that get any rows reads only the files' footers.
+    return size <= half * SMALLEST_SPLIT_BYTES or len(table.select(F.spark_partition_id()).distinct().collect()) <= half
 
 
-def spread(lines: DataFrame, path: str, keep_neighbours: bool = False, unsplit: bool = False) -> DataFrame:
-    """Deal lines out over all cores if their files are too small to occupy them, or ``unsplit``, as gzip is.
+def spread(lines: DataFrame, keep_neighbours: bool = False) -> DataFrame:
+    """Deal lines out over all cores.
 
-    A large input that splits is never shuffled. ``keep_neighbours`` deals runs of consecutive lines, which costs a
-    sampling pass but lets each task of a partitioned write open few files.
+    ``keep_neighbours`` deals runs of consecutive lines. That costs a sampling pass, but lets each task of a write that
+    is partitioned by time open few files.
     """
-    spark, cores = lines.sparkSession, lines.sparkSession.sparkContext.defaultParallelism
-    size = files.size_up_to(spark, path, cores * BYTES_PER_SCAN_TASK)
-    if size < BYTES_WORTH_SPREADING or (size >= cores * BYTES_PER_SCAN_TASK and not unsplit):
-        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
     return lines.repartitionByRange(cores, "line_id") if keep_neighbours else lines.repartition(cores, "line_id")
 
 

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyforge.sources import files
-from tallyforge.sources.lines import is_parquet, number_lines, spread, with_origin
+from tallyforge.sources.lines import LINES, is_parquet, leaves_cores_idle, number_lines, spread, with_origin
 
-LINES = "line_id bigint, line string"
 LINE_IDS_PER_BATCH = 2**40
 
 
@@ -29,9 +28,11 @@ def stream_lines(
         # Spark watches folders and patterns only, so a single file is given as a pattern that matches it alone.
         folder, slash, name = path.rpartition("/")
         watched = f"{folder}{slash}{{{name}}}"
-    if is_parquet(spark, path):
-        return spread(reader.schema(schema).parquet(watched), path, keep_neighbours)
-    return with_origin(reader.text(watched))
+    if not is_parquet(spark, path):
+        return with_origin(reader.text(watched))
+    lines = reader.schema(schema).parquet(watched)
+    narrow = files.glob(spark, path) and leaves_cores_idle(spark.read.schema(schema).parquet(path))
+    return spread(lines, keep_neighbours) if narrow else lines
 
 
 def with_line_ids(batch: DataFrame, batch_id: int) -> DataFrame:

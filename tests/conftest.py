@@ -21,6 +21,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows up any time that passes through the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },

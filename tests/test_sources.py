@@ -6,6 +6,8 @@ import re
 import time
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tallyforge.operators.audit import RejectedLinesError
@@ -152,9 +154,17 @@ def test_a_strict_load_stops_on_a_reject_but_not_on_a_header(spark, tmp_path):
     assert not (tmp_path / "bad" / "records").exists()
 
 
-def test_a_delivery_is_appended_once(spark, tmp_path, caplog):
+def test_a_delivery_is_appended_once(spark, tmp_path):
     delivery, output = write_text(tmp_path / "new.dat", ["1::2::3", "1::2::3", "broken"]), str(tmp_path / "out")
-    with caplog.at_level("INFO", "tallyforge"):
-        sizes = [ingest.append_ratings(spark, delivery, output, name)["training_ratings"].count() for name in "aab"]
-    assert sizes == [2, 2, 4]
-    assert [record.args[1] for record in caplog.records if record.name.startswith("tallyforge")] == [2, 0, 2]
+    for name, added, stored in [("monday", 2, 2), ("monday", 0, 2), ("tuesday", 2, 4)]:
+        tables = ingest.append_ratings(spark, delivery, output, name)
+        assert_rows(tables["last_delivery"].select("delivery", "added", "first_rejects"), [(name, added, [3])])
+        assert tables["training_ratings"].count() == stored
+
+
+@pytest.mark.parametrize(("row_group_size", "is_spread"), [(10**6, True), (100, False)])
+def test_only_a_table_with_too_few_row_groups_is_shuffled(spark, tmp_path, row_group_size, is_spread):
+    draw, count = random.Random(0), 5000 * spark.sparkContext.defaultParallelism
+    table = pa.table({"line_id": range(count), "line": [draw.randbytes(500).hex() for _ in range(count)]})
+    pq.write_table(table, tmp_path / "lines.parquet", row_group_size=row_group_size, compression="none")
+    assert ("Exchange" in plan_of(read_lines(spark, str(tmp_path / "lines.parquet")))) == is_spread
