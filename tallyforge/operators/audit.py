@@ -49,10 +49,10 @@ def audit_lines(inputs: Mapping[str, DataFrame], shown: Mapping[str, int] | None
 
 def audit_counts(counted: DataFrame, shown: Mapping[str, int]) -> Audit:
     """The audit of lines that are already counted by ``table_name``, ``status`` and their reject keys."""
-    limits = ", ".join(f"'{name}', {limit}" for name, limit in shown.items())
+    limits = F.create_map(*(F.lit(part) for entry in shown.items() for part in entry))
     first_rejects = (
         top_k_per_group(rejected(counted), ["table_name"], ["line_id"], max(shown.values()))
-        .where(f"place <= map({limits})[table_name]")
+        .where(F.col("place") <= limits[F.col("table_name")])
         .select("table_name", "line_id", "line")
     )
     every_input = table_of_rows(counted.sparkSession, [(name,) for name in shown], "table_name string").coalesce(1)

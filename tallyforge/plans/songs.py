@@ -52,7 +52,7 @@ def compare_year_models(spark: SparkSession, songs: str, output: str) -> dict[st
 
     fitted: dict[str, tuple[LinearModel, float | None, Splits]] = {}
     if TRAIN in plain:
-        *_, descended = linear.descend(plain[TRAIN], PLAIN_DESCENT, intercept=False)
+        descended = linear.descend(plain[TRAIN], PLAIN_DESCENT, intercept=False)[-1]
         best = linear.best_trial(_try_all(plain, RIDGE_GRID))
         fitted = {
             "baseline": (linear.fit_mean(plain[TRAIN]), None, plain),

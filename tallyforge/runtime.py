@@ -19,7 +19,7 @@ T = TypeVar("T")
 R = TypeVar("R")
 
 CONCURRENT_JOBS = 8
-TREE_FAN_IN = 16
+TREE_FAN_IN = 8
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

@@ -1,17 +1,23 @@
 """Read-only questions to whichever file system holds a path."""
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _matches(spark: SparkSession, pattern: str) -> list:
+def _matches(spark: SparkSession, pattern: str) -> Sequence:
+    """The statuses that match a Hadoop glob. They are sorted by name and stay in the JVM until one is asked for."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return list(system.globStatus(path) or [])
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path) or []
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    return len(_matches(spark, pattern)) > 0
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob, in order."""
-    return sorted(status.getPath().toString() for status in _matches(spark, pattern))
+def last_to_first(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The matching paths in descending order; stopping early spares fetching the rest."""
+    return (status.getPath().toString() for status in reversed(_matches(spark, pattern)))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

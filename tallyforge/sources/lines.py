@@ -17,8 +17,8 @@ SMALLEST_SPLIT_BYTES, ROW_GROUP_BYTES = 4 * 2**20, 128 * 2**20
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
-    """A path is a Parquet table if it is named ``*.parquet`` or Spark wrote Parquet files into it."""
-    return path.rstrip("/").endswith(".parquet") or bool(files.glob(spark, f"{path}/part-00000*.parquet"))
+    """A path is a Parquet table if it is named ``*.parquet`` or holds files that are."""
+    return path.rstrip("/").endswith(".parquet") or files.exists(spark, f"{path}/*.parquet")
 
 
 def read_lines(spark: SparkSession, path: str, keep_neighbours: bool = False) -> DataFrame:

@@ -1,11 +1,11 @@
 """Parquet tables that can be rewritten, appended to and upserted without a stop ever leaving half a result.
 
 Every write goes to a new ``commit=<number>-<label>`` folder, which counts once Spark has marked it ``_SUCCESS``.
-A table is its newest full commit plus the commits after it. Nothing is overwritten or deleted.
+A table is its newest full or compacted commit plus the commits after it. Nothing is overwritten or deleted.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,8 +16,8 @@ from tallyforge.operators.ordering import latest_per_key
 from tallyforge.runtime import as_struct, map_concurrently, table_of_rows
 from tallyforge.sources import files
 
-FULL = "full"
-UPSERTS_BEFORE_COMPACTION = 16
+FULL, COMPACTED = "full", "compacted"
+DIGITS = 10
 
 
 class Commit(NamedTuple):
@@ -40,6 +40,7 @@ class Table:
     partition_by: Sequence[str] = ()
     keys: Sequence[str] = ()
     newest_by: str = "commit"
+    compact_after: int = 16
 
     def read(self) -> DataFrame:
         commits = self._current()
@@ -66,7 +67,7 @@ class Table:
         if not re.fullmatch(r"[\w.-]+", delivery, re.ASCII):
             raise ValueError(f"A delivery is named by letters, digits, '_', '.' and '-', not {delivery!r}.")
         label = f"delivery-{delivery}"
-        if any(commit.label == label for commit in self._current()):
+        if self._last_finished(label) > self._last_finished(FULL):
             return False
         self._write(rows, label)
         return True
@@ -76,33 +77,47 @@ class Table:
         if not self.keys:
             raise ValueError("Only a table with keys can be upserted.")
         self._write(rows, "upsert")
-        if len(self._current()) > UPSERTS_BEFORE_COMPACTION:
-            self._write(self.read(), FULL)
+        if len(self._current()) > self.compact_after:
+            self.compact()
 
-    def exists(self) -> bool:
-        return bool(self._current())
+    def compact(self) -> None:
+        """Store the table's rows as one commit, so that reading no longer has to combine many."""
+        self._write(self.read(), COMPACTED)
 
     def superseded(self) -> list[str]:
-        """The folders of replaced and of unfinished commits, which a retention job may remove."""
+        """The folders of commits that no longer count, which a retention job may remove.
+
+        The folder of a delivery is also the proof that it was added, so keep it while the delivery may come again.
+        """
         current = self._current()
-        newest = current[-1].number if current else 0
+        newest = current[0].number if current else 0
         return [commit.path for commit in self._commits() if commit not in current and commit.number < newest]
 
     def _write(self, rows: DataFrame, label: str) -> None:
-        number = max((commit.number for commit in self._commits()), default=0) + 1
+        number = next((commit.number for commit in self._commits()), 0) + 1
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/commit={number:010d}-{label}")
+        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/commit={number:0{DIGITS}d}-{label}")
         self.schema = self.schema or rows.schema
 
-    def _commits(self, marker: str = "") -> list[Commit]:
-        paths = (path.removesuffix(marker) for path in files.glob(self.spark, f"{self.path}/commit=*{marker}"))
-        names = ((path, path.rpartition("/commit=")[2].partition("-")) for path in paths)
-        return [Commit(int(number), label, path) for path, (number, _, label) in names]
+    def _commits(self, label: str = "*") -> Iterator[Commit]:
+        """The commits with a label, finished or not, from the newest back."""
+        for path in files.last_to_first(self.spark, f"{self.path}/commit={'?' * DIGITS}-{label}"):
+            number, _, own_label = path.rpartition("/commit=")[2].partition("-")
+            yield Commit(int(number), own_label, path)
+
+    def _finished(self, label: str = "*") -> Iterator[Commit]:
+        return (commit for commit in self._commits(label) if files.exists(self.spark, f"{commit.path}/_SUCCESS"))
+
+    def _last_finished(self, label: str) -> int:
+        return next((commit.number for commit in self._finished(label)), 0)
 
     def _current(self) -> list[Commit]:
-        finished = self._commits("/_SUCCESS")
-        base = max((commit.number for commit in finished if commit.label == FULL), default=0)
-        return [commit for commit in finished if commit.number >= base]
+        current = []
+        for commit in self._finished():
+            current.append(commit)
+            if commit.label in (FULL, COMPACTED):
+                break
+        return current
 
 
 def write_tables(output: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

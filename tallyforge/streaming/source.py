@@ -31,7 +31,7 @@ def stream_lines(
     if not is_parquet(spark, path):
         return with_origin(reader.text(watched))
     lines = reader.schema(schema).parquet(watched)
-    narrow = files.glob(spark, path) and leaves_cores_idle(spark.read.schema(schema).parquet(path))
+    narrow = files.exists(spark, path) and leaves_cores_idle(spark.read.schema(schema).parquet(path))
     return spread(lines, keep_neighbours) if narrow else lines
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tallyforge.operators import categorical, click_models, evaluation
+from tallyforge.operators import categorical, click_models, evaluation, sparse_blocks
 from tallyforge.operators.descent import Descent
 from tallyforge.operators.splits import only, split_dataset
 from tallyforge.plans import clicks, ingest_sql
@@ -157,6 +157,16 @@ def test_a_dictionary_too_large_to_broadcast(spark, odd_data, as_if_large):
     assert_rows(click_models.lowest_weights(model).select("place", "weight"), enumerate(lowest, start=1))
 
 
+def test_gradients_of_many_partitions_and_blocks_add_up(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(sparse_blocks, "ENTRIES_PER_BLOCK", 20)
+    monkeypatch.setattr(sparse_blocks, "MAX_PARTITIONS_PER_TASK", 2)
+    ads, cached = Ads(odd_data, hashed), set(spark.sparkContext._jsc.getPersistentRDDs())
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
+        trials = click_models.search_hashed(records_of(spark, odd_data).repartition(30, "line_id"), SHORT_GRID)
+    assert [trial.validation_loss for trial in trials] == pytest.approx([ads.validation_loss(d) for d in SHORT_GRID])
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
 def assert_converged(spark, data_dir):
     ads, found = Ads(data_dir, hashed), dict(tuples(clicks.hashed_converged_fit(spark, data_dir)))
     weights = np.array([found.get(bucket, 0.0) for bucket in ads.columns])

@@ -3,7 +3,6 @@ from pathlib import Path
 import pytest
 
 from tallyforge.runtime import table_of_rows
-from tallyforge.sources import tables
 from tallyforge.sources.tables import Table
 from tests.support import assert_rows
 
@@ -23,7 +22,7 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, rows, tmp_path):
     max(tmp_path.glob("*/_SUCCESS")).unlink()
     assert_rows(Table(spark, str(tmp_path)).read(), [("a", 1)])
     assert_rows(table.replace(rows(("c", 3))), [("c", 3)])
-    assert [Path(path).name for path in table.superseded()] == ["commit=0000000001-full", "commit=0000000002-full"]
+    assert [Path(path).name for path in table.superseded()] == ["commit=0000000002-full", "commit=0000000001-full"]
 
 
 def test_nothing_that_was_there_is_removed(spark, rows, tmp_path):
@@ -45,10 +44,20 @@ def test_a_stopped_delivery_can_be_sent_again(spark, rows, tmp_path):
         table.append(rows(), "../elsewhere")
 
 
+def test_deliveries_are_remembered_through_compaction_but_not_through_replacement(spark, rows, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for k in range(11):
+        assert table.append(rows(("a", k)), f"day-{k}")
+    table.compact()
+    assert not table.append(rows(("a", 1)), "day-1")
+    assert_rows(table.read(), [("a", k) for k in range(11)])
+    table.replace(rows())
+    assert table.append(rows(("a", 1)), "day-1")
+
+
 @pytest.mark.parametrize(("newest_by", "winner"), [("commit", 2), ("version", 9)])
-def test_upserts_survive_compaction(spark, rows, tmp_path, monkeypatch, newest_by, winner):
-    monkeypatch.setattr(tables, "UPSERTS_BEFORE_COMPACTION", 2)
-    table = Table(spark, str(tmp_path), SCHEMA, keys=["key"], newest_by=newest_by)
+def test_upserts_survive_compaction(spark, rows, tmp_path, newest_by, winner):
+    table = Table(spark, str(tmp_path), SCHEMA, keys=["key"], newest_by=newest_by, compact_after=2)
     for change in ([("a", 1), ("b", 1)], [("a", 9)], [], [("a", 2)]):
         table.upsert(rows(*change))
     assert_rows(table.read(), [("a", winner), ("b", 1)])
