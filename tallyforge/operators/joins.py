@@ -74,10 +74,10 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
         .unionByName(right.select(*keys, F.lit(False).alias("_is_left")))
         .groupBy(*keys)
         .agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
-        .where("_left > 0 AND _right > 0")
     )
     oversized = f"double(_left) * _right > {edge * edge}"
-    pairs, tiled_keys = sizes.selectExpr("sum(double(_left) * _right)", f"count_if({oversized})").collect()[0]
+    work = "coalesce(sum(double(_left) * _right + _left + _right), 0)"
+    rows, tiled_keys = sizes.selectExpr(work, f"count_if({oversized})").collect()[0]
 
     if tiled_keys:
         shape = [f"ceil(_left / {edge}) AS _rows", f"ceil(_right / {edge}) AS _columns"]
@@ -86,7 +86,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
         right = _copy_to_tiles(right, grid, keys, own="_column", across="_row")
         keys += ["_row", "_column"]
 
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil((pairs or 0) / PAIRS_PER_TASK))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows / PAIRS_PER_TASK))
     joined = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)
     return joined.drop("_row", "_column")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.arrays import computed_once, sparse_dot
 from tallyforge.operators.joins import lookup, tiled_join
-from tallyforge.runtime import materialize
+from tallyforge.runtime import across_cores, materialize
 from tallyforge.sources.readers import FEED, SHOP
 
 PAIR = ["shop_id", "feed_id"]
@@ -30,6 +30,10 @@ def _postings(vectors: DataFrame, side: str, *fields: str) -> DataFrame:
     return terms.selectExpr("token", f"record_id AS {side}_id", *(f"{field} AS {side}_{field}" for field in fields))
 
 
+def _distinct(pairs: DataFrame, ids: Sequence[str]) -> DataFrame:
+    return across_cores(materialize(pairs.select(*ids).distinct()), ids)
+
+
 def score_pairs(
     pairs: DataFrame, left: DataFrame, right: DataFrame, sides: Sequence[str] = SIDES, carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -56,7 +60,7 @@ def similar_pairs(shop: DataFrame, feed: DataFrame, threshold: float, carry: Seq
         for vectors, side in zip((shop, feed), SIDES)
     )
     close = tiled_join(*sides, ["token"]).where(F.col("shop_reach") * F.col("feed_reach") >= least)
-    scored = score_pairs(materialize(close.select(*PAIR).distinct()), shop, feed, carry=carry)
+    scored = score_pairs(_distinct(close, PAIR), shop, feed, carry=carry)
     return scored.where(F.round("similarity", DECIMALS) >= threshold)
 
 
@@ -75,8 +79,7 @@ def best_matches(probes: DataFrame, targets: DataFrame) -> DataFrame:
 
     lowest = materialize(needs.groupBy("token").agg(F.min("need").alias("lowest")))
     reaching = lookup(offered.drop("target_unit"), lowest, ["token"]).where("target_reach >= lowest").drop("lowest")
-    ids = ["probe_id", "target_id"]
-    pairs = materialize(tiled_join(needs, reaching, ["token"]).where("target_reach >= need").select(*ids).distinct())
+    pairs = _distinct(tiled_join(needs, reaching, ["token"]).where("target_reach >= need"), ["probe_id", "target_id"])
 
     best = F.expr(f"min(struct(-round(similarity, {DECIMALS}), target_id, similarity)) AS best")
     winners = score_pairs(pairs, probes, targets, ("probe", "target")).groupBy("probe_id").agg(best)

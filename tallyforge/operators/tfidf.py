@@ -11,7 +11,7 @@ from tallyforge.functions import text
 from tallyforge.functions.arrays import value_counts
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.ordering import top_k
-from tallyforge.runtime import materialize, table_of_rows
+from tallyforge.runtime import across_cores, materialize, table_of_rows
 
 RECORD = ["catalog_name", "record_id"]
 STOP_WORDS_IN_PLAN = 10_000
@@ -89,7 +89,8 @@ def idf_histogram(frequencies: DataFrame, bins: int = 50) -> DataFrame:
 
 
 def _weighted(tokenized: DataFrame, frequencies: DataFrame) -> DataFrame:
-    return lookup(term_frequencies(tokenized), frequencies, ["token"], uses="df").selectExpr("*", "tf * idf AS weight")
+    terms = term_frequencies(across_cores(tokenized, RECORD))
+    return lookup(terms, frequencies, ["token"], uses="df").selectExpr("*", "tf * idf AS weight")
 
 
 def weights(tokenized: DataFrame, frequencies: DataFrame) -> DataFrame:

@@ -63,6 +63,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def across_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread materialized rows by ``keys`` if they have fewer partitions than there are cores.
+
+    Adaptive execution merges partitions by their bytes, which leaves too few for a step that is costly per row.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
