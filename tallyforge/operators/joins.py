@@ -42,8 +42,10 @@ def lookup(
     """Join ``rows`` to a ``table`` that has one row per key; ``how`` is inner, left or left_anti.
 
     The table is measured, so it should be stored or materialized. A small one is broadcast. Of a large one, only the
-    most used keys are: their rows stay where they are, and the rest, which has no hot key left, is shuffled. ``uses``
-    names a table column that tells about how many rows have the key; without it, ``rows`` is counted.
+    most used keys are: their rows stay where they are, and the rest, which has no hot key left, is shuffled.
+
+    To find those keys, ``rows`` is counted. ``uses`` spares that by naming a table column that tells about how many
+    rows have the key; a hot key that the table lacks is then left to adaptive execution to split.
     """
     keys, budget = list(keys), BROADCAST_BYTES.of(rows.sparkSession)
     size, widest = measure_bytes(table)
@@ -69,15 +71,13 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     """
     spark, keys = left.sparkSession, list(keys)
     edge = math.isqrt(PAIRS_PER_TILE.of(spark))
-    sizes = (
-        left.select(*keys, F.lit(True).alias("_is_left"))
-        .unionByName(right.select(*keys, F.lit(False).alias("_is_left")))
-        .groupBy(*keys)
-        .agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
+    sided = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
+    # A key that one side lacks forms no pair, but its rows on the other side are shuffled all the same.
+    sizes = sided.groupBy(*keys).agg(
+        F.expr("greatest(count_if(_is_left), 1) AS _left"), F.expr("greatest(count_if(NOT _is_left), 1) AS _right")
     )
     oversized = f"double(_left) * _right > {edge * edge}"
-    work = "coalesce(sum(double(_left) * _right + _left + _right), 0)"
-    rows, tiled_keys = sizes.selectExpr(work, f"count_if({oversized})").collect()[0]
+    pairs, tiled_keys = sizes.selectExpr("nvl(sum(double(_left) * _right), 0)", f"count_if({oversized})").collect()[0]
 
     if tiled_keys:
         shape = [f"ceil(_left / {edge}) AS _rows", f"ceil(_right / {edge}) AS _columns"]
@@ -86,7 +86,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
         right = _copy_to_tiles(right, grid, keys, own="_column", across="_row")
         keys += ["_row", "_column"]
 
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows / PAIRS_PER_TASK))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(pairs / PAIRS_PER_TASK))
     joined = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)
     return joined.drop("_row", "_column")
 

@@ -66,7 +66,7 @@ def linear_aggregate(series: DataFrame, weights: DataFrame, samples: int) -> Dat
 
     Absent cells are 0, and cells beyond the series add nothing.
     """
-    most_outputs = BROADCAST_BYTES.of(series.sparkSession) // (8 * samples)
+    most_outputs = min(OUTPUTS_PER_BAND, BROADCAST_BYTES.of(series.sparkSession) // (8 * samples))
     in_range = f"IF(sample_index BETWEEN 0 AND {samples - 1}, struct(sample_index, weight), NULL)"
     outputs = weights.groupBy("out_index").agg(F.expr(f"collect_list({in_range}) AS cells"))
     rows = outputs.limit(most_outputs + 1).collect()
@@ -83,7 +83,7 @@ def linear_aggregate(series: DataFrame, weights: DataFrame, samples: int) -> Dat
 
 
 def _aggregate_in_bands(series: DataFrame, outputs: DataFrame) -> DataFrame:
-    """The product with a matrix that is too tall to broadcast: each series is joined to it band by band."""
+    """The product with a matrix that is too tall to apply at once: each series is joined to it band by band."""
     count = max(math.ceil(outputs.count() / OUTPUTS_PER_BAND), 1)
     banded = outputs.groupBy(F.expr(f"pmod(hash(out_index), {count}) AS band"))
     bands = materialize(banded.agg(F.expr("collect_list(struct(out_index, cells)) AS outputs")))

@@ -10,16 +10,17 @@ from tallyforge.operators.tfidf import RECORD
 from tallyforge.runtime import materialize, run_concurrently, scratch_folder
 from tallyforge.sources import readers
 from tallyforge.sources.files import table_path
-from tallyforge.sources.formats import accepted, parse_gold_pairs
+from tallyforge.sources.formats import GOLD_HEADER, accepted, parse_gold_pairs
 from tallyforge.sources.lines import read_lines, read_words
 from tallyforge.sources.tables import write_tables
 
 
 def evaluate_matching(
-    spark: SparkSession, shop: str, feed: str, stop_words: str, gold: str, output: str
+    spark: SparkSession, shop: str, feed: str, stop_words: str, gold: str, output: str, gold_header: str = GOLD_HEADER
 ) -> dict[str, DataFrame]:
     """Write the precision, recall and F-measure of matching two catalogs at every threshold."""
-    listings, labels = readers.parse_catalogs(spark, shop, feed), parse_gold_pairs(read_lines(spark, gold))
+    listings = readers.parse_catalogs(spark, shop, feed)
+    labels = parse_gold_pairs(read_lines(spark, gold), gold_header)
     corpus, audit = run_concurrently(
         spark,
         lambda: Corpus.of(readers.current_records(listings), read_words(spark, stop_words)),
@@ -37,13 +38,13 @@ def evaluate_matching(
 
 
 def link_catalogs(
-    spark: SparkSession, shop: str, feed: str, stop_words: str, gold: str, output: str
+    spark: SparkSession, shop: str, feed: str, stop_words: str, gold: str, output: str, gold_header: str = GOLD_HEADER
 ) -> dict[str, DataFrame]:
     """Tune the threshold on the gold pairs; write the ``links`` that pass it, and all ``outcomes`` for checking."""
     corpus, labels = run_concurrently(
         spark,
         lambda: Corpus.of(readers.read_catalogs(spark, shop, feed), read_words(spark, stop_words)),
-        lambda: materialize(readers.read_gold_pairs(spark, gold)),
+        lambda: materialize(readers.read_gold_pairs(spark, gold, gold_header)),
     )
     threshold = linkage.best_threshold(linkage.threshold_report(linkage.score_histogram(corpus, labels)))
     tables = write_tables(output, {"outcomes": linkage.label_links(corpus, labels, threshold)})

@@ -13,6 +13,7 @@ VALID, HEADER, REJECTED = "valid", "header", "rejected"
 
 SONG_FEATURES = 12
 SERIES_SAMPLES = 240
+GOLD_HEADER = "shop_id"
 
 WHOLE_NUMBER = r"[0-9]{1,18}+"
 NUMBER = r"-?[0-9]{1,18}+(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]{1,2}+)?+"
@@ -157,7 +158,7 @@ def parse_listings(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_gold_pairs(lines: DataFrame, header: str = "shop_id") -> DataFrame:
+def parse_gold_pairs(lines: DataFrame, header: str = GOLD_HEADER) -> DataFrame:
     """CSV of two ids that name the same product. A line whose first field is ``header`` is a header."""
     return _parse_csv(lines, width=2, required=2, header=header).selectExpr(
         *lines.columns, "status", "_cells[0] AS shop_id", "_cells[1] AS feed_id"

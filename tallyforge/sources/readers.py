@@ -70,5 +70,5 @@ def distinct_gold_pairs(parsed: DataFrame) -> DataFrame:
     return accepted(parsed).select("shop_id", "feed_id").distinct()
 
 
-def read_gold_pairs(spark: SparkSession, path: str) -> DataFrame:
-    return distinct_gold_pairs(formats.parse_gold_pairs(read_lines(spark, path)))
+def read_gold_pairs(spark: SparkSession, path: str, header: str = formats.GOLD_HEADER) -> DataFrame:
+    return distinct_gold_pairs(formats.parse_gold_pairs(read_lines(spark, path), header))

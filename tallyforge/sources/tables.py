@@ -89,8 +89,8 @@ class Table:
 
         The folder of a delivery is also the proof that it was added, so keep it while the delivery may come again.
         """
-        current = self._current()
-        newest = current[0].number if current else 0
+        current = set(self._current())
+        newest = max((commit.number for commit in current), default=0)
         return [commit.path for commit in self._commits() if commit not in current and commit.number < newest]
 
     def _write(self, rows: DataFrame, label: str) -> None:

@@ -1,6 +1,7 @@
 """Joins, ordering, splits, sketches and array expressions against plain Python."""
 
 import random
+import re
 from collections import Counter
 from itertools import accumulate
 from types import SimpleNamespace
@@ -56,6 +57,14 @@ def test_tiled_join_spreads_the_output_of_a_hot_key(spark):
     assert largest_share(joined) < 0.25
 
 
+def test_tiled_join_splits_a_key_that_is_hot_on_one_side_only(spark):
+    left, right = spark.range(900).selectExpr("id AS a", "greatest(id, 890) AS key"), spark.range(895, 905).toDF("key")
+    with session_settings(spark, {PAIRS_PER_TILE.key: 400}):
+        joined = tiled_join(left, right, ["key"])
+    assert_rows(joined, [(key, key) for key in range(895, 900)])
+    assert re.search(r"hashpartitioning\(key#\w+, _row#", plan_of(joined))
+
+
 def test_rows_are_numbered_and_summed_across_partitions(spark):
     keys = random.Random(2).sample(range(10_000), 2000)
     rows = table_of_rows(spark, [(key, key % 7) for key in keys], "key bigint, amount bigint")

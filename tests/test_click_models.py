@@ -213,6 +213,13 @@ def test_dictionary_and_strict_encoding(spark):
         categorical.encode(strange, dictionary, strict=True).collect()
 
 
+def test_known_hash_buckets(spark):
+    examples = [(["mouse", "black"], 4, [2, 3]), (["bear", "black", "salmon"], 100, [5, 14, 72])]
+    for fields, buckets, expected in examples:
+        record = table_of_rows(spark, [(fields,)], "fields array<string>")
+        assert_rows(categorical.hash_features(record, buckets), [(expected, [1] * len(fields))])
+
+
 def test_log_loss_of_certain_predictions_is_finite(spark):
     rows = table_of_rows(spark, [(1, 0.5), (1, 0.0), (0, 1.0), (1, 1.0)], "label int, probability double")
     losses = [row[2] for row in tuples(evaluation.with_log_loss(rows))]

@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from tallyforge.operators import pca
+from tallyforge.operators import pca, recordings
 from tallyforge.operators.moments import moments_by
 from tallyforge.plans import imaging, ingest_sql
 from tallyforge.runtime import table_of_rows
@@ -117,6 +117,17 @@ def test_correlated_gaussian(spark):
     assert fitted.explained() == pytest.approx([0.933608, 1], abs=1e-6)
 
 
+def test_a_matrix_of_several_bands(spark):
+    draw = np.random.default_rng(1)
+    samples, matrix = draw.normal(size=(3, 4)), draw.normal(size=(2500, 4))
+    rows = [(k, 0, 0, row) for k, row in enumerate(samples.tolist())]
+    series = table_of_rows(spark, rows, "line_id bigint, x bigint, y bigint, samples array<double>")
+    cells = [(*place, weight) for place, weight in np.ndenumerate(matrix)]
+    weights = table_of_rows(spark, cells, "out_index int, sample_index int, weight double")
+    expected = [(k, 0, 0, out, amount) for (k, out), amount in np.ndenumerate(samples @ matrix.T)]
+    assert_rows(recordings.linear_aggregate(series, weights, samples=4), expected)
+
+
 def test_identical_series_explain_nothing(spark, tmp_path):
     data_dir = write_folder(tmp_path, pixel_lines=[pixel_line(x, 0, [0.1, 0.7, 3.3] * 80) for x in range(7)])
     assert {row[2:] for row in tuples(imaging.variance_explained(spark, data_dir))} == {(0.0, None)}
