@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arrays import sparse_dot
-from tallyforge.functions.text import only_words, without_words
+from tallyforge.functions.text import only_words
 from tallyforge.operators.joins import tiled_join
 from tallyforge.operators.similarity import PAIR, SIDES
 from tallyforge.runtime import materialize, run_concurrently
@@ -28,7 +28,7 @@ def common_tokens(frequencies: DataFrame) -> set[str]:
 
 def shared_tokens(shop: DataFrame, feed: DataFrame, common: set[str]) -> DataFrame:
     """Every pair with the tokens that it shares, in order. Inputs are ``(record_id, tokens)`` rows."""
-    sides = [_divided(rows.withColumn("tokens", F.array_distinct("tokens")), common) for rows in (shop, feed)]
+    sides = [_with_common(rows.withColumn("tokens", F.array_distinct("tokens")), common) for rows in (shop, feed)]
     met = _first_met([_rare_postings(side) for side in sides], id="record_id")
     pairs = met.groupBy(*PAIR).agg(F.collect_list("token").alias("shared"))
     if common:
@@ -40,13 +40,8 @@ def shared_tokens(shop: DataFrame, feed: DataFrame, common: set[str]) -> DataFra
 def similarity_join(shop: DataFrame, feed: DataFrame, common: set[str]) -> DataFrame:
     """Every pair with its cosine; all other pairs score 0. Inputs are unit vectors."""
     columns = "record_id", "terms.token AS tokens", "map_from_arrays(terms.token, terms.unit) AS units"
-    sides = [_divided(vectors.selectExpr(*columns), common) for vectors in (shop, feed)]
-    rare = [
-        side.selectExpr("record_id", "common AS before", "explode(units) AS (token, unit)").where(
-            "NOT array_contains(before, token)"
-        )
-        for side in sides
-    ]
+    sides = [_with_common(vectors.selectExpr(*columns), common) for vectors in (shop, feed)]
+    rare = [_rare_postings(side, "explode(units) AS (token, unit)") for side in sides]
     met = _first_met(rare, id="record_id", unit="unit")
     pairs = met.groupBy(*PAIR).agg(F.expr("sum(shop_unit * feed_unit) AS similarity"))
     if not common:
@@ -54,6 +49,7 @@ def similarity_join(shop: DataFrame, feed: DataFrame, common: set[str]) -> DataF
 
     carried = {"id": "record_id", "unit": "units[token]", "others": "array_remove(tokens, token)", "units": "units"}
     met = _first_met([_common_postings(side) for side in sides], **carried)
+    # Most pairs share just the one token, and checking that is far cheaper than a dot product.
     cosine = F.when(F.arrays_overlap("shop_others", "feed_others"), sparse_dot("shop_units", "feed_units"))
     return pairs.union(met.select(*PAIR, cosine.otherwise(F.col("shop_unit") * F.col("feed_unit"))))
 
@@ -64,7 +60,7 @@ def count_candidates(shop: DataFrame, feed: DataFrame, common: set[str]) -> int:
     At a common token, all records with the same common tokens before it behave alike. So whole groups are multiplied
     there, and their pairs are not even formed.
     """
-    sides = [_divided(rows.selectExpr("record_id", "copies", "terms.token AS tokens"), common) for rows in (shop, feed)]
+    sides = [_with_common(vectors.selectExpr("*", "terms.token AS tokens"), common) for vectors in (shop, feed)]
     total = "coalesce(sum(shop_copies * feed_copies), 0)"
 
     def by_common_tokens() -> int:
@@ -78,18 +74,19 @@ def count_candidates(shop: DataFrame, feed: DataFrame, common: set[str]) -> int:
     return sum(run_concurrently(shop.sparkSession, by_common_tokens, by_rare_tokens)) if common else by_rare_tokens()
 
 
-def _divided(records: DataFrame, common: set[str]) -> DataFrame:
-    parts = {"common": F.sort_array(only_words("tokens", common)), "rare": without_words("tokens", common)}
-    return records.withColumns(parts)
+def _with_common(records: DataFrame, common: set[str]) -> DataFrame:
+    return records.withColumn("common", F.sort_array(only_words("tokens", common)))
 
 
-def _common_postings(divided: DataFrame) -> DataFrame:
-    placed = divided.selectExpr("*", "posexplode(common) AS (position, token)")
+def _common_postings(records: DataFrame) -> DataFrame:
+    """One row per common ``token`` of a record, with the record's common tokens that sort ``before`` it."""
+    placed = records.selectExpr("*", "posexplode(common) AS (position, token)")
     return placed.selectExpr("*", "slice(common, 1, position) AS before")
 
 
-def _rare_postings(divided: DataFrame) -> DataFrame:
-    return divided.selectExpr("*", "explode(rare) AS token", "common AS before")
+def _rare_postings(records: DataFrame, tokens: str = "explode(tokens) AS token") -> DataFrame:
+    """One row per other ``token`` of a record. All of its common tokens come ``before`` that."""
+    return records.selectExpr("*", tokens, "common AS before").where("NOT array_contains(common, token)")
 
 
 def _first_met(postings: list[DataFrame], **carried: str) -> DataFrame:

@@ -27,6 +27,7 @@ def feature_counts(records: DataFrame) -> DataFrame:
 
 
 def field_cardinality(records: DataFrame) -> DataFrame:
+    """The exact number of ``distinct_values`` of each field; the empty value counts."""
     return features(records).groupBy("field").agg(F.count_distinct("field_value").alias("distinct_values"))
 
 

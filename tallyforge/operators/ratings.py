@@ -8,6 +8,7 @@ from tallyforge.operators.splits import TRAIN, split_dataset
 
 
 def split_ratings(ratings: DataFrame) -> DataFrame:
+    """Add ``split_name``, with 60% of the ratings for training and 20% each for validation and test."""
     return split_dataset(ratings, weights=(6, 2, 2), seed=0)
 
 

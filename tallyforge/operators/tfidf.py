@@ -49,6 +49,7 @@ def token_totals(tokenized: DataFrame) -> DataFrame:
 
 
 def longest_records(tokenized: DataFrame, k: int) -> DataFrame:
+    """The ``k`` records with the most tokens."""
     lengths = tokenized.selectExpr(*RECORD, "size(tokens) AS token_count")
     return top_k(lengths, [F.desc("token_count"), *RECORD], k)
 
@@ -73,6 +74,7 @@ def document_frequencies(tokenized: DataFrame) -> DataFrame:
 
 
 def commonest_tokens(frequencies: DataFrame, k: int = 11) -> DataFrame:
+    """The ``k`` tokens with the lowest ``idf``; ties go to the smaller token."""
     return top_k(frequencies.select("token", "df", "idf"), [F.desc("df"), "token"], k)
 
 

@@ -16,6 +16,7 @@ from tallyforge.sources.formats import VALID
 
 
 def as_tallies(requests: DataFrame) -> DataFrame:
+    """Each request as a tally of one, with its calendar date and hour."""
     return requests.selectExpr(
         "*",
         "to_date(date_time) AS log_date",
@@ -102,6 +103,7 @@ def status_share(tallies: DataFrame) -> DataFrame:
 
 
 def frequent_hosts(tallies: DataFrame, more_than: int = 10) -> DataFrame:
+    """The hosts with more requests than the given number, and their counts."""
     return count_by(tallies, "host").where(F.col("requests") > more_than)
 
 
@@ -115,6 +117,7 @@ def endpoint_hits(tallies: DataFrame) -> DataFrame:
 
 
 def unique_hosts(tallies: DataFrame) -> DataFrame:
+    """One row with the exact number of distinct ``hosts``."""
     return tallies.selectExpr("count(DISTINCT host) AS hosts")
 
 

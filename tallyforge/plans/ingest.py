@@ -102,6 +102,7 @@ def load_gold_pairs(spark: SparkSession, gold: str, shop: str, feed: str, output
 
 
 def training_ratings_table(spark: SparkSession, output: str) -> Table:
+    """The ratings to fit on; ``origin`` tells the first training split from the deliveries after it."""
     schema = "origin string, line_id bigint, user_id bigint, movie_id bigint, rating double"
     return Table(spark, f"{output}/training_ratings", schema)
 

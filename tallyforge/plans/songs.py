@@ -47,20 +47,7 @@ def compare_year_models(spark: SparkSession, songs: str, output: str) -> dict[st
         lambda: audit_lines({"song_lines": parsed}),
         lambda: _summarize(accepted(parsed), with_products("features")),
     )
-    # The plain features lead the interaction features, so one summary serves all five models.
-    plain = {name: split.first_features(SONG_FEATURES) for name, split in wide.items()}
-
-    fitted: dict[str, tuple[LinearModel, float | None, Splits]] = {}
-    if TRAIN in plain:
-        descended = linear.descend(plain[TRAIN], PLAIN_DESCENT, intercept=False)[-1]
-        best = linear.best_trial(_try_all(plain, RIDGE_GRID))
-        fitted = {
-            "baseline": (linear.fit_mean(plain[TRAIN]), None, plain),
-            "descent": (descended, None, plain),
-            "ridge": (linear.fit_by_descent(plain[TRAIN], RIDGE).model, RIDGE.l2, plain),
-            "best_ridge": (best.model, best.descent.l2, plain),
-            "interactions": (linear.fit_by_descent(wide[TRAIN], INTERACTIONS).model, INTERACTIONS.l2, wide),
-        }
+    plain, fitted = _plain_features(wide), _five_models(wide)
     errors = [
         (name, split_name, split.count, l2, split.rmse(model))
         for name, (model, l2, splits) in fitted.items()
@@ -122,6 +109,26 @@ def _try_all(splits: Splits, grid: list[Descent]) -> list[Trial]:
     return [linear.fit_by_descent(splits.get(TRAIN), descent, splits.get(VALIDATION)) for descent in grid]
 
 
+def _plain_features(wide: Splits) -> Splits:
+    """The plain features lead the interaction features, so one pass serves the models of both."""
+    return {name: split.first_features(SONG_FEATURES) for name, split in wide.items()}
+
+
+def _five_models(wide: Splits) -> dict[str, tuple[LinearModel, float | None, Splits]]:
+    """Each model by name, with its penalty and the features to measure it on; nothing without training songs."""
+    if TRAIN not in wide:
+        return {}
+    plain = _plain_features(wide)
+    best = linear.best_trial(_try_all(plain, RIDGE_GRID))
+    return {
+        "baseline": (linear.fit_mean(plain[TRAIN]), None, plain),
+        "descent": (linear.descend(plain[TRAIN], PLAIN_DESCENT, intercept=False)[-1], None, plain),
+        "ridge": (linear.fit_by_descent(plain[TRAIN], RIDGE).model, RIDGE.l2, plain),
+        "best_ridge": (best.model, best.descent.l2, plain),
+        "interactions": (linear.fit_by_descent(wide[TRAIN], INTERACTIONS).model, INTERACTIONS.l2, wide),
+    }
+
+
 def _descent_trace(spark: SparkSession, splits: Splits, descent: Descent) -> DataFrame:
     models = linear.descend(splits[TRAIN], descent, intercept=False) if TRAIN in splits else []
     rows = [

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Limit:
+    """The name of a whole-number Spark setting, and its value where the session has none."""
+
     key: str
     default: int
 

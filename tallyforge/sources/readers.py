@@ -21,18 +21,22 @@ def read_requests(spark: SparkSession, path: str, response_code: int | None = No
 
 
 def read_songs(spark: SparkSession, path: str, features: int = formats.SONG_FEATURES) -> DataFrame:
+    """``(line_id, release_year, features)``."""
     return accepted(formats.parse_songs(read_lines(spark, path), features))
 
 
 def read_ads(spark: SparkSession, path: str) -> DataFrame:
+    """``(line_id, label, fields)``."""
     return accepted(formats.parse_ads(read_lines(spark, path)))
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """``(line_id, user_id, movie_id, rating)``."""
     return accepted(formats.parse_ratings(read_lines(spark, path)))
 
 
 def read_series(spark: SparkSession, path: str, samples: int = formats.SERIES_SAMPLES) -> DataFrame:
+    """``(line_id, x, y, samples)``."""
     return accepted(formats.parse_series(read_lines(spark, path), samples))
 
 
@@ -42,6 +46,7 @@ def current_movies(parsed: DataFrame) -> DataFrame:
 
 
 def read_movies(spark: SparkSession, path: str) -> DataFrame:
+    """``(movie_id, title)``, one row per movie."""
     return current_movies(formats.parse_movies(read_lines(spark, path)))
 
 
@@ -63,6 +68,7 @@ def current_records(parsed: DataFrame) -> DataFrame:
 
 
 def read_catalogs(spark: SparkSession, shop_path: str, feed_path: str) -> DataFrame:
+    """``(catalog_name, record_id, line_id, record_text)``, one row per id of either catalog."""
     return current_records(parse_catalogs(spark, shop_path, feed_path))
 
 
@@ -71,4 +77,5 @@ def distinct_gold_pairs(parsed: DataFrame) -> DataFrame:
 
 
 def read_gold_pairs(spark: SparkSession, path: str, header: str = formats.GOLD_HEADER) -> DataFrame:
+    """The distinct ``(shop_id, feed_id)`` pairs that are labelled as the same product."""
     return distinct_gold_pairs(formats.parse_gold_pairs(read_lines(spark, path), header))

@@ -43,6 +43,7 @@ class Table:
     compact_after: int = 16
 
     def read(self) -> DataFrame:
+        """The table as of now. Later commits do not change the returned DataFrame."""
         commits = self._current()
         if not commits and self.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
@@ -95,6 +96,8 @@ class Table:
 
     def _write(self, rows: DataFrame, label: str) -> None:
         number = next((commit.number for commit in self._commits()), 0) + 1
+        # A model or a summary that was built from Python values is worth one file, not one per core.
+        rows = rows.coalesce(1) if rows.isLocal() else rows
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self.partition_by).parquet(f"{self.path}/commit={number:0{DIGITS}d}-{label}")
         self.schema = self.schema or rows.schema

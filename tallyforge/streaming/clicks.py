@@ -13,6 +13,7 @@ from tallyforge.streaming.source import start, stream_lines, with_line_ids
 
 
 def click_scores_table(spark: SparkSession, output: str) -> Table:
+    """One row per valid line, with the number of its features that are ``unseen`` by the model."""
     return Table(spark, f"{output}/click_scores", "line_id bigint, probability double, unseen int")
 
 

@@ -13,6 +13,7 @@ from tallyforge.streaming.source import start, stream_lines
 
 
 def movie_stats_table(spark: SparkSession, output: str) -> Table:
+    """One row per rated movie."""
     schema = "movie_id bigint, title string, ratings bigint, mean_rating double"
     return Table(spark, f"{output}/movie_stats", schema, keys=["movie_id"])
 

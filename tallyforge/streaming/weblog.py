@@ -28,11 +28,13 @@ def requests_table(spark: SparkSession, output: str) -> Table:
 
 
 def daily_hosts_table(spark: SparkSession, output: str) -> Table:
+    """One row per date. ``last_batch`` keeps a replayed batch from adding its hosts twice."""
     schema = "log_date date, requests bigint, hosts bigint, last_batch bigint"
     return Table(spark, f"{output}/daily_hosts", schema, keys=["log_date"])
 
 
 def hourly_404_table(spark: SparkSession, output: str) -> Table:
+    """One row per clock hour that has a request."""
     schema = "hour_start timestamp_ntz, requests bigint, not_found bigint, not_found_share double"
     return Table(spark, f"{output}/hourly_404", schema, keys=["hour_start"])
 
