@@ -14,7 +14,7 @@ from tallyforge.sources.formats import accepted, rejected
 from tallyforge.sources.readers import read_ads
 from tallyforge.streaming import clicks, movies, products, results_sql, weblog
 from tests import samples
-from tests.support import assert_matches_sql, assert_rows, name_of, tuples, write_text
+from tests.support import assert_matches_sql, assert_rows, name_of, session_settings, tuples, write_text
 
 
 def deliver_in_pieces(table_file: str, tmp_path: Path, follow) -> str:
@@ -99,3 +99,24 @@ def test_text_files_of_a_running_stream_get_rising_ids_and_their_server(spark, t
         query.stop()
     written = weblog.requests_table(spark, output).read().orderBy("line_id")
     assert tuples(written.select("server", "status")) == [("web1", "valid"), ("web1", "rejected"), ("web2", "valid")]
+
+
+def test_a_later_text_file_replaces_a_match_whatever_its_name(spark, tmp_path):
+    shop = write_text(tmp_path / "shop.csv", ["s1,kettle,,,", "s2,lamp,,,"])
+    stop_words, output = write_text(tmp_path / "stop.txt", []), str(tmp_path / "out")
+    for name, lines in (("z.csv", ["f1,kettle,,,", "f2,sofa,,,"]), ("a.csv", ["id,name,,,", "f1,lamp,,,"])):
+        write_text(tmp_path / "feed" / name, lines)
+        products.follow_matches(spark, shop, str(tmp_path / "feed"), stop_words, output).awaitTermination()
+    assert_rows(products.matches_table(spark, output).read().drop("line_id"), [("f1", "s2", 1.0), ("f2", None, 0.0)])
+
+
+def test_daily_hosts_in_rocksdb_from_a_folder_that_starts_empty(spark, tmp_path):
+    inbox, output = tmp_path / "logs", str(tmp_path / "out")
+    inbox.mkdir()
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
+        for hosts, expected in (("", []), ("aab", [(3, 2)]), ("bc", [(5, 3)])):
+            if hosts:
+                write_text(inbox / f"{hosts}.log", [samples.log_line(host=host) for host in hosts])
+            weblog.follow_daily_hosts(spark, str(inbox), output).awaitTermination()
+            assert_rows(weblog.daily_hosts_table(spark, output).read().select("requests", "hosts"), expected)
