@@ -19,6 +19,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "8",
             # A zone with daylight saving shows up any time that passes through the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.stage.maxConsecutiveAttempts": "100",
