@@ -38,7 +38,7 @@ def build_dictionary(records: DataFrame) -> DataFrame:
 
 def look_up_features(records: DataFrame, table: DataFrame) -> DataFrame:
     """One row per record and field with the feature's row of ``table``, whose ``records`` is null if it has none."""
-    return lookup(features(records), table, FEATURE, "left", uses="records")
+    return lookup(features(records), table, FEATURE, "left")
 
 
 def encode(records: DataFrame, dictionary: DataFrame, strict: bool = False) -> DataFrame:

@@ -1,16 +1,16 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, MapType, StringType, StructType
 
 from tallyforge.runtime import materialize
 from tallyforge.settings import BROADCAST_BYTES, PAIRS_PER_TILE
 
-MIN_HOT_KEYS, MAX_HOT_KEYS = 20, 1_000_000
+MIN_SHARES, SHARES_PER_PARTITION = 64, 8
 PAIRS_PER_TASK = 5_000_000
 
 
@@ -41,26 +41,32 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key; ``how`` is inner, left or left_anti.
 
-    The table is measured, so it should be stored or materialized. A small one is broadcast. Of a large one, only the
-    most used keys are: their rows stay where they are, and the rest, which has no hot key left, is shuffled.
+    The table is measured, so it should be stored or materialized. A small one is broadcast. A large one is joined by
+    a shuffle in which the rows of every hot key are dealt over as many salts as keep each share small. Either way the
+    result reads ``rows`` once.
 
-    To find those keys, ``rows`` is counted. ``uses`` spares that by naming a table column that tells about how many
-    rows have the key; a hot key that the table lacks is then left to adaptive execution to split.
+    To find the hot keys, the key columns of ``rows`` are counted beforehand. ``uses`` spares that by naming a table
+    column that tells how many of these very rows have the key.
     """
-    keys, budget = list(keys), BROADCAST_BYTES.of(rows.sparkSession)
+    spark, keys = rows.sparkSession, list(keys)
     size, widest = measure_bytes(table)
-    if size <= budget:
+    if size <= BROADCAST_BYTES.of(spark):
         return rows.join(F.broadcast(table), keys, how)
 
-    counts = table.select(*keys, F.col(uses).alias("count")) if uses else rows.groupBy(*keys).count()
-    # Fewer than n keys can each have more than an n-th of all uses, which bounds the broadcast.
-    most_keys = min(max(budget // widest, MIN_HOT_KEYS), MAX_HOT_KEYS)
-    is_hot = F.col("count") > counts.agg(F.sum("count") / most_keys).scalar()
-    hot = F.broadcast(materialize(counts.where(is_hot).select(*keys)))
+    counts = (table.select(*keys, uses) if uses else rows.groupBy(*keys).count()).toDF(*keys, "_uses")
+    # Fewer than n keys can each have more than an n-th of all uses, which bounds the broadcast and the copies.
+    wanted = SHARES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = max(min(wanted, BROADCAST_BYTES.of(spark) // widest), MIN_SHARES)
+    salts = F.ceil(F.try_divide("_uses", counts.agg(F.sum("_uses") / shares).scalar())).alias("_salts")
+    hot = F.broadcast(materialize(counts.select(F.struct(*keys).alias("_key"), salts).where("_salts > 1")))
 
-    in_place = rows.join(hot, keys, "left_semi").join(F.broadcast(table.join(hot, keys, "left_semi")), keys, how)
-    shuffled = rows.join(hot, keys, "left_anti").join(table.hint("merge"), keys, how)
-    return in_place.union(shuffled)
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        # Structs are equal even where both hold nulls, so rows without a key are spread as well.
+        return side.join(hot, F.struct(*keys) == F.col("_key"), "left").withColumn("_salt", salt).drop("_key", "_salts")
+
+    drawn = F.when(F.col("_salts") > 1, F.pmod(_stable_hash(rows), "_salts")).otherwise(0)
+    copies = with_salt(table, F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))"))
+    return with_salt(rows, drawn).join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,18 +98,30 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def _copy_to_tiles(side: DataFrame, grid: DataFrame, keys: list[str], own: str, across: str) -> DataFrame:
-    """Give each row one place along its ``own`` axis of the key's grid, and copy it to every place ``across``.
-
-    A retried task must choose the same place, so it follows from the row's integers and strings. Sums of floats can
-    come out differently when they are computed again.
-    """
-    exact = [field.name for field in side.schema if _is_exact(field.dataType)]
-    return lookup(side, grid, keys, "left", uses="_uses").select(
+    """Give each row one place along its ``own`` axis of the key's grid, and copy it to every place ``across``."""
+    return lookup(side, grid, keys, "left").select(
         *side.columns,
-        F.pmod(F.xxhash64(*exact), F.coalesce(f"{own}s", F.lit(1))).alias(own),
+        F.pmod(_stable_hash(side), F.coalesce(f"{own}s", F.lit(1))).alias(own),
         F.expr(f"explode(sequence(0L, coalesce({across}s, 1) - 1)) AS {across}"),
     )
 
 
+def _stable_hash(rows: DataFrame) -> Column:
+    """A hash that a retried task finds again: that of the row's integers and strings.
+
+    Sums of floats can come out differently when they are computed again.
+    """
+    return F.xxhash64(F.lit(0), *_exact_values(rows.schema))
+
+
+def _exact_values(schema: StructType, prefix: str = "") -> Iterator[str]:
+    for field in schema:
+        name, kind = f"{prefix}`{field.name.replace('`', '``')}`", field.dataType
+        if isinstance(kind, StructType):
+            yield from _exact_values(kind, f"{name}.")
+        elif _is_exact(kind):
+            yield name
+
+
 def _is_exact(kind: DataType) -> bool:
     return _is_exact(kind.elementType) if isinstance(kind, ArrayType) else isinstance(kind, (IntegralType, StringType))
