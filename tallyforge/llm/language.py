@@ -46,11 +46,12 @@ class LanguageModel(NamedTuple):
     sharpness: float = 1.0
     half_trust_subwords: float = 0.0
     least_familiarity: float = 0.0
+    log_priors: np.ndarray | float = 0.0
 
     def probabilities(self, averages: np.ndarray, subwords: np.ndarray) -> np.ndarray:
         """The calibrated softmax. Its temperature falls as a text gives more subwords to average over."""
         scale = self.sharpness * subwords / np.maximum(subwords + self.half_trust_subwords, 1)
-        logits = np.einsum("td,dl->tl", averages[:, :-1], self.weights) * scale[:, None]
+        logits = np.einsum("td,dl->tl", averages[:, :-1], self.weights) * scale[:, None] + self.log_priors
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
@@ -109,10 +110,11 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     """Learn from a bounded sample of ``(text, lang)``. Rows without a language or a letter are left out.
 
     Stochastic gradient descent runs on snippets from all parts of four fifths of the sample, with equal attention to
-    every language. The other fifth calibrates the probabilities and the familiarity below which a text is rejected.
-    The model depends only on the rows, not on their order. Without usable rows it knows no language.
+    every language. The other fifth calibrates the probabilities and the familiarity below which a text is rejected,
+    and the languages' shares of all rows are the priors. The model depends only on the rows, not on their order.
+    Without usable rows it knows no language.
     """
-    sample = _sample(labelled, training)
+    sample, counts = _sample(labelled, training)
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((training.dimensions + 1, 2**BUCKET_BITS), np.float32)
     model = LanguageModel(list(sample), embeddings, random.normal(size=(training.dimensions, len(sample))))
@@ -121,7 +123,8 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
 
     turn = CALIBRATE_ON_EVERY
     _descend(model, [[text for k, text in enumerate(own, 1) if k % turn] for own in sample.values()], training, random)
-    return _calibrate(model, [own[turn - 1 :: turn] or own for own in sample.values()], random)
+    calibrated = _calibrate(model, [own[turn - 1 :: turn] or own for own in sample.values()], random)
+    return calibrated._replace(log_priors=np.log([counts[lang] for lang in sample]))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
@@ -148,18 +151,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     return map_texts(docs, "text", "lang_pred string, score double, rejected boolean", lambda: identify)
 
 
-def _sample(labelled: DataFrame, training: Training) -> dict[str, list[bytes]]:
-    """For each language its distinct texts with the smallest hashes, as many as its part of the sample holds."""
+def _sample(labelled: DataFrame, training: Training) -> tuple[dict[str, list[bytes]], dict[str, int]]:
+    """For each language the distinct texts with the smallest hashes that fill its part, and its number of rows."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     draw = F.xxhash64(F.lit(training.seed), "text") / 2.0**64 + 0.5
     texts = usable.select(F.col("lang").cast("string"), draw.alias("draw"), utf8("text").alias("text"))
-    sizes = texts.groupBy("lang").agg(F.sum(F.length("text")), F.min("draw")).limit(MAX_LANGUAGES + 1).collect()
+    totals = texts.groupBy("lang").agg(F.sum(F.length("text")), F.min("draw"), F.count("*"))
+    sizes = totals.take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values, so it cannot hold languages.")
 
     # Thinning each language to about twice its part keeps the ranking small, however common the language is.
     part = training.sample_bytes / max(len(sizes), 1)
-    cuts = [(lang, max(2 * part / size, lowest)) for lang, size, lowest in sizes]
+    cuts = [(lang, max(2 * part / size, lowest)) for lang, size, lowest, _ in sizes]
     cuts = F.broadcast(table_of_rows(labelled.sparkSession, cuts, "lang string, cut double"))
     thinned = texts.join(cuts, "lang").where("draw <= cut").distinct()
     before = "sum(length(text)) OVER (PARTITION BY lang ORDER BY draw, text) - length(text)"
@@ -168,7 +172,7 @@ def _sample(labelled: DataFrame, training: Training) -> dict[str, list[bytes]]:
     sample = {}
     for lang, _, text in sorted(chosen.collect()):
         sample.setdefault(lang, []).append(bytes(text))
-    return sample
+    return sample, {lang: count for lang, _, _, count in sizes}
 
 
 def _draw_texts(by_language: list[list[bytes]], count: int, random: np.random.Generator) -> tuple[np.ndarray, ...]:

@@ -52,6 +52,8 @@ MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
+# A number beyond all code points, which may also be too long for Python to convert.
+HUGE_REFERENCE = re.compile(r"&#(?:0*+[0-9]{8,}|[0-9]{100,});?")
 # A class such as has-sidebar or tag-social describes the page or its topic, not the element.
 DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
 
@@ -206,7 +208,7 @@ class _Segmenter:
 
     def _add(self, text: str) -> None:
         if text and self._stack[-1].zone is not Zone.FURNITURE:
-            self._parts.append(html.unescape(text))
+            self._parts.append(html.unescape(HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
             self._linked += len(" ".join(self._parts[-1].split())) if self._open["a"] else 0
 
     def _finish_block(self) -> None:

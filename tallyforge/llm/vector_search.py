@@ -26,6 +26,7 @@ from tallyforge.operators.ordering import top_k_per_group
 from tallyforge.runtime import materialize
 
 SHARD_ROWS, BLOCK_ROWS = 8192, 4096
+SEARCH_BEAM = 160
 
 COVER_TREE = """ids array<bigint>, points array<bigint>, first_point array<bigint>, n_points array<bigint>,
     first_child array<bigint>, n_children array<bigint>, radius array<double>"""
@@ -79,7 +80,7 @@ def build_graph_index(data: DataFrame, degree: int = 16, beam: int = 64, shard_r
 
 
 def approximate_top_k(
-    queries: DataFrame, index: DataFrame, k: int, beam: int = 160, block_rows: int = BLOCK_ROWS
+    queries: DataFrame, index: DataFrame, k: int, beam: int = SEARCH_BEAM, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest that the graphs of ``index`` lead to.
 
