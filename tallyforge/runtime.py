@@ -63,6 +63,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed(items: RDD) -> RDD:
+    """Like :func:`materialize`, for an RDD. It keeps its partitioning."""
+    shared_folder(SparkSession.active())
+    items.checkpoint()
+    items.count()
+    return items
+
+
 def across_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spread materialized rows by ``keys`` if they have fewer partitions than there are cores.
 
@@ -113,6 +121,16 @@ def map_partition_batches(rows: DataFrame, convert: Callable[[Iterator[pa.Record
     return rows.mapInArrow(pack, "item binary").rdd.map(lambda row: pickle.loads(row[0]))
 
 
+def rows_of_batches(batches: RDD, schema: str) -> DataFrame:
+    """The way back from :func:`map_partition_batches`: a DataFrame of the rows in an RDD of Arrow batches."""
+
+    def unpack(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pickle.loads(item.as_py()) for batch in packed for item in batch["item"])
+
+    items = batches.map(lambda batch: (pickle.dumps(batch, pickle.HIGHEST_PROTOCOL),))
+    return items.toDF("item binary").mapInArrow(unpack, schema)
+
+
 def merge_in_tree(partials: RDD, nothing: T, merge: Callable[[T, T], T]) -> T:
     """Merge the partitions' partial results, in as many levels as keep the inputs of each merge few."""
     depth = math.ceil(math.log(max(partials.getNumPartitions(), 2), TREE_FAN_IN))

@@ -1,4 +1,4 @@
-"""Size limits that decide how work is laid out. They are Spark settings, so a cluster can adjust them."""
+"""How inputs are read and how work is laid out. These are Spark settings, so a cluster can adjust them."""
 
 from dataclasses import dataclass
 
@@ -23,4 +23,7 @@ BROADCAST_BYTES = Limit("spark.tallyforge.broadcastBytes", 64 * 2**20)
 PAIRS_PER_TILE = Limit("spark.tallyforge.pairsPerTile", 250_000)
 
 # The ratings that one block of a factor model holds in memory.
-RATINGS_PER_BLOCK = Limit("spark.tallyforge.ratingsPerBlock", 10_000_000)
+RATINGS_PER_BLOCK = Limit("spark.tallyforge.ratingsPerBlock", 2_000_000)
+
+# "text" or "parquet" for all inputs, in place of looking at their files. A stream that starts empty may need it.
+INPUT_FORMAT = "spark.tallyforge.inputFormat"

@@ -10,9 +10,11 @@ from tallyforge.settings import BROADCAST_BYTES, PAIRS_PER_TILE, RATINGS_PER_BLO
 from tests import samples
 from tests.support import session_settings, write_folder
 
+ADAPTIVE_PLAN_EVENT = "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate"
+
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         "tallyforge-tests",
         {
@@ -23,6 +25,12 @@ def spark() -> Iterator[SparkSession]:
             # A zone with daylight saving shows up any time that passes through the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.stage.maxConsecutiveAttempts": "100",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.includeTaskMetricsAccumulators": "false",
+            "spark.eventLog.excludedPatterns": f"SparkListenerTaskStart,{ADAPTIVE_PLAN_EVENT}",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },
@@ -59,5 +67,5 @@ def some_data(request) -> str:
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     """Limits so low that small inputs take the routes that are meant for huge and skewed ones."""
-    with session_settings(spark, {BROADCAST_BYTES.key: 0, PAIRS_PER_TILE.key: 9, RATINGS_PER_BLOCK.key: 5}):
+    with session_settings(spark, {BROADCAST_BYTES.key: 0, PAIRS_PER_TILE.key: 9, RATINGS_PER_BLOCK.key: 200}):
         yield

@@ -1,9 +1,12 @@
 """Building small inputs and comparing results."""
 
 import hashlib
+import json
 import math
+import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import duckdb
@@ -109,6 +112,30 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@dataclass
+class Work:
+    """The plans of all that Spark ran, writes and checkpoints included, and the bytes that it shuffled."""
+
+    plans: list[str] = field(default_factory=list)
+    shuffled_bytes: int = 0
+
+
+@contextmanager
+def recorded_work(spark: SparkSession) -> Iterator[Work]:
+    """What Spark does within this, filled in afterwards from its event log."""
+    work, listeners = Work(), spark.sparkContext._jsc.sc().listenerBus()
+    with next(Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")).open("rb") as log:
+        listeners.waitUntilEmpty()
+        log.seek(0, os.SEEK_END)
+        yield work
+        listeners.waitUntilEmpty()
+        for event in (json.loads(line) for line in log if line.startswith(b'{"Event"') and line.endswith(b"\n")):
+            if "physicalPlanDescription" in event:
+                work.plans.append(event["physicalPlanDescription"])
+            if "Task Metrics" in event:
+                work.shuffled_bytes += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+
+
 def name_of(value) -> str:
     """A short test id for a query and its SQL."""
     return getattr(value, "__name__", "sql")
