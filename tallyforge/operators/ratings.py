@@ -28,14 +28,19 @@ def top_rated(titled: DataFrame, more_than: int = 500, k: int = 20) -> DataFrame
     return top_k(titled.where(F.col("ratings") > more_than), order, k)
 
 
-def top_weighted(stats: DataFrame, movies: DataFrame, prior_ratings: int = 75, k: int = 20) -> DataFrame:
-    """The best listed movies by ``weighted_rating``: their mean as if each had ``prior_ratings`` average ones more.
+def with_weighted_rating(stats: DataFrame, prior_ratings: int = 75) -> DataFrame:
+    """Add ``weighted_rating``: a movie's mean as if it had ``prior_ratings`` average ones more.
 
     Unlike a minimum count, this lets every movie compete, and trusts its mean as far as its ratings warrant.
     """
     overall = stats.selectExpr("sum(ratings * mean_rating) / sum(ratings)").scalar()
     weighted = (F.col("ratings") * F.col("mean_rating") + overall * prior_ratings) / (F.col("ratings") + prior_ratings)
-    titled = with_titles(stats.withColumn("weighted_rating", weighted), movies)
+    return stats.withColumn("weighted_rating", weighted)
+
+
+def top_weighted(stats: DataFrame, movies: DataFrame, prior_ratings: int = 75, k: int = 20) -> DataFrame:
+    """The best listed movies by their weighted rating."""
+    titled = with_titles(with_weighted_rating(stats, prior_ratings), movies)
     return top_k(titled, [F.round("weighted_rating", 9).desc(), "movie_id"], k)
 
 

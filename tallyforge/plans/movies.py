@@ -22,6 +22,7 @@ from tallyforge.operators.ratings import (
     top_rated,
     top_weighted,
     with_titles,
+    with_weighted_rating,
 )
 from tallyforge.operators.splits import TEST, TRAIN, VALIDATION, only
 from tallyforge.runtime import map_concurrently, materialize, run_concurrently, scratch_folder, table_of_rows
@@ -105,16 +106,30 @@ def recommend_without_refit(
     min_ratings: int = WELL_KNOWN_FROM,
     k: int = RECOMMENDATIONS,
 ) -> dict[str, DataFrame]:
-    """Serve new users from the factors stored in ``model_folder``, by solving for those users alone."""
+    """Serve new users from the factors stored in ``model_folder``, by solving for those users alone.
+
+    The model says nothing about a user who has rated none of its movies. Such a user gets the well-known movies with
+    the best weighted mean rating instead, in rows that are not marked ``personal``.
+    """
     model = read_table(spark, model_folder, "factors")
     old, new = read_ratings(spark, ratings), read_ratings(spark, new_ratings)
+    newcomers = materialize(new.select("user_id").distinct())
     rated, eligible = run_concurrently(
         spark,
-        lambda: materialize(recommend.ratings_by(materialize(new.select("user_id").distinct()), old.union(new))),
+        lambda: materialize(recommend.ratings_by(newcomers, old.union(new))),
         lambda: _well_known(old, read_movies(spark, movies), min_ratings),
     )
     tables = write_tables(output, {"newcomer_factors": factorization.fold_in_users(rated, model, l2)})
-    chosen = _recommend(of_kind(tables["newcomer_factors"], USER), model, eligible, rated, k)
+    solved = of_kind(tables["newcomer_factors"], USER)
+    personal = _recommend(solved, model, eligible, rated, k)
+
+    # Ranking by one score per movie is a model of rank 1 in which every user has the factor 1.
+    strangers = materialize(newcomers.join(solved, "user_id", "left_anti").selectExpr("*", "array(1D) AS factors"))
+    by_mean = with_weighted_rating(eligible).selectExpr(
+        f"'{MOVIE}' AS kind", "movie_id AS entity_id", "ratings", "array(weighted_rating) AS factors"
+    )
+    general = _recommend(strangers, by_mean, eligible, rated, k)
+    chosen = personal.withColumn("personal", F.lit(True)).union(general.withColumn("personal", F.lit(False)))
     return tables | write_tables(output, {"recommendations": chosen})
 
 
@@ -126,6 +141,12 @@ def store_factors(
     return write_tables(output, {"factors": factorization.fit_factors(train, settings)})
 
 
+def predict_ratings(spark: SparkSession, ratings: str, model_folder: str, output: str) -> dict[str, DataFrame]:
+    """Store what the factors in ``model_folder`` predict for each rating line whose user and movie they have."""
+    predictions = factorization.predict(read_ratings(spark, ratings), read_table(spark, model_folder, "factors"))
+    return write_tables(output, {"predictions": predictions})
+
+
 def evaluate_factors(
     spark: SparkSession, ratings: str, output: str, settings: Factorization = Factorization()
 ) -> dict[str, DataFrame]:

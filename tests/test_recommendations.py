@@ -12,7 +12,8 @@ from tallyforge.operators import evaluation, factorization, recommend
 from tallyforge.operators.factorization import Factorization
 from tallyforge.plans import ingest_sql, movies
 from tallyforge.runtime import table_of_rows
-from tests.support import assert_rows, name_of, run_sql, split_of, table_lines, tuples, write_text
+from tallyforge.settings import BROADCAST_BYTES, RATINGS_PER_BLOCK
+from tests.support import assert_rows, name_of, run_sql, session_settings, split_of, table_lines, tuples, write_text
 
 RATINGS = "user_id bigint, movie_id bigint, rating double"
 
@@ -60,7 +61,7 @@ def test_factors_are_optimal_for_the_training_ratings(spark, some_data):
     assert_fitted_to(movies.als_factors(spark, some_data), ratings_in(some_data, "train"))
 
 
-def test_grouped_sums_recover_planted_tastes_around_a_hot_movie(spark, as_if_large):
+def test_planted_tastes_are_recovered_around_a_hot_movie(spark, as_if_large):
     draw = np.random.default_rng(3)
     truth = draw.uniform(0.5, 1.8, (80, 2)) @ draw.uniform(0.5, 1.8, (2, 25))
     cells = [(2**40 + user, movie, float(truth[user, movie])) for user in range(80) for movie in range(25)]
@@ -73,6 +74,21 @@ def test_grouped_sums_recover_planted_tastes_around_a_hot_movie(spark, as_if_lar
     assert rmse(row[2:] for row in predicted) < truth.std() / 3
 
 
+def test_factors_do_not_depend_on_blocks_or_partitions(spark, sample_data):
+    train = ratings_in(sample_data, "train")
+    assert Counter(movie for _, movie, _ in train).most_common(1)[0][1] > 1500 // factorization.PIECES_PER_BLOCK
+    with session_settings(spark, {RATINGS_PER_BLOCK.key: 1500, BROADCAST_BYTES.key: 0}):
+        shuffled = table_of_rows(spark, train[::-1], RATINGS).repartition(7)
+        _, split = factorization.fit_each(shuffled, [Factorization(4), Factorization()])
+    assert_fitted_to(split, train)
+    assert_rows(split, tuples(movies.als_factors(spark, sample_data)), tolerance=1e-9)
+
+
+def test_a_long_fit_with_more_ratings_of_one_movie_than_are_multiplied_at_once(spark):
+    rows = [(user % 900, max(user % 7, 4), 1.0 + user % 5) for user in range(50_000)]
+    assert_fitted_to(factorization.fit_factors(table_of_rows(spark, rows, RATINGS), Factorization(3, iterations=6)), rows)
+
+
 def test_ratings_beyond_single_precision_give_finite_factors(spark):
     rows = [(1, 1, 1e40), (1, 2, 3.0), (2, 1, 4.0), (2, 2, -1e30)]
     model = factorization.fit_factors(table_of_rows(spark, rows, RATINGS), Factorization(3, iterations=2))
@@ -143,6 +159,36 @@ def test_newcomers_are_served_from_a_stored_model(spark, odd_data, tmp_path):
     assert_rows(tables["recommendations"].select("user_id", "movie_id", "prediction", "place"), ranked)
 
 
+def test_a_newcomer_whose_movies_the_model_lacks_gets_the_best_rated(spark, tmp_path):
+    old = [f"{user}::{movie}::{movie}" for user in range(30) for movie in (2, 3, 4)]
+    inputs = {"old": old, "new": ["100::2::5", "101::99::5"], "titles": ["2::Two", "3::Three", "4::Four"]}
+    paths, output = [write_text(tmp_path / name, lines) for name, lines in inputs.items()], str(tmp_path / "out")
+    movies.store_factors(spark, paths[0], output, Factorization(2, iterations=1))
+    chosen = movies.recommend_without_refit(spark, output, *paths, output, min_ratings=1, k=2)["recommendations"]
+    assert_rows(chosen.where("personal").select("user_id", "movie_id"), [(100, 3), (100, 4)])
+    best_rated = [(101, 1, 4, "Four", 30, (30 * 4 + 75 * 3) / 105, False), (101, 2, 3, "Three", 30, 3.0, False)]
+    assert_rows(chosen.where("NOT personal"), best_rated)
+
+
+def test_every_figure_of_the_reports_follows_from_the_factors(spark, odd_data, tmp_path):
+    paths = [f"{odd_data}/{name}.parquet" for name in ("rating_lines", "new_rating_lines", "movie_lines")]
+    tables, train = movies.recommend_to_newcomers(spark, *paths, str(tmp_path)), ratings_in(odd_data, "train")
+    extended = [row[2:] for row in tuples(run_sql(odd_data, ingest_sql.TRAINING_AND_NEW_RATINGS))]
+
+    def errors(model, fitted: list[tuple], split: str) -> tuple:
+        (users, films), mean = by_kind(model), np.mean([rating for *_, rating in fitted])
+        pairs = [(r, users[u] @ films[m]) for u, m, r in ratings_in(odd_data, split) if u in users and m in films]
+        return len(pairs), rmse((rating, mean) for rating, _ in pairs), rmse(pairs)
+
+    models = dict(zip((4, 8, 12), factorization.fit_each(table_of_rows(spark, train, RATINGS), movies.RANK_GRID)))
+    search = {rank: errors(model, train, "validation") for rank, model in models.items()}
+    best = min(search, key=lambda rank: search[rank][2])
+    assert_rows(tables["rank_search"], [(rank, *found, rank == best) for rank, found in search.items()])
+    stages = [("before", models[best], train), ("after", tables["factors"], extended)]
+    expected = [(stage, best, len(fitted), *errors(model, fitted, "test")) for stage, model, fitted in stages]
+    assert_rows(tables["test_errors"], expected)
+
+
 def test_rank_search_scores_only_pairs_known_from_training(spark, odd_data):
     users, films, values = zip(*ratings_in(odd_data, "train"))
     known = [r for user, movie, r in ratings_in(odd_data, "validation") if user in users and movie in films]
