@@ -1,9 +1,9 @@
 """How weights move between two passes over the data, and how the best of several models is chosen."""
 
 import math
-from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 
@@ -11,8 +11,8 @@ STARTING_INTERCEPT = 1.0
 REMEMBERED_STEPS = 20
 MAX_PASSES = 1000
 
-# One pass over the data: from weights to a value and its gradient.
-Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+# The columns of a search. From BASIS on they are scaled: the gradient, then each past step and what it changed in that.
+WEIGHT, SCALE, ROOT_OF_VALUE, GRADIENT, BASIS = range(5)
 
 
 @dataclass(frozen=True)
@@ -32,42 +32,72 @@ class Descent:
         return weights - (weights * self.l2 + gradient) * (self.step / math.sqrt(iteration))
 
 
-def minimize(objective: Objective, curvature: np.ndarray, convexity: float, tolerance: float) -> np.ndarray:
-    """L-BFGS from zero for a positive objective, given a guess at its ``curvature`` along each weight.
+class Search(Protocol):
+    """A matrix with one row per weight, which may be spread over many tasks. The functions get some of its rows."""
 
-    A function that curves by at least ``convexity`` everywhere lies at most ``|gradient|^2 / (2 * convexity)`` above
-    its minimum. The search ends when that is within the share ``tolerance`` of its value.
+    def after_pass(self, weights_of: Callable[[np.ndarray], np.ndarray], update: Callable[..., np.ndarray]) -> "Search":
+        """Evaluate the data under the weights, and return the matrix that ``update`` makes of its rows and the means."""
+
+    def total(self, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The sum of ``measure`` over all parts of the matrix."""
+
+
+def minimize(scales: Search, l2: float, tolerance: float) -> Search:
+    """L-BFGS from zero on a mean loss plus ``l2 / 2`` times the squared weights; the result's first column has them.
+
+    ``scales`` has one column: a guess at the inverse root of the curvature along each weight. A pass must give each
+    weight's gradient and a share of the loss. Only dot products are gathered, never vectors (Chen et al., 2014).
+
+    The objective curves by at least ``l2``, so it lies at most ``|gradient|^2 / (2 * l2)`` above its minimum. The
+    search ends when that is within the share ``tolerance`` of its value.
     """
-    if convexity <= 0:
+    if l2 <= 0:
         raise ValueError("Convergence can only be proven under a positive penalty.")
-    weights, history, length = np.zeros(len(curvature)), deque(maxlen=REMEMBERED_STEPS), 1.0
-    value, gradient = objective(weights)
+
+    def evaluated(weights: np.ndarray, scale: np.ndarray, means: np.ndarray) -> np.ndarray:
+        gradient, value = means[:, 0] + l2 * weights, means[:, 1] + l2 / 2 * weights**2
+        return np.column_stack([weights, scale, np.sqrt(value), gradient, gradient * scale])
+
+    def moved(search: Search, mixture: np.ndarray) -> Search:
+        def weights_of(rows: np.ndarray) -> np.ndarray:
+            return rows[:, [WEIGHT]] + rows[:, [SCALE]] * (rows[:, BASIS:] @ mixture[:, None])
+
+        def update(rows: np.ndarray, means: np.ndarray) -> np.ndarray:
+            new = evaluated(weights_of(rows)[:, 0], rows[:, SCALE], means)
+            remembered = rows[:, BASIS + 1 :][:, 2 - 2 * REMEMBERED_STEPS :]
+            return np.column_stack([new, remembered, rows[:, BASIS:] @ mixture, new[:, BASIS] - rows[:, BASIS]])
+
+        return search.after_pass(weights_of, update)
+
+    def with_products(search: Search) -> tuple[Search, np.ndarray]:
+        return search, search.total(lambda rows: rows.T @ rows)
+
+    start = scales.after_pass(np.zeros_like, lambda rows, means: evaluated(np.zeros(len(rows)), rows[:, 0], means))
+    (best, products), length = with_products(start), 1.0
     for _ in range(MAX_PASSES):
-        if gradient @ gradient / (2 * convexity) <= tolerance * value:
-            return weights
-        step = -length * _newton_estimate(gradient, history, curvature)
-        new_value, new_gradient = objective(weights + step)
-        if new_value <= value + 1e-4 * gradient @ step:
-            history.append((step, new_gradient - gradient))
-            weights, value, gradient, length = weights + step, new_value, new_gradient, 1.0
+        value = products[ROOT_OF_VALUE, ROOT_OF_VALUE]
+        if products[GRADIENT, GRADIENT] / (2 * l2) <= tolerance * value:
+            return best
+        mixture = -length * _newton_estimate(products[BASIS:, BASIS:])
+        tried, new_products = with_products(moved(best, mixture))
+        if new_products[ROOT_OF_VALUE, ROOT_OF_VALUE] <= value + 1e-4 * products[BASIS, BASIS:] @ mixture:
+            best, products, length = tried, new_products, 1.0
         else:
             length /= 4
     raise ArithmeticError(f"No convergence in {MAX_PASSES} passes.")
 
 
-def _newton_estimate(gradient: np.ndarray, history: Sequence[tuple], curvature: np.ndarray) -> np.ndarray:
-    """The inverse Hessian times the gradient, judged by how past steps changed the gradient (Nocedal, 1980)."""
-    direction, amounts = gradient.copy(), []
-    for step, change in reversed(history):
-        amounts.append(step @ direction / (step @ change))
-        direction -= amounts[-1] * change
-    direction /= curvature
-    if history:
-        step, change = history[-1]
-        direction *= step @ change / (change @ (change / curvature))
-    for (step, change), amount in zip(history, reversed(amounts)):
-        direction += (amount - change @ direction / (step @ change)) * step
-    return direction
+def _newton_estimate(products: np.ndarray) -> np.ndarray:
+    """The inverse Hessian times the gradient (Nocedal, 1980), as a mixture of the vectors with these dot products."""
+    mixture, steps, amounts = np.eye(len(products))[0], range(1, len(products), 2), {}
+    for step in reversed(steps):
+        amounts[step] = products[step] @ mixture / products[step, step + 1]
+        mixture[step + 1] -= amounts[step]
+    if steps:
+        mixture *= products[-2, -1] / products[-1, -1]
+    for step in steps:
+        mixture[step] += amounts[step] - products[step + 1] @ mixture / products[step, step + 1]
+    return mixture
 
 
 def finite_or_none(value: float | None) -> float | None:

@@ -17,10 +17,10 @@ from tallyforge.operators.descent import Descent, index_of_lowest
 from tallyforge.operators.splits import TRAIN, VALIDATION, only, split_dataset
 from tallyforge.runtime import materialize, run_concurrently, scratch_folder, table_of_rows
 from tallyforge.sources.files import table_path
-from tallyforge.sources.formats import accepted, parse_ads
+from tallyforge.sources.formats import accepted, parse_ads, without_valid_text
 from tallyforge.sources.lines import read_lines
 from tallyforge.sources.readers import read_ads
-from tallyforge.sources.tables import write_tables
+from tallyforge.sources.tables import read_table, write_tables
 
 logger = logging.getLogger(__name__)
 
@@ -34,10 +34,15 @@ CONVERGED_L2 = 1e-3
 
 
 def compare_click_models(
-    spark: SparkSession, ads: str, output: str, onehot: Descent = ONEHOT, grid: Sequence[Descent] = HASHED_GRID
+    spark: SparkSession,
+    ads: str,
+    output: str,
+    onehot: Descent = ONEHOT,
+    grid: Sequence[Descent] = HASHED_GRID,
+    buckets: int = HASH_BUCKETS,
 ) -> dict[str, DataFrame]:
     """Fit a one-hot model, tune a hashed one, and write their weights and their losses beside the click rate's."""
-    parsed = parse_ads(read_lines(spark, ads))
+    parsed = materialize(without_valid_text(parse_ads(read_lines(spark, ads))))
     records = split_dataset(accepted(parsed))
 
     def onehot_tables() -> dict[str, DataFrame]:
@@ -54,7 +59,7 @@ def compare_click_models(
             },
         )
 
-    tables, trials = run_concurrently(spark, onehot_tables, lambda: click_models.search_hashed(records, grid))
+    tables, trials = run_concurrently(spark, onehot_tables, lambda: click_models.search_hashed(records, grid, buckets))
     best = click_models.best_hashed(trials)
     baseline = tables["baseline_losses"].collect()
     losses = {
@@ -104,6 +109,21 @@ def converge_hashed_model(
     return write_tables(output, {"hashed_weights": weights, "hashed_losses": losses.join(baseline, "split_name")})
 
 
+def score_by_onehot_model(spark: SparkSession, ads: str, model_folder: str, output: str) -> dict[str, DataFrame]:
+    """Store every record's click probability under the one-hot model in ``model_folder``."""
+    scores = click_models.score_onehot(read_ads(spark, ads), read_table(spark, model_folder, "onehot_weights"))
+    return write_tables(output, {"click_scores": scores})
+
+
+def score_by_hashed_model(
+    spark: SparkSession, ads: str, model_folder: str, output: str, buckets: int = HASH_BUCKETS
+) -> dict[str, DataFrame]:
+    """Store every record's click probability under the model in ``model_folder``, which was fitted on ``buckets``."""
+    hashed = categorical.hash_indices(read_ads(spark, ads), buckets)
+    scores = click_models.score_hashed(hashed, read_table(spark, model_folder, "hashed_weights"))
+    return write_tables(output, {"click_scores": scores})
+
+
 def _search_tables(spark: SparkSession, trials: Sequence[HashedTrial]) -> dict[str, DataFrame]:
     best = index_of_lowest([trial.validation_loss for trial in trials])
     rows = [(k + 1, t.descent.step, t.descent.l2, t.validation_loss, k == best) for k, t in enumerate(trials)]

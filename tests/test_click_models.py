@@ -3,21 +3,21 @@
 import hashlib
 import math
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tallyforge.operators import categorical, click_models, evaluation, sparse_blocks
+from tallyforge.operators import categorical, click_models, evaluation, logistic, sparse_blocks
 from tallyforge.operators.descent import Descent
 from tallyforge.operators.splits import only, split_dataset
 from tallyforge.plans import clicks, ingest_sql
-from tallyforge.runtime import table_of_rows
+from tallyforge.runtime import materialize, table_of_rows
 from tallyforge.settings import BROADCAST_BYTES
 from tallyforge.sources.readers import read_ads
 from tallyforge.streaming.clicks import stream_click_scoring
-from tests.support import assert_rows, run_sql, session_settings, split_of, tuples, write_folder
+from tests.support import assert_rows, recorded_work, run_sql, session_settings, split_of, tuples, write_folder
 
 INTERCEPT = (-1, "")
 SHORT_GRID = [Descent(1.0, 1e-6, 3), Descent(10.0, 1e-3, 2), Descent(3.0, 0.1, 4)]
@@ -66,6 +66,10 @@ class Ads:
     def validation_loss(self, descent: Descent) -> float:
         return self.losses(self.probabilities(self.descend(descent)))[self.splits == "validation"].mean()
 
+    def validation_scores(self) -> tuple[np.ndarray, np.ndarray]:
+        held = self.splits == "validation"
+        return self.probabilities(self.descend(clicks.ONEHOT))[held].round(9), self.labels[held]
+
     def named(self, weights: np.ndarray) -> dict:
         return {feature: weights[k] for feature, k in self.columns.items() if self.trained[k]}
 
@@ -96,15 +100,15 @@ def test_streamed_scores(spark, odd_data):
     assert_rows(stream_click_scoring(spark, odd_data), expected)
 
 
-def test_roc_curve(spark, some_data):
-    ads = Ads(some_data, onehot)
-    held = ads.splits == "validation"
-    scores, labels = ads.probabilities(ads.descend(clicks.ONEHOT))[held].round(9), ads.labels[held]
-    expected = []
+def roc_points(scores: np.ndarray, labels: np.ndarray) -> Iterator[tuple]:
     for place, score in enumerate(sorted(set(scores), reverse=True), start=1):
         hits, alarms = (int(((scores >= score) & (labels == label)).sum()) for label in (1, 0))
-        expected.append((place, score, hits, alarms, hits / labels.sum(), alarms / (1 - labels).sum()))
-    assert_rows(clicks.roc_curve(spark, some_data), expected)
+        yield place, score, hits, alarms, hits / labels.sum(), alarms / (1 - labels).sum()
+
+
+def test_roc_curve(spark, some_data):
+    scores, labels = Ads(some_data, onehot).validation_scores()
+    assert_rows(clicks.roc_curve(spark, some_data), roc_points(scores, labels))
     duels = np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0]))
     assert_rows(clicks.roc_auc(spark, some_data), [(*duels.shape, (1 + duels.mean()) / 2)])
 
@@ -130,6 +134,18 @@ def test_three_models_at_full_length(spark, sample_data):
     assert_rows(clicks.click_rate_prediction(spark, sample_data), expected)
 
 
+def test_the_sweep_at_full_length(spark, odd_data):
+    ads = Ads(odd_data, hashed)
+    expected = [(k, d.step, d.l2, ads.validation_loss(d)) for k, d in enumerate(clicks.HASHED_SWEEP, start=1)]
+    assert_rows(clicks.hashed_step_penalty_sweep(spark, odd_data), expected)
+
+
+def test_the_comparison_stores_the_validation_roc_curve_and_takes_any_buckets(spark, odd_data, tmp_path):
+    tables = clicks.compare_click_models(spark, f"{odd_data}/ad_lines.parquet", str(tmp_path), grid=SHORT_GRID, buckets=37)
+    assert_rows(tables["onehot_roc_curve"], roc_points(*Ads(odd_data, onehot).validation_scores()))
+    assert tables["hashed_weights"].count() == 38
+
+
 def test_grids_vary_the_penalty_fastest():
     assert [(d.step, d.l2) for d in clicks.HASHED_GRID] == [(1, 1e-6), (1, 1e-3), (10, 1e-6), (10, 1e-3)]
     assert [(d.step, d.l2) for d in clicks.HASHED_SWEEP[5:7]] == [(3, 1e-2), (6, 1e-7)]
@@ -148,7 +164,7 @@ def test_hashed_search_on_every_route(spark, odd_data, tmp_path, models_per_broa
 
 
 def test_a_dictionary_too_large_to_broadcast(spark, odd_data, as_if_large):
-    ads, records, descent = Ads(odd_data, onehot), records_of(spark, odd_data).repartition(3), Descent(10.0, 1e-3, 4)
+    ads, records, descent = Ads(odd_data, onehot), records_of(spark, odd_data).repartition(3), clicks.ONEHOT
     model, weights = click_models.fit_onehot(only(records, "train"), descent), ads.descend(descent)
     assert_rows(model.drop("records"), [(*feature, weight) for feature, weight in ads.named(weights).items()])
     scored = click_models.score_onehot(records, model).select("line_id", "probability")
@@ -157,9 +173,27 @@ def test_a_dictionary_too_large_to_broadcast(spark, odd_data, as_if_large):
     assert_rows(click_models.lowest_weights(model).select("place", "weight"), enumerate(lowest, start=1))
 
 
+def test_sharded_descent_shuffles_no_record_after_its_layout(spark, as_if_large):
+    indices = "transform(sequence(1, 30), k -> int(pmod(hash(id, k), 200))) AS indices"
+    records, shuffled = materialize(spark.range(30_000).selectExpr("int(id % 2) AS label", indices)), []
+    for iterations in (1, 4):
+        with recorded_work(spark) as work:
+            logistic.fit_weight_table(records, 200, Descent(iterations=iterations))
+        shuffled.append(work.shuffled_bytes)
+    assert shuffled[0] > 30 * 30_000 and 0 < shuffled[1] - shuffled[0] < 0.02 * shuffled[0]
+
+
+def test_an_unseen_value_in_a_third_of_the_records_is_spread(spark, as_if_large):
+    records = spark.range(3000).selectExpr("id AS line_id", "array(IF(id % 3 = 0, 'new', string(id))) AS fields")
+    dictionary = categorical.build_dictionary(records.where("line_id % 3 > 0"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        tasks = Counter(tuples(categorical.look_up_features(records, dictionary).selectExpr("spark_partition_id()")))
+    assert max(tasks.values()) < 0.25 * tasks.total()
+
+
 def test_gradients_of_many_partitions_and_blocks_add_up(spark, odd_data, monkeypatch):
     monkeypatch.setattr(sparse_blocks, "ENTRIES_PER_BLOCK", 20)
-    monkeypatch.setattr(sparse_blocks, "MAX_PARTITIONS_PER_TASK", 2)
+    monkeypatch.setattr(sparse_blocks, "MAX_ENTRIES_PER_TASK", 60)
     ads, cached = Ads(odd_data, hashed), set(spark.sparkContext._jsc.getPersistentRDDs())
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
         trials = click_models.search_hashed(records_of(spark, odd_data).repartition(30, "line_id"), SHORT_GRID)
@@ -167,22 +201,35 @@ def test_gradients_of_many_partitions_and_blocks_add_up(spark, odd_data, monkeyp
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
-def assert_converged(spark, data_dir):
-    ads, found = Ads(data_dir, hashed), dict(tuples(clicks.hashed_converged_fit(spark, data_dir)))
+def assert_converged(table, ads: Ads) -> np.ndarray:
+    found = dict(tuples(table))
     weights = np.array([found.get(bucket, 0.0) for bucket in ads.columns])
     assert found.keys() == ads.named(weights).keys()
     objective = ads.losses(ads.probabilities(weights))[ads.train].mean() + 0.0005 * weights @ weights
     # The objective is strongly convex, so the gradient bounds how far above its minimum it can be.
     excess = np.sum(ads.gradient(weights, 0.001) ** 2) / (2 * 0.001)
     assert objective <= 1.001 * (objective - excess)
+    return weights
 
 
 def test_converged_fit_is_provably_near_the_minimum(spark, some_data):
-    assert_converged(spark, some_data)
+    assert_converged(clicks.hashed_converged_fit(spark, some_data), Ads(some_data, hashed))
+
+
+@pytest.mark.parametrize(("buckets", "limits"), [(2**15, {}), (2**15, {BROADCAST_BYTES.key: 0}), (2**24, {})])
+def test_converged_fit_and_its_losses_at_any_size(spark, odd_data, tmp_path, buckets, limits):
+    with session_settings(spark, limits):
+        tables = clicks.converge_hashed_model(spark, f"{odd_data}/ad_lines.parquet", str(tmp_path), buckets=buckets)
+    ads = Ads(odd_data, lambda fields: hashed(fields, buckets))
+    fitted = ads.losses(ads.probabilities(assert_converged(tables["hashed_weights"], ads)))
+    baseline, splits = ads.losses(ads.labels[ads.train].mean()), {name: ads.splits == name for name in ads.splits}
+    expected = [(name, own.sum(), fitted[own].mean(), baseline[own].mean()) for name, own in splits.items()]
+    assert_rows(tables["hashed_losses"], expected)
 
 
 def test_converged_fit_of_identical_records(spark, tmp_path):
-    assert_converged(spark, write_folder(tmp_path, ad_lines=["0,a,b"] * 9))
+    data_dir = write_folder(tmp_path, ad_lines=["0,a,b"] * 9)
+    assert_converged(clicks.hashed_converged_fit(spark, data_dir), Ads(data_dir, hashed))
 
 
 def test_no_records(spark, no_data):
