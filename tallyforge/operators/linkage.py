@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.operators import similarity, tfidf
-from tallyforge.operators.candidates import common_tokens, count_candidates
+from tallyforge.operators.candidates import common_tokens, count_candidates, similarity_join
 from tallyforge.operators.copies import Copies
 from tallyforge.operators.joins import lookup
-from tallyforge.operators.similarity import PAIR, SIDES
-from tallyforge.runtime import map_concurrently, materialize, run_concurrently, table_of_rows
+from tallyforge.operators.similarity import PAIR, SIDES, MatchIndex
+from tallyforge.runtime import materialize, run_concurrently, table_of_rows
 from tallyforge.settings import PAIRS_PER_TILE
 from tallyforge.sources.readers import FEED, SHOP
 
@@ -63,7 +63,8 @@ def flag_known_ids(pairs: DataFrame, records: DataFrame) -> DataFrame:
 
 def gold_scores(corpus: Corpus, gold: DataFrame) -> DataFrame:
     """The ``similarity`` of each gold pair, and whether ``both_known`` of its ids have a record."""
-    known = flag_known_ids(gold, corpus.tokenized).selectExpr(*PAIR, "shop_known AND feed_known AS both_known")
+    flagged = flag_known_ids(materialize(gold), corpus.tokenized)
+    known = flagged.selectExpr(*PAIR, "shop_known AND feed_known AS both_known")
     return similarity.score_pairs(known, *sides(corpus.vectors))
 
 
@@ -137,6 +138,9 @@ def best_threshold(report: DataFrame) -> int:
 
 def similar_records(corpus: Corpus, threshold: float) -> DataFrame:
     """Every candidate whose rounded cosine is at least ``threshold``."""
+    if threshold <= 0:
+        # No bound can prune here, and this join hands out each pair finished instead of storing all of them first.
+        return similarity_join(*sides(corpus.vectors), common_tokens(corpus.frequencies))
     if corpus.copies.largest_group() <= math.isqrt(PAIRS_PER_TILE.of(corpus.vectors.sparkSession)):
         return similarity.similar_pairs(*sides(corpus.vectors), threshold)
     groups = similarity.similar_pairs(*sides(corpus.copies.distinct), threshold, carry=["fingerprint"])
@@ -159,8 +163,10 @@ def mutual_best_matches(corpus: Corpus) -> DataFrame:
     Ties go to the smallest id, and that is the id under which a group of copies is matched.
     """
     shop, feed = sides(corpus.copies.distinct)
-    of_feed, of_shop = map_concurrently(
-        shop.sparkSession, lambda ends: materialize(similarity.best_matches(*ends)), [(feed, shop), (shop, feed)]
+    of_feed, of_shop = run_concurrently(
+        shop.sparkSession,
+        lambda: materialize(MatchIndex.of(shop).best_matches(feed)),
+        lambda: materialize(MatchIndex.of(feed).best_matches(shop)),
     )
     chosen = of_feed.toDF("record_id", "shop_id", "similarity")
     returned = of_shop.selectExpr("probe_id AS shop_id", "target_id AS shops_choice")

@@ -8,6 +8,7 @@ Inputs are ``(record_id, terms)`` rows from :func:`tallyforge.operators.tfidf.un
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tallyforge.sources.readers import FEED, SHOP
 
 PAIR = ["shop_id", "feed_id"]
 SIDES = (SHOP, FEED)
+WAY = ["token", "alone"]
 
 # Similarities are compared to this many decimals; the bounds leave room for that rounding.
 DECIMALS = 9
@@ -64,26 +66,54 @@ def similar_pairs(shop: DataFrame, feed: DataFrame, threshold: float, carry: Seq
     return scored.where(F.round("similarity", DECIMALS) >= threshold)
 
 
-def best_matches(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """``(probe_id, target_id, similarity)``: the target with the highest rounded cosine, the smallest id on ties.
+@dataclass(frozen=True)
+class MatchIndex:
+    """Target vectors, prepared once for finding the best of them for any number of probes.
 
-    A probe's best match scores at least what its best single token does with that token's heaviest target. This floor
-    sets the reach that a target needs at each token. A probe that shares no token with a target has no row.
+    A pair is found at the rarest token that it shares, in one of two ways. If that token is ``alone``, the cosine is
+    the product of the two units. Otherwise it is at most that of the two reaches, and both records have an earlier
+    token. Targets that are alike in all that matters there would tie, so only their smallest id is posted.
     """
-    offered = _postings(targets, "target", "unit", "reach")
-    peaks = offered.groupBy("token").agg(F.expr("max(target_unit) AS peak"), F.expr("max(target_reach) AS farthest"))
-    asked = lookup(_postings(probes, "probe", "unit", "reach"), materialize(peaks), ["token"])
-    need = f"(max(probe_unit * peak) OVER (PARTITION BY probe_id) - {SLACK}) / probe_reach AS need"
-    attainable = asked.selectExpr("token", "probe_id", "farthest", need).where("need <= farthest")
-    needs = materialize(attainable.drop("farthest"))
-
-    lowest = materialize(needs.groupBy("token").agg(F.min("need").alias("lowest")))
-    reaching = lookup(offered.drop("target_unit"), lowest, ["token"]).where("target_reach >= lowest").drop("lowest")
-    pairs = _distinct(tiled_join(needs, reaching, ["token"]).where("target_reach >= need"), ["probe_id", "target_id"])
-
-    best = F.expr(f"min(struct(-round(similarity, {DECIMALS}), target_id, similarity)) AS best")
-    winners = score_pairs(pairs, probes, targets, ("probe", "target")).groupBy("probe_id").agg(best)
-    return winners.select("probe_id", "best.target_id", "best.similarity")
+
+    targets: DataFrame
+    postings: DataFrame
+    peaks: DataFrame
+
+    @classmethod
+    def of(cls, targets: DataFrame) -> "MatchIndex":
+        so_far = "bit_xor(xxhash64(token, unit)) OVER (PARTITION BY record_id ORDER BY place) AS so_far"
+        ways = _both_ways(_placed_terms(targets).selectExpr("*", so_far))
+        alike = ways.groupBy(*WAY, "strength", F.expr("IF(alone, 0, so_far)"))
+        postings = materialize(alike.agg(F.min("record_id").alias("target_id")).select(*WAY, "strength", "target_id"))
+        return cls(targets, postings, materialize(postings.groupBy(*WAY).agg(F.max("strength").alias("peak"))))
+
+    def contenders(self, probes: DataFrame) -> DataFrame:
+        """The pairs that may be a best match, which scores at least what the probe's best single token can."""
+        asked = lookup(_both_ways(_placed_terms(probes)), self.peaks, WAY)
+        need = f"(max(IF(alone, strength * peak, 0)) OVER (PARTITION BY record_id) - {SLACK}) / strength AS need"
+        needs = materialize(asked.selectExpr(*WAY, "record_id AS probe_id", "peak", need).where("need <= peak"))
+
+        lowest = materialize(needs.groupBy(*WAY).agg(F.min("need").alias("lowest")))
+        reaching = lookup(self.postings, lowest, WAY).where("strength >= lowest").drop("lowest")
+        met = tiled_join(needs.drop("peak"), reaching, WAY).where("strength >= need")
+        return _distinct(met, ["probe_id", "target_id"])
+
+    def best_matches(self, probes: DataFrame) -> DataFrame:
+        """``(probe_id, target_id, similarity)``: the target with the highest rounded cosine, the smallest id on ties.
+
+        A probe that shares no token with a target has no row.
+        """
+        best = F.expr(f"min(struct(-round(similarity, {DECIMALS}), target_id, similarity)) AS best")
+        scored = score_pairs(self.contenders(probes), probes, self.targets, ("probe", "target"))
+        return scored.groupBy("probe_id").agg(best).select("probe_id", "best.target_id", "best.similarity")
+
+
+def _placed_terms(vectors: DataFrame) -> DataFrame:
+    return vectors.selectExpr("record_id", "posexplode(terms) AS (place, term)").select("record_id", "place", "term.*")
+
+
+def _both_ways(terms: DataFrame) -> DataFrame:
+    return terms.selectExpr("*", "stack(2, true, unit, false, reach) AS (alone, strength)").where("alone OR place > 0")
 
 
 def total_similarity(shop: DataFrame, feed: DataFrame) -> float:

@@ -92,7 +92,7 @@ def idf_histogram(frequencies: DataFrame, bins: int = 50) -> DataFrame:
 
 def _weighted(tokenized: DataFrame, frequencies: DataFrame) -> DataFrame:
     terms = term_frequencies(across_cores(tokenized, RECORD))
-    return lookup(terms, frequencies, ["token"], uses="df").selectExpr("*", "tf * idf AS weight")
+    return lookup(terms, frequencies, ["token"]).selectExpr("*", "tf * idf AS weight")
 
 
 def weights(tokenized: DataFrame, frequencies: DataFrame) -> DataFrame:

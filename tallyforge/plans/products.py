@@ -52,6 +52,15 @@ def link_catalogs(
     return tables | write_tables(output, {"links": links})
 
 
+def score_named_pairs(
+    spark: SparkSession, shop: str, feed: str, stop_words: str, pairs: str, output: str, header: str = GOLD_HEADER
+) -> dict[str, DataFrame]:
+    """Write the cosine of each pair of a shop id and a feed id in the CSV lines at ``pairs``."""
+    corpus = Corpus.of(readers.read_catalogs(spark, shop, feed), read_words(spark, stop_words))
+    scores = linkage.gold_scores(corpus, readers.read_gold_pairs(spark, pairs, header))
+    return write_tables(output, {"pair_scores": scores})
+
+
 def index_catalogs(spark: SparkSession, shop: str, feed: str, stop_words: str, output: str) -> dict[str, DataFrame]:
     """Write an index from tokens to records, and its number of entries per catalog.
 
@@ -154,16 +163,17 @@ def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relisting_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each id that is listed again, the cosine of its first and its last text; a low one suggests reuse."""
+    """For each id that is listed again, the cosine of its first and its last text; a low one suggests reuse.
+
+    The first texts count towards the frequencies beside the current records, so the words that went keep a weight.
+    """
     listings = accepted(readers.parse_catalogs(spark, *_paths(data_dir))).groupBy(F.struct(*RECORD).alias("pair_id"))
-    texts = listings.agg(
-        F.expr("count(*) AS listings"),
-        F.expr("min_by(record_text, line_id) AS left_text"),
-        F.expr("max_by(record_text, line_id) AS right_text"),
-    )
-    _, frequencies = _with_frequencies(spark, data_dir)
-    scored = tfidf.pair_cosine(materialize(texts.where("listings > 1")), frequencies, _stop_words(spark, data_dir))
-    return scored.select("pair_id.*", "listings", "similarity")
+    ends = "min_by(record_text, line_id) AS left_text", "max_by(record_text, line_id) AS right_text"
+    texts = materialize(listings.agg(F.expr("count(*) AS listings"), *map(F.expr, ends)))
+    relisted, stop_words = texts.where("listings > 1"), _stop_words(spark, data_dir)
+    corpus = texts.selectExpr("pair_id.*", "right_text AS record_text").union(relisted.select("pair_id.*", "left_text"))
+    frequencies = materialize(tfidf.document_frequencies(tfidf.with_tokens(corpus, stop_words)))
+    return tfidf.pair_cosine(relisted, frequencies, stop_words).select("pair_id.*", "listings", "similarity")
 
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,10 +88,14 @@ RELISTING_SIMILARITY = f"""{WITH_TOKENS},
 relisted AS (
     SELECT catalog_name, record_id, count(*) AS listings, arg_min(tokens, line_id) AS a, arg_max(tokens, line_id) AS b
     FROM every_listing GROUP BY 1, 2 HAVING count(*) > 1),
+texts AS (SELECT tokens FROM tokenized UNION ALL SELECT a FROM relisted),
+text_idfs AS (
+    SELECT token, (SELECT count(*) FROM texts) / count(*) AS idf
+    FROM (SELECT unnest(list_distinct(tokens)) AS token FROM texts) GROUP BY 1),
 aligned AS (
     SELECT catalog_name, record_id, idf * len(list_filter(a, lambda t: t = token)) AS wa,
            idf * len(list_filter(b, lambda t: t = token)) AS wb
-    FROM (SELECT *, unnest(list_distinct(a || b)) AS token FROM relisted) JOIN idfs USING (token))
+    FROM (SELECT *, unnest(list_distinct(a || b)) AS token FROM relisted) JOIN text_idfs USING (token))
 SELECT catalog_name, record_id, listings,
        coalesce(sum(wa * wb) / nullif(sqrt(sum(wa * wa) * sum(wb * wb)), 0), 0) AS similarity
 FROM relisted LEFT JOIN aligned USING (catalog_name, record_id) GROUP BY 1, 2, 3"""

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyforge.operators import tfidf
 from tallyforge.operators.copies import Copies
-from tallyforge.operators.similarity import best_matches
+from tallyforge.operators.similarity import MatchIndex
 from tallyforge.runtime import materialize, scratch_folder
 from tallyforge.sources.files import table_path
 from tallyforge.sources.lines import read_lines, read_words
@@ -41,13 +41,13 @@ def follow_matches(
 
     stocked = tokenize(read_lines(spark, shop), SHOP)
     frequencies = materialize(tfidf.document_frequencies(stocked).withColumn("shared", F.lit(True)))
-    shop_vectors = Copies.among(tfidf.unit_vectors(stocked, frequencies)).distinct
+    index = MatchIndex.of(Copies.among(tfidf.unit_vectors(stocked, frequencies)).distinct)
     table = matches_table(spark, output)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         listings = tokenize(with_line_ids(batch, batch_id), FEED)
         copies = Copies.among(materialize(tfidf.unit_vectors(listings, frequencies)))
-        best = best_matches(copies.distinct, shop_vectors).toDF("record_id", "shop_id", "similarity")
+        best = index.best_matches(copies.distinct).toDF("record_id", "shop_id", "similarity")
         matched = listings.join(copies.for_every_member(best, FEED), "record_id", "left").fillna(0.0, "similarity")
         table.upsert(matched.selectExpr("record_id AS feed_id", "line_id", "shop_id", "similarity"))
 

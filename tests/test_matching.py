@@ -7,9 +7,11 @@ import pytest
 
 from tallyforge.operators import linkage
 from tallyforge.operators.linkage import Corpus
+from tallyforge.operators.similarity import MatchIndex
 from tallyforge.plans import products, products_sql
 from tallyforge.runtime import table_of_rows
 from tallyforge.settings import BROADCAST_BYTES, PAIRS_PER_TILE
+from tallyforge.sources.readers import read_catalogs
 from tests.support import assert_matches_sql, assert_rows, name_of, session_settings, write_folder, write_text
 
 THIRD = 20_000
@@ -42,6 +44,34 @@ def test_best_matches_of_copies_go_to_the_smallest_id(skewed):
     assert_rows(linkage.mutual_best_matches(skewed), expected)
 
 
+@pytest.mark.parametrize("common", ["acme", "acme steel widget"])
+def test_ties_form_pairs_in_proportion_to_the_records(spark, tmp_path, common):
+    for size in (200, 400):
+        # Every feed record of the second kind ties with all shop records, and no two records are copies.
+        shop = [f"s{k},{common} m{k},,," for k in range(size)]
+        feed = [f"f{k},m{k},,," for k in range(size)] + [f"g{k},{common}{f' x{k}' * (k + 1)},,," for k in range(size)]
+        data_dir = write_folder(tmp_path, shop_catalog=shop, feed_catalog=feed)
+        records = read_catalogs(spark, f"{data_dir}/shop_catalog.parquet", f"{data_dir}/feed_catalog.parquet")
+        targets, probes = linkage.sides(Corpus.of(records).vectors)
+        assert MatchIndex.of(targets).contenders(probes).count() == 2 * size
+    assert_matches_sql(products.best_match_per_record(spark, data_dir), data_dir, products_sql.BEST_MATCHES)
+
+
+def test_a_relisting_in_other_words_scores_low(spark, tmp_path):
+    data_dir = write_folder(tmp_path, shop_catalog=["p,walnut dining table acme,,,", "p,acme,,,"])
+    # Among the two texts, acme has an IDF of 1 and each of the other three words one of 2.
+    assert_rows(products.relisting_similarity(spark, data_dir), [("shop", "p", 2, 1 / math.sqrt(1 + 3 * 2**2))])
+
+
+def test_the_index_counts_its_entries_and_named_pairs_are_scored(spark, tmp_path):
+    inputs = {"shop": ["s1,red red kettle,,,", "s2,the lamp,,,"], "feed": ["f1,lamp,,,"], "stop_words": ["the"]}
+    paths = {name: write_text(tmp_path / name, lines) for name, lines in inputs.items()} | {"output": f"{tmp_path}/out"}
+    assert_rows(products.index_catalogs(spark, **paths)["index_entries"], [("shop", 3), ("feed", 1)])
+    pairs = write_text(tmp_path / "pairs", ["s1,f1", "s2,f1", "s9,f1"])
+    scores = products.score_named_pairs(spark, **paths, pairs=pairs)["pair_scores"]
+    assert_rows(scores, [("s1", "f1", True, 0.0), ("s2", "f1", True, 1.0), ("s9", "f1", False, 0.0)])
+
+
 def test_mean_similarity_over_all_pairs(skewed, gold):
     faint = 3**2 / (3**2 + (3 * THIRD) ** 2)
     total = math.fsum([THIRD**2, 2 * THIRD, (THIRD**2 - THIRD) * faint])

@@ -22,7 +22,7 @@ from tallyforge.streaming import movies as live_movies
 from tallyforge.streaming import products as live_products
 from tallyforge.streaming import results_sql
 from tallyforge.streaming import weblog as live_weblog
-from tests.support import assert_matches_sql, name_of, plan_of
+from tests.support import assert_matches_sql, name_of, plan_of, recorded_work
 
 # These queries choose their joins by the size and the skew of their input.
 SIZE_DEPENDENT = [
@@ -119,11 +119,16 @@ OTHERS = [
 
 @pytest.mark.parametrize(("query", "sql"), OTHERS + SIZE_DEPENDENT, ids=name_of)
 def test_query_matches_sql(spark, any_data, query, sql):
-    result = query(spark, any_data)
-    assert_matches_sql(result, any_data, sql, tolerance=1e-11)
-    assert "CartesianProduct" not in plan_of(result) and "NestedLoopJoin" not in plan_of(result)
+    with recorded_work(spark) as work:
+        assert_matches_sql(query(spark, any_data), any_data, sql, tolerance=1e-11)
+    assert work.plans and not any("CartesianProduct" in plan or "NestedLoopJoin" in plan for plan in work.plans)
 
 
 @pytest.mark.parametrize(("query", "sql"), SIZE_DEPENDENT, ids=name_of)
 def test_routes_for_large_inputs_give_the_same_rows(spark, odd_data, as_if_large, query, sql):
     assert_matches_sql(query(spark, odd_data), odd_data, sql, tolerance=1e-11)
+
+
+def test_chained_lookups_of_large_tables_read_their_rows_once(spark, odd_data, as_if_large):
+    assert plan_of(clicks.onehot_encode(spark, odd_data)).count("FileScan") == 1
+    assert plan_of(products.gold_pair_scores(spark, odd_data)).count("Scan ExistingRDD[shop_id") == 1
