@@ -4,14 +4,18 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyforge.operators.ordering import top_k_per_group
-from tallyforge.runtime import materialize, table_of_rows
+from tallyforge.runtime import map_concurrently, table_of_rows
 from tallyforge.sources.formats import HEADER, REJECTED, VALID, rejected
 
 REJECTS_SHOWN = 10
+REJECT_SLOTS = 64
+
+COUNTS = """table_name string, lines_read bigint, valid_lines bigint, header_lines bigint, rejected_lines bigint,
+    first_rejects array<bigint>"""
+FIRST_REJECTS = "table_name string, line_id bigint, line string"
 
 
 class RejectedLinesError(ValueError):
@@ -29,44 +33,64 @@ class Audit:
         return {"audit": self.counts, "first_rejects": self.first_rejects}
 
 
-def with_reject_keys(parsed: DataFrame) -> DataFrame:
-    """Blank ``line_id`` and ``line`` unless the line is rejected: grouping by them then keeps only rejects apart."""
-    return parsed.withColumns({name: F.when(F.col("status") == REJECTED, F.col(name)) for name in ("line_id", "line")})
+def _slot() -> Column:
+    return F.pmod(F.xxhash64("line_id"), F.lit(REJECT_SLOTS))
+
+
+def with_reject_slot(parsed: DataFrame) -> DataFrame:
+    """Deal the rejected lines into a few ``slot``s, and give them their id as ``reject_id``; both are null otherwise.
+
+    Counting by slot takes a fixed number of rows per task however many lines are rejected, and the slots' lowest and
+    highest ids tell where the earliest rejects are.
+    """
+    is_reject = F.col("status") == REJECTED
+    return parsed.withColumns({"slot": F.when(is_reject, _slot()), "reject_id": F.when(is_reject, F.col("line_id"))})
+
+
+def reject_range() -> list[Column]:
+    """The aggregates that :func:`audit_counts` needs beside the count."""
+    return [F.min("reject_id").alias("first_reject"), F.max("reject_id").alias("last_reject")]
 
 
 def audit_lines(inputs: Mapping[str, DataFrame], shown: Mapping[str, int] | None = None) -> Audit:
-    """Count parsed inputs by status and find their first rejects, reading each input once.
+    """Count parsed inputs by status and find their first rejects.
 
     ``shown`` overrides, by input name, how many rejects are listed.
     """
     named = (
-        with_reject_keys(parsed).select(F.lit(name).alias("table_name"), "status", "line_id", "line")
+        with_reject_slot(parsed).select(F.lit(name).alias("table_name"), "status", "slot", "reject_id")
         for name, parsed in inputs.items()
     )
-    counted = reduce(DataFrame.union, named).groupBy("table_name", "status", "line_id", "line").count()
-    return audit_counts(materialize(counted), dict.fromkeys(inputs, REJECTS_SHOWN) | dict(shown or {}))
-
-
-def audit_counts(counted: DataFrame, shown: Mapping[str, int]) -> Audit:
-    """The audit of lines that are already counted by ``table_name``, ``status`` and their reject keys."""
-    limits = F.create_map(*(F.lit(part) for entry in shown.items() for part in entry))
-    first_rejects = (
-        top_k_per_group(rejected(counted), ["table_name"], ["line_id"], max(shown.values()))
-        .where(F.col("place") <= limits[F.col("table_name")])
-        .select("table_name", "line_id", "line")
-    )
-    every_input = table_of_rows(counted.sparkSession, [(name,) for name in shown], "table_name string").coalesce(1)
-    parts = [counted.select("table_name", "status", "count"), first_rejects.drop("line"), every_input]
-    counts = (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        .groupBy("table_name")
-        .agg(
-            F.expr("coalesce(sum(count), 0) AS lines_read"),
-            *(F.expr(f"sum(IF(status = '{s}', count, 0)) AS {s}_lines") for s in (VALID, HEADER, REJECTED)),
-            F.expr("sort_array(collect_list(line_id)) AS first_rejects"),
-        )
-    )
-    return Audit(counts, first_rejects)
+    slots = reduce(DataFrame.union, named).groupBy("table_name", "status", "slot")
+    return audit_counts(slots.agg(F.count("*").alias("count"), *reject_range()), inputs, shown)
+
+
+def _first_rejects(name: str, parsed: DataFrame, slots: list[Row], k: int) -> DataFrame:
+    """Fetch the ``k`` earliest rejects. They lie in the ``k`` slots that start earliest, so few lines are parsed again."""
+    earliest = sorted(slots, key=lambda slot: slot.first_reject)[:k]
+    wanted = F.lit(False)
+    if earliest:
+        last = earliest[-1].first_reject if len(earliest) == k else max(slot.last_reject for slot in earliest)
+        wanted = F.col("line_id").between(earliest[0].first_reject, last) & _slot().isin([one.slot for one in earliest])
+    first = rejected(parsed.where(wanted)).orderBy("line_id").limit(k)
+    return first.select(F.lit(name).alias("table_name"), "line_id", "line")
+
+
+def audit_counts(counted: DataFrame, inputs: Mapping[str, DataFrame], shown: Mapping[str, int] | None = None) -> Audit:
+    """The audit of parsed ``inputs`` whose lines are already counted by ``table_name``, ``status`` and ``slot``."""
+    spark, totals = counted.sparkSession, counted.collect()
+    fetched = []
+    for name, parsed in inputs.items():
+        slots = [row for row in totals if row.table_name == name and row.first_reject is not None]
+        fetched.append(_first_rejects(name, parsed, slots, (shown or {}).get(name, REJECTS_SHOWN)))
+    lines = [line for own in map_concurrently(spark, lambda rows: rows.collect(), fetched) for line in own]
+
+    def summary(name: str) -> tuple:
+        own = [row for row in totals if row.table_name == name]
+        counts = [sum(row["count"] for row in own if row.status == status) for status in (VALID, HEADER, REJECTED)]
+        return name, sum(counts), *counts, [line.line_id for line in lines if line.table_name == name]
+
+    return Audit(table_of_rows(spark, map(summary, inputs), COUNTS), table_of_rows(spark, lines, FIRST_REJECTS))
 
 
 def require_no_rejects(parsed: DataFrame) -> None:

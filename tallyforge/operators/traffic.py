@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.operators.audit import with_reject_keys
+from tallyforge.operators.audit import reject_range, with_reject_slot
 from tallyforge.operators.ordering import top_k
 from tallyforge.runtime import materialize
 from tallyforge.sources.formats import VALID
@@ -41,10 +41,13 @@ class RollUp:
 def roll_up(parsed: DataFrame) -> RollUp:
     """Condense parsed log lines with one scan and one shuffle."""
     shared = ["status", "response_code"]
-    sets = [["log_date", "host"], ["endpoint"], ["log_date", "hour", "line_id", "line"]]
+    sets = [["log_date", "host"], ["endpoint"], ["log_date", "hour", "slot"]]
     columns = dict.fromkeys(name for names in [shared, *sets] for name in names)
+    # Pieces of rejected lines would otherwise be shuffled as if they were hosts and endpoints.
+    keys = ("host", "endpoint", "date_time", "response_code")
+    of_requests = {name: F.when(F.col("status") == VALID, F.col(name)) for name in keys}
     rolled = materialize(
-        as_tallies(with_reject_keys(parsed))
+        as_tallies(with_reject_slot(parsed).withColumns(of_requests))
         .groupingSets([shared + names for names in sets], *columns)
         .agg(
             F.expr("IF(grouping(host) = 0, 'host', IF(grouping(hour) = 0, 'hour', 'endpoint')) AS tally_of"),
@@ -52,14 +55,17 @@ def roll_up(parsed: DataFrame) -> RollUp:
             F.expr("sum(total_size) AS total_size"),
             F.expr("min(min_size) AS min_size"),
             F.expr("max(max_size) AS max_size"),
+            *reject_range(),
         )
     )
+    slots = rolled.where("tally_of = 'hour'").groupBy("status", "slot")
+    line_counts = ["sum(requests) AS count", "min(first_reject) AS first_reject", "max(last_reject) AS last_reject"]
     valid = rolled.where(F.col("status") == VALID)
     return RollUp(
         by_host=valid.where("tally_of = 'host'"),
         by_endpoint=valid.where("tally_of = 'endpoint'"),
         by_hour=valid.where("tally_of = 'hour'"),
-        line_counts=rolled.where("tally_of = 'hour'").selectExpr("status", "line_id", "line", "requests AS count"),
+        line_counts=slots.agg(*map(F.expr, line_counts)),
     )
 
 

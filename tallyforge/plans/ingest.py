@@ -1,8 +1,8 @@
 """Loading raw lines into typed tables, with a quarantine for the lines that do not have their format.
 
 A load parses each line once and writes all of them in one commit, partitioned by ``status``. The ``valid`` partition
-is the typed table and the ``rejected`` partition is the quarantine, so the two always add up to the input. Loading
-again replaces both together.
+is the typed table and the ``rejected`` one is copied to the table ``quarantine``, so the two add up to the input.
+Loading again replaces both.
 """
 
 from collections.abc import Sequence
@@ -36,50 +36,56 @@ PARSERS = {
 }
 
 
-def _land(parsed: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    table = Table(parsed.sparkSession, path, partition_by=["status", *partition_by])
-    return table.replace(formats.without_valid_text(parsed))
-
-
-def _quarantine(landed: DataFrame, *source: str) -> DataFrame:
-    return rejected(landed).select(*source, "line_id", "line")
+def _land(
+    parsed: DataFrame, output: str, name: str, partition_by: Sequence[str] = (), source: Sequence[str] = ()
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Store parsed lines. Returns all of them as stored, and the tables ``name`` and ``quarantine``."""
+    table = Table(
+        parsed.sparkSession,
+        f"{output}/{name}",
+        partition_by=["status", *partition_by],
+        shown_if=f"status = '{formats.VALID}'",
+        hidden=["status", "line"],
+    )
+    typed, landed = table.replace(formats.without_valid_text(parsed)), table.read(everything=True)
+    quarantine = rejected(landed).select(*source, "line_id", "line")
+    return landed, {name: typed} | write_tables(output, {"quarantine": quarantine})
 
 
 def load_requests(spark: SparkSession, log: str, output: str) -> dict[str, DataFrame]:
     """Load an access log into a table of requests that is stored by calendar date."""
     parsed = formats.parse_requests(read_lines(spark, log, keep_neighbours=True))
-    landed = _land(parsed.withColumn("log_date", F.to_date("date_time")), f"{output}/requests", ["log_date"])
-    return {"requests": accepted(landed), "quarantine": _quarantine(landed)}
+    return _land(parsed.withColumn("log_date", F.to_date("date_time")), output, "requests", ["log_date"])[1]
 
 
-def load_songs(spark: SparkSession, songs: str, output: str) -> dict[str, DataFrame]:
+def load_songs(
+    spark: SparkSession, songs: str, output: str, features: int = formats.SONG_FEATURES
+) -> dict[str, DataFrame]:
     """Load song lines into a table of release year and audio features."""
-    landed = _land(formats.parse_songs(read_lines(spark, songs)), f"{output}/songs")
-    return {"songs": accepted(landed), "quarantine": _quarantine(landed)}
+    return _land(formats.parse_songs(read_lines(spark, songs), features), output, "songs")[1]
 
 
 def load_ads(spark: SparkSession, ads: str, output: str) -> dict[str, DataFrame]:
     """Load ad lines into a table of click label and categorical fields."""
-    landed = _land(formats.parse_ads(read_lines(spark, ads)), f"{output}/ads")
-    return {"ads": accepted(landed), "quarantine": _quarantine(landed)}
+    return _land(formats.parse_ads(read_lines(spark, ads)), output, "ads")[1]
 
 
 def load_ratings(spark: SparkSession, ratings: str, output: str) -> dict[str, DataFrame]:
     """Load rating lines into a table of user, movie and rating."""
-    landed = _land(formats.parse_ratings(read_lines(spark, ratings)), f"{output}/ratings")
-    return {"ratings": accepted(landed), "quarantine": _quarantine(landed)}
+    return _land(formats.parse_ratings(read_lines(spark, ratings)), output, "ratings")[1]
 
 
-def load_series(spark: SparkSession, pixels: str, output: str) -> dict[str, DataFrame]:
+def load_series(
+    spark: SparkSession, pixels: str, output: str, samples: int = formats.SERIES_SAMPLES
+) -> dict[str, DataFrame]:
     """Load pixel lines into a table of coordinates and brightness series."""
-    landed = _land(formats.parse_series(read_lines(spark, pixels)), f"{output}/series")
-    return {"series": accepted(landed), "quarantine": _quarantine(landed)}
+    return _land(formats.parse_series(read_lines(spark, pixels), samples), output, "series")[1]
 
 
 def load_movies(spark: SparkSession, movies: str, output: str) -> dict[str, DataFrame]:
     """Load movie lines into a table with the current title of each movie."""
-    landed = _land(formats.parse_movies(read_lines(spark, movies)), f"{output}/movie_lines")
-    return write_tables(output, {"movies": readers.current_movies(landed)}) | {"quarantine": _quarantine(landed)}
+    landed, tables = _land(formats.parse_movies(read_lines(spark, movies)), output, "movie_lines")
+    return tables | write_tables(output, {"movies": readers.current_movies(landed)})
 
 
 def load_catalogs(spark: SparkSession, shop: str, feed: str, output: str, strict: bool = False) -> dict[str, DataFrame]:
@@ -87,18 +93,17 @@ def load_catalogs(spark: SparkSession, shop: str, feed: str, output: str, strict
 
     A ``strict`` load stops on any rejected line, once the quarantine is written and before the records are.
     """
-    landed = _land(readers.parse_catalogs(spark, shop, feed), f"{output}/catalog_lines")
+    landed, tables = _land(readers.parse_catalogs(spark, shop, feed), output, "catalog_lines", source=["catalog_name"])
     if strict:
         require_no_rejects(landed)
-    tables = write_tables(output, {"records": readers.current_records(landed)})
-    return tables | {"quarantine": _quarantine(landed, "catalog_name")}
+    return tables | write_tables(output, {"records": readers.current_records(landed)})
 
 
 def load_gold_pairs(spark: SparkSession, gold: str, shop: str, feed: str, output: str) -> dict[str, DataFrame]:
     """Load hand-labelled matches into a table that also says whether each id is in its catalog."""
-    landed = _land(formats.parse_gold_pairs(read_lines(spark, gold)), f"{output}/gold_lines")
+    landed, tables = _land(formats.parse_gold_pairs(read_lines(spark, gold)), output, "gold_lines")
     pairs = flag_known_ids(readers.distinct_gold_pairs(landed), readers.read_catalogs(spark, shop, feed))
-    return write_tables(output, {"gold_pairs": pairs}) | {"quarantine": _quarantine(landed)}
+    return tables | write_tables(output, {"gold_pairs": pairs})
 
 
 def training_ratings_table(spark: SparkSession, output: str) -> Table:

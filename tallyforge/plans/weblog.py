@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyforge.operators import sketches, traffic
 from tallyforge.operators.audit import audit_counts
 from tallyforge.operators.traffic import busiest, count_by, with_code, without_code
-from tallyforge.runtime import scratch_folder
+from tallyforge.runtime import materialize, run_concurrently, scratch_folder
 from tallyforge.sources.files import table_path
 from tallyforge.sources.formats import parse_requests
 from tallyforge.sources.lines import read_lines
@@ -37,13 +37,18 @@ def report_traffic(spark: SparkSession, log: str, output: str) -> dict[str, Data
 
     Each report is a table of its own, and ``report`` holds them all as ``(report, item, amount, place)``.
     """
-    rolled = traffic.roll_up(parse_requests(read_lines(spark, log)))
+    parsed = parse_requests(read_lines(spark, log))
+    rolled = traffic.roll_up(parsed)
     line_counts = rolled.line_counts.withColumn("table_name", F.lit("access_log"))
-    daily = traffic.daily_host_traffic(rolled.by_host)
+    audit, daily = run_concurrently(
+        spark,
+        lambda: audit_counts(line_counts, {"access_log": parsed}, {"access_log": LOG_REJECTS_SHOWN}),
+        lambda: materialize(traffic.daily_host_traffic(rolled.by_host)),
+    )
     tables = write_tables(
         output,
         {
-            **audit_counts(line_counts, {"access_log": LOG_REJECTS_SHOWN}).tables(),
+            **audit.tables(),
             "sizes": traffic.size_stats(rolled.by_hour),
             "status": traffic.status_share(rolled.by_hour),
             "unique_hosts": traffic.unique_hosts(rolled.by_host),

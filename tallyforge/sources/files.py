@@ -1,14 +1,21 @@
-"""Read-only questions to whichever file system holds a path."""
+"""Listings and small files on whichever file system holds a path."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _resolve(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 def _matches(spark: SparkSession, pattern: str) -> Sequence:
     """The statuses that match a Hadoop glob. They are sorted by name and stay in the JVM until one is asked for."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path) or []
+    system, location = _resolve(spark, pattern)
+    return system.globStatus(location) or []
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
@@ -25,6 +32,43 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return len(found) == 1 and found[0].isFile()
 
 
+def first_data_file(spark: SparkSession, pattern: str) -> str | None:
+    """A file with content at any depth of the matching paths. Like Spark, this skips markers and hidden files."""
+    system, _ = _resolve(spark, pattern)
+
+    def search(statuses: Sequence) -> str | None:
+        for status in statuses:
+            name = status.getPath().getName()
+            if name.startswith((".", "_")) and "=" not in name:
+                continue
+            if status.isFile() and status.getLen():
+                return status.getPath().toString()
+            if status.isDirectory() and (found := search(system.listStatus(status.getPath()))):
+                return found
+        return None
+
+    return search(_matches(spark, pattern))
+
+
+def read_start(spark: SparkSession, path: str, length: int) -> bytes:
+    """The first ``length`` bytes of a file, or all of a shorter one."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readNBytes(length))
+
+
+def write_new(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def scanned_bytes(scan: DataFrame) -> int:
     """The size of the files behind a DataFrame that comes straight from a reader, which has listed them already."""
     return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())

@@ -1,14 +1,21 @@
 """Raw input as ``(line_id, line)`` rows, from Parquet tables or from plain or compressed text files."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.ordering import number_rows
 from tallyforge.runtime import materialize
+from tallyforge.settings import INPUT_FORMAT
 from tallyforge.sources import files
 
 LINES = "line_id bigint, line string"
+PARQUET, TEXT = "parquet", "text"
+# Parquet's magic number, followed by the first byte of a page header or of a footer.
+PARQUET_START = b"PAR1\x15"
+SPLITS_PER_SCAN = "spark.sql.files.minPartitionNum"
 
 # Below this size, dealing the lines out costs more than parsing them where they are.
 BYTES_WORTH_SPREADING = 2**19
@@ -16,23 +23,38 @@ BYTES_WORTH_SPREADING = 2**19
 SMALLEST_SPLIT_BYTES, ROW_GROUP_BYTES = 4 * 2**20, 128 * 2**20
 
 
-def is_parquet(spark: SparkSession, path: str) -> bool:
-    """A path is a Parquet table if it is named ``*.parquet`` or holds files that are."""
-    return path.rstrip("/").endswith(".parquet") or files.exists(spark, f"{path}/*.parquet")
+def source_of(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+    """The format of the files at ``path``, and the options with which Spark's reader finds all of them.
+
+    The format is that of a file's first bytes, unless the setting ``INPUT_FORMAT`` names one. Only a folder that has
+    no file yet is judged by whether its name ends in ``.parquet``.
+    """
+    file = files.first_data_file(spark, path)
+    is_parquet = files.read_start(spark, file, 5) == PARQUET_START if file else path.rstrip("/").endswith(".parquet")
+    chosen = spark.conf.get(INPUT_FORMAT, PARQUET if is_parquet else TEXT)
+    if chosen not in (PARQUET, TEXT):
+        raise ValueError(f"{INPUT_FORMAT} is {PARQUET} or {TEXT}, not {chosen!r}.")
+    if partitioned := re.fullmatch(r"(.*?)(/[^/]+=[^/]*)+/[^/]+", file or ""):
+        return chosen, {"basePath": partitioned[1]}
+    return chosen, {"recursiveFileLookup": "true"} if file else {}
 
 
-def read_lines(spark: SparkSession, path: str, keep_neighbours: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, keep_neighbours: bool = False, with_ids: bool = True) -> DataFrame:
     """The lines at ``path``. A table brings its own ``line_id``; text is numbered from 1 through the files by name.
 
-    Lines that come in too few pieces to occupy the cores, such as one gzip file, are spread. Others are not shuffled.
+    Numbering text costs a pass that counts its lines, which a caller who needs no ids can decline. Lines that come in
+    too few pieces to occupy the cores, such as one gzip file, are spread. Others are not shuffled.
     """
-    if is_parquet(spark, path):
-        lines = spark.read.schema(LINES).parquet(path)
-        narrow = leaves_cores_idle(lines)
+    kind, options = source_of(spark, path)
+    reader = spark.read.options(**options)
+    if kind == PARQUET:
+        table = reader.schema(LINES).parquet(path)
+        lines, narrow = table.select("line_id", "line"), leaves_cores_idle(table)
     else:
-        text = spark.read.text(path)
-        lines, cores = number_lines(with_origin(text)), spark.sparkContext.defaultParallelism
+        text, cores = reader.text(path), spark.sparkContext.defaultParallelism
+        lines = number_lines(with_origin(text)) if with_ids else with_origin(text)
         narrow = files.scanned_bytes(text) >= BYTES_WORTH_SPREADING and text.rdd.getNumPartitions() <= cores // 2
+    lines = lines if with_ids else lines.select("line")
     return spread(lines, keep_neighbours) if narrow else lines
 
 
@@ -52,21 +74,24 @@ def spread(lines: DataFrame, keep_neighbours: bool = False) -> DataFrame:
     is partitioned by time open few files.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartitionByRange(cores, "line_id") if keep_neighbours else lines.repartition(cores, "line_id")
+    return lines.repartitionByRange(cores, "line_id") if keep_neighbours else lines.repartition(cores, lines[0])
 
 
 def with_origin(text: DataFrame) -> DataFrame:
     """The rows of Spark's text source as ``line``, with the ``file`` and the byte offset of the ``block`` it is in."""
-    return text.selectExpr("value AS line", "_metadata.file_path AS file", "_metadata.file_block_start AS block")
+    problem = "concat(_metadata.file_path, ' is a Parquet file among lines of text.')"
+    line = f"IF(startswith(value, string(X'{PARQUET_START.hex()}')), raise_error({problem}), value) AS line"
+    return text.selectExpr(line, "_metadata.file_path AS file", "_metadata.file_block_start AS block")
 
 
 def number_lines(text: DataFrame, first: int = 1) -> DataFrame:
     """Replace the origin of each line by its ``line_id``, which does not depend on how the files were split."""
     placed = text.withColumn("position", F.monotonically_increasing_id())
-    # The lines are counted in one scan and numbered in another, so both must split the files alike. Unless this
-    # setting fixes the splits, they follow the number of executors, and the lines have to be stored instead.
-    if text.sparkSession.conf.get("spark.sql.files.minPartitionNum", None) is None:
-        placed = materialize(placed)
+    # The lines are counted in one scan and numbered in another, so both must split the files alike. By default the
+    # splits follow the number of executors, which may change, so the present number is pinned for this session.
+    spark = text.sparkSession
+    if spark.conf.get(SPLITS_PER_SCAN, None) is None:
+        spark.conf.set(SPLITS_PER_SCAN, spark.sparkContext.defaultParallelism)
     blocks = placed.groupBy("file", "block").agg(F.expr("count(*) AS lines"), F.expr("min(position) AS start"))
     blocks = number_rows(blocks, ["file", "block"], "block_number", totals=["lines"])
     shifts = blocks.selectExpr("file", "block", "lines", f"running_lines - lines - start + {first} AS shift")
@@ -76,6 +101,5 @@ def number_lines(text: DataFrame, first: int = 1) -> DataFrame:
 
 def read_words(spark: SparkSession, path: str) -> DataFrame:
     """The ``word`` column of a table, or of a text file with one per line; as written, repeats included, no nulls."""
-    reader = spark.read.schema("word string")
-    words = reader.parquet(path) if is_parquet(spark, path) else reader.text(path)
-    return words.where("word IS NOT NULL")
+    kind, options = source_of(spark, path)
+    return spark.read.load(path, kind, "word string", **options).select("word").dropna()

@@ -12,8 +12,8 @@ SHOP, FEED = "shop", "feed"
 
 
 def read_requests(spark: SparkSession, path: str, response_code: int | None = None) -> DataFrame:
-    """All requests, or only those with one response code, which spares parsing most other lines."""
-    lines = read_lines(spark, path)
+    """All requests without their line ids, or only those with one response code, which spares parsing most lines."""
+    lines = read_lines(spark, path, with_ids=False)
     if response_code is None:
         return accepted(formats.parse_requests(lines))
     requests = accepted(formats.parse_requests(formats.mentioning_code(lines, response_code)))

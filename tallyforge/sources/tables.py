@@ -1,12 +1,16 @@
 """Parquet tables that can be rewritten, appended to and upserted without a stop ever leaving half a result.
 
-Every write goes to a new ``commit=<number>-<label>`` folder, which counts once Spark has marked it ``_SUCCESS``.
-A table is its newest full or compacted commit plus the commits after it. Nothing is overwritten or deleted.
+Every write goes to a new ``commit=<number>-<label>`` folder, which counts once Spark has marked it ``_SUCCESS`` and
+describes itself in a ``_layout.json``. A table is its newest full commit plus the commits after it, where a merged
+commit stands in for those that it was made of. Nothing is overwritten or deleted.
 """
 
+import json
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +20,11 @@ from tallyforge.operators.ordering import latest_per_key
 from tallyforge.runtime import as_struct, map_concurrently, table_of_rows
 from tallyforge.sources import files
 
-FULL, COMPACTED = "full", "compacted"
+FULL, MERGED_FROM = "full", "merged-from-"
 DIGITS = 10
+LAYOUT_FILE, MAX_LAYOUT_BYTES = "_layout.json", 2**24
+# For merging, commits below the first size count as equal, and appended ones above the second are left alone.
+SMALL_COMMIT_BYTES, LARGE_COMMIT_BYTES = 2**16, 2**30
 
 
 class Commit(NamedTuple):
@@ -25,13 +32,21 @@ class Commit(NamedTuple):
     label: str
     path: str
 
+    @property
+    def covers_from(self) -> int:
+        """The number of the oldest commit that this one stands for."""
+        if self.label.startswith(MERGED_FROM):
+            return int(self.label.removeprefix(MERGED_FROM))
+        return 0 if self.label == FULL else self.number
+
 
 @dataclass
 class Table:
-    """A table at ``path``.
+    """A table at ``path``, with one writer at a time.
 
-    ``schema`` saves inferring one and lets a table be read before it has a row. A table with ``keys`` shows one row
-    per key: that with the highest ``newest_by`` value, by default the one committed last. One writer at a time.
+    ``schema`` lets a table be read before it has a row. A table with ``keys`` shows one row per key: that with the
+    highest ``newest_by`` value, by default the one committed last. ``shown_if`` is SQL for the stored rows that belong
+    to the table, and ``hidden`` names stored columns that do not. All this is stored too, so readers need only the path.
     """
 
     spark: SparkSession
@@ -40,37 +55,32 @@ class Table:
     partition_by: Sequence[str] = ()
     keys: Sequence[str] = ()
     newest_by: str = "commit"
+    shown_if: str = "true"
+    hidden: Sequence[str] = ()
     compact_after: int = 16
 
-    def read(self) -> DataFrame:
-        """The table as of now. Later commits do not change the returned DataFrame."""
-        commits = self._current()
-        if not commits and self.schema is None:
+    def read(self, everything: bool = False) -> DataFrame:
+        """The table as of now, or ``everything`` that is stored with it. Later commits do not change the result."""
+        if commits := list(self._current(self._list_commits())):
+            return self._read(commits, everything)
+        if self.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
-        if not commits:
-            return table_of_rows(self.spark, [], self.schema)
-        reader = self.spark.read.option("basePath", self.path)
-        if self.schema:
-            reader = reader.schema(StructType(list(as_struct(self.schema))).add("commit", "string"))
-        rows = reader.parquet(*(commit.path for commit in commits))
-        if self.keys and len(commits) > 1:
-            # A key never moves between partitions, and grouping by them lets filters on them prune the scan.
-            rows = latest_per_key(rows, list(dict.fromkeys([*self.partition_by, *self.keys])), self.newest_by)
-        return rows.drop("commit")
+        return table_of_rows(self.spark, [], self.schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        self._write(rows, FULL)
-        return self.read().select(*rows.columns)
+        """Make ``rows`` the whole table, and return it as stored."""
+        return self._read([self._write(rows, FULL)])
 
     def append(self, rows: DataFrame, delivery: str) -> bool:
         """Add ``rows`` unless a delivery of that name has been added since the table was last replaced."""
         if not re.fullmatch(r"[\w.-]+", delivery, re.ASCII):
             raise ValueError(f"A delivery is named by letters, digits, '_', '.' and '-', not {delivery!r}.")
         label = f"delivery-{delivery}"
-        if self._last_finished(label) > self._last_finished(FULL):
+        deciding = (commit for commit in self._history if commit.label in (label, FULL) and self._is_finished(commit))
+        if next((commit.label for commit in deciding), None) == label:
             return False
         self._write(rows, label)
+        self._merge_newest()
         return True
 
     def upsert(self, rows: DataFrame) -> None:
@@ -78,49 +88,82 @@ class Table:
         if not self.keys:
             raise ValueError("Only a table with keys can be upserted.")
         self._write(rows, "upsert")
-        if len(self._current()) > self.compact_after:
-            self.compact()
+        self._merge_newest()
 
     def compact(self) -> None:
-        """Store the table's rows as one commit, so that reading no longer has to combine many."""
-        self._write(self.read(), COMPACTED)
+        """Store the table's rows as one commit, so that reading no longer has to combine several."""
+        self._merge(list(self._current(self._history)))
 
     def superseded(self) -> list[str]:
         """The folders of commits that no longer count, which a retention job may remove.
 
         The folder of a delivery is also the proof that it was added, so keep it while the delivery may come again.
         """
-        current = set(self._current())
+        commits = list(self._list_commits())
+        current = set(self._current(commits))
         newest = max((commit.number for commit in current), default=0)
-        return [commit.path for commit in self._commits() if commit not in current and commit.number < newest]
-
-    def _write(self, rows: DataFrame, label: str) -> None:
-        number = next((commit.number for commit in self._commits()), 0) + 1
+        return [commit.path for commit in commits if commit not in current and commit.number < newest]
+
+    def _merge_newest(self) -> None:
+        """Merge the newest commits up to a much larger one, so that a row is rewritten only as its commit grows."""
+        commits = list(islice(self._current(self._history), self.compact_after + 1))
+        run, run_bytes = [], 0
+        for commit in commits if len(commits) > self.compact_after else ():
+            size = max(files.stored_bytes(self.spark, commit.path), SMALL_COMMIT_BYTES)
+            if (len(run) > 1 and size > 2 * run_bytes) or (size > LARGE_COMMIT_BYTES and not self.keys):
+                break
+            run.append(commit)
+            run_bytes += size
+        self._merge(run)
+
+    def _merge(self, newest: Sequence[Commit]) -> None:
+        if len(newest) > 1:
+            self._write(self._read(newest, everything=True), f"{MERGED_FROM}{newest[-1].covers_from}")
+
+    def _read(self, commits: Sequence[Commit], everything: bool = False) -> DataFrame:
+        layout = json.loads(files.read_start(self.spark, f"{commits[0].path}/{LAYOUT_FILE}", MAX_LAYOUT_BYTES))
+        schema = StructType.fromJson(layout["schema"])
+        reader = self.spark.read.option("basePath", self.path).schema(StructType(list(schema)).add("commit", "string"))
+        rows = reader.parquet(*(commit.path for commit in commits))
+        if layout["keys"] and len(commits) > 1:
+            # A key never moves between partitions, and grouping by them lets filters on them prune the scan.
+            rows = latest_per_key(rows, list(dict.fromkeys(layout["partition_by"] + layout["keys"])), layout["newest_by"])
+        rows = rows.select(schema.names)
+        return rows if everything else rows.where(layout["shown_if"]).drop(*layout["hidden"])
+
+    def _write(self, rows: DataFrame, label: str) -> Commit:
+        number = self._history[0].number + 1 if self._history else 1
+        commit = Commit(number, label, f"{self.path}/commit={number:0{DIGITS}d}-{label}")
+        self._history.insert(0, commit)
+        layout = {name: getattr(self, name) for name in ("partition_by", "keys", "newest_by", "shown_if", "hidden")}
+        layout["schema"] = as_struct(self.schema or rows.schema).jsonValue()
+        files.write_new(self.spark, f"{commit.path}/{LAYOUT_FILE}", json.dumps(layout).encode())
         # A model or a summary that was built from Python values is worth one file, not one per core.
         rows = rows.coalesce(1) if rows.isLocal() else rows
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/commit={number:0{DIGITS}d}-{label}")
-        self.schema = self.schema or rows.schema
-
-    def _commits(self, label: str = "*") -> Iterator[Commit]:
-        """The commits with a label, finished or not, from the newest back."""
-        for path in files.last_to_first(self.spark, f"{self.path}/commit={'?' * DIGITS}-{label}"):
-            number, _, own_label = path.rpartition("/commit=")[2].partition("-")
-            yield Commit(int(number), own_label, path)
-
-    def _finished(self, label: str = "*") -> Iterator[Commit]:
-        return (commit for commit in self._commits(label) if files.exists(self.spark, f"{commit.path}/_SUCCESS"))
-
-    def _last_finished(self, label: str) -> int:
-        return next((commit.number for commit in self._finished(label)), 0)
-
-    def _current(self) -> list[Commit]:
-        current = []
-        for commit in self._finished():
-            current.append(commit)
-            if commit.label in (FULL, COMPACTED):
-                break
-        return current
+        writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*self.partition_by).parquet(commit.path)
+        return commit
+
+    @cached_property
+    def _history(self) -> list[Commit]:
+        """All commits from the newest back. The one writer lists them once, and then keeps the list up to date."""
+        return list(self._list_commits())
+
+    def _list_commits(self) -> Iterator[Commit]:
+        for path in files.last_to_first(self.spark, f"{self.path}/commit={'?' * DIGITS}-*"):
+            number, _, label = path.rpartition("/commit=")[2].partition("-")
+            yield Commit(int(number), label, path)
+
+    def _is_finished(self, commit: Commit) -> bool:
+        return files.exists(self.spark, f"{commit.path}/_SUCCESS")
+
+    def _current(self, commits: Iterable[Commit]) -> Iterator[Commit]:
+        covered_from = None
+        for commit in commits:
+            if (covered_from is None or commit.number < covered_from) and self._is_finished(commit):
+                yield commit
+                if (covered_from := commit.covers_from) <= 1:
+                    return
 
 
 def write_tables(output: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -131,5 +174,5 @@ def write_tables(output: str, tables: Mapping[str, DataFrame]) -> dict[str, Data
 
 
 def read_table(spark: SparkSession, output: str, name: str) -> DataFrame:
-    """A table that a batch job wrote to its ``output`` folder."""
+    """The table that a job returned under ``name``, or that a stream keeps current, from its ``output`` folder."""
     return Table(spark, f"{output}/{name}").read()

@@ -1,14 +1,18 @@
 """Arriving files as a stream of lines, and running a function on each batch of them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyforge.runtime import as_struct
 from tallyforge.sources import files
-from tallyforge.sources.lines import LINES, is_parquet, leaves_cores_idle, number_lines, spread, with_origin
+from tallyforge.sources.lines import LINES, TEXT, leaves_cores_idle, number_lines, source_of, spread, with_origin
 
 LINE_IDS_PER_BATCH = 2**40
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_lines(
@@ -20,7 +24,7 @@ def stream_lines(
 ) -> DataFrame:
     """New files at ``path`` as they arrive: Parquet with the declared ``schema``, or text with the origin of each line.
 
-    Name the folder ``*.parquet`` if Parquet files will arrive in it.
+    If Parquet files will arrive in a folder that is still empty, name it ``*.parquet`` or set the input format.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
     watched = path
@@ -28,10 +32,11 @@ def stream_lines(
         # Spark watches folders and patterns only, so a single file is given as a pattern that matches it alone.
         folder, slash, name = path.rpartition("/")
         watched = f"{folder}{slash}{{{name}}}"
-    if not is_parquet(spark, path):
-        return with_origin(reader.text(watched))
-    lines = reader.schema(schema).parquet(watched)
-    narrow = files.exists(spark, path) and leaves_cores_idle(spark.read.schema(schema).parquet(path))
+    kind, options = source_of(spark, path)
+    if kind == TEXT:
+        return with_origin(reader.options(**options).text(watched))
+    lines = reader.load(watched, kind, schema, **options).select(as_struct(schema).names)
+    narrow = files.exists(spark, path) and leaves_cores_idle(spark.read.load(path, kind, schema, **options))
     return spread(lines, keep_neighbours) if narrow else lines
 
 
@@ -40,6 +45,19 @@ def with_line_ids(batch: DataFrame, batch_id: int) -> DataFrame:
     return batch if "line_id" in batch.columns else number_lines(batch, first=batch_id * LINE_IDS_PER_BATCH + 1)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries that start within this keep their state in RocksDB, not on the heap, unless the session names a store."""
+    if spark.conf.get(STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE)
+
+
 def start(
     stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:

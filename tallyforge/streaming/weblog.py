@@ -1,7 +1,7 @@
 """Web server logs as they arrive.
 
 Lines can be days late and none may be dropped, so the aggregates have no watermark. Their state grows with the hours
-and with the pairs of date and host; on a cluster, keep it in Spark's RocksDB state store.
+and with the pairs of date and host; the latter are kept in RocksDB.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from tallyforge.runtime import scratch_folder, table_of_rows
 from tallyforge.sources.files import table_path
 from tallyforge.sources.formats import REJECTED, VALID, accepted, parse_requests, without_valid_text
 from tallyforge.sources.tables import Table
-from tallyforge.streaming.source import start, stream_lines, with_line_ids
+from tallyforge.streaming.source import start, state_on_disk, stream_lines, with_line_ids
 
 LOG_LINES = "line_id bigint, server string, line string"
 
@@ -83,7 +83,8 @@ def follow_daily_hosts(
         so_far = dates.join(daily.read().drop("requests"), "log_date", "left")
         daily.upsert(so_far.selectExpr("log_date", "requests", hosts, f"{batch_id}L AS last_batch"))
 
-    return start(counts, update, f"{output}/_checkpoints/daily_hosts", every)
+    with state_on_disk(spark):
+        return start(counts, update, f"{output}/_checkpoints/daily_hosts", every)
 
 
 def follow_hourly_404(

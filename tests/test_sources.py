@@ -5,13 +5,17 @@ import random
 import re
 import time
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from tallyforge.operators.audit import RejectedLinesError
-from tallyforge.plans import ingest, ingest_sql
+from tallyforge.operators.audit import RejectedLinesError, audit_lines
+from tallyforge.plans import ingest, ingest_sql, weblog
+from tallyforge.runtime import shared_folder
+from tallyforge.settings import INPUT_FORMAT
 from tallyforge.sources import formats
 from tallyforge.sources.formats import accepted
 from tallyforge.sources.lines import read_lines, read_words
@@ -23,8 +27,10 @@ from tests.support import (
     assert_rows,
     lines_of,
     plan_of,
+    recorded_work,
     session_settings,
     table_lines,
+    tuples,
     write_folder,
     write_text,
 )
@@ -130,6 +136,43 @@ def test_a_parquet_folder_is_recognized_without_a_suffix(spark, tmp_path):
     assert_rows(read_lines(spark, str(tmp_path / "lines")), [(1, "a"), (2, None)])
 
 
+@pytest.mark.parametrize("folders", [("day=1/server=a", "day=2/server=b"), ("2020/01", "2020/02")])
+@pytest.mark.parametrize("pattern", ["", "/*", "/*/*/*"])
+def test_parquet_is_recognized_at_any_depth_and_under_any_name(spark, tmp_path, folders, pattern):
+    (tmp_path / "_SUCCESS").write_text("done")
+    for line_id, folder in enumerate(folders):
+        (tmp_path / folder).mkdir(parents=True)
+        pq.write_table(pa.table({"line_id": [line_id], "line": [folder]}), tmp_path / folder / "000000_0")
+    assert_rows(read_lines(spark, f"{tmp_path}{pattern}"), enumerate(folders))
+
+
+def test_parquet_is_refused_where_text_is_expected(spark, tmp_path):
+    lines_of(spark, ["a"]).write.parquet(str(tmp_path / "lines"))
+    with session_settings(spark, {INPUT_FORMAT: "text"}), pytest.raises(SparkRuntimeException, match="Parquet file"):
+        read_lines(spark, str(tmp_path / "lines")).collect()
+
+
+def test_text_is_numbered_without_being_copied(spark, tmp_path):
+    draw, shared = random.Random(0), Path(shared_folder(spark).removeprefix("file:"))
+    log, before = write_text(tmp_path / "log", (draw.randbytes(100).hex() for _ in range(2000))), set(shared.rglob("*"))
+    lines = read_lines(spark, log)
+    assert lines.selectExpr("max(line_id)", "sum(length(line))").first() == (2000, 400_000)
+    assert sum(path.stat().st_size for path in set(shared.rglob("part-*")) - before) < 10_000
+
+
+def test_an_input_full_of_rejects_is_audited_without_shuffling_them(spark, tmp_path):
+    draw = random.Random(0)
+    lines = [draw.randbytes(8).hex() for _ in range(12_000)]
+    log = write_text(tmp_path / "log", lines)
+    with recorded_work(spark) as work:
+        alone = audit_lines({"log": formats.parse_requests(read_lines(spark, log))}).tables()
+        in_report = weblog.report_traffic(spark, log, str(tmp_path / "out"))
+    assert work.shuffled_bytes < 20_000
+    for tables, shown in ((alone, 10), (in_report, 20)):
+        assert_rows(tables["first_rejects"].drop("table_name"), enumerate(lines[:shown], start=1))
+        assert tables["audit"].first().rejected_lines == len(lines)
+
+
 def test_stop_words_from_a_file_stay_as_written(spark, tmp_path):
     words = ["the", "The", "old ", ""]
     assert_rows(read_words(spark, write_text(tmp_path / "stop.txt", words)), [(word,) for word in words])
@@ -141,7 +184,10 @@ def test_a_load_accounts_for_every_line_and_can_be_repeated(spark, odd_data, tmp
     ingest.load_requests(spark, log, output)
     tables = ingest.load_requests(spark, log, output)
     assert_rows(tables["quarantine"], [(k, line) for k, line in enumerate(lines, start=1) if not request_in(line)])
-    assert_rows(read_table(spark, output, "requests").select("line_id"), [(k + 1,) for k in range(len(lines))])
+    stored = {name: read_table(spark, output, name) for name in ("requests", "quarantine")}
+    for name, rows in stored.items():
+        assert_rows(rows, tuples(tables[name]))
+    assert sorted(row.line_id for rows in stored.values() for row in rows.collect()) == list(range(1, len(lines) + 1))
     assert list(tmp_path.glob("out/requests/*/status=valid/log_date=1995-07-31"))
 
 

@@ -12,9 +12,10 @@ from tallyforge.plans import ingest_sql
 from tallyforge.plans.clicks import store_onehot_model
 from tallyforge.sources.formats import accepted, rejected
 from tallyforge.sources.readers import read_ads
+from tallyforge.sources.tables import read_table
 from tallyforge.streaming import clicks, movies, products, results_sql, weblog
 from tests import samples
-from tests.support import assert_matches_sql, assert_rows, name_of, session_settings, tuples, write_text
+from tests.support import assert_matches_sql, assert_rows, name_of, tuples, write_text
 
 
 def deliver_in_pieces(table_file: str, tmp_path: Path, follow) -> str:
@@ -83,7 +84,7 @@ def test_product_matches(spark, odd_data, tmp_path):
         return products.follow_matches(spark, shop, inbox, stop_words, output, **options)
 
     output = deliver_in_pieces(f"{odd_data}/feed_catalog.parquet", tmp_path, follow)
-    assert_matches_sql(products.matches_table(spark, output).read(), odd_data, results_sql.BEST_SHOP_MATCHES)
+    assert_matches_sql(read_table(spark, output, "matches"), odd_data, results_sql.BEST_SHOP_MATCHES)
 
 
 def test_text_files_of_a_running_stream_get_rising_ids_and_their_server(spark, tmp_path):
@@ -113,10 +114,20 @@ def test_a_later_text_file_replaces_a_match_whatever_its_name(spark, tmp_path):
 def test_daily_hosts_in_rocksdb_from_a_folder_that_starts_empty(spark, tmp_path):
     inbox, output = tmp_path / "logs", str(tmp_path / "out")
     inbox.mkdir()
-    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
-        for hosts, expected in (("", []), ("aab", [(3, 2)]), ("bc", [(5, 3)])):
-            if hosts:
-                write_text(inbox / f"{hosts}.log", [samples.log_line(host=host) for host in hosts])
-            weblog.follow_daily_hosts(spark, str(inbox), output).awaitTermination()
-            assert_rows(weblog.daily_hosts_table(spark, output).read().select("requests", "hosts"), expected)
+    for hosts, expected in (("", []), ("aab", [(3, 2)]), ("bc", [(5, 3)])):
+        if hosts:
+            write_text(inbox / f"{hosts}.log", [samples.log_line(host=host) for host in hosts])
+        query = weblog.follow_daily_hosts(spark, str(inbox), output)
+        query.awaitTermination()
+        assert_rows(weblog.daily_hosts_table(spark, output).read().select("requests", "hosts"), expected)
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
+@pytest.mark.parametrize("pattern", ["", "/server=*"])
+def test_a_table_that_is_partitioned_by_server(spark, odd_data, tmp_path, pattern):
+    flat, output = spark.read.parquet(f"{odd_data}/access_log.parquet"), str(tmp_path / "out")
+    flat.write.partitionBy("server").parquet(str(tmp_path / "logs"))
+    weblog.follow_requests(spark, f"{tmp_path}/logs{pattern}", output).awaitTermination()
+    written = read_table(spark, output, "requests")
+    assert_rows(written.select("line_id", "server"), tuples(flat.select("line_id", "server")))
+    assert_matches_sql(accepted(written).drop("server", "log_date"), odd_data, ingest_sql.TYPED_REQUESTS)

@@ -1,9 +1,11 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from tallyforge.runtime import table_of_rows
-from tallyforge.sources.tables import Table
+from tallyforge.sources import files
+from tallyforge.sources.tables import Table, read_table
 from tests.support import assert_rows
 
 SCHEMA = "key string, version bigint"
@@ -64,6 +66,33 @@ def test_upserts_survive_compaction(spark, rows, tmp_path, newest_by, winner):
     assert len(table.superseded()) == 3
 
 
+def test_a_reader_needs_only_the_path(spark, rows, tmp_path):
+    table = Table(spark, f"{tmp_path}/versions", SCHEMA, partition_by=["key"], keys=["key"], newest_by="version")
+    for change in ([("01", 5), ("02", 1)], [("01", 2), ("02", 3)]):
+        table.upsert(rows(*change))
+    assert_rows(read_table(spark, str(tmp_path), "versions"), [("01", 5), ("02", 3)])
+
+
+def test_small_upserts_do_not_rewrite_a_large_table(spark, rows, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA, keys=["key"], compact_after=2)
+    table.upsert(spark.range(50_000).selectExpr("md5(string(id)) AS key", "id AS version"))
+    for version in range(4):
+        table.upsert(rows(("a", version)))
+    assert table.read().count() == 50_001 and table.read().where("key = 'a'").first().version == 3
+    assert len(table.superseded()) == 6 and not any("0000000001" in path for path in table.superseded())
+
+
+def test_appends_merge_themselves_and_list_the_folder_once(spark, rows, tmp_path, monkeypatch):
+    listing = Mock(wraps=files.last_to_first)
+    monkeypatch.setattr(files, "last_to_first", listing)
+    table = Table(spark, str(tmp_path), compact_after=3)
+    for day in range(7):
+        table.append(rows(("a", day)), f"day-{day}")
+    assert listing.call_count == 1
+    assert len(list(tmp_path.glob("commit=*"))) - len(table.superseded()) <= 3
+    assert_rows(table.read(), [("a", day) for day in range(7)])
+
+
 def test_reading_before_the_first_row(spark, rows, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()
