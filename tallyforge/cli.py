@@ -26,16 +26,21 @@ JOBS: Sequence[Callable] = (
     weblog.sketch_hosts,
     songs.split_songs,
     songs.store_interaction_model,
+    songs.score_songs,
     clicks.store_dictionary,
     clicks.store_onehot_model,
     clicks.tune_hashed_model,
     clicks.converge_hashed_model,
+    clicks.score_by_onehot_model,
+    clicks.score_by_hashed_model,
     movies.store_factors,
     movies.evaluate_factors,
+    movies.predict_ratings,
     movies.recommend_to_everyone,
     movies.recommend_without_refit,
     products.index_catalogs,
     products.link_catalogs,
+    products.score_named_pairs,
     ingest.load_requests,
     ingest.load_songs,
     ingest.load_ads,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyforge.operators import pca, recordings
 from tallyforge.operators.audit import audit_lines
 from tallyforge.operators.moments import centre
-from tallyforge.operators.recordings import PIXEL, View
+from tallyforge.operators.recordings import PIXEL, STIMULUS_SECONDS, View
 from tallyforge.runtime import materialize, run_concurrently, scratch_folder, table_of_rows
 from tallyforge.sources.files import table_path
 from tallyforge.sources.formats import SERIES_SAMPLES, accepted, parse_series, without_valid_text
@@ -25,21 +25,33 @@ COMPONENTS = 3
 COLOUR_SCALES = {"full": 2.0, "phase": 3.0, "direction": 2.0}
 
 
-def map_activity(spark: SparkSession, pixels: str, output: str) -> dict[str, DataFrame]:
-    """Write three activity maps of a recording, with the components and eigenvalues behind them."""
-    parsed = materialize(without_valid_text(parse_series(read_lines(spark, pixels))))
+def map_activity(
+    spark: SparkSession,
+    pixels: str,
+    output: str,
+    samples: int = SERIES_SAMPLES,
+    period: int = STIMULUS_SECONDS,
+    components: int = COMPONENTS,
+) -> dict[str, DataFrame]:
+    """Write three activity maps of a recording, with the components and eigenvalues behind them.
+
+    A series has ``samples`` values, and each stimulus lasts for ``period`` of them.
+    """
+    if not 2 <= components <= min(period, samples // period):
+        raise ValueError("A map needs two components, and has no more than there are phases or stimuli.")
+    parsed = materialize(without_valid_text(parse_series(read_lines(spark, pixels), samples)))
     rescaled = recordings.rescale(accepted(parsed))
     views, audit, ranges = run_concurrently(
         spark,
-        lambda: recordings.fit_views(rescaled),
+        lambda: recordings.fit_views(rescaled, period),
         lambda: audit_lines({"pixel_lines": parsed}),
         lambda: materialize(recordings.value_ranges(accepted(parsed))),
     )
     return write_tables(
         output,
         {
-            "maps": _maps(rescaled, views).drop("hue", "magnitude"),
-            "components": _components(spark, views),
+            "maps": _maps(rescaled, views, components).drop("hue", "magnitude"),
+            "components": _components(spark, views, components),
             "eigenvalues": _eigenvalues(spark, views),
             "value_ranges": ranges,
             "dead_series": ranges.selectExpr("sum(IF(units = 'raw', series_count, -series_count)) AS series_count"),
@@ -48,20 +60,20 @@ def map_activity(spark: SparkSession, pixels: str, output: str) -> dict[str, Dat
     )
 
 
-def _maps(rescaled: DataFrame, views: Mapping[str, View]) -> DataFrame:
+def _maps(rescaled: DataFrame, views: Mapping[str, View], components: int = COMPONENTS) -> DataFrame:
     scales = ", ".join(f"'{name}', {scale}D" for name, scale in COLOUR_SCALES.items())
-    scored = recordings.view_scores(rescaled, views, COMPONENTS).selectExpr(
-        "* EXCEPT (scores)", *(f"scores[{k}] AS score{k + 1}" for k in range(COMPONENTS))
+    scored = recordings.view_scores(rescaled, views, components).selectExpr(
+        "* EXCEPT (scores)", *(f"scores[{k}] AS score{k + 1}" for k in range(components))
     )
     scaled = scored.withColumn("scale", F.expr(f"map({scales})[view_name]"))
     return recordings.polar_encode(scaled, "score1", "score2", "scale").drop("scale")
 
 
-def _components(spark: SparkSession, views: Mapping[str, View]) -> DataFrame:
+def _components(spark: SparkSession, views: Mapping[str, View], components: int = COMPONENTS) -> DataFrame:
     rows = [
         (name, k + 1, index, loading, view.pca.eigenvalues[k])
         for name, view in views.items()
-        for k in range(COMPONENTS)
+        for k in range(components)
         for index, loading in enumerate(view.pca.components[k])
     ]
     schema = "view_name string, component int, entry_index int, loading double, eigenvalue double"

@@ -39,15 +39,19 @@ TERMS = "term string, weight double"
 Splits = dict[str, SquaredLoss]
 
 
-def compare_year_models(spark: SparkSession, songs: str, output: str) -> dict[str, DataFrame]:
+def compare_year_models(
+    spark: SparkSession, songs: str, output: str, features: int = SONG_FEATURES
+) -> dict[str, DataFrame]:
     """Fit five models, from the mean year to one with two-way interactions, and write their errors and weights."""
-    parsed = materialize(without_valid_text(parse_songs(read_lines(spark, songs))))
+    parsed = materialize(without_valid_text(parse_songs(read_lines(spark, songs), features)))
     audit, wide = run_concurrently(
         spark,
         lambda: audit_lines({"song_lines": parsed}),
         lambda: _summarize(accepted(parsed), with_products("features")),
     )
-    plain, fitted = _plain_features(wide), _five_models(wide)
+    # The plain features lead the interaction features, so one pass serves the models of both.
+    plain = {name: split.first_features(features) for name, split in wide.items()}
+    fitted = _five_models(plain, wide)
     errors = [
         (name, split_name, split.count, l2, split.rmse(model))
         for name, (model, l2, splits) in fitted.items()
@@ -80,10 +84,11 @@ def split_songs(
 
 
 def store_interaction_model(
-    spark: SparkSession, songs: str, output: str, descent: Descent = INTERACTIONS
+    spark: SparkSession, songs: str, output: str, descent: Descent = INTERACTIONS, features: int = SONG_FEATURES
 ) -> dict[str, DataFrame]:
     """Fit the model with two-way interactions and store it with its label shift. Without training songs, store none."""
-    trial = linear.fit_by_descent(_summarize(read_songs(spark, songs), with_products("features")).get(TRAIN), descent)
+    splits = _summarize(read_songs(spark, songs, features), with_products("features"))
+    trial = linear.fit_by_descent(splits.get(TRAIN), descent)
     return write_tables(output, {"year_model": trial.model.to_table(spark)}) if trial.model else {}
 
 
@@ -93,6 +98,14 @@ def predict_years(songs: DataFrame, model_folder: str) -> DataFrame:
     return songs.withColumn("predicted_year", model.predict(with_products("features")) + model.label_shift)
 
 
+def score_songs(
+    spark: SparkSession, songs: str, model_folder: str, output: str, features: int = SONG_FEATURES
+) -> dict[str, DataFrame]:
+    """Store the year that the interaction model in ``model_folder`` predicts for every song."""
+    predicted = predict_years(read_songs(spark, songs, features), model_folder)
+    return write_tables(output, {"predicted_years": predicted.drop("features")})
+
+
 def _songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_songs(spark, table_path(data_dir, "song_lines"))
 
@@ -109,16 +122,10 @@ def _try_all(splits: Splits, grid: list[Descent]) -> list[Trial]:
     return [linear.fit_by_descent(splits.get(TRAIN), descent, splits.get(VALIDATION)) for descent in grid]
 
 
-def _plain_features(wide: Splits) -> Splits:
-    """The plain features lead the interaction features, so one pass serves the models of both."""
-    return {name: split.first_features(SONG_FEATURES) for name, split in wide.items()}
-
-
-def _five_models(wide: Splits) -> dict[str, tuple[LinearModel, float | None, Splits]]:
+def _five_models(plain: Splits, wide: Splits) -> dict[str, tuple[LinearModel, float | None, Splits]]:
     """Each model by name, with its penalty and the features to measure it on; nothing without training songs."""
     if TRAIN not in wide:
         return {}
-    plain = _plain_features(wide)
     best = linear.best_trial(_try_all(plain, RIDGE_GRID))
     return {
         "baseline": (linear.fit_mean(plain[TRAIN]), None, plain),

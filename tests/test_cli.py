@@ -46,3 +46,45 @@ def test_a_stream_runs_until_it_has_caught_up(spark, tmp_path):
     log = write_text(tmp_path / "access.log", [samples.log_line(code=404), samples.log_line()])
     cli.main(["follow-hourly-404", "--log", log, "--output", str(tmp_path / "out")])
     assert hourly_404_table(spark, str(tmp_path / "out")).read().first().not_found_share == 0.5
+
+
+@pytest.mark.parametrize(
+    ("fit", "score", "options"),
+    [
+        ("store-onehot-model", "score-by-onehot-model", []),
+        ("converge-hashed-model", "score-by-hashed-model", ["--buckets", "1000"]),
+    ],
+)
+def test_a_stored_click_model_scores_a_new_file(spark, tmp_path, fit, score, options):
+    known, model = write_text(tmp_path / "known", ["1,shoes", "0,taxes"] * 30), str(tmp_path / "model")
+    new = write_text(tmp_path / "new", ["0,shoes", "0,taxes", "0,unheard of"])
+    cli.main([fit, "--ads", known, "--output", model, *options])
+    cli.main([score, "--ads", new, "--model-folder", model, "--output", str(tmp_path), *options])
+    chances = dict(tuples(read_table(spark, str(tmp_path), "click_scores").select("line_id", "probability")))
+    assert chances[1] > 0.9 > chances[3] > 0.1 > chances[2]
+
+
+def test_stored_factors_score_a_new_file(spark, tmp_path):
+    known, new = write_text(tmp_path / "known", ["1::2::4"] * 20), write_text(tmp_path / "new", ["1::2::1", "9::2::1"])
+    cli.main(["store-factors", "--ratings", known, "--output", str(tmp_path), "--l2", "1e-9", "--iterations", "1"])
+    cli.main(["predict-ratings", "--ratings", new, "--model-folder", str(tmp_path), "--output", str(tmp_path)])
+    assert tuples(read_table(spark, str(tmp_path), "predictions")) == [(1, 1, 2, 1.0, pytest.approx(4))]
+
+
+def test_year_models_take_any_number_of_features(spark, tmp_path):
+    songs = write_text(tmp_path / "songs", [f"{1950 + k},{k / 60},{k % 2}" for k in range(60)])
+    options = ["--songs", songs, "--output", str(tmp_path), "--features", "2"]
+    cli.main(["compare-year-models", *options])
+    assert read_table(spark, str(tmp_path), "weights").where("model = 'ridge'").count() == 3
+    cli.main(["store-interaction-model", *options])
+    cli.main(["score-songs", "--model-folder", str(tmp_path), *options])
+    errors = read_table(spark, str(tmp_path), "predicted_years").selectExpr("avg(abs(predicted_year - release_year))")
+    assert errors.first()[0] < 3
+
+
+def test_activity_maps_take_any_length_period_and_components(spark, tmp_path):
+    lines = [samples.pixel_line(x, 0, [100.0 + x * t * t % 17 for t in range(20)]) for x in range(30)]
+    options = ["--samples", "20", "--period", "5", "--components", "4"]
+    cli.main(["map-activity", "--pixels", write_text(tmp_path / "pixels", lines), "--output", str(tmp_path), *options])
+    assert read_table(spark, str(tmp_path), "maps").where("score4 IS NOT NULL").count() == 3 * 30
+    assert read_table(spark, str(tmp_path), "components").count() == 4 * (20 + 5 + 4)
