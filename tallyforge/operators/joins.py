@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, Map
 from tallyforge.runtime import materialize
 from tallyforge.settings import BROADCAST_BYTES, PAIRS_PER_TILE
 
-MIN_SHARES, SHARES_PER_PARTITION = 64, 8
+SHARES_PER_PARTITION, MAX_SHARES = 8, 200_000
 PAIRS_PER_TASK = 5_000_000
 
 
@@ -41,22 +41,26 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key; ``how`` is inner, left or left_anti.
 
-    The table is measured, so it should be stored or materialized. A small one is broadcast. A large one is joined by
-    a shuffle in which the rows of every hot key are dealt over as many salts as keep each share small. Either way the
-    result reads ``rows`` once.
+    The table is measured, so it should be stored or materialized. A small one is broadcast, and a large one goes
+    through :func:`salted_lookup`. Either way the result reads ``rows`` once.
+    """
+    if measure_bytes(table)[0] <= BROADCAST_BYTES.of(rows.sparkSession):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_lookup(rows, table, keys, how, uses)
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", uses: str | None = None
+) -> DataFrame:
+    """A lookup by shuffle, in which the rows of every hot key are dealt over as many salts as keep each share small.
 
     To find the hot keys, the key columns of ``rows`` are counted beforehand. ``uses`` spares that by naming a table
     column that tells how many of these very rows have the key.
     """
     spark, keys = rows.sparkSession, list(keys)
-    size, widest = measure_bytes(table)
-    if size <= BROADCAST_BYTES.of(spark):
-        return rows.join(F.broadcast(table), keys, how)
-
     counts = (table.select(*keys, uses) if uses else rows.groupBy(*keys).count()).toDF(*keys, "_uses")
     # Fewer than n keys can each have more than an n-th of all uses, which bounds the broadcast and the copies.
-    wanted = SHARES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares = max(min(wanted, BROADCAST_BYTES.of(spark) // widest), MIN_SHARES)
+    shares = min(SHARES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SHARES)
     salts = F.ceil(F.try_divide("_uses", counts.agg(F.sum("_uses") / shares).scalar())).alias("_salts")
     hot = F.broadcast(materialize(counts.select(F.struct(*keys).alias("_key"), salts).where("_salts > 1")))
 

@@ -1,4 +1,5 @@
 import os
+import threading
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -69,3 +70,26 @@ def as_if_large(spark) -> Iterator[None]:
     """Limits so low that small inputs take the routes that are meant for huge and skewed ones."""
     with session_settings(spark, {BROADCAST_BYTES.key: 0, PAIRS_PER_TILE.key: 9, RATINGS_PER_BLOCK.key: 200}):
         yield
+
+
+@pytest.fixture
+def losing_executors(spark) -> Iterator[None]:
+    """Forget all shuffle output and cached blocks again and again, at growing intervals so that jobs can finish."""
+    context, finished = spark.sparkContext, threading.Event()
+    environment = context._jsc.sc().env()
+
+    def lose() -> None:
+        pause = 0.3
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for rdd_id in list(context._jsc.getPersistentRDDs()):
+                environment.blockManager().removeRdd(rdd_id)
+            pause *= 1.3
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    still_running = thread.is_alive()
+    finished.set()
+    thread.join()
+    assert still_running

@@ -1,8 +1,5 @@
 """Results stay right while everything that an executor holds keeps disappearing."""
 
-import threading
-from collections.abc import Iterator
-
 import pytest
 
 from tallyforge.operators import click_models
@@ -14,29 +11,6 @@ from tests.test_click_models import Ads, onehot, records_of
 from tests.test_recommendations import assert_fitted_to, ratings_in
 
 
-@pytest.fixture
-def losing_executors(spark) -> Iterator[None]:
-    """Forget all shuffle output and cached blocks again and again, at growing intervals so that jobs can finish."""
-    context, finished = spark.sparkContext, threading.Event()
-    environment = context._jsc.sc().env()
-
-    def lose() -> None:
-        pause = 0.3
-        while not finished.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for rdd_id in list(context._jsc.getPersistentRDDs()):
-                environment.blockManager().removeRdd(rdd_id)
-            pause *= 1.3
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield
-    still_running = thread.is_alive()
-    finished.set()
-    thread.join()
-    assert still_running
-
-
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
