@@ -4,17 +4,19 @@ Every stage takes the session, the documents that the stage before it kept, and
 return the columns that they were given, extra ones included. No stage cuts a long text, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.llm.byte_pairs import encode_texts
-from tallyforge.llm.frames import unpack_row, whole_row
+from tallyforge.llm.frames import unpack_row, utf8, whole_row
 from tallyforge.llm.language import fit_language_model, identify_languages
 from tallyforge.llm.mixing import mix_sources
 from tallyforge.llm.near_duplicates import drop_near_duplicates
 from tallyforge.llm.queries import read_corpus
 from tallyforge.llm.secret_scan import redact, scan_secrets
-from tallyforge.runtime import scratch_folder
+from tallyforge.runtime import build_session, scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +53,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``. A null text has none."""
-    return encode_texts(docs).drop("text")
+    """Replace each text by its ``token_ids`` and ``n_tokens``; ``lossless`` tells whether they decode to it again.
+
+    A null text counts as empty and has no tokens.
+    """
+    encoded = encode_texts(docs, round_trip=True)
+    return encoded.withColumn("lossless", F.col("decoded") == utf8("text")).drop("text", "decoded")
 
 
 STAGES = [
@@ -64,10 +70,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Their tables go to the shared folder, where they outlive any executor."""
-    docs, folder = read_corpus(spark, sf_dir, "documents"), scratch_folder(spark)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each writes ``<output>/<stage>``, by default within the shared folder."""
+    docs, folder = read_corpus(spark, sf_dir, "documents"), output or scratch_folder(spark)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="a folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the table of each stage")
+    options = parser.parse_args()
+    run(build_session("tallyforge corpus pipeline"), options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()
