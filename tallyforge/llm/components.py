@@ -111,7 +111,9 @@ def _link_tiles(tiles: DataFrame, compare: Comparison) -> DataFrame:
         for one in range(seeks.sum()):
             others = one + np.flatnonzero(after[one:] != after[one])
             if len(others) and len(found := linked_to(one, others)):
-                after[np.isin(after, after[found])] = after[one]
+                # Naming each part after its smallest member lets a retried task give the same links in any row order.
+                joined = np.append(after[found], after[one])
+                after[np.isin(after, joined)] = joined.min()
         return np.stack([before, after])[:, before != after]
 
     def link_all(groups: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tallyforge.llm import queries
-from tallyforge.llm.components import connected_components
+from tallyforge.llm.components import connected_components, spanning_links
 from tallyforge.llm.hyperminhash import Sketches, sketch
 from tallyforge.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
 from tallyforge.runtime import table_of_rows
@@ -84,6 +84,12 @@ def test_components_of_chains_and_hubs_across_many_parts(spark):
     assert sorted(tuples(found)) == sorted({(node, find(node)) for link in links for node in link if find(node) != node})
 
 
+def test_a_tile_gives_the_same_links_in_any_row_order(spark):
+    for nodes in ([3, 1, 2], [2, 3, 1]):
+        members = table_of_rows(spark, [(0, node, 1) for node in nodes], "group bigint, node bigint, weight int")
+        assert_rows(spanning_links(members, lambda tile: lambda one, others: others, 10), [(2, 1), (3, 1)])
+
+
 @pytest.mark.parametrize("size", [10, 1_000, 100_000])
 @pytest.mark.parametrize("similarity", [0.0, 0.8])
 def test_estimates_are_unbiased(size, similarity):

@@ -51,7 +51,7 @@ def test_each_stage_takes_effect_and_passes_other_columns_on(spark, tmp_path):
     assert_rows(after["secret_scan"].select(columns), [*clean, document(500, f"{speech('north', 500, 50)} [REDACTED]")])
     drawn = Counter(source for (source,) in tuples(after["source_mixing"].select("source")))
     assert drawn["hot"] < 110 and drawn["rare"] > 20
-    decoded = decode_tokens(after["byte_pair_encoding"]).selectExpr("doc_id", "string(decoded)")
+    decoded = decode_tokens(after["byte_pair_encoding"].where("lossless")).selectExpr("doc_id", "string(decoded)")
     assert_rows(decoded, tuples(after["source_mixing"].select("doc_id", "text")))
 
 
