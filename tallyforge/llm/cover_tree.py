@@ -52,8 +52,11 @@ def build_cover_tree(ids: np.ndarray, points: np.ndarray) -> CoverTree:
         if size <= LEAF_POINTS:
             children.append((node, 1))
             continue
-        # Equal points cannot be told apart by any scale, so they are simply dealt into leaves.
-        owners, squares = _cover(offsets, squares, radii[-1]) if radii[-1] else (np.arange(size) // LEAF_POINTS, squares)
+        if radii[-1]:
+            owners, squares = _cover(offsets, squares, radii[-1])
+        else:
+            # Equal points cannot be told apart by any scale, so they are simply dealt into leaves.
+            owners = np.arange(size) // LEAF_POINTS
         order[start : start + size] = rows[np.lexsort((squares, owners))]
         sizes = np.bincount(owners)
         children.append((len(spans), len(sizes)))

@@ -57,7 +57,7 @@ class LanguageModel(NamedTuple):
 
 
 class _Subwords:
-    """The hashed character n-grams of some texts, computed once for each distinct word. Only letters and marks count."""
+    """The hashed character n-grams of some texts, computed once per distinct word. Only letters and marks count."""
 
     def __init__(self, texts: Sequence[bytes]):
         words = Words(texts)

@@ -36,7 +36,12 @@ class Rule:
 
 # A value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=12,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
@@ -72,8 +77,8 @@ def scan_secrets(
     recorded = ledger.read().select("blob", F.inline("findings")).withColumn("rank", order).where("rank > 0")
     kind = F.element_at(F.lit([rule.kind for rule in rules]), F.col("rank")).alias("kind")
     ordered = F.sort_array(F.collect_set(F.struct("start", "rank", "end", kind)))
-    described = F.transform(ordered, lambda one: F.struct(*(one[name].alias(name) for name in ("kind", "start", "end"))))
-    tainted = materialize(recorded.groupBy("blob").agg(described.alias("findings")))
+    spans = F.transform(ordered, lambda one: F.struct(*(one[name].alias(name) for name in ("kind", "start", "end"))))
+    tainted = materialize(recorded.groupBy("blob").agg(spans.alias("findings")))
 
     joined = lookup(versions.select(blob, whole_row()), tainted, ["blob"], "left")
     return unpack_row(joined.withColumn("findings", F.coalesce("findings", F.array())), "findings")

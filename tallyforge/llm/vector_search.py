@@ -129,7 +129,8 @@ def _pack(vectors: DataFrame, rows: int, build: Callable[[np.ndarray, np.ndarray
 
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(max(math.ceil(vectors.count() / rows), 1)))
     distinct = vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    return materialize(distinct.withColumn("shard", shard).groupBy("shard").applyInArrow(pack, f"shard bigint, {schema}"))
+    parts = distinct.withColumn("shard", shard).groupBy("shard")
+    return materialize(parts.applyInArrow(pack, f"shard bigint, {schema}"))
 
 
 def _search_shards(

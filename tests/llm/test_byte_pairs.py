@@ -33,13 +33,14 @@ def test_sample_documents_get_the_ids_of_their_whole_text(spark, sample_data):
 
 
 def test_odd_and_very_long_texts(spark, tmp_path):
-    texts = [None, "", " ", "<|endoftext|>", "it's  \n\n they'll 🙂\x00", prose(1, 400_000), "語" * 70_000 + "。語"]
+    texts = [None, "", " ", "<|endoftext|>", "it's  \n\n they'll 🙂\x00"]
+    texts += [prose(1, 400_000), "語" * 70_000 + "。語"]
     rows = [*enumerate(texts), (4, texts[4]), (None, "no id")]
     assert_rows(queries.byte_pair_round_trip(spark, write_table(tmp_path, "documents", rows)), digests(rows))
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.text("as'tl1½_.!、語é́ \t\n\r\x1c\x85\xa0 ", max_size=24) | st.text(max_size=12))
+@given(st.text("as'tl1½_.!、語é\u0301 \t\n\r\x1c\x85\xa0\u2003", max_size=24) | st.text(max_size=12))
 def test_cutting_at_every_safe_boundary_changes_no_id(text):
     assert EAGER.encode(text).tolist() == WHOLE.encode_ordinary(text)
 
@@ -71,4 +72,4 @@ def test_other_columns_pass_through_without_a_shuffle(spark):
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
     # A deliberately corrupted text.
     docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS string) AS text")
-    assert tuples(encode_texts(docs, round_trip=True).select("decoded")) == [("a�b".encode(),)]
+    assert tuples(encode_texts(docs, round_trip=True).select("decoded")) == [("a\ufffdb".encode(),)]

@@ -54,7 +54,7 @@ def test_held_out_labels_are_never_read(spark, tmp_path):
 def test_odd_texts(spark, model):
     assert model.languages == sorted(SYLLABLES)
     late_turn = f"{speech('north', 1, 5_000)} {speech('south', 2, 400_000)}"
-    texts = [None, "", "12 34 ... ́", speech("east", 99, 8).upper(), late_turn, "これは別の文字です " * 20]
+    texts = [None, "", "12 34 ... \u0301", speech("east", 99, 8).upper(), late_turn, "これは別の文字です " * 20]
     docs = with_clashing_columns(docs_of(spark, [*enumerate(texts), (3, texts[3])]))
     found = sorted(tuples(identify_languages(docs, model).select("doc_id", "lang_pred", "rejected", "score", "row")))
     assert found[:3] == [(doc_id, "und", True, 0.0, "extra") for doc_id in range(3)]

@@ -38,7 +38,8 @@ def test_sample_documents_have_the_base_phrases_of_brute_force(spark, sample_dat
 
 def test_odd_and_very_long_texts(spark, tmp_path):
     texts = [None, "", "...", "by cc", "CC_BY cc-by CC\nBY", "écc by", "cc\xa0by", "reserved rights all", "cc x by"]
-    texts += ["public license", "All RIGHTS, reserved", f"{prose(1, 200_000)} General Public License", "cc by " * 20_000]
+    texts += ["public license", "All RIGHTS, reserved"]
+    texts += [f"{prose(1, 200_000)} General Public License", "cc by " * 20_000]
     assert_labels(spark, write_table(tmp_path, "documents", [*enumerate(texts), (4, texts[4]), (None, "cc by")]))
 
 

@@ -26,8 +26,9 @@ PAGES = {
         ["Flood", FIRST, "The end."],
     ),
     "furniture goes even if it reads like prose": (
-        f"<header>{SECOND}</header><div class='cookie-notice'>{SECOND}</div><div><p>{FIRST}</div><aside>{SECOND}</aside>"
-        f"<form><p>{SECOND}</form><section id=comments><article><p>{SECOND}</article></section><footer>{SECOND}",
+        f"<header>{SECOND}</header><div class='cookie-notice'>{SECOND}</div><div><p>{FIRST}</div>"
+        f"<aside>{SECOND}</aside><form><p>{SECOND}</form>"
+        f"<section id=comments><article><p>{SECOND}</article></section><footer>{SECOND}",
         [FIRST],
     ),
     "an article keeps its short blocks but not its adverts and links": (
@@ -45,7 +46,7 @@ PAGES = {
         ["1 < 2 &amp; 3 < 4 🙂 bold line", "next"],
     ),
     "broken markup": ("</div></p><article><p>a<![if x]></b>b<svg/>c<p>d<a href='", ["abc", "d"]),
-    "an endless number is no reference": (f"<article>&#{'1' * 5000};", ["�"]),
+    "an endless number is no reference": (f"<article>&#{'1' * 5000};", ["\ufffd"]),
     "very deep pages": ("<article>" + "<div><b>" * 50_000 + "deep", ["deep"]),
     "very long pages": (f"<p>{FIRST}" * 20_000, [FIRST] * 20_000),
     "pages without an article": (f"<nav>Home</nav>{LINKS}<p>Not found", []),

@@ -73,7 +73,8 @@ def test_a_hot_source_is_thinned_and_rare_ones_are_repeated_in_new_orders(spark,
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "a"), (2, " ", "b"), (3, "x y", "a"), (3, "x y", "a"), (None, "z", "a"), (4, prose(1, 300_000), "a")]
+    rows = [(1, None, "a"), (2, " ", "b"), (3, "x y", "a"), (3, "x y", "a"), (None, "z", "a")]
+    rows += [(4, prose(1, 300_000), "a")]
     drawn = mix_sources(with_clashing_columns(sourced(spark, rows)), Mix(budget=2))
     expected = {(3, 2, "extra"): 4, (None, 1, "extra"): 2, (4, 300_000, "extra"): 2}
     assert Counter(tuples(drawn.select("doc_id", "n_tokens", "origin"))) == expected

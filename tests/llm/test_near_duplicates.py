@@ -11,7 +11,7 @@ from tallyforge.llm.hyperminhash import Sketches, sketch
 from tallyforge.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
 from tallyforge.runtime import table_of_rows
 from tests.llm.corpus import docs_of, edited, prose, read_rows, with_clashing_columns, words
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows
 
 
 def smallest_reachable(links):
@@ -81,7 +81,7 @@ def test_components_of_chains_and_hubs_across_many_parts(spark):
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(200, 320)), (7, 7), (-1, 2**62)]
     find = smallest_reachable(links)
     found = connected_components(table_of_rows(spark, links, "a bigint, b bigint"), links_per_task=50)
-    assert sorted(tuples(found)) == sorted({(node, find(node)) for link in links for node in link if find(node) != node})
+    assert_rows(found, {(node, find(node)) for link in links for node in link if find(node) != node})
 
 
 def test_a_tile_gives_the_same_links_in_any_row_order(spark):
