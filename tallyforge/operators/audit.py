@@ -66,7 +66,7 @@ def audit_lines(inputs: Mapping[str, DataFrame], shown: Mapping[str, int] | None
 
 
 def _first_rejects(name: str, parsed: DataFrame, slots: list[Row], k: int) -> DataFrame:
-    """Fetch the ``k`` earliest rejects. They lie in the ``k`` slots that start earliest, so few lines are parsed again."""
+    """Fetch the ``k`` earliest rejects. They lie in the ``k`` slots that start first, so few lines are reparsed."""
     earliest = sorted(slots, key=lambda slot: slot.first_reject)[:k]
     wanted = F.lit(False)
     if earliest:

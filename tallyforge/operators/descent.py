@@ -36,7 +36,7 @@ class Search(Protocol):
     """A matrix with one row per weight, which may be spread over many tasks. The functions get some of its rows."""
 
     def after_pass(self, weights_of: Callable[[np.ndarray], np.ndarray], update: Callable[..., np.ndarray]) -> "Search":
-        """Evaluate the data under the weights, and return the matrix that ``update`` makes of its rows and the means."""
+        """Evaluate the data under the weights, and return what ``update`` makes of the rows and of the means."""
 
     def total(self, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The sum of ``measure`` over all parts of the matrix."""

@@ -46,7 +46,7 @@ class Table:
 
     ``schema`` lets a table be read before it has a row. A table with ``keys`` shows one row per key: that with the
     highest ``newest_by`` value, by default the one committed last. ``shown_if`` is SQL for the stored rows that belong
-    to the table, and ``hidden`` names stored columns that do not. All this is stored too, so readers need only the path.
+    to the table, and ``hidden`` names stored columns that do not. All this is stored, so readers need only the path.
     """
 
     spark: SparkSession
@@ -127,7 +127,8 @@ class Table:
         rows = reader.parquet(*(commit.path for commit in commits))
         if layout["keys"] and len(commits) > 1:
             # A key never moves between partitions, and grouping by them lets filters on them prune the scan.
-            rows = latest_per_key(rows, list(dict.fromkeys(layout["partition_by"] + layout["keys"])), layout["newest_by"])
+            keys = list(dict.fromkeys(layout["partition_by"] + layout["keys"]))
+            rows = latest_per_key(rows, keys, layout["newest_by"])
         rows = rows.select(schema.names)
         return rows if everything else rows.where(layout["shown_if"]).drop(*layout["hidden"])
 

@@ -141,7 +141,8 @@ def test_the_sweep_at_full_length(spark, odd_data):
 
 
 def test_the_comparison_stores_the_validation_roc_curve_and_takes_any_buckets(spark, odd_data, tmp_path):
-    tables = clicks.compare_click_models(spark, f"{odd_data}/ad_lines.parquet", str(tmp_path), grid=SHORT_GRID, buckets=37)
+    ads = f"{odd_data}/ad_lines.parquet"
+    tables = clicks.compare_click_models(spark, ads, str(tmp_path), grid=SHORT_GRID, buckets=37)
     assert_rows(tables["onehot_roc_curve"], roc_points(*Ads(odd_data, onehot).validation_scores()))
     assert tables["hashed_weights"].count() == 38
 

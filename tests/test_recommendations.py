@@ -86,7 +86,8 @@ def test_factors_do_not_depend_on_blocks_or_partitions(spark, sample_data):
 
 def test_a_long_fit_with_more_ratings_of_one_movie_than_are_multiplied_at_once(spark):
     rows = [(user % 900, max(user % 7, 4), 1.0 + user % 5) for user in range(50_000)]
-    assert_fitted_to(factorization.fit_factors(table_of_rows(spark, rows, RATINGS), Factorization(3, iterations=6)), rows)
+    model = factorization.fit_factors(table_of_rows(spark, rows, RATINGS), Factorization(3, iterations=6))
+    assert_fitted_to(model, rows)
 
 
 def test_ratings_beyond_single_precision_give_finite_factors(spark):
