@@ -10,7 +10,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.llm.frames import map_texts, utf8
+from tallyforge.llm.frames import PIECE_BYTES, map_texts, utf8
 from tallyforge.llm.words import GOLDEN, Words, bounds_of, ranges
 from tallyforge.runtime import table_of_rows
 
@@ -77,11 +77,10 @@ class _Subwords:
         self.buckets = buckets[is_subword]
         self.word_bounds = np.append(0, np.cumsum(is_subword)[np.flatnonzero(codes == ord("\n")) * LONGEST_SUBWORD])
 
-    def averages(self, embeddings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The mean embedding of each whole text, and how many subwords it has."""
+    def totals(self, embeddings: np.ndarray) -> np.ndarray:
+        """A column for each text with the sum of its subwords' embeddings, and below that their number."""
         by_word = np.vstack([_sums(embeddings, self.buckets, self.word_bounds), np.diff(self.word_bounds)])
-        by_text = _sums(by_word, self.words, self.text_bounds)
-        return (by_text[:-1] / np.maximum(by_text[-1], 1)).T, by_text[-1]
+        return _sums(by_word, self.words, self.text_bounds)
 
     def snippets(self, texts: np.ndarray, longest: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """The buckets of a run of words from anywhere in each of these texts, and the bounds of the runs among them."""
@@ -106,6 +105,13 @@ def _averages(embeddings: np.ndarray, buckets: np.ndarray, bounds: np.ndarray) -
     return (_sums(embeddings, buckets, bounds) / np.maximum(counts, 1)).T, counts
 
 
+def _text_averages(embeddings: np.ndarray, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The mean embedding and the number of subwords of each whole text. A very long one is summed piece by piece."""
+    starts = range(0, max(map(len, texts)) + 1, PIECE_BYTES)
+    totals = sum(_Subwords([text[at : at + PIECE_BYTES] for text in texts]).totals(embeddings) for at in starts)
+    return (totals[:-1] / np.maximum(totals[-1], 1)).T, totals[-1]
+
+
 def fit_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from a bounded sample of ``(text, lang)``. Rows without a language or a letter are left out.
 
@@ -141,7 +147,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
         own = LanguageModel(*shipped.value)
         if not own.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
-        averages, subwords = _Subwords(texts).averages(own.embeddings)
+        averages, subwords = _text_averages(own.embeddings, texts)
         chances = own.probabilities(averages, subwords)
         has_letter = np.array([regex.search(LETTER, text.decode(errors="replace")) is not None for text in texts])
         names = np.array([*own.languages, UNDETERMINED], object)[np.where(has_letter, chances.argmax(axis=1), -1)]
@@ -210,5 +216,5 @@ def _calibrate(model: LanguageModel, texts: list[list[bytes]], random: np.random
 
     grid = product(np.geomspace(0.5, 32, 13).tolist(), [0.0, *np.geomspace(8, 512, 7).tolist()])
     best = min((model._replace(sharpness=sharpness, half_trust_subwords=half) for sharpness, half in grid), key=loss)
-    familiarity = subwords.averages(model.embeddings[-1:])[0]
-    return best._replace(least_familiarity=float(np.quantile(familiarity, 0.01)) / 2)
+    familiar, total = subwords.totals(model.embeddings[-1:])
+    return best._replace(least_familiarity=float(np.quantile(familiar / np.maximum(total, 1), 0.01)) / 2)

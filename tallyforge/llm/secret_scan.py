@@ -8,12 +8,14 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.functions.arrays import computed_once
 from tallyforge.llm.frames import unpack_row, whole_row
 from tallyforge.operators.joins import lookup
 from tallyforge.runtime import materialize
 from tallyforge.sources.tables import Table
 
 LEDGER = "blob binary, rules array<bigint>, findings array<struct<rule: bigint, start: bigint, end: bigint>>"
+CHUNK_CHARS = 256
 
 
 @dataclass(frozen=True)
@@ -90,12 +92,14 @@ def redact(scanned: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
     gaps = """filter(
         zip_with(
             concat(array(0L), sort_array(findings.end)),
-            concat(findings.start, array(bigint(size(characters)))),
+            concat(findings.start, array(bigint(length(text)))),
             (start, end) -> struct(int(start) AS start, int(end - start) AS length)),
         gap -> gap.length >= 0)"""
-    uncovered = f"transform({gaps}, gap -> array_join(slice(characters, gap.start + 1, gap.length), ''))"
-    rows = scanned.select(whole_row(), "text", "findings")
-    rows = rows.selectExpr("*", "if(size(findings) > 0, split(text, ''), NULL) AS characters")
+    # Finding a code point takes a walk from the start of its string, so each gap is cut from just the chunks around it.
+    around = f"slice(chunks, int(gap.start div {CHUNK_CHARS}) + 1, int(gap.length div {CHUNK_CHARS}) + 2)"
+    uncovered = f"transform({gaps}, gap -> substr(array_join({around}, ''), gap.start % {CHUNK_CHARS} + 1, gap.length))"
+    chunks = F.when(F.size("findings") > 0, F.regexp_extract_all("text", F.lit(f"(?s).{{1,{CHUNK_CHARS}}}+"), 0))
+    rows = scanned.select(whole_row(), "text", "findings", computed_once(chunks).alias("chunks"))
     masked = F.when(F.size("findings") > 0, F.array_join(F.expr(uncovered), marker)).otherwise(F.col("text"))
     return unpack_row(rows.select(F.col("row").withField("text", masked).alias("row")))
 
