@@ -1,7 +1,9 @@
 """Sessions, the shared scratch folder, and small helpers for running Spark jobs."""
 
+import atexit
 import math
 import pickle
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -38,7 +40,8 @@ def build_session(app_name: str = "tallyforge", settings: dict[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, named by ``spark.checkpoint.dir``.
 
-    Only a local session, whose executors share one machine, may do without the setting.
+    Only a local session, whose executors share one machine, may do without the setting. It gets a temporary
+    folder of its own, which goes when the program ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -47,6 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tallyforge-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -171,6 +171,11 @@ def test_a_newcomer_whose_movies_the_model_lacks_gets_the_best_rated(spark, tmp_
     assert_rows(chosen.where("NOT personal"), best_rated)
 
 
+def test_nobody_is_folded_in_from_unknown_movies_alone(spark):
+    model = table_of_rows(spark, [("movie", 1, 1, [1.0])], factorization.FACTORS)
+    assert factorization.fold_in_users(table_of_rows(spark, [(5, 2, 3.0)], RATINGS), model).count() == 0
+
+
 def test_every_figure_of_the_reports_follows_from_the_factors(spark, odd_data, tmp_path):
     paths = [f"{odd_data}/{name}.parquet" for name in ("rating_lines", "new_rating_lines", "movie_lines")]
     tables, train = movies.recommend_to_newcomers(spark, *paths, str(tmp_path)), ratings_in(odd_data, "train")
