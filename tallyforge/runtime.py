@@ -37,6 +37,12 @@ def build_session(app_name: str = "tallyforge", settings: dict[str, str] | None
     return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
+def set_unless_set(spark: SparkSession, key: str, value: int) -> None:
+    """Give the session a setting, for good, unless its owner has chosen one."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, named by ``spark.checkpoint.dir``.
 

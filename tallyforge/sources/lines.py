@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.ordering import number_rows
-from tallyforge.runtime import materialize
+from tallyforge.runtime import materialize, set_unless_set
 from tallyforge.settings import INPUT_FORMAT
 from tallyforge.sources import files
 
@@ -89,9 +89,7 @@ def number_lines(text: DataFrame, first: int = 1) -> DataFrame:
     placed = text.withColumn("position", F.monotonically_increasing_id())
     # The lines are counted in one scan and numbered in another, so both must split the files alike. By default the
     # splits follow the number of executors, which may change, so the present number is pinned for this session.
-    spark = text.sparkSession
-    if spark.conf.get(SPLITS_PER_SCAN, None) is None:
-        spark.conf.set(SPLITS_PER_SCAN, spark.sparkContext.defaultParallelism)
+    set_unless_set(text.sparkSession, SPLITS_PER_SCAN, text.sparkSession.sparkContext.defaultParallelism)
     blocks = placed.groupBy("file", "block").agg(F.expr("count(*) AS lines"), F.expr("min(position) AS start"))
     blocks = number_rows(blocks, ["file", "block"], "block_number", totals=["lines"])
     shifts = blocks.selectExpr("file", "block", "lines", f"running_lines - lines - start + {first} AS shift")
