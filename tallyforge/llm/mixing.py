@@ -1,7 +1,7 @@
 """Temperature mixing: source weights from one exponent, realised as permutations of blocks under a token budget."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,11 +84,15 @@ def _bisect(is_too_low: Callable[[np.ndarray], np.ndarray]) -> float:
     return float(high)
 
 
-def mix_sources(docs: DataFrame, mix: Mix = Mix(), tokens: Column | None = None) -> DataFrame:
-    """One row for each time that a row of ``(doc_id, text, source)`` is drawn into the mixture.
+def mix_sources(
+    docs: DataFrame, mix: Mix = Mix(), tokens: Column | None = None, identity: Sequence[str] = ("doc_id", "text")
+) -> DataFrame:
+    """One row for each time that a row with a ``source`` is drawn into the mixture.
+
+    A source's rows are hashed by their ``identity`` into blocks of about ``mix.block_tokens``, so no task holds a
+    whole source. Every epoch lists the blocks in a new seeded order, and the list ends at the document boundary
+    nearest to the source's quota.
 
-    Each source is hashed into blocks of about ``mix.block_tokens``, so no task holds a whole source. Every epoch
-    lists the blocks in a new seeded order, and the list ends at the document boundary nearest to the source's quota.
     Added are ``n_tokens`` (``tokens``, by default words), the source's ``weight``, ``epoch``, ``block``, the
     ``token_offset`` in the source's list, and a ``position`` from 0 to 1, by which all sources interleave evenly.
 
@@ -99,7 +103,7 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix(), tokens: Column | None = None)
     rows = docs.select(
         whole_row(),
         F.xxhash64("source", F.isnull("source")).alias("origin"),
-        F.xxhash64(F.lit(mix.seed), "doc_id", "text").alias("draw"),
+        F.xxhash64(F.lit(mix.seed), *identity).alias("draw"),
         computed_once((word_count() if tokens is None else tokens).cast("bigint")).alias("n_tokens"),
     ).where("n_tokens > 0")
     sizes = materialize(rows.drop("row"))

@@ -9,11 +9,11 @@ from tallyforge.llm.language import fit_language_model, identify_languages
 from tallyforge.llm.licence_scan import scan_licences
 from tallyforge.llm.licence_templates import BASE_TEMPLATES
 from tallyforge.llm.main_text import extract_main_text
-from tallyforge.llm.mixing import mix_sources
+from tallyforge.llm.mixing import mix_sources, word_count
 from tallyforge.llm.near_duplicates import Likeness, near_duplicate_groups
 from tallyforge.llm.repeats import remove_repeats
 from tallyforge.llm.secret_scan import BASE_RULES, scan_secrets
-from tallyforge.runtime import scratch_folder
+from tallyforge.runtime import materialize, scratch_folder
 from tallyforge.sources.files import table_path
 from tallyforge.sources.lines import leaves_cores_idle
 
@@ -116,4 +116,6 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schedule of a temperature mixture of all sources: one row for each time that a document is drawn."""
-    return mix_sources(_documents(spark, data_dir, "source")).drop("text")
+    measures = word_count().alias("n_tokens"), F.xxhash64("text").alias("digest")
+    measured = materialize(_documents(spark, data_dir, "source").select("doc_id", "source", *measures))
+    return mix_sources(measured, tokens=F.col("n_tokens"), identity=["doc_id", "digest"]).drop("digest")
