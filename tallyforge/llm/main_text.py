@@ -37,9 +37,10 @@ SIBLING_TAGS = frozenset("a dd dt li option td th tr".split())
 FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg template".split())
 FURNITURE_WORDS = frozenset(
     """
-    ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget
+    ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr header login
+    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply
+    responses share side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
     """.split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
@@ -52,6 +53,7 @@ MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
+CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 # A number beyond all code points, which may also be too long for Python to convert.
 HUGE_REFERENCE = re.compile(r"&#(?:0*+[0-9]{8,}|[0-9]{100,});?")
 # A class such as has-sidebar or tag-social describes the page or its topic, not the element.
@@ -234,7 +236,8 @@ class _Segmenter:
 
 
 def _zone(tag: str, attributes: str, around: Zone) -> Zone:
-    values = {name.lower(): value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(attributes)}
+    pairs = ATTRIBUTE.findall(attributes)
+    values = {name.lower(): CAMEL_HUMP.sub("-", value.strip("\"'")).lower() for name, value in pairs}
     if tag == "main" or values.get("role") == "main":
         return max(around, Zone.CONTENT)
     if around is Zone.FURNITURE or tag in ("html", "body"):

@@ -26,7 +26,7 @@ PAGES = {
         ["Flood", FIRST, "The end."],
     ),
     "furniture goes even if it reads like prose": (
-        f"<header>{SECOND}</header><div class='cookie-notice'>{SECOND}</div><div><p>{FIRST}</div>"
+        f"<header>{SECOND}</header><div class='cookieNotice'>{SECOND}</div><div><p>{FIRST}</div>"
         f"<aside>{SECOND}</aside><form><p>{SECOND}</form>"
         f"<section id=comments><article><p>{SECOND}</article></section><footer>{SECOND}",
         [FIRST],
