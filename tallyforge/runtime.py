@@ -29,6 +29,10 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression takes a dozen calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs repeat more plans than Spark's default of 100 compiled classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes of its own, and a class loader per session slows down all compiling of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
