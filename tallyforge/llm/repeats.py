@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyforge.llm.fm_index import SEPARATOR, FmIndex
 from tallyforge.llm.frames import map_groups, text_pieces, utf8
 from tallyforge.llm.words import Words, ranges, sequence_hashes
-from tallyforge.operators.joins import lookup
+from tallyforge.operators.joins import salted_lookup
 from tallyforge.runtime import materialize
 
 DOCUMENT = ["id", "version"]
@@ -75,7 +75,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, layout: Layout = Layout())
 
 
 def _beside_texts(texts: DataFrame, runs: DataFrame, how: str) -> DataFrame:
-    """Each text with its sorted ``runs``. The joins are alike, so Spark shuffles the texts once and never sorts them."""
+    """Each text with its sorted ``runs``. The joins are alike, so Spark shuffles the texts once, without sorting."""
     gathered = F.sort_array(F.collect_set(F.struct(*runs.drop(*DOCUMENT).columns))).alias("runs")
     return texts.join(runs.groupBy(*DOCUMENT).agg(gathered).hint("shuffle_hash"), DOCUMENT, how)
 
@@ -95,7 +95,7 @@ def _routes(texts: DataFrame, window: int, crowd: int) -> DataFrame:
     runs = _keyed_runs(texts, window, crowded)
     stretch = f"xxhash64(id, version, start div {LEADER_WINDOWS})"
     keys = runs.groupBy("key").agg(F.expr(f"min({stretch}) AS leader"), F.count("*").alias("uses"))
-    shared = lookup(runs, materialize(keys.where("uses > 1")), ["key"], uses="uses")
+    shared = salted_lookup(runs, materialize(keys.where("uses > 1")), ["key"], uses="uses")
     # Rounding to a power of two gives neighbouring windows the same salt, so they stay in one passage.
     salts = f"int(pow(2, ceil(log2(ceil(uses / {crowd})))))"
     shared = shared.selectExpr("*", f"{stretch} = leader AS leads", f"{salts} AS salts")
