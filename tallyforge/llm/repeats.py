@@ -36,7 +36,7 @@ class Layout:
     """``shard_bytes`` of passages make one index. Where more than ``crowd`` share a key, they are split up."""
 
     shard_bytes: int = 4 * 2**20
-    crowd: int = 2048
+    crowd: int = 256
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, layout: Layout = Layout()) -> DataFrame:
