@@ -13,6 +13,7 @@ MAX_PASSES = 1000
 
 # The columns of a search. From BASIS on they are scaled: the gradient, then each past step and what it changed in that.
 WEIGHT, SCALE, ROOT_OF_VALUE, GRADIENT, BASIS = range(5)
+SEARCH_COLUMNS = BASIS + 1 + 2 * REMEMBERED_STEPS
 
 
 @dataclass(frozen=True)

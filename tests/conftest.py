@@ -26,6 +26,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             # A zone with daylight saving shows up any time that passes through the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.stage.maxConsecutiveAttempts": "100",
+            # Over TCP, every Python task with little input waits 40 ms for a delayed acknowledgement.
+            "spark.python.unix.domain.socket.enabled": "true",
             "spark.eventLog.enabled": "true",
             "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
             "spark.eventLog.compress": "false",
