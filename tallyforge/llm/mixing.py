@@ -74,12 +74,12 @@ def _bisect(is_too_low: Callable[[np.ndarray], np.ndarray]) -> float:
     low, high = 0.0, 1.0
     for _ in range(BISECTION_JOBS):
         points = np.linspace(low, high, 2**HALVINGS_PER_JOB + 1)
-        verdicts, left, right = is_too_low(points), 0, len(points) - 1
-        if verdicts[right]:
+        too_low, left, right = is_too_low(points), 0, len(points) - 1
+        if too_low[right]:
             break
         while right - left > 1:
             middle = (left + right) // 2
-            left, right = (middle, right) if verdicts[middle] else (left, middle)
+            left, right = (middle, right) if too_low[middle] else (left, middle)
         low, high = points[left], points[right]
     return float(high)
 
