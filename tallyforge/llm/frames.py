@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tallyforge.runtime import as_struct
+from tallyforge.runtime import as_struct, set_unless_set
 
 PIECE_BYTES = 2 * 2**20
+# A task holds several copies of an Arrow batch outside the heap, which Spark's own limit of 64 MB makes costly.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
 # What a row counts for besides its text, so that a piece of very short texts stays small too.
 ROW_BYTES = 512
 
@@ -52,6 +54,7 @@ def map_texts(
 
     ``start_task`` runs once per task and returns the function that maps a list of texts to the new columns.
     """
+    set_unless_set(rows.sparkSession, *BATCH_BYTES)
     struct = as_struct(schema)
     fields = list(to_arrow_type(struct))
 

@@ -68,14 +68,15 @@ class _Subwords:
 
         padded = np.pad(codes, (0, LONGEST_SUBWORD), constant_values=ord("\n"))
         hashes, in_word, has_letter = np.zeros(len(codes), np.uint64), True, False
-        buckets, is_subword = (np.empty((len(codes), LONGEST_SUBWORD), kind) for kind in (np.int64, bool))
+        buckets, is_subword = (np.empty((len(codes), LONGEST_SUBWORD), kind) for kind in (np.int32, bool))
         for last in range(LONGEST_SUBWORD):
             added = padded[last : last + len(codes)]
             hashes = ((hashes ^ hashes >> 29) + added) * GOLDEN
             in_word, has_letter = in_word & (added != ord("\n")), has_letter | (added > ord(" "))
             buckets[:, last], is_subword[:, last] = hashes >> (64 - BUCKET_BITS), in_word & has_letter
-        self.buckets = buckets[is_subword]
-        self.word_bounds = np.append(0, np.cumsum(is_subword)[np.flatnonzero(codes == ord("\n")) * LONGEST_SUBWORD])
+        word_ends = np.flatnonzero(codes == ord("\n")) * LONGEST_SUBWORD
+        self.word_bounds = np.append(0, np.cumsum(is_subword, dtype=np.int32)[word_ends])
+        self.buckets = buckets[is_subword].astype(np.intp)
 
     def totals(self, embeddings: np.ndarray) -> np.ndarray:
         """A column for each text with the sum of its subwords' embeddings, and below that their number."""
