@@ -14,7 +14,7 @@ from tallyforge.llm.components import connected_components, spanning_links
 from tallyforge.llm.frames import map_texts, unpack_row, whole_row
 from tallyforge.llm.hyperminhash import BUCKETS, REGISTER, Sketches, shingle_sets, sketch
 from tallyforge.llm.words import bounds_of
-from tallyforge.operators.joins import lookup
+from tallyforge.operators.joins import lookup, salted_lookup
 from tallyforge.runtime import materialize
 
 # The chance that a pair right at the threshold shares no band, and how far below it that pair's estimate may fall.
@@ -143,5 +143,5 @@ def _band_groups(sets: DataFrame, width: int) -> DataFrame:
     bands = sets.selectExpr("node", "registers", f"explode(sequence(0, {BUCKETS // width - 1})) AS band")
     entries = bands.selectExpr("node", f"xxhash64(band, substring(registers, band * {size} + 1, {size})) AS bucket")
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("group"), F.count("*").alias("members"))
-    shared = lookup(entries, materialize(buckets.where("members > 1")), ["bucket"], uses="members")
+    shared = salted_lookup(entries, materialize(buckets.where("members > 1")), ["bucket"], uses="members")
     return shared.select("group", "node").distinct()
