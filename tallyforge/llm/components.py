@@ -1,6 +1,5 @@
-"""Connected components of a table of links, and of groups whose links are too many to list."""
+"""Connecting the members of groups whose links are too many to list."""
 
-import math
 from collections.abc import Callable, Iterator
 from itertools import batched
 
@@ -9,55 +8,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.llm.frames import map_groups
+from tallyforge.operators.components import LINKS, connected_components
 from tallyforge.operators.joins import lookup
-from tallyforge.runtime import materialize
+from tallyforge.runtime import map_groups, materialize
 
-LINKS = "node bigint, component bigint"
-LINKS_PER_TASK = 1_000_000
 TILES_PER_BATCH = 256
 
 # From the rows of a tile to a function that takes one row number and several others, and returns those linked to it.
 Comparison = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """``(node, component)`` for every node that reaches a smaller one; ``component`` is the smallest that it reaches.
-
-    ``links`` has two columns of ids. They are dealt into parts of about ``links_per_task``, each part is contracted
-    to stars, and every link then jumps to the smallest centre that its own centre has. That repeats until all stars
-    agree. Each pass is checkpointed, and so is the result.
-    """
-    links = materialize(links.toDF("node", "component").where("node != component").distinct())
-    # At first a hub may have any number of links. After one contraction it has at most one per part.
-    dealt_by = ["node", "component"]
-    while True:
-        parts = max(math.ceil(links.count() / links_per_task), 1)
-        dealt = links.withColumn("part", F.pmod(F.xxhash64(*dealt_by), F.lit(parts)))
-        stars = map_groups(dealt, "part", lambda groups: map(_contract, groups), LINKS)
-        if parts == 1:
-            return materialize(stars)
-        stars = materialize(stars.distinct())
-        centres = materialize(stars.groupBy("node").agg(F.min("component").alias("above"), F.count("*").alias("stars")))
-        jumps = materialize(lookup(stars, centres.selectExpr("node AS component", "above"), ["component"], "left"))
-        if jumps.where("above IS NOT NULL").isEmpty() and centres.where("stars > 1").isEmpty():
-            return stars
-        links, dealt_by = jumps.selectExpr("node", "coalesce(above, component) AS component"), ["node"]
-
-
-def _contract(links: pa.Table) -> pa.RecordBatch:
-    nodes, ends = np.unique(np.concatenate([links["node"], links["component"]]), return_inverse=True)
-    ends, lowest = ends.reshape(2, -1), np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
-        while (lowest[lowest] != lowest).any():
-            lowest = lowest[lowest]
-        ends = lowest[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    moved = np.flatnonzero(lowest != np.arange(len(nodes)))
-    return pa.record_batch({"node": nodes[moved], "component": nodes[lowest[moved]]})
-
-
 def spanning_links(members: DataFrame, compare: Comparison, block_weight: int) -> DataFrame:
     """Few links that connect exactly what comparing all members of each group with each other would connect.
 

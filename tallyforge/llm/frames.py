@@ -68,27 +68,3 @@ def map_texts(
 
     # Below a generator the function runs once, even if a later filter reads its result.
     return unpack_row(rows.select(whole_row(), F.inline(F.array(compute(utf8(column))))), *struct.names)
-
-
-def map_groups(
-    rows: DataFrame, key: str, convert: Callable[[Iterator[pa.Table]], Iterator[pa.RecordBatch]], schema: str
-) -> DataFrame:
-    """Give each task its groups one after the other. The caller bounds their size; ``key`` is a non-null integer.
-
-    Unlike ``applyInArrow``, this lets one Arrow batch carry many small groups, and lets a task combine groups.
-    """
-
-    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        parts, current = [], None
-        for batch in filter(len, batches):
-            keys = batch[key].to_numpy()
-            for start, stop in pairwise([0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]):
-                if parts and keys[start] != current:
-                    yield pa.Table.from_batches(parts)
-                    parts = []
-                parts.append(batch[start:stop])
-                current = keys[start]
-        if parts:
-            yield pa.Table.from_batches(parts)
-
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(lambda batches: convert(groups(batches)), schema)

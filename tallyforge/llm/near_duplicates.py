@@ -10,10 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.llm.components import connected_components, spanning_links
+from tallyforge.llm.components import spanning_links
 from tallyforge.llm.frames import map_texts, unpack_row, whole_row
 from tallyforge.llm.hyperminhash import BUCKETS, REGISTER, Sketches, shingle_sets, sketch
 from tallyforge.llm.words import bounds_of
+from tallyforge.operators.components import connected_components
 from tallyforge.operators.joins import lookup, salted_lookup
 from tallyforge.runtime import materialize
 

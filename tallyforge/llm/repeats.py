@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.llm.fm_index import SEPARATOR, FmIndex
-from tallyforge.llm.frames import map_groups, text_pieces, utf8
+from tallyforge.llm.frames import text_pieces, utf8
 from tallyforge.llm.words import Words, ranges, sequence_hashes
 from tallyforge.operators.joins import salted_lookup
-from tallyforge.runtime import materialize
+from tallyforge.runtime import map_groups, materialize
 
 DOCUMENT = ["id", "version"]
 RUNS = "id bigint, version int, start int, stop int"

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 
 from tallyforge.llm import queries
-from tallyforge.llm.components import connected_components, spanning_links
+from tallyforge.llm.components import spanning_links
 from tallyforge.llm.hyperminhash import Sketches, sketch
 from tallyforge.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
+from tallyforge.operators.components import connected_components
 from tallyforge.runtime import table_of_rows
 from tests.llm.corpus import docs_of, edited, prose, read_rows, with_clashing_columns, words
 from tests.support import assert_rows
