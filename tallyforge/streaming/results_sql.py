@@ -6,7 +6,7 @@ from tallyforge.plans.products_sql import WITH_TOKENS
 
 LINES_PER_SERVER = f"""WITH {REQUESTS_CTE}
 SELECT server, count(host) AS requests, count(*) - count(host) AS rejected,
-       try_cast(coalesce(sum(content_size), 0) AS BIGINT) AS total_bytes
+       coalesce(sum(content_size), 0)::DECIMAL(38, 0) AS total_bytes
 FROM access_log LEFT JOIN requests USING (line_id) GROUP BY 1"""
 
 DAILY_HOSTS = f"""WITH {REQUESTS_CTE}

@@ -102,14 +102,14 @@ def follow_hourly_404(
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What streaming the log has written, per server: requests, rejected lines and bytes served."""
+    """What streaming the log has written, per server: requests, rejected lines and the exact bytes served."""
     output = scratch_folder(spark)
     follow_requests(spark, table_path(data_dir, "access_log"), output).awaitTermination()
     written = requests_table(spark, output).read()
     return written.groupBy("server").agg(
         F.expr(f"count_if(status = '{VALID}') AS requests"),
         F.expr(f"count_if(status = '{REJECTED}') AS rejected"),
-        F.expr(f"try_sum(IF(status = '{VALID}', content_size, 0)) AS total_bytes"),
+        F.expr(f"sum(CAST(IF(status = '{VALID}', content_size, 0) AS decimal(38, 0))) AS total_bytes"),
     )
 
 

@@ -15,7 +15,7 @@ from tallyforge.sources.readers import read_ads
 from tallyforge.sources.tables import read_table
 from tallyforge.streaming import clicks, movies, products, results_sql, weblog
 from tests import samples
-from tests.support import assert_matches_sql, assert_rows, name_of, tuples, write_text
+from tests.support import assert_matches_sql, assert_rows, name_of, tuples, write_folder, write_text
 
 
 def deliver_in_pieces(table_file: str, tmp_path: Path, follow) -> str:
@@ -131,3 +131,10 @@ def test_a_table_that_is_partitioned_by_server(spark, odd_data, tmp_path, patter
     written = read_table(spark, output, "requests")
     assert_rows(written.select("line_id", "server"), tuples(flat.select("line_id", "server")))
     assert_matches_sql(accepted(written).drop("server", "log_date"), odd_data, ingest_sql.TYPED_REQUESTS)
+
+
+def test_bytes_served_may_exceed_64_bits(spark, tmp_path):
+    size = 10**18 - 1
+    totals = weblog.stream_log_ingest(spark, write_folder(tmp_path, access_log=[samples.log_line(size=size)] * 33))
+    assert totals.dtypes[-1] == ("total_bytes", "decimal(38,0)")
+    assert_rows(totals, [(f"web{k}", 11, 0, 11 * size) for k in range(3)])
