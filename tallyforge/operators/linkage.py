@@ -47,9 +47,9 @@ def sides(rows: DataFrame) -> list[DataFrame]:
     return [rows.where(F.col("catalog_name") == side) for side in SIDES]
 
 
-def _bin() -> Column:
+def percent_bin(score: str = "similarity") -> Column:
     # Rounding first keeps a similarity of 0.29, which is a little less in binary, out of bin 28.
-    return F.expr("int(floor(round(100 * similarity, 7)))").alias("bin")
+    return F.expr(f"int(floor(round(100 * {score}, 7)))").alias("bin")
 
 
 def flag_known_ids(pairs: DataFrame, records: DataFrame) -> DataFrame:
@@ -96,12 +96,13 @@ def score_histogram(corpus: Corpus, gold: DataFrame) -> DataFrame:
 
     def above_zero() -> dict[int, int]:
         pairs = similarity.similar_pairs(shop, feed, 0.01, carry=["copies"])
-        return dict(pairs.groupBy(_bin()).agg(F.expr("sum(shop_copies * feed_copies)")).where("bin > 0").collect())
+        counts = pairs.groupBy(percent_bin()).agg(F.expr("sum(shop_copies * feed_copies)"))
+        return dict(counts.where("bin > 0").collect())
 
     def gold_bins() -> list:
         scored = similarity.score_pairs(gold, *sides(corpus.vectors))
         counts = F.expr("count(*) AS gold"), F.expr("count_if(similarity > 0) AS met")
-        return scored.groupBy(_bin()).agg(*counts).collect()
+        return scored.groupBy(percent_bin()).agg(*counts).collect()
 
     candidates, labelled, total = run_concurrently(
         spark, above_zero, gold_bins, lambda: count_candidates(shop, feed, common_tokens(corpus.frequencies))
@@ -149,7 +150,7 @@ def similar_records(corpus: Corpus, threshold: float) -> DataFrame:
 
 def label_links(corpus: Corpus, gold: DataFrame, threshold_pct: int) -> DataFrame:
     """Every gold pair and every candidate that passes the threshold, with its ``outcome``."""
-    passes = _bin() >= threshold_pct
+    passes = percent_bin() >= threshold_pct
     scored = similarity.score_pairs(gold, *sides(corpus.vectors))
     labelled = scored.withColumn("outcome", F.when(passes, "true_pos").otherwise("false_neg"))
     passing = similar_records(corpus, threshold_pct / 100).where(passes)

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.operators import candidates, linkage, tfidf
-from tallyforge.operators.audit import audit_lines
-from tallyforge.operators.linkage import Corpus, sides
+from tallyforge.operators import candidates, linkage, matcher, tfidf
+from tallyforge.operators.audit import Audit, audit_lines
+from tallyforge.operators.entities import resolve_entities
+from tallyforge.operators.linkage import Corpus, percent_bin, sides
+from tallyforge.operators.pair_review import explain_pairs
+from tallyforge.operators.similarity import PAIR
 from tallyforge.operators.tfidf import RECORD
-from tallyforge.runtime import materialize, run_concurrently, scratch_folder
+from tallyforge.runtime import materialize, run_concurrently, scratch_folder, table_of_rows
 from tallyforge.sources import readers
 from tallyforge.sources.files import table_path
 from tallyforge.sources.formats import GOLD_HEADER, accepted, parse_gold_pairs
@@ -24,7 +27,7 @@ def evaluate_matching(
     corpus, audit = run_concurrently(
         spark,
         lambda: Corpus.of(readers.current_records(listings), read_words(spark, stop_words)),
-        lambda: audit_lines(dict(zip(("shop_catalog", "feed_catalog", "gold_lines"), [*sides(listings), labels]))),
+        lambda: _audit(listings, gold_lines=labels),
     )
     histogram = linkage.score_histogram(corpus, readers.distinct_gold_pairs(labels))
     sizes = histogram.selectExpr("sum(candidates) AS candidates", "sum(gold) AS gold_pairs").withColumns(
@@ -52,6 +55,76 @@ def link_catalogs(
     return tables | write_tables(output, {"links": links})
 
 
+def merge_catalogs(
+    spark: SparkSession, shop: str, feed: str, stop_words: str, gold: str, output: str, gold_header: str = GOLD_HEADER
+) -> dict[str, DataFrame]:
+    """Write every record of two catalogs with an entity id that all records of the same product share.
+
+    Records are linked at the similarity threshold that suits the gold pairs best. Being gold links nothing by itself.
+    """
+    listings = readers.parse_catalogs(spark, shop, feed)
+    labels = parse_gold_pairs(read_lines(spark, gold), gold_header)
+    corpus, audit = run_concurrently(
+        spark,
+        lambda: Corpus.of(readers.current_records(listings), read_words(spark, stop_words)),
+        lambda: _audit(listings, gold_lines=labels),
+    )
+    report = linkage.threshold_report(linkage.score_histogram(corpus, readers.distinct_gold_pairs(labels)))
+    best = linkage.best_threshold(report)
+    tables = {"entities": resolve_entities(corpus, best), "threshold": report.where(F.col("threshold_pct") == best)}
+    return write_tables(output, tables | audit.tables())
+
+
+def learn_matcher(
+    spark: SparkSession, shop: str, feed: str, stop_words: str, gold: str, output: str, gold_header: str = GOLD_HEADER
+) -> dict[str, DataFrame]:
+    """Link two catalogs by a model that learns from gold pairs what text, title, manufacturer and price are worth.
+
+    The model is fitted on the training pairs and its cutoff chosen on the validation pairs. ``test_measures`` compares
+    it with the plain similarity threshold on the rest.
+    """
+    listings, words = readers.parse_catalogs(spark, shop, feed, detailed=True), read_words(spark, stop_words)
+    labels = parse_gold_pairs(read_lines(spark, gold), gold_header)
+    records, gold_pairs, audit = run_concurrently(
+        spark,
+        lambda: materialize(readers.current_records(listings, "title", "manufacturer", "price")),
+        lambda: materialize(readers.distinct_gold_pairs(labels)),
+        lambda: _audit(listings, gold_lines=labels),
+    )
+    corpus = Corpus.of(records.select(*RECORD, "record_text"), words)
+    compared = materialize(matcher.compare_candidates(corpus, matcher.attributes(records, words), gold_pairs))
+    model = matcher.fit_matcher(compared)
+    scored = compared.withColumn("probability", model.probability())
+    cutoff_pct, measures = matcher.measure_matcher(scored, gold_pairs)
+    linked = (percent_bin("probability") >= cutoff_pct).alias("linked")
+    tables = write_tables(
+        output,
+        {
+            "candidates": scored.select(*PAIR, "split_name", "similarity", "probability", linked),
+            "matcher_weights": model.to_table(spark),
+            "cutoff": table_of_rows(spark, [(cutoff_pct / 100,)], "cutoff double"),
+            "test_measures": measures,
+            **audit.tables(),
+        },
+    )
+    return tables | write_tables(output, {"links": tables["candidates"].where("linked").drop("linked")})
+
+
+def review_pairs(
+    spark: SparkSession, shop: str, feed: str, stop_words: str, pairs: str, output: str, header: str = GOLD_HEADER
+) -> dict[str, DataFrame]:
+    """Write, for each pair of ids in the CSV lines at ``pairs``, the tokens that make its cosine and that lower it."""
+    listings, named = readers.parse_catalogs(spark, shop, feed), parse_gold_pairs(read_lines(spark, pairs), header)
+    tokenized, distinct, audit = run_concurrently(
+        spark,
+        lambda: materialize(tfidf.with_tokens(readers.current_records(listings), read_words(spark, stop_words))),
+        lambda: materialize(readers.distinct_gold_pairs(named)),
+        lambda: _audit(listings, pair_lines=named),
+    )
+    reviewed = explain_pairs(distinct, tokenized, materialize(tfidf.document_frequencies(tokenized)))
+    return write_tables(output, {"pair_reviews": reviewed} | audit.tables())
+
+
 def score_named_pairs(
     spark: SparkSession, shop: str, feed: str, stop_words: str, pairs: str, output: str, header: str = GOLD_HEADER
 ) -> dict[str, DataFrame]:
@@ -73,6 +146,10 @@ def index_catalogs(spark: SparkSession, shop: str, feed: str, stop_words: str, o
     return write_tables(output, {"inverted_index": index.orderBy("token", *RECORD), "index_entries": entries})
 
 
+def _audit(listings: DataFrame, **others: DataFrame) -> Audit:
+    return audit_lines(dict(zip(("shop_catalog", "feed_catalog"), sides(listings))) | others)
+
+
 def _paths(data_dir: str, *more: str) -> list[str]:
     return [table_path(data_dir, name) for name in ("shop_catalog", "feed_catalog", *more)]
 
@@ -216,3 +293,18 @@ def best_threshold_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_match_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed record's most similar shop record, and whether the choice is mutual."""
     return linkage.mutual_best_matches(_corpus(spark, data_dir))
+
+
+def product_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record with the id and the size of the entity into which the links at the best threshold merge it."""
+    return merge_catalogs(spark, *_paths(data_dir, "stop_words", "gold_lines"), scratch_folder(spark))["entities"]
+
+
+def learned_product_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate with the learned matcher's probability, and whether that reaches the tuned cutoff."""
+    return learn_matcher(spark, *_paths(data_dir, "stop_words", "gold_lines"), scratch_folder(spark))["candidates"]
+
+
+def named_pair_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hand-labelled match, what each shared token adds to its cosine, and the tokens of one side only."""
+    return review_pairs(spark, *_paths(data_dir, "stop_words", "gold_lines"), scratch_folder(spark))["pair_reviews"]

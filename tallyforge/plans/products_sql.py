@@ -130,3 +130,18 @@ ranked AS (
     FROM candidates QUALIFY for_feed = 1)
 SELECT record_id AS feed_id, shop_id, coalesce(similarity, 0) AS similarity, coalesce(for_shop = 1, false) AS mutual
 FROM records LEFT JOIN ranked ON record_id = feed_id WHERE catalog_name = 'feed'"""
+
+PAIR_REVIEWS = f"""{WITH_TOKENS}, {GOLD_CTE},
+units AS (SELECT catalog_name, record_id, token, weight / record_norm AS unit FROM weights),
+of_shop AS (SELECT gold.*, token, unit AS a FROM gold JOIN units ON catalog_name = 'shop' AND record_id = shop_id),
+of_feed AS (SELECT gold.*, token, unit AS b FROM gold JOIN units ON catalog_name = 'feed' AND record_id = feed_id),
+aligned AS (FROM of_shop FULL JOIN of_feed USING (shop_id, feed_id, token))
+SELECT shop_id, feed_id,
+       shop_id IN (SELECT record_id FROM records WHERE catalog_name = 'shop') AS shop_known,
+       feed_id IN (SELECT record_id FROM records WHERE catalog_name = 'feed') AS feed_known,
+       coalesce(sum(a * b), 0) AS similarity,
+       coalesce(list(token ORDER BY token) FILTER (a * b IS NOT NULL), []) AS shared_tokens,
+       coalesce(list(a * b ORDER BY token) FILTER (a * b IS NOT NULL), []) AS contributions,
+       coalesce(list(token ORDER BY token) FILTER (a IS NOT NULL AND b IS NULL), []) AS shop_only,
+       coalesce(list(token ORDER BY token) FILTER (b IS NOT NULL AND a IS NULL), []) AS feed_only
+FROM gold LEFT JOIN aligned USING (shop_id, feed_id) GROUP BY 1, 2"""

@@ -18,6 +18,10 @@ GOLD_HEADER = "shop_id"
 WHOLE_NUMBER = r"[0-9]{1,18}+"
 NUMBER = r"-?[0-9]{1,18}+(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]{1,2}+)?+"
 CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+RATING_IDS = (
+    "try_cast(substring_index(line, '::', 1) AS bigint) AS user_id",
+    "try_cast(substring_index(substring_index(line, '::', 2), '::', -1) AS bigint) AS movie_id",
+)
 
 # The Common Log Format: host ident user [time offset] "method endpoint protocol" code size.
 # The look-ahead leaves an endpoint only the two places where it can end, which keeps a failing match linear.
@@ -84,9 +88,13 @@ def parse_requests(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_songs(lines: DataFrame, features: int = SONG_FEATURES) -> DataFrame:
-    """Comma-separated numbers: a ``release_year``, then exactly ``features`` values."""
-    classified = _classify(lines, rf"^{NUMBER}(?:,{NUMBER}){{{features}}}+\z")
+def parse_songs(lines: DataFrame, features: int = SONG_FEATURES, labelled: bool = True) -> DataFrame:
+    """Comma-separated numbers: a ``release_year``, then exactly ``features`` values.
+
+    Unless the songs are ``labelled``, anything may stand in place of the year.
+    """
+    year = NUMBER if labelled else "[^,]*+"
+    classified = _classify(lines, rf"^{year}(?:,{NUMBER}){{{features}}}+\z")
     return classified.selectExpr(
         "*",
         "try_cast(substring_index(line, ',', 1) AS double) AS release_year",
@@ -103,16 +111,26 @@ def parse_ads(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_unlabelled_ads(lines: DataFrame) -> DataFrame:
+    """Ads to be scored, in which anything may stand in place of the label. A rejected line has no ``fields``."""
+    items = r"split(replace(nvl(line, ''), '\t', ','), ',')"
+    return _classify(lines, r"[\t,]").selectExpr("*", f"slice({items}, 2, nvl(length(line), 0)) AS fields")
+
+
 def parse_ratings(lines: DataFrame) -> DataFrame:
     """``user::movie::rating``; whatever follows a further ``::`` is ignored."""
     return _classify(lines, rf"^{WHOLE_NUMBER}::{WHOLE_NUMBER}::{NUMBER}(?:::|\z)").selectExpr(
         "*",
-        "try_cast(substring_index(line, '::', 1) AS bigint) AS user_id",
-        "try_cast(substring_index(substring_index(line, '::', 2), '::', -1) AS bigint) AS movie_id",
+        *RATING_IDS,
         "try_cast(substring_index(substring_index(line, '::', 3), '::', -1) AS double) AS rating",
     )
 
 
+def parse_rating_pairs(lines: DataFrame) -> DataFrame:
+    """``user::movie`` pairs to be scored; whatever follows a further ``::`` is ignored."""
+    return _classify(lines, rf"^{WHOLE_NUMBER}::{WHOLE_NUMBER}(?:::|\z)").selectExpr("*", *RATING_IDS)
+
+
 def parse_movies(lines: DataFrame) -> DataFrame:
     """``movie::title``; the genres that may follow are dropped."""
     return _classify(lines, rf"^{WHOLE_NUMBER}::").selectExpr(
@@ -151,11 +169,15 @@ def _parse_csv(lines: DataFrame, width: int, required: int, header: str) -> Data
     return cells.withColumn("status", F.expr(status))
 
 
-def parse_listings(lines: DataFrame) -> DataFrame:
-    """Product CSV of id, title, description, manufacturer and price. ``record_text`` joins the middle three."""
-    return _parse_csv(lines, width=5, required=1, header="id").selectExpr(
-        *lines.columns, "status", "_cells[0] AS record_id", "array_join(slice(_cells, 2, 3), ' ') AS record_text"
-    )
+def parse_listings(lines: DataFrame, detailed: bool = False) -> DataFrame:
+    """Product CSV of id, title, description, manufacturer and price. ``record_text`` joins the middle three.
+
+    ``detailed`` adds the ``title``, the ``manufacturer`` and the ``price`` as they are written.
+    """
+    columns = ["_cells[0] AS record_id", "array_join(slice(_cells, 2, 3), ' ') AS record_text"]
+    if detailed:
+        columns += ["_cells[1] AS title", "_cells[3] AS manufacturer", "_cells[4] AS price"]
+    return _parse_csv(lines, width=5, required=1, header="id").selectExpr(*lines.columns, "status", *columns)
 
 
 def parse_gold_pairs(lines: DataFrame, header: str = GOLD_HEADER) -> DataFrame:

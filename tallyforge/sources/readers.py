@@ -54,17 +54,17 @@ def parse_catalog(lines: DataFrame, catalog_name: str) -> DataFrame:
     return formats.parse_listings(lines.withColumn("catalog_name", F.lit(catalog_name)))
 
 
-def parse_catalogs(spark: SparkSession, shop_path: str, feed_path: str) -> DataFrame:
+def parse_catalogs(spark: SparkSession, shop_path: str, feed_path: str, detailed: bool = False) -> DataFrame:
     """The parsed lines of both catalogs, told apart by ``catalog_name``."""
     shop = read_lines(spark, shop_path).withColumn("catalog_name", F.lit(SHOP))
     feed = read_lines(spark, feed_path).withColumn("catalog_name", F.lit(FEED))
-    return formats.parse_listings(shop.unionByName(feed))
+    return formats.parse_listings(shop.unionByName(feed), detailed)
 
 
-def current_records(parsed: DataFrame) -> DataFrame:
-    """One record per catalog and id: its last valid line."""
+def current_records(parsed: DataFrame, *details: str) -> DataFrame:
+    """One record per catalog and id: its last valid line, with the columns named in ``details`` besides its text."""
     records = latest_per_key(accepted(parsed), ["catalog_name", "record_id"])
-    return records.select("catalog_name", "record_id", "line_id", "record_text")
+    return records.select("catalog_name", "record_id", "line_id", "record_text", *details)
 
 
 def read_catalogs(spark: SparkSession, shop_path: str, feed_path: str) -> DataFrame:

@@ -103,8 +103,8 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str, tolerance: fl
     assert_rows(actual, tuples(expected), tolerance)
 
 
-def split_of(line_id: int, seed: int = 42, cuts: tuple[float, float] = (0.8, 0.9)) -> str:
-    draw = int(hashlib.md5(f"{seed}:{line_id}".encode()).hexdigest()[:8], 16) / 2**32
+def split_of(key: int | str, seed: int = 42, cuts: tuple[float, float] = (0.8, 0.9)) -> str:
+    draw = int(hashlib.md5(f"{seed}:{key}".encode()).hexdigest()[:8], 16) / 2**32
     return "train" if draw < cuts[0] else "validation" if draw < cuts[1] else "test"
 
 

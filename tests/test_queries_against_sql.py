@@ -36,6 +36,7 @@ SIZE_DEPENDENT = [
     (products.gold_pair_scores, products_sql.GOLD_PAIR_SCORES),
     (products.score_histogram, products_sql.SCORE_HISTOGRAM),
     (products.best_match_per_record, products_sql.BEST_MATCHES),
+    (products.named_pair_review, products_sql.PAIR_REVIEWS),
     (imaging.linear_aggregate, imaging_sql.LINEAR_AGGREGATE),
     (live_products.stream_product_matching, results_sql.BEST_SHOP_MATCHES),
 ]
