@@ -3,11 +3,13 @@
 A *feature* is a ``(field, field_value)`` pair. The dictionary grows with the data, so it is always a table to join.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arrays import value_counts
-from tallyforge.functions.hashing import field_buckets
+from tallyforge.functions.hashing import field_buckets, field_strings, md5_bucket
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.ordering import number_rows
 
@@ -75,6 +77,22 @@ def hash_features(records: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
     return counted.selectExpr("* EXCEPT (indices)", "indices.value AS buckets", "indices.count AS counts")
 
 
+def hash_collisions(records: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """For each number of buckets: the distinct ``features``, the ``used_buckets`` and the ``collided_features``.
+
+    The records are read once for all ``sizes``, and each distinct string is hashed rather than each of its uses. No
+    records give no rows.
+    """
+    strings = records.select(F.explode(field_strings("fields")).alias("text")).distinct()
+    places = (F.struct(F.lit(n).alias("num_buckets"), md5_bucket(F.col("text"), n).alias("bucket")) for n in sizes)
+    loads = strings.select(F.inline(F.array(*places))).groupBy("num_buckets", "bucket").count()
+    return loads.groupBy("num_buckets").agg(
+        F.expr("sum(count) AS features"),
+        F.expr("count(*) AS used_buckets"),
+        F.expr("sum(IF(count > 1, count, 0)) AS collided_features"),
+    )
+
+
 def sparsity(nonzeros: DataFrame, dimensions: int) -> DataFrame:
     """The mean of a ``nonzeros`` column and its share of all ``dimensions``; no row without records."""
     mean = nonzeros.agg(F.avg("nonzeros").alias("mean_nonzeros")).dropna()

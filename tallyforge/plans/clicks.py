@@ -15,10 +15,11 @@ from tallyforge.operators.categorical import FEATURE, HASH_BUCKETS
 from tallyforge.operators.click_models import HashedTrial
 from tallyforge.operators.descent import Descent, index_of_lowest
 from tallyforge.operators.splits import TRAIN, VALIDATION, only, split_dataset
-from tallyforge.runtime import materialize, run_concurrently, scratch_folder, table_of_rows
+from tallyforge.runtime import map_concurrently, materialize, run_concurrently, scratch_folder, table_of_rows
 from tallyforge.sources.files import table_path
 from tallyforge.sources.formats import accepted, parse_ads, without_valid_text
 from tallyforge.sources.lines import read_lines
+from tallyforge.sources.model_cards import CLICK, ModelCard
 from tallyforge.sources.readers import read_ads
 from tallyforge.sources.tables import read_table, write_tables
 
@@ -31,6 +32,8 @@ HASHED_SWEEP = tuple(
     for step, l2 in product((3.0, 6.0, 9.0, 12.0, 15.0, 18.0), (1e-7, 1e-6, 1e-5, 1e-4, 1e-3, 1e-2))
 )
 CONVERGED_L2 = 1e-3
+HASH_SIZES = (2**10, 2**15, 2**20, 2**25)
+HASH_SIZE_DESCENT = Descent(step=10.0, l2=1e-6, iterations=500)
 
 
 def compare_click_models(
@@ -74,7 +77,7 @@ def compare_click_models(
     ]
     schema = "model string, split_name string, records bigint, step double, l2 double, log_loss double"
     summary = {"losses": table_of_rows(spark, rows, schema)}
-    return tables | write_tables(output, summary | _search_tables(spark, trials))
+    return tables | write_tables(output, summary | _search_tables(spark, trials, buckets))
 
 
 def store_dictionary(spark: SparkSession, ads: str, output: str) -> dict[str, DataFrame]:
@@ -95,7 +98,33 @@ def tune_hashed_model(
 ) -> dict[str, DataFrame]:
     """Store the validation loss of a hashed model for each entry of ``grid``, and the weights of the best."""
     trials = click_models.search_hashed(split_dataset(read_ads(spark, ads)), grid, buckets)
-    return write_tables(output, _search_tables(spark, trials))
+    return write_tables(output, _search_tables(spark, trials, buckets))
+
+
+def tune_hash_size(
+    spark: SparkSession, ads: str, output: str, sizes: Sequence[int] = HASH_SIZES, descent: Descent = HASH_SIZE_DESCENT
+) -> dict[str, DataFrame]:
+    """Store the collisions and the validation loss for each number of buckets in ``sizes``, and the best model.
+
+    Losses that agree to 9 decimals tie, and the fewest buckets win then. A fit holds weights only for the buckets in
+    use, so a large table that stays nearly empty costs no more than a small one.
+    """
+    sizes, records = sorted(set(sizes)), materialize(split_dataset(read_ads(spark, ads)))
+    counted = {size: counts for size, *counts in categorical.hash_collisions(only(records, TRAIN), sizes).collect()}
+    collisions = dict.fromkeys(sizes, (0, 0, 0)) | counted
+
+    def fit(size: int) -> HashedTrial:
+        _, used_buckets, _ = collisions[size]
+        return click_models.try_hashed(materialize(categorical.hash_indices(records, size)), descent, used_buckets)
+
+    trials = map_concurrently(spark, fit, sizes)
+    losses = [trial.validation_loss for trial in trials]
+    best = index_of_lowest([loss and round(loss, 9) for loss in losses])
+    rows = [(size, *collisions[size], losses[k], k == best) for k, size in enumerate(sizes)]
+    counts = "features bigint, used_buckets bigint, collided_features bigint"
+    report = table_of_rows(spark, rows, f"num_buckets int, {counts}, validation_loss double, is_best boolean")
+    model = _model_tables(trials[best or 0].weights, sizes[best or 0], trained=bool(counted))
+    return write_tables(output, {"hash_sizes": report} | model)
 
 
 def converge_hashed_model(
@@ -106,7 +135,8 @@ def converge_hashed_model(
     weights = click_models.converge_hashed(only(hashed, TRAIN), l2, buckets)
     losses = evaluation.mean_log_loss(click_models.score_hashed(hashed, weights), ["split_name"])
     baseline = evaluation.baseline_log_loss(hashed).selectExpr("split_name", "log_loss AS baseline_log_loss")
-    return write_tables(output, {"hashed_weights": weights, "hashed_losses": losses.join(baseline, "split_name")})
+    model = _model_tables(weights, buckets, trained=not only(hashed, TRAIN).isEmpty())
+    return write_tables(output, model | {"hashed_losses": losses.join(baseline, "split_name")})
 
 
 def score_by_onehot_model(spark: SparkSession, ads: str, model_folder: str, output: str) -> dict[str, DataFrame]:
@@ -115,23 +145,24 @@ def score_by_onehot_model(spark: SparkSession, ads: str, model_folder: str, outp
     return write_tables(output, {"click_scores": scores})
 
 
-def score_by_hashed_model(
-    spark: SparkSession, ads: str, model_folder: str, output: str, buckets: int = HASH_BUCKETS
-) -> dict[str, DataFrame]:
-    """Store every record's click probability under the model in ``model_folder``, which was fitted on ``buckets``."""
-    hashed = categorical.hash_indices(read_ads(spark, ads), buckets)
+def score_by_hashed_model(spark: SparkSession, ads: str, model_folder: str, output: str) -> dict[str, DataFrame]:
+    """Store every record's click probability under the hashed model in ``model_folder``."""
+    hashed = categorical.hash_indices(read_ads(spark, ads), ModelCard.read(spark, model_folder).size)
     scores = click_models.score_hashed(hashed, read_table(spark, model_folder, "hashed_weights"))
     return write_tables(output, {"click_scores": scores})
 
 
-def _search_tables(spark: SparkSession, trials: Sequence[HashedTrial]) -> dict[str, DataFrame]:
+def _model_tables(weights: DataFrame, buckets: int, trained: bool) -> dict[str, DataFrame]:
+    return {"hashed_weights": weights} | ModelCard(CLICK, buckets, trained).tables(weights.sparkSession)
+
+
+def _search_tables(spark: SparkSession, trials: Sequence[HashedTrial], buckets: int) -> dict[str, DataFrame]:
     best = index_of_lowest([trial.validation_loss for trial in trials])
     rows = [(k + 1, t.descent.step, t.descent.l2, t.validation_loss, k == best) for k, t in enumerate(trials)]
     schema = "grid_index int, step double, l2 double, validation_loss double, is_best boolean"
-    return {
-        "hashed_grid": table_of_rows(spark, rows, schema),
-        "hashed_weights": click_models.best_hashed(trials).weights,
-    }
+    chosen = click_models.best_hashed(trials)
+    model = _model_tables(chosen.weights, buckets, trained=TRAIN in chosen.log_loss)
+    return {"hashed_grid": table_of_rows(spark, rows, schema)} | model
 
 
 def _path(data_dir: str) -> str:
@@ -248,3 +279,8 @@ def hashed_step_penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashed_converged_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the hashed model at its optimum, with no step size to tune; the intercept is bucket -1."""
     return converge_hashed_model(spark, _path(data_dir), scratch_folder(spark))["hashed_weights"]
+
+
+def hash_size_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For four numbers of buckets, how many features collide and what the hashed model's validation loss is."""
+    return tune_hash_size(spark, _path(data_dir), scratch_folder(spark))["hash_sizes"]

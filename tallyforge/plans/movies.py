@@ -29,6 +29,7 @@ from tallyforge.runtime import map_concurrently, materialize, run_concurrently,
 from tallyforge.sources.files import table_path
 from tallyforge.sources.formats import accepted, parse_movies, parse_ratings
 from tallyforge.sources.lines import read_lines
+from tallyforge.sources.model_cards import RATING, ModelCard
 from tallyforge.sources.readers import current_movies, read_movies, read_ratings
 from tallyforge.sources.tables import read_table, write_tables
 
@@ -67,7 +68,7 @@ def recommend_to_newcomers(
         output,
         {
             "recommendations": chosen,
-            "factors": refit.model,
+            **_model_tables(refit.model, refit.settings),
             "rank_search": refit.search,
             "test_errors": refit.report,
             **audit.tables(),
@@ -92,7 +93,7 @@ def recommend_to_everyone(
         lambda: _well_known(rated, read_movies(spark, movies), min_ratings),
     )
     chosen = _recommend(of_kind(model, USER), model, eligible, rated, k)
-    return write_tables(output, {"recommendations": chosen.drop("ratings"), "factors": model})
+    return write_tables(output, {"recommendations": chosen.drop("ratings")} | _model_tables(model, settings))
 
 
 def recommend_without_refit(
@@ -138,7 +139,7 @@ def store_factors(
 ) -> dict[str, DataFrame]:
     """Fit the factor model on the training ratings and store it."""
     train = materialize(only(split_ratings(read_ratings(spark, ratings)), TRAIN).drop("line_id", "split_name"))
-    return write_tables(output, {"factors": factorization.fit_factors(train, settings)})
+    return write_tables(output, _model_tables(factorization.fit_factors(train, settings), settings))
 
 
 def predict_ratings(spark: SparkSession, ratings: str, model_folder: str, output: str) -> dict[str, DataFrame]:
@@ -166,11 +167,16 @@ class _Tuned:
 
 @dataclass(frozen=True)
 class _Refit:
+    settings: Factorization
     model: DataFrame
     search: DataFrame
     report: DataFrame
 
 
+def _model_tables(model: DataFrame, settings: Factorization) -> dict[str, DataFrame]:
+    return {"factors": model} | ModelCard(RATING, settings.rank, not model.isEmpty()).tables(model.sparkSession)
+
+
 def _tune(split: DataFrame, grid: Sequence[Factorization]) -> _Tuned:
     spark, train, validation = split.sparkSession, only(split, TRAIN), only(split, VALIDATION)
     models = factorization.fit_each(train, grid)
@@ -195,7 +201,7 @@ def _tune_and_refit(split: DataFrame, new: DataFrame, grid: Sequence[Factorizati
         spark, lambda: measure("before", tuned.model, train), lambda: measure("after", refitted, extended)
     )
     schema = "stage string, factor_rank int, fitted bigint, scored bigint, baseline_rmse double, test_rmse double"
-    return _Refit(refitted, tuned.search, table_of_rows(spark, rows, schema))
+    return _Refit(tuned.settings, refitted, tuned.search, table_of_rows(spark, rows, schema))
 
 
 def _well_known(ratings: DataFrame, movies: DataFrame, min_ratings: int) -> DataFrame:

@@ -21,6 +21,7 @@ from tallyforge.runtime import materialize, run_concurrently, scratch_folder, ta
 from tallyforge.sources.files import table_path
 from tallyforge.sources.formats import SONG_FEATURES, accepted, parse_songs, without_valid_text
 from tallyforge.sources.lines import read_lines
+from tallyforge.sources.model_cards import YEAR, ModelCard
 from tallyforge.sources.readers import read_songs
 from tallyforge.sources.tables import read_table, write_tables
 
@@ -86,10 +87,14 @@ def split_songs(
 def store_interaction_model(
     spark: SparkSession, songs: str, output: str, descent: Descent = INTERACTIONS, features: int = SONG_FEATURES
 ) -> dict[str, DataFrame]:
-    """Fit the model with two-way interactions and store it with its label shift. Without training songs, store none."""
+    """Fit the model with two-way interactions and store it with its label shift.
+
+    Without training songs there is only a card, which says so.
+    """
     splits = _summarize(read_songs(spark, songs, features), with_products("features"))
     trial = linear.fit_by_descent(splits.get(TRAIN), descent)
-    return write_tables(output, {"year_model": trial.model.to_table(spark)}) if trial.model else {}
+    weights = {"year_model": trial.model.to_table(spark)} if trial.model else {}
+    return write_tables(output, weights | ModelCard(YEAR, features, bool(weights)).tables(spark))
 
 
 def predict_years(songs: DataFrame, model_folder: str) -> DataFrame:
@@ -98,11 +103,9 @@ def predict_years(songs: DataFrame, model_folder: str) -> DataFrame:
     return songs.withColumn("predicted_year", model.predict(with_products("features")) + model.label_shift)
 
 
-def score_songs(
-    spark: SparkSession, songs: str, model_folder: str, output: str, features: int = SONG_FEATURES
-) -> dict[str, DataFrame]:
+def score_songs(spark: SparkSession, songs: str, model_folder: str, output: str) -> dict[str, DataFrame]:
     """Store the year that the interaction model in ``model_folder`` predicts for every song."""
-    predicted = predict_years(read_songs(spark, songs, features), model_folder)
+    predicted = predict_years(read_songs(spark, songs, ModelCard.read(spark, model_folder).size), model_folder)
     return write_tables(output, {"predicted_years": predicted.drop("features")})
 
 
@@ -276,7 +279,7 @@ def iteration_penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def interaction_year_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release year that the stored interaction model predicts for every song."""
     songs, folder = split_dataset(_songs(spark, data_dir)), scratch_folder(spark)
-    if store_interaction_model(spark, table_path(data_dir, "song_lines"), folder):
+    if "year_model" in store_interaction_model(spark, table_path(data_dir, "song_lines"), folder):
         predicted = predict_years(songs, folder)
     else:
         predicted = songs.selectExpr("*", "double(NULL) AS predicted_year")
