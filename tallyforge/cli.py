@@ -9,7 +9,7 @@ from dataclasses import fields, is_dataclass, replace
 
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyforge.plans import clicks, imaging, ingest, movies, products, songs, weblog
+from tallyforge.plans import clicks, imaging, ingest, movies, products, scoring, songs, vectors, weblog
 from tallyforge.runtime import build_session
 from tallyforge.streaming.clicks import follow_click_scores
 from tallyforge.streaming.movies import follow_movie_stats
@@ -30,6 +30,7 @@ JOBS: Sequence[Callable] = (
     clicks.store_dictionary,
     clicks.store_onehot_model,
     clicks.tune_hashed_model,
+    clicks.tune_hash_size,
     clicks.converge_hashed_model,
     clicks.score_by_onehot_model,
     clicks.score_by_hashed_model,
@@ -40,7 +41,12 @@ JOBS: Sequence[Callable] = (
     movies.recommend_without_refit,
     products.index_catalogs,
     products.link_catalogs,
+    products.merge_catalogs,
+    products.learn_matcher,
+    products.review_pairs,
     products.score_named_pairs,
+    scoring.score_delivery,
+    vectors.reduce_vectors,
     ingest.load_requests,
     ingest.load_songs,
     ingest.load_ads,
@@ -76,7 +82,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: object,
     elif kind is bool:
         parser.add_argument(flag, action="store_true")
     elif kind in (int, float, str):
-        count = len(default) if isinstance(default, tuple) else None
+        count = "+" if isinstance(default, tuple) else None
         parser.add_argument(flag, type=kind, nargs=count, default=default, help="default: %(default)s")
 
 

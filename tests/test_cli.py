@@ -59,7 +59,7 @@ def test_a_stored_click_model_scores_a_new_file(spark, tmp_path, fit, score, opt
     known, model = write_text(tmp_path / "known", ["1,shoes", "0,taxes"] * 30), str(tmp_path / "model")
     new = write_text(tmp_path / "new", ["0,shoes", "0,taxes", "0,unheard of"])
     cli.main([fit, "--ads", known, "--output", model, *options])
-    cli.main([score, "--ads", new, "--model-folder", model, "--output", str(tmp_path), *options])
+    cli.main([score, "--ads", new, "--model-folder", model, "--output", str(tmp_path)])
     chances = dict(tuples(read_table(spark, str(tmp_path), "click_scores").select("line_id", "probability")))
     assert chances[1] > 0.9 > chances[3] > 0.1 > chances[2]
 
@@ -77,7 +77,7 @@ def test_year_models_take_any_number_of_features(spark, tmp_path):
     cli.main(["compare-year-models", *options])
     assert read_table(spark, str(tmp_path), "weights").where("model = 'ridge'").count() == 3
     cli.main(["store-interaction-model", *options])
-    cli.main(["score-songs", "--model-folder", str(tmp_path), *options])
+    cli.main(["score-songs", "--songs", songs, "--model-folder", str(tmp_path), "--output", str(tmp_path)])
     errors = read_table(spark, str(tmp_path), "predicted_years").selectExpr("avg(abs(predicted_year - release_year))")
     assert errors.first()[0] < 3
 

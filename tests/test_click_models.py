@@ -4,11 +4,13 @@ import hashlib
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from tallyforge import cli
 from tallyforge.operators import categorical, click_models, evaluation, logistic, sparse_blocks
 from tallyforge.operators.descent import Descent
 from tallyforge.operators.splits import only, split_dataset
@@ -16,6 +18,7 @@ from tallyforge.plans import clicks, ingest_sql
 from tallyforge.runtime import materialize, table_of_rows
 from tallyforge.settings import BROADCAST_BYTES
 from tallyforge.sources.readers import read_ads
+from tallyforge.sources.tables import read_table
 from tallyforge.streaming.clicks import stream_click_scoring
 from tests.support import assert_rows, recorded_work, run_sql, session_settings, split_of, tuples, write_folder
 
@@ -272,3 +275,37 @@ def test_log_loss_of_certain_predictions_is_finite(spark):
     rows = table_of_rows(spark, [(1, 0.5), (1, 0.0), (0, 1.0), (1, 1.0)], "label int, probability double")
     losses = [row[2] for row in tuples(evaluation.with_log_loss(rows))]
     assert losses == pytest.approx([math.log(2), 11 * math.log(10), 11 * math.log(10), 1e-11])
+
+
+def expected_hash_sizes(data_dir: str, sizes: list[int], descent: Descent) -> list[tuple]:
+    records = tuples(run_sql(data_dir, ingest_sql.TYPED_ADS))
+    train = [fields for line_id, _, fields in records if split_of(line_id) == "train"]
+    strings = {f"{value}{field}" for fields in train for field, value in enumerate(fields)}
+    rows = []
+    for size in sizes:
+        loads = Counter(int.from_bytes(hashlib.md5(text.encode()).digest()) % size for text in strings).values()
+        loss = Ads(data_dir, partial(hashed, buckets=size)).validation_loss(descent)
+        rows.append((size, len(strings), len(loads), sum(load for load in loads if load > 1), loss))
+    return [(*row, row is min(rows, key=lambda row: (round(row[-1], 9), row[0]))) for row in rows]
+
+
+def test_hash_sizes_are_compared_by_collisions_and_loss(spark, some_data, tmp_path):
+    sizes, descent = [2**31 - 1, 7, 1024, 2**25], Descent(3.0, 1e-3, 4)
+    tables = clicks.tune_hash_size(spark, f"{some_data}/ad_lines.parquet", str(tmp_path), sizes, descent)
+    expected = expected_hash_sizes(some_data, sizes, descent)
+    assert_rows(tables["hash_sizes"], expected)
+    best = next(row[0] for row in expected if row[-1])
+    assert tuples(tables["model_card"]) == [("click", best, True)]
+    ads = Ads(some_data, partial(hashed, buckets=best))
+    assert_rows(tables["hashed_weights"], ads.named(ads.descend(descent)).items())
+
+
+def test_hash_sizes_whose_weights_cannot_be_broadcast(spark, odd_data, as_if_large, tmp_path):
+    options = ["--ads", f"{odd_data}/ad_lines.parquet", "--output", str(tmp_path), "--iterations", "2"]
+    cli.main(["tune-hash-size", *options, "--sizes", "5", str(2**25)])
+    expected = expected_hash_sizes(odd_data, [5, 2**25], Descent(10.0, 1e-6, 2))
+    assert_rows(read_table(spark, str(tmp_path), "hash_sizes"), expected)
+
+
+def test_no_hash_size_is_best_without_records(spark, no_data):
+    assert_rows(clicks.hash_size_search(spark, no_data), [(size, 0, 0, 0, None, False) for size in clicks.HASH_SIZES])
