@@ -47,7 +47,7 @@ def _overlap(attribute: str, of: str = "least") -> str:
     return f"size(array_intersect({shop}, {feed})) / {of}(size({shop}), size({feed}))"
 
 
-# The product of their numbers of levels, about 1.2 million, bounds the patterns of a fit whatever the data.
+# The product of their numbers of levels, about 250,000, bounds the patterns of a fit whatever the data.
 COMPARISONS = (
     Comparison("text", "similarity", (0.01, 0.03, 0.06, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.75, 0.9)),
     Comparison("text_against_best", "try_divide(similarity, feed.best)", (0.25, 0.5, 0.75, 0.9, 1.0)),
