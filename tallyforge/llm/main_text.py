@@ -44,6 +44,8 @@ FURNITURE_WORDS = frozenset(
     """.split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Marks that a box around the whole article may carry, as in class="sidebar-right" or a page that is one form.
+LAYOUT_WORDS = frozenset("ad ads aside comments form menu nav share side sidebar social widget".split())
 
 MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -80,6 +82,7 @@ class Element(NamedTuple):
     """An open element. ``block`` is the tag that its text falls under; ``container`` numbers the box around that."""
 
     tag: str
+    position: int
     zone: Zone
     block: str
     box: int
@@ -124,7 +127,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     The first pass labels each block by its length, stop-word density, link density and the markup around it. In the
     second, undecided blocks take the label of their nearest decided neighbours. The good blocks are joined by line
-    feeds in page order, with character references decoded and each run of white space as one blank.
+    feeds in page order, with character references decoded and each run of white space as one blank. If nothing is left
+    because a box around the title was taken for furniture, the page is judged again without that box's marks.
 
     Pages of any length or depth are taken whole, broken markup is read as far as it goes, and null or empty pages
     give the empty text. Rows are mapped one to one, repeated ones included, and nothing is shuffled. Other columns
@@ -132,14 +136,21 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     """
 
     def extract(sources: list[bytes]) -> Sequence[Sequence]:
-        texts = ["\n".join(_good_blocks(source.decode("utf-8-sig", "replace"), rules)) for source in sources]
+        texts = [_main_text(source.decode("utf-8-sig", "replace"), rules) for source in sources]
         return texts, list(map(len, texts))
 
     return map_texts(pages, "html", "text string, n_chars bigint", lambda: extract)
 
 
-def _good_blocks(source: str, rules: BlockRules) -> Iterator[str]:
-    blocks = _Segmenter().split(source)
+def _main_text(source: str, rules: BlockRules) -> str:
+    segmenter = _Segmenter()
+    text = "\n".join(_good_blocks(segmenter.split(source), rules))
+    if text or not segmenter.hiding_title:
+        return text
+    return "\n".join(_good_blocks(_Segmenter(wrappers=segmenter.hiding_title).split(source), rules))
+
+
+def _good_blocks(blocks: list[Block], rules: BlockRules) -> Iterator[str]:
     main_zone = _main_zone(blocks)
     # The bounds of a marked article vouch for what is inside them, whereas those of a page count against it.
     edge = Label.GOOD if main_zone > Zone.UNMARKED else Label.BAD
@@ -185,11 +196,16 @@ def _inherit(blocks: list[Block], labels: list[Label], edge: Label) -> Iterator[
 
 
 class _Segmenter:
-    """Cuts one page into blocks in a single pass over its tags. Text in furniture is left out."""
+    """Cuts one page into blocks in a single pass over its tags. Text in furniture is left out.
+
+    ``hiding_title`` gathers where the furniture elements around any ``h1`` start. Those that start at one of the
+    ``wrappers`` lose their layout marks if they are forms, or plain boxes whose names also say something else.
+    """
 
-    def __init__(self) -> None:
-        self._stack, self._open = [Element("", Zone.UNMARKED, "", 0, 0)], Counter()
+    def __init__(self, wrappers: Collection[int] = ()) -> None:
+        self._stack, self._open = [Element("", -1, Zone.UNMARKED, "", 0, 0)], Counter()
         self._blocks, self._parts, self._linked = [], [], 0
+        self._wrappers, self.hiding_title = wrappers, set()
 
     def split(self, source: str) -> list[Block]:
         done, after_break = 0, False
@@ -226,8 +242,14 @@ class _Segmenter:
             self._close(tag)
         parent = self._stack[-1]
         place = (tag, position + 1, parent.box) if tag in BLOCK_TAGS else (parent.block, parent.box, parent.container)
-        self._stack.append(Element(tag, _zone(tag, attributes, parent.zone), *place))
+        zone = _zone(tag, attributes, parent.zone, wraps_title=position in self._wrappers)
+        self._stack.append(Element(tag, position, zone, *place))
         self._open[tag] += 1
+        if tag == "h1":
+            for element in reversed(self._stack):
+                if element.zone is not Zone.FURNITURE or element.position in self.hiding_title:
+                    break
+                self.hiding_title.add(element.position)
 
     def _close(self, tag: str) -> None:
         remaining = self._open[tag] - 1
@@ -235,7 +257,7 @@ class _Segmenter:
             self._open[self._stack.pop().tag] -= 1
 
 
-def _zone(tag: str, attributes: str, around: Zone) -> Zone:
+def _zone(tag: str, attributes: str, around: Zone, wraps_title: bool) -> Zone:
     pairs = ATTRIBUTE.findall(attributes)
     values = {name.lower(): CAMEL_HUMP.sub("-", value.strip("\"'")).lower() for name, value in pairs}
     if tag == "main" or values.get("role") == "main":
@@ -247,6 +269,8 @@ def _zone(tag: str, attributes: str, around: Zone) -> Zone:
     words = {word for name in names if not DESCRIPTIVE_NAME.search(name) for word in re.findall("[a-z]+", name)}
     # The header of an article holds its title, unlike that of a page.
     marks = (words & FURNITURE_WORDS | {tag} & FURNITURE_TAGS) - ({"header"} if around is Zone.ARTICLE else set())
+    if wraps_title and (tag == "form" or (tag not in FURNITURE_TAGS and words - FURNITURE_WORDS)):
+        marks -= LAYOUT_WORDS
     if marks or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return Zone.FURNITURE
     if tag == "article":

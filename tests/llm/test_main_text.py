@@ -36,6 +36,20 @@ PAGES = {
         f"<p>Very <span hidden>not </span>wet, <a href=x>they</a> say.{LINKS}</article>",
         ["Flood", "Wet.", "Very wet, they say."],
     ),
+    "a layout box around the article is no sidebar": (
+        f"<div class='page sidebar-right'><article class='post comments-open'><h1>Flood</h1><p>{FIRST}"
+        f"<div class=comments><p>{SECOND}</div></article><div class=sidebar><p>{SECOND}</div></div>",
+        ["Flood", FIRST],
+    ),
+    "a page that is one form has an article": (
+        f"<form>{LINKS}<div><h1>Flood</h1><p>{FIRST}</div><footer>{SECOND}</footer></form>",
+        ["Flood", FIRST],
+    ),
+    "a title does not make an article of a header, a notice, an aside or an advert": (
+        f"<div class=site-header><h1>Us</h1><p>{FIRST}</div><div class=cookie-notice><h1>Note</h1><p>{FIRST}</div>"
+        f"<aside><h1>More</h1><p>{SECOND}</aside><div class=ad><h1>Buy</h1><p>{SECOND}</div>",
+        [],
+    ),
     "a teaser is not the article": (f"<div><p>{FIRST}<p>{SECOND}</div>{LINKS}<article>More</article>", [FIRST, SECOND]),
     "scripts, styles and comments are no text": (
         "<title>T</title><article><script>x = '</p><p>no'</script><STYLE>p {}</style >a<!-- <p>no -->b</article>",
