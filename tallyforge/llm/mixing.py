@@ -16,6 +16,8 @@ from tallyforge.runtime import materialize
 
 # One Spark job evaluates all midpoints that the next six halvings can ask for.
 HALVINGS_PER_JOB, BISECTION_JOBS = 6, 5
+# Fewer than n identities can each hold more than an n-th of all tokens, which bounds their broadcast.
+MAX_CROWDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -90,8 +92,8 @@ def mix_sources(
     """One row for each time that a row with a ``source`` is drawn into the mixture.
 
     A source's rows are hashed by their ``identity`` into blocks of about ``mix.block_tokens``, so no task holds a
-    whole source. Every epoch lists the blocks in a new seeded order, and the list ends at the document boundary
-    nearest to the source's quota.
+    whole source; a crowd of rows with one identity is numbered and spread as well. Every epoch lists the blocks in a
+    new seeded order, and the list ends at the document boundary nearest to the source's quota.
 
     Added are ``n_tokens`` (``tokens``, by default words), the source's ``weight``, ``epoch``, ``block``, the
     ``token_offset`` in the source's list, and a ``position`` from 0 to 1, by which all sources interleave evenly.
@@ -106,7 +108,7 @@ def mix_sources(
         F.xxhash64(F.lit(mix.seed), *identity).alias("draw"),
         computed_once((word_count() if tokens is None else tokens).cast("bigint")).alias("n_tokens"),
     ).where("n_tokens > 0")
-    sizes = materialize(rows.drop("row"))
+    rows, sizes = _spread_crowds(rows, materialize(rows.drop("row")), mix.block_tokens)
     totals = sizes.groupBy("origin").agg(F.sum("n_tokens").alias("source_tokens"), F.count("*").alias("documents"))
     plan = source_weights(materialize(totals), mix).where("quota > 0")
 
@@ -123,6 +125,25 @@ def mix_sources(
     return unpack_row(drawn, "n_tokens", "weight", "epoch", "block", "token_offset", "position")
 
 
+def _spread_crowds(rows: DataFrame, sizes: DataFrame, block_tokens: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a ``draw`` of its own for each row whose repeats would overfill their block."""
+    draws = sizes.groupBy("draw").agg(F.expr("sum(n_tokens) - max(n_tokens) AS repeated"))
+    least = F.greatest(F.lit(block_tokens), sizes.agg(F.sum("n_tokens") / MAX_CROWDS).scalar())
+    crowds = materialize(draws.where(F.col("repeated") > least).select("draw"))
+    if crowds.isEmpty():
+        return rows, sizes
+
+    # Nothing in the rows tells them apart, so the arbitrary order that does is stored before anything relies on it.
+    crowded = materialize(rows.join(F.broadcast(crowds), "draw").withColumn("tie", F.monotonically_increasing_id()))
+    numbered = number_rows(crowded, ["draw", "origin", "n_tokens", "tie"], "copy")
+    spread = numbered.withColumn("draw", F.xxhash64("draw", "copy"))
+
+    def replaced(table: DataFrame) -> DataFrame:
+        return table.join(F.broadcast(crowds), "draw", "left_anti").unionByName(spread.select(*table.columns))
+
+    return replaced(rows), replaced(sizes)
+
+
 def _visits(sizes: DataFrame, seed: int) -> DataFrame:
     """For each block the epochs that reach it within the quota, with the tokens that the source lists before it."""
     blocks = sizes.groupBy("origin", "block", "quota", "source_tokens").agg(F.sum("n_tokens").alias("tokens"))

@@ -72,6 +72,18 @@ def test_a_hot_source_is_thinned_and_rare_ones_are_repeated_in_new_orders(spark,
     assert Counter(tuples(mix_sources(sourced(spark, ROWS[::-1]).repartition(5), mix).drop("weight"))) == expected
 
 
+def test_one_row_that_makes_up_a_third_of_all_is_spread_over_the_blocks(spark):
+    rows, mix = [*ROWS, *[(None, prose(0, 10), "hot")] * 1000], Mix(entropy=0, max_epochs=1, budget=1, block_tokens=500)
+    drawn = mix_sources(sourced(spark, rows), mix).drop("weight").collect()
+    assert Counter(row[:3] for row in drawn) == Counter(rows)
+    assert max(Counter(row.block for row in drawn if row.doc_id is None).values()) < 50
+
+    hot = sorted((row.token_offset, row.n_tokens) for row in drawn if row.source == "hot")
+    assert [offset for offset, _ in hot] == [0, *np.cumsum([tokens for _, tokens in hot[:-1]])]
+    again = mix_sources(sourced(spark, rows[::-1]).repartition(5), mix).drop("weight").collect()
+    assert Counter(again) == Counter(drawn)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, " ", "b"), (3, "x y", "a"), (3, "x y", "a"), (None, "z", "a")]
     rows += [(4, prose(1, 300_000), "a")]
