@@ -110,18 +110,28 @@ def _versions(rules: Sequence[Rule]) -> Column:
 
 def _scan_unseen(texts: DataFrame, ledger: Table, rules: Sequence[Rule]) -> None:
     """Scan one copy of each blob with the rules that it has not seen. The work is chosen without moving any text."""
-    blobs = texts.groupBy("blob").agg(F.min("place").alias("place"))
+    blobs = texts.groupBy("blob").agg(F.min("place").alias("place"), F.count("*").alias("copies"))
     seen = ledger.read().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
-    known = blobs.join(seen, "blob", "left").withColumn("seen", F.coalesce("seen", F.array()))
+    known = materialize(blobs.join(seen, "blob", "left").withColumn("seen", F.coalesce("seen", F.array())))
     unseen = F.array_except(_versions(rules), "seen")
-    work = materialize(known.where(F.size(unseen) > 0))
-    if work.isEmpty():
+    is_due, is_met_again = F.size(unseen) > 0, F.expr("copies > 1 OR size(seen) > 0")
+    due, met_again = known.select(F.count_if(is_due), F.count_if(is_met_again)).first()
+    if not due:
         return
-    found = _findings(lookup(texts, work, ["blob", "place"]), rules)
-    entries = work.join(found, "blob", "left").select("blob", unseen.alias("rules"), "findings")
+
+    # Either list picks the same work. That of the exceptions is the shorter one as long as most blobs are new.
+    work, exceptions = known.where(is_due), known.where(is_met_again)
+    picked = lookup(texts, work, ["blob", "place"]) if due <= met_again else _first_copies(texts, exceptions)
+    entries = work.join(_findings(picked, rules), "blob", "left").select("blob", unseen.alias("rules"), "findings")
     ledger.append(entries, delivery=uuid.uuid4().hex)
 
 
+def _first_copies(texts: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """Each blob at its first place, with the rules that it has ``seen``. Those not listed are new and occur once."""
+    marked = lookup(texts, exceptions.withColumnRenamed("place", "first_place"), ["blob"], "left", uses="copies")
+    return marked.where("place = coalesce(first_place, place)").withColumn("seen", F.coalesce("seen", F.array()))
+
+
 def _findings(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The findings of each blob that has any.
 
