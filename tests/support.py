@@ -114,10 +114,11 @@ def plan_of(rows: DataFrame) -> str:
 
 @dataclass
 class Work:
-    """The plans of all that Spark ran, writes and checkpoints included, and the bytes that it shuffled."""
+    """The plans of all that Spark ran, writes and checkpoints included, and the bytes that it shuffled and returned."""
 
     plans: list[str] = field(default_factory=list)
     shuffled_bytes: int = 0
+    result_bytes: int = 0
 
 
 @contextmanager
@@ -134,6 +135,7 @@ def recorded_work(spark: SparkSession) -> Iterator[Work]:
                 work.plans.append(event["physicalPlanDescription"])
             if "Task Metrics" in event:
                 work.shuffled_bytes += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                work.result_bytes += event["Task Metrics"]["Result Size"]
 
 
 def name_of(value) -> str:

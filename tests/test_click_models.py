@@ -309,3 +309,19 @@ def test_hash_sizes_whose_weights_cannot_be_broadcast(spark, odd_data, as_if_lar
 
 def test_no_hash_size_is_best_without_records(spark, no_data):
     assert_rows(clicks.hash_size_search(spark, no_data), [(size, 0, 0, 0, None, False) for size in clicks.HASH_SIZES])
+
+
+@pytest.fixture(scope="module")
+def wide_data(tmp_path_factory) -> str:
+    """Made-up ads in which nearly every value is a feature of its own."""
+    lines = [",".join([str(k % 2), str(k % 6), *(f"v{k}x{field}" for field in range(60))]) for k in range(700)]
+    return write_folder(tmp_path_factory.mktemp("wide"), ad_lines=lines)
+
+
+def test_a_long_search_of_hash_sizes_sends_the_driver_no_gradients(spark, wide_data, tmp_path):
+    sizes, descent = [7, 2**16], Descent(1.0, 1e-3, 45)
+    with session_settings(spark, {BROADCAST_BYTES.key: 2**20}), recorded_work(spark) as work:
+        tables = clicks.tune_hash_size(spark, f"{wide_data}/ad_lines.parquet", str(tmp_path), sizes, descent)
+    expected = expected_hash_sizes(wide_data, sizes, descent)
+    assert_rows(tables["hash_sizes"], expected)
+    assert work.result_bytes < 8 * expected[-1][2] * descent.iterations / 3
