@@ -325,3 +325,22 @@ def test_a_long_search_of_hash_sizes_sends_the_driver_no_gradients(spark, wide_d
     expected = expected_hash_sizes(wide_data, sizes, descent)
     assert_rows(tables["hash_sizes"], expected)
     assert work.result_bytes < 8 * expected[-1][2] * descent.iterations / 3
+
+
+def test_many_models_at_once_get_the_gradients_of_one_after_the_other(monkeypatch):
+    monkeypatch.setattr(sparse_blocks, "BLOCKS_PER_SHEET", 2)
+    draw, sizes = np.random.default_rng(1), np.array([1, 40, 40, 63, 64, 65, 128, 700, 3])
+    blocks = [(draw.integers(2, size=len(sizes)), sizes, draw.zipf(1.3, sizes.sum()) % 500) for _ in range(5)]
+    weights, (_, sheets) = draw.normal(size=(600, 9)), sparse_blocks.as_sheets((np.arange(600), blocks))
+    expected = sparse_blocks.gradients(blocks, weights)
+    np.testing.assert_allclose(sparse_blocks.joint_gradients(sheets, weights), expected, rtol=1e-10, atol=1e-11)
+
+
+def test_a_long_sweep_sends_the_driver_only_its_final_weights(spark, wide_data):
+    grid, ads = [Descent(step, l2, 12) for step in (1.0, 2.0, 3.0) for l2 in (0.0, 0.1)], Ads(wide_data, hashed)
+    train = materialize(categorical.hash_indices(only(records_of(spark, wide_data), "train")))
+    with session_settings(spark, {BROADCAST_BYTES.key: 2**22}), recorded_work(spark) as work:
+        vectors = logistic.fit_weight_vectors(train, 2**15, grid * 2)
+    for vector, descent in zip(vectors, grid * 2):
+        np.testing.assert_allclose(vector[np.array(list(ads.columns)) + 1], ads.descend(descent), atol=1e-12)
+    assert work.result_bytes < 2 * vectors.nbytes
