@@ -344,3 +344,12 @@ def test_a_long_sweep_sends_the_driver_only_its_final_weights(spark, wide_data):
     for vector, descent in zip(vectors, grid * 2):
         np.testing.assert_allclose(vector[np.array(list(ads.columns)) + 1], ads.descend(descent), atol=1e-12)
     assert work.result_bytes < 2 * vectors.nbytes
+
+
+def test_a_wide_onehot_fit_sends_the_driver_no_gradients(spark, wide_data):
+    ads, descent = Ads(wide_data, onehot), Descent(10.0, 1e-6, 20)
+    with session_settings(spark, {BROADCAST_BYTES.key: 2**20}), recorded_work(spark) as work:
+        model = click_models.fit_onehot(only(records_of(spark, wide_data), "train"), descent)
+    expected = [(*feature, weight) for feature, weight in ads.named(ads.descend(descent)).items()]
+    assert_rows(model.drop("records"), expected)
+    assert work.result_bytes < 8 * len(expected) * descent.iterations / 3
