@@ -13,7 +13,17 @@ from tallyforge.operators.factorization import Factorization
 from tallyforge.plans import ingest_sql, movies
 from tallyforge.runtime import table_of_rows
 from tallyforge.settings import BROADCAST_BYTES, RATINGS_PER_BLOCK
-from tests.support import assert_rows, name_of, run_sql, session_settings, split_of, table_lines, tuples, write_text
+from tests.support import (
+    assert_rows,
+    name_of,
+    recorded_work,
+    run_sql,
+    session_settings,
+    split_of,
+    table_lines,
+    tuples,
+    write_text,
+)
 
 RATINGS = "user_id bigint, movie_id bigint, rating double"
 
@@ -244,3 +254,14 @@ def test_no_ratings_give_no_rows(spark, no_data, query):
 def test_no_ratings_leave_the_errors_undefined(spark, no_data):
     expected = [(stage, 4, 0, 0, None, None) for stage in ("before", "after")]
     assert_rows(movies.als_refit_report(spark, no_data), expected)
+
+
+def test_the_factors_of_a_user_go_to_one_block_of_popular_movies(spark):
+    users, rank, shuffled = 5000, 12, []
+    columns = "id DIV 20 AS user_id", "id % 20 AS movie_id", "double(1 + pmod(hash(id), 5)) AS rating"
+    for iterations in (1, 2):
+        with session_settings(spark, {RATINGS_PER_BLOCK.key: 4 * users}), recorded_work(spark) as work:
+            factorization.fit_factors(spark.range(20 * users).selectExpr(*columns), Factorization(rank, iterations))
+        shuffled.append(work.shuffled_bytes)
+    # In an iteration, a user's factors travel from their block to their shard, and from there to one block of movies.
+    assert 0 < shuffled[1] - shuffled[0] < 3 * users * 8 * rank
