@@ -17,7 +17,8 @@ def tokenize(text: Column | str, pattern: str = ASCII_WORD) -> Column:
     return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0), F.lower)
 
 
-def _is_among(token: str, words: Collection[str]) -> str:
+def is_among(token: str, words: Collection[str]) -> str:
+    """SQL for whether ``token`` is one of the ``words``."""
     # Hex literals need no escaping, and Spark folds the list into a hash set.
     listed = ", ".join(f"string(X'{word.encode().hex()}')" for word in sorted(words))
     return f"{token} IN ({listed})" if words else "false"
@@ -25,9 +26,9 @@ def _is_among(token: str, words: Collection[str]) -> str:
 
 def only_words(tokens: str, words: Collection[str]) -> Column:
     """The elements of the array column ``tokens`` that are among ``words``, in order and with repeats."""
-    return F.expr(f"filter(`{tokens}`, token -> {_is_among('token', words)})")
+    return F.expr(f"filter(`{tokens}`, token -> {is_among('token', words)})")
 
 
 def without_words(tokens: str, words: Collection[str]) -> Column:
     """The other elements. Unlike ``array_except``, it keeps repeats."""
-    return F.expr(f"filter(`{tokens}`, token -> NOT {_is_among('token', words)})")
+    return F.expr(f"filter(`{tokens}`, token -> NOT {is_among('token', words)})")

@@ -92,10 +92,12 @@ def score_histogram(corpus: Corpus, gold: DataFrame) -> DataFrame:
 
     Gold pairs that are no candidates are in bin 0. Nearly all candidates are too, so they are counted but not scored.
     """
-    spark, (shop, feed) = gold.sparkSession, sides(corpus.copies.distinct)
+    # Pairs are only counted here, so numbers stand in for the ids, which may be long.
+    numbered = corpus.copies.distinct.drop("fingerprint").withColumn("record_id", F.monotonically_increasing_id())
+    spark, (shop, feed), common = gold.sparkSession, sides(materialize(numbered)), common_tokens(corpus.frequencies)
 
     def above_zero() -> dict[int, int]:
-        pairs = similarity.similar_pairs(shop, feed, 0.01, carry=["copies"])
+        pairs = similarity.similar_pairs(shop, feed, 0.01, carry=["copies"], common=common)
         counts = pairs.groupBy(percent_bin()).agg(F.expr("sum(shop_copies * feed_copies)"))
         return dict(counts.where("bin > 0").collect())
 
@@ -105,7 +107,7 @@ def score_histogram(corpus: Corpus, gold: DataFrame) -> DataFrame:
         return scored.groupBy(percent_bin()).agg(*counts).collect()
 
     candidates, labelled, total = run_concurrently(
-        spark, above_zero, gold_bins, lambda: count_candidates(shop, feed, common_tokens(corpus.frequencies))
+        spark, above_zero, gold_bins, lambda: count_candidates(shop, feed, common)
     )
     candidates[0] = total - sum(candidates.values())
     gold_pairs, gold_candidates = ({row.bin: row[name] for row in labelled} for name in ("gold", "met"))

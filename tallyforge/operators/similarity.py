@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arrays import computed_once, sparse_dot
+from tallyforge.functions.text import is_among
 from tallyforge.operators.joins import lookup, tiled_join
 from tallyforge.runtime import across_cores, materialize
 from tallyforge.sources.readers import FEED, SHOP
@@ -54,16 +55,50 @@ def score_pairs(
     return pairs.withColumn("similarity", computed_once(sparse_dot(*both))).drop(*both)
 
 
-def similar_pairs(shop: DataFrame, feed: DataFrame, threshold: float, carry: Sequence[str] = ()) -> DataFrame:
-    """Every pair with a token in common whose rounded cosine is at least ``threshold``."""
+def similar_pairs(
+    shop: DataFrame, feed: DataFrame, threshold: float, carry: Sequence[str] = (), common: set[str] | None = None
+) -> DataFrame:
+    """Every pair with a token in common whose rounded cosine is at least ``threshold``.
+
+    A low threshold leaves too many pairs to fetch two vectors for each. Naming the ``common`` tokens, in any choice,
+    has their cosines added up from the join instead.
+    """
     least = threshold - SLACK
+    scored = _by_vectors(shop, feed, least, carry) if common is None else _by_products(shop, feed, least, carry, common)
+    return scored.where(F.round("similarity", DECIMALS) >= threshold)
+
+
+def _by_vectors(shop: DataFrame, feed: DataFrame, least: float, carry: Sequence[str]) -> DataFrame:
     sides = (
         _postings(vectors, side, "reach").where(F.col(f"{side}_reach") >= least)
         for vectors, side in zip((shop, feed), SIDES)
     )
     close = tiled_join(*sides, ["token"]).where(F.col("shop_reach") * F.col("feed_reach") >= least)
-    scored = score_pairs(_distinct(close, PAIR), shop, feed, carry=carry)
-    return scored.where(F.round("similarity", DECIMALS) >= threshold)
+    return score_pairs(_distinct(close, PAIR), shop, feed, carry=carry)
+
+
+def _by_products(shop: DataFrame, feed: DataFrame, least: float, carry: Sequence[str], common: set[str]) -> DataFrame:
+    """A pair meets at each rare token that it shares, and at the common ones only where it has the reach.
+
+    Records carry the units of their common tokens through the join, so all that is shuffled for a meeting is two
+    numbers: what its rare token adds to the cosine, and what all common tokens do.
+    """
+
+    def postings(vectors: DataFrame, side: str) -> DataFrame:
+        headed = vectors.selectExpr("*", f"filter(terms, term -> {is_among('term.token', common)}) AS head")
+        mapped = headed.withColumn("head", computed_once(F.map_from_arrays("head.token", "head.unit")))
+        terms = mapped.selectExpr("record_id AS id", *carry, "head", "inline(terms)")
+        posted = terms.withColumn("rare", ~F.expr(is_among("token", common))).where(f"rare OR reach >= {least}D")
+        return posted.selectExpr("token", *(f"{name} AS {side}_{name}" for name in posted.drop("token").columns))
+
+    met = tiled_join(*map(postings, (shop, feed), SIDES), ["token"])
+    pair = [*PAIR, *(f"{side}_{column}" for side in SIDES for column in carry)]
+    by_common = F.when(F.expr("least(size(shop_head), size(feed_head)) > 0"), sparse_dot("shop_head", "feed_head"))
+    parts = met.where(f"shop_rare OR shop_reach * feed_reach >= {least}D").select(
+        *pair, F.expr("IF(shop_rare, shop_unit * feed_unit, 0) AS rare"), by_common.otherwise(0.0).alias("common")
+    )
+    # A pair's meetings lie in different tasks, so adding them up before the shuffle would only spill them.
+    return parts.repartition(*PAIR).groupBy(*pair).agg(F.expr("sum(rare) + max(common) AS similarity"))
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,15 @@ from tallyforge.plans import products, products_sql
 from tallyforge.runtime import table_of_rows
 from tallyforge.settings import BROADCAST_BYTES, PAIRS_PER_TILE
 from tallyforge.sources.readers import read_catalogs
-from tests.support import assert_matches_sql, assert_rows, name_of, session_settings, write_folder, write_text
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    name_of,
+    recorded_work,
+    session_settings,
+    write_folder,
+    write_text,
+)
 
 THIRD = 20_000
 
@@ -123,3 +131,12 @@ def test_links_hold_the_passing_pairs_under_another_gold_header(spark, tmp_path,
     outcomes = [("s1", "f1", "true_pos"), ("s2", "f2", "true_pos"), *others]
     assert_rows(tables["outcomes"].select("shop_id", "feed_id", "outcome"), outcomes)
     assert_rows(tables["links"].select("shop_id", "feed_id"), [row[:2] for row in outcomes if row[2] != "false_neg"])
+
+
+def test_the_histogram_shuffles_no_vector_with_its_pairs(spark, gold):
+    text = "array_join(transform(sequence(1, 25), n -> md5(string(pmod(hash(id, n), 2000)))), ' ') AS record_text"
+    records = spark.range(1600).selectExpr("IF(id % 2 = 0, 'shop', 'feed') catalog_name", "string(id) record_id", text)
+    corpus, many_tasks = Corpus.of(records), {BROADCAST_BYTES.key: 0, "spark.sql.shuffle.partitions": 100}
+    with session_settings(spark, many_tasks), recorded_work(spark) as work:
+        pairs = sum(row.candidates for row in linkage.score_histogram(corpus, gold).collect())
+    assert pairs > 100_000 and work.shuffled_bytes < 120 * pairs
