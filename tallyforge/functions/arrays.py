@@ -69,10 +69,10 @@ def value_counts(values: str) -> Column:
     """The distinct values of an array column in ascending order, as ``array<struct<value, count>>``."""
     ends = "array_compact(transform(ordered, (value, i) -> IF(value <=> get(ordered, i + 1), NULL, i)))"
     runs = "transform(ends, (last, k) -> struct(ordered[last] AS value, last - nvl(get(ends, k - 1), -1) AS count))"
-    return F.expr(_let("ordered", f"sort_array(`{values}`)", _let("ends", ends, runs)))
+    return F.expr(let("ordered", f"sort_array(`{values}`)", let("ends", ends, runs)))
 
 
-def _let(name: str, value: str, body: str) -> str:
+def let(name: str, value: str, body: str) -> str:
     """SQL for ``body``, in which ``name`` stands for ``value``. That is computed once, however often it is used."""
     return f"transform(array({value}), {name} -> {body})[0]"
 

@@ -7,7 +7,7 @@ shuffled. Only the pairs that share nothing but rare tokens are grouped after th
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arrays import sparse_dot
@@ -37,21 +37,28 @@ def shared_tokens(shop: DataFrame, feed: DataFrame, common: set[str]) -> DataFra
     return pairs.selectExpr(*PAIR, "sort_array(shared) AS shared_tokens", "size(shared) AS shared_count")
 
 
-def similarity_join(shop: DataFrame, feed: DataFrame, common: set[str]) -> DataFrame:
-    """Every pair with its cosine; all other pairs score 0. Inputs are unit vectors."""
-    columns = "record_id", "terms.token AS tokens", "map_from_arrays(terms.token, terms.unit) AS units"
+def similarity_join(shop: DataFrame, feed: DataFrame, common: set[str], grade: Column | None = None) -> DataFrame:
+    """Every pair with its cosine; all other pairs score 0. Inputs are unit vectors.
+
+    If these have ``details``, a ``grade`` of ``shop_details`` and ``feed_details`` can be added to each pair. It is
+    computed where the two records meet, so the details are never shuffled with pairs.
+    """
+    details, grades = ({}, {}) if grade is None else ({"details": "details"}, {"grade": grade})
+    columns = "record_id", "terms.token AS tokens", "map_from_arrays(terms.token, terms.unit) AS units", *details
     sides = [_with_common(vectors.selectExpr(*columns), common) for vectors in (shop, feed)]
     rare = [_rare_postings(side, "explode(units) AS (token, unit)") for side in sides]
-    met = _first_met(rare, id="record_id", unit="unit")
-    pairs = met.groupBy(*PAIR).agg(F.expr("sum(shop_unit * feed_unit) AS similarity"))
+    met = _first_met(rare, id="record_id", unit="unit", **details).withColumns(grades)
+    # A pair's meetings lie in different tasks, so adding them up before the shuffle would only spill them.
+    products = met.selectExpr(*PAIR, *grades, "shop_unit * feed_unit AS product").repartition(*PAIR)
+    pairs = products.groupBy(*PAIR, *grades).agg(F.expr("sum(product) AS similarity"))
     if not common:
         return pairs
 
     carried = {"id": "record_id", "unit": "units[token]", "others": "array_remove(tokens, token)", "units": "units"}
-    met = _first_met([_common_postings(side) for side in sides], **carried)
+    met = _first_met([_common_postings(side) for side in sides], **carried, **details).withColumns(grades)
     # Most pairs share just the one token, and checking that is far cheaper than a dot product.
     cosine = F.when(F.arrays_overlap("shop_others", "feed_others"), sparse_dot("shop_units", "feed_units"))
-    return pairs.union(met.select(*PAIR, cosine.otherwise(F.col("shop_unit") * F.col("feed_unit"))))
+    return pairs.union(met.select(*PAIR, *grades, cosine.otherwise(F.col("shop_unit") * F.col("feed_unit"))))
 
 
 def count_candidates(shop: DataFrame, feed: DataFrame, common: set[str]) -> int:

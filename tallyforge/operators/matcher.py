@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions import losses, text
-from tallyforge.functions.arrays import vector_literal
+from tallyforge.functions.arrays import let, vector_literal
 from tallyforge.operators import linkage, tfidf
+from tallyforge.operators.candidates import common_tokens, similarity_join
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.linkage import BINS, Corpus, percent_bin, sides
 from tallyforge.operators.similarity import DECIMALS, PAIR, SIDES
@@ -43,20 +44,24 @@ class Comparison:
 
 
 def _overlap(attribute: str, of: str = "least") -> str:
-    shop, feed = f"shop.{attribute}", f"feed.{attribute}"
+    shop, feed = f"shop_details.{attribute}", f"feed_details.{attribute}"
     return f"size(array_intersect({shop}, {feed})) / {of}(size({shop}), size({feed}))"
 
 
-# The product of their numbers of levels, about 250,000, bounds the patterns of a fit whatever the data.
-COMPARISONS = (
+OF_TEXTS = (
     Comparison("text", "similarity", (0.01, 0.03, 0.06, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.75, 0.9)),
-    Comparison("text_against_best", "try_divide(similarity, feed.best)", (0.25, 0.5, 0.75, 0.9, 1.0)),
+    Comparison("text_against_best", "try_divide(similarity, best)", (0.25, 0.5, 0.75, 0.9, 1.0)),
+)
+OF_ATTRIBUTES = (
     Comparison("shorter_title", _overlap("title"), (0.2, 0.4, 0.6, 0.7, 0.8, 1.0)),
     Comparison("longer_title", _overlap("title", "greatest"), (0.4, 0.6, 0.8)),
     Comparison("model_number", _overlap("model_numbers"), (0.5,)),
     Comparison("manufacturer", _overlap("manufacturer"), (0.5,)),
-    Comparison("price", "exp(-abs(ln(shop.price) - ln(feed.price)))", (0.4, 0.6, 0.7, 0.8, 0.9)),
+    Comparison("price", "exp(-abs(ln(shop_details.price) - ln(feed_details.price)))", (0.4, 0.6, 0.7, 0.8, 0.9)),
 )
+# The product of their numbers of levels, about 250,000, bounds the patterns of a fit whatever the data.
+COMPARISONS = OF_TEXTS + OF_ATTRIBUTES
+LEVEL_BITS = max(one.levels for one in OF_ATTRIBUTES).bit_length()
 
 
 @dataclass(frozen=True)
@@ -106,26 +111,26 @@ def compare_candidates(corpus: Corpus, described: DataFrame, gold: DataFrame) ->
     ``described`` has the records' :func:`attributes`. Pairs are split by their feed id, so all rivals for one feed
     record are in the same set.
     """
-    pairs, described = run_concurrently(
-        gold.sparkSession, lambda: materialize(linkage.similar_records(corpus, 0)), lambda: materialize(described)
-    )
-    shop, feed = (rows.drop("catalog_name") for rows in sides(described))
-    best = pairs.groupBy(F.col("feed_id").alias("record_id")).agg(F.max("similarity").alias("best"))
+    details = described.select(*RECORD, F.struct(*described.drop(*RECORD).columns).alias("details"))
+    vectors = sides(materialize(corpus.vectors.join(details, RECORD)))
+    # Attributes are compared where two records meet, and only their levels, packed into one number, go with the pair.
+    shifts = {one: LEVEL_BITS * k for k, one in enumerate(OF_ATTRIBUTES)}
+    grade = sum(F.shiftleft(_level(one), shift) for one, shift in shifts.items())
+    pairs = materialize(similarity_join(*vectors, common_tokens(corpus.frequencies), grade))
+    best = materialize(pairs.groupBy("feed_id").agg(F.max("similarity").alias("best"), F.count("*").alias("rivals")))
     pairs = lookup(pairs, gold.withColumn("labels", F.lit(1)), PAIR, "left", uses="labels")
-    for side, rows in zip(SIDES, (shop, materialize(feed.join(best, "record_id")))):
-        packed = rows.select(F.col("record_id").alias(f"{side}_id"), F.struct(*rows.drop("record_id").columns))
-        pairs = lookup(pairs, packed.toDF(f"{side}_id", side), [f"{side}_id"])
+    pairs = lookup(pairs, best, ["feed_id"], uses="rivals")
 
-    kept = *PAIR, "similarity"
-    agreements = (f"round({one.agreement}, {DECIMALS}) AS {one.name}" for one in COMPARISONS)
-    measured = pairs.selectExpr(*kept, "labels IS NOT NULL AS is_gold", *agreements)
-    levels = F.struct(*map(_level, COMPARISONS)).alias("levels")
-    return split_dataset(measured.select(*kept, "is_gold", levels), key="feed_id")
+    levels = {one: _level(one) for one in OF_TEXTS}
+    levels |= {one: F.shiftright("grade", shift) % 2**LEVEL_BITS for one, shift in shifts.items()}
+    named = F.struct(*(level.cast("tinyint").alias(one.name) for one, level in levels.items())).alias("levels")
+    compared = pairs.select(*PAIR, "similarity", F.expr("labels IS NOT NULL AS is_gold"), named)
+    return split_dataset(compared, key="feed_id")
 
 
 def _level(comparison: Comparison) -> Column:
-    reached = " + ".join(f"int({comparison.name} >= {cut}D)" for cut in comparison.cuts)
-    return F.expr(f"tinyint(nvl(1 + {reached}, 0)) AS {comparison.name}")
+    reached = " + ".join(f"int(agreement >= {cut}D)" for cut in comparison.cuts)
+    return F.expr(let("agreement", f"round({comparison.agreement}, {DECIMALS})", f"nvl(1 + {reached}, 0)"))
 
 
 def fit_matcher(compared: DataFrame, l2: float = 1.0) -> Matcher:

@@ -7,9 +7,20 @@ import numpy as np
 import pytest
 
 from tallyforge.operators import matcher
+from tallyforge.operators.linkage import Corpus
 from tallyforge.plans import products, products_sql
 from tallyforge.runtime import table_of_rows
-from tests.support import assert_matches_sql, assert_rows, run_sql, split_of, tuples, write_folder
+from tallyforge.settings import BROADCAST_BYTES
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    recorded_work,
+    run_sql,
+    session_settings,
+    split_of,
+    tuples,
+    write_folder,
+)
 
 INPUTS = "shop_catalog", "feed_catalog", "stop_words", "gold_lines"
 
@@ -93,3 +104,17 @@ def test_the_fit_leaves_no_gradient(spark):
     for name, own in zip(names, levels.T):
         for level, step in enumerate(np.diff(weights[name], prepend=0)):
             assert errors[own >= level].sum() + 2.0 * step == pytest.approx(0, abs=1e-5)
+
+
+def test_attributes_are_not_shuffled_with_every_candidate(spark):
+    ids = "IF(id < 400, 'shop', 'feed') AS catalog_name", "string(id) AS record_id"
+    corpus = Corpus.of(spark.range(800).selectExpr(*ids, "'lamp' AS record_text"))
+    title = "transform(sequence(1, 12), n -> md5(concat(id, ' ', n))) AS title"
+    others = "array('acme') AS manufacturer", "array('m1') AS model_numbers", "5D AS price"
+    described, gold = spark.range(800).selectExpr(*ids, title, *others), spark.sql("SELECT '0' shop_id, '400' feed_id")
+    many_tasks = {BROADCAST_BYTES.key: 100_000, "spark.sql.shuffle.partitions": 200}
+    with session_settings(spark, many_tasks), recorded_work(spark) as work:
+        patterns = matcher.compare_candidates(corpus, described, gold).groupBy("levels", "is_gold").count().collect()
+    levels = (13, 6, 1, 1, 2, 2, 6)
+    assert sorted(patterns) == [(levels, False, 400**2 - 1), (levels, True, 1)]
+    assert work.shuffled_bytes < 50 * 400**2
