@@ -2,11 +2,13 @@
 
 import hashlib
 import math
+import tracemalloc
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -353,3 +355,18 @@ def test_a_wide_onehot_fit_sends_the_driver_no_gradients(spark, wide_data):
     expected = [(*feature, weight) for feature, weight in ads.named(ads.descend(descent)).items()]
     assert_rows(model.drop("records"), expected)
     assert work.result_bytes < 8 * len(expected) * descent.iterations / 3
+
+
+def test_packing_never_holds_all_entries_of_a_task_at_full_width():
+    indices = np.random.default_rng(2).integers(500, size=(50, 1000, 40)) << 33
+    batches = [pa.record_batch({"label": np.arange(1000) % 2, "indices": list(some)}) for some in indices]
+    tracemalloc.start()
+    try:
+        [(used, blocks)] = sparse_blocks._pack(iter(batches))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    labels, sizes, places = map(np.concatenate, zip(*blocks))
+    assert labels.tolist() == [0, 1] * 25_000 and sizes.tolist() == [41] * 50_000
+    np.testing.assert_array_equal(used[places], np.pad(indices + 1, ((0, 0), (0, 0), (1, 0))).ravel())
+    assert peak < indices.nbytes
