@@ -13,7 +13,7 @@ from tallyforge.runtime import materialize
 class Copies:
     """``distinct`` has one vector per catalog and group, under the group's smallest id, with its number of ``copies``.
 
-    ``members`` has every record. A ``fingerprint`` ties the two together.
+    ``members`` has every record. A ``fingerprint`` ties the two together. Each group also has a ``group_number``.
     """
 
     distinct: DataFrame
@@ -25,7 +25,12 @@ class Copies:
         distinct = marked.groupBy("catalog_name", "fingerprint").agg(
             F.min("record_id").alias("record_id"), F.first("terms").alias("terms"), F.count("*").alias("copies")
         )
-        return cls(materialize(distinct), marked.select("catalog_name", "record_id", "fingerprint"))
+        numbered = distinct.withColumn("group_number", F.monotonically_increasing_id())
+        return cls(materialize(numbered), marked.select("catalog_name", "record_id", "fingerprint"))
+
+    def by_number(self) -> DataFrame:
+        """The distinct vectors with their group's number as ``record_id``, since ids may be too long to pair up."""
+        return self.distinct.selectExpr("catalog_name", "group_number AS record_id", "terms", "copies")
 
     def largest_group(self) -> int:
         return self.distinct.agg(F.max("copies")).collect()[0][0] or 0

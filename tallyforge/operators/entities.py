@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyforge.operators.components import connected_components
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.linkage import Corpus, percent_bin, sides
-from tallyforge.operators.similarity import similar_pairs
+from tallyforge.operators.similarity import PAIR, similar_pairs
 from tallyforge.operators.tfidf import RECORD
 from tallyforge.runtime import materialize
 from tallyforge.sources.readers import FEED, SHOP
@@ -21,8 +21,8 @@ def resolve_entities(corpus: Corpus, threshold_pct: int) -> DataFrame:
     record without links is an entity alone. Copies have the same links, so a group of them is one node of the graph
     however large it is.
     """
-    nodes = materialize(corpus.copies.distinct.withColumn("node", F.monotonically_increasing_id()))
-    reached = connected_components(_links(nodes, threshold_pct))
+    nodes = corpus.copies.distinct.withColumnRenamed("group_number", "node")
+    reached = connected_components(_links(corpus.copies.by_number(), threshold_pct))
     linked = reached.union(reached.select("component", "component").distinct())
     groups = materialize(nodes.drop("terms").join(linked, "node"))
     entities = groups.groupBy("component").agg(
@@ -42,9 +42,9 @@ def resolve_entities(corpus: Corpus, threshold_pct: int) -> DataFrame:
 def _links(nodes: DataFrame, threshold_pct: int) -> DataFrame:
     """Pairs of nodes that connect what the passing candidates connect."""
     if threshold_pct > 0:
-        pairs = similar_pairs(*sides(nodes), threshold_pct / 100, carry=["node"])
-        return pairs.where(percent_bin() >= threshold_pct).select("shop_node", "feed_node")
+        pairs = similar_pairs(*sides(nodes), threshold_pct / 100)
+        return pairs.where(percent_bin() >= threshold_pct).select(*PAIR)
     # Every candidate passes, so all holders of a shared token belong together. A star connects them without pairs.
-    holders = nodes.select("node", F.explode("terms.token").alias("token"))
+    holders = nodes.selectExpr("record_id AS node", "explode(terms.token) AS token")
     hubs = materialize(holders.groupBy("token").agg(F.min("node").alias("hub"), F.count("*").alias("holders")))
     return lookup(holders, hubs, ["token"], uses="holders").select("node", "hub")

@@ -92,9 +92,7 @@ def score_histogram(corpus: Corpus, gold: DataFrame) -> DataFrame:
 
     Gold pairs that are no candidates are in bin 0. Nearly all candidates are too, so they are counted but not scored.
     """
-    # Pairs are only counted here, so numbers stand in for the ids, which may be long.
-    numbered = corpus.copies.distinct.drop("fingerprint").withColumn("record_id", F.monotonically_increasing_id())
-    spark, (shop, feed), common = gold.sparkSession, sides(materialize(numbered)), common_tokens(corpus.frequencies)
+    spark, (shop, feed), common = gold.sparkSession, sides(corpus.copies.by_number()), common_tokens(corpus.frequencies)
 
     def above_zero() -> dict[int, int]:
         pairs = similarity.similar_pairs(shop, feed, 0.01, carry=["copies"], common=common)

@@ -7,7 +7,7 @@ from tallyforge.operators.entities import resolve_entities
 from tallyforge.operators.linkage import Corpus
 from tallyforge.plans import ingest_sql, products, products_sql
 from tallyforge.runtime import table_of_rows
-from tests.support import assert_rows, run_sql, tuples
+from tests.support import assert_rows, recorded_work, run_sql, tuples
 
 RECORDS = "catalog_name string, record_id string, record_text string"
 
@@ -54,3 +54,15 @@ def test_a_text_or_a_word_in_a_third_of_the_records_forms_no_pairs(spark, thresh
 def test_components_that_span_many_tasks(spark):
     links = table_of_rows(spark, [(k + 2, k) for k in range(60)], "a bigint, b bigint")
     assert_rows(connected_components(links, links_per_task=30), [(k, k % 2) for k in range(2, 62)])
+
+
+def test_long_ids_are_not_shuffled_with_tokens_or_pairs(spark):
+    count, id_length = 300, 3200
+    name = f"array_join(transform(sequence(1, {id_length // 32}), n -> md5(concat(id, '/', n))), '') AS record_id"
+    text = "array_join(transform(sequence(1, 20), n -> concat('w', pmod(hash(id, n), 500))), ' ') AS record_text"
+    corpus = Corpus.of(spark.range(count).selectExpr("IF(id % 2 = 0, 'shop', 'feed') AS catalog_name", name, text))
+    assert corpus.copies.largest_group() == 1
+    with recorded_work(spark) as work:
+        sizes = tuples(resolve_entities(corpus, 1).select("shop_records", "feed_records"))
+    assert sizes == [(count // 2, count // 2)] * count
+    assert work.shuffled_bytes < 6 * count * id_length
