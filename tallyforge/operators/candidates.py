@@ -14,7 +14,7 @@ from tallyforge.functions.arrays import sparse_dot
 from tallyforge.functions.text import only_words
 from tallyforge.operators.joins import tiled_join
 from tallyforge.operators.similarity import PAIR, SIDES
-from tallyforge.runtime import materialize, run_concurrently
+from tallyforge.runtime import materialize
 from tallyforge.settings import PAIRS_PER_TILE
 
 MAX_COMMON_TOKENS = 1000
@@ -61,24 +61,18 @@ def similarity_join(shop: DataFrame, feed: DataFrame, common: set[str], grade: C
     return pairs.union(met.select(*PAIR, *grades, cosine.otherwise(F.col("shop_unit") * F.col("feed_unit"))))
 
 
-def count_candidates(shop: DataFrame, feed: DataFrame, common: set[str]) -> int:
-    """The number of pairs. Inputs are unit vectors, each of which stands for ``copies`` records.
+def count_common_pairs(shop: DataFrame, feed: DataFrame, common: set[str]) -> int:
+    """The number of pairs that share a common token. Inputs are unit vectors, each standing for ``copies`` records.
 
     At a common token, all records with the same common tokens before it behave alike. So whole groups are multiplied
     there, and their pairs are not even formed.
     """
+    if not common:
+        return 0
     sides = [_with_common(vectors.selectExpr("*", "terms.token AS tokens"), common) for vectors in (shop, feed)]
-    total = "coalesce(sum(shop_copies * feed_copies), 0)"
-
-    def by_common_tokens() -> int:
-        groups = [_common_postings(side).groupBy("token", "before").agg(F.sum("copies").alias("n")) for side in sides]
-        return _first_met([materialize(side) for side in groups], copies="n").selectExpr(total).collect()[0][0]
-
-    def by_rare_tokens() -> int:
-        met = _first_met([_rare_postings(side) for side in sides], id="record_id", copies="copies")
-        return met.drop("token").distinct().selectExpr(total).collect()[0][0]
-
-    return sum(run_concurrently(shop.sparkSession, by_common_tokens, by_rare_tokens)) if common else by_rare_tokens()
+    groups = [_common_postings(side).groupBy("token", "before").agg(F.sum("copies").alias("n")) for side in sides]
+    met = _first_met([materialize(side) for side in groups], copies="n")
+    return met.selectExpr("coalesce(sum(shop_copies * feed_copies), 0)").collect()[0][0]
 
 
 def _with_common(records: DataFrame, common: set[str]) -> DataFrame:

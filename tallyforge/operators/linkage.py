@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.operators import similarity, tfidf
-from tallyforge.operators.candidates import common_tokens, count_candidates, similarity_join
+from tallyforge.operators.candidates import common_tokens, count_common_pairs, similarity_join
 from tallyforge.operators.copies import Copies
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.similarity import PAIR, SIDES, MatchIndex
@@ -94,25 +94,22 @@ def score_histogram(corpus: Corpus, gold: DataFrame) -> DataFrame:
     """
     spark, (shop, feed), common = gold.sparkSession, sides(corpus.copies.by_number()), common_tokens(corpus.frequencies)
 
-    def above_zero() -> dict[int, int]:
-        pairs = similarity.similar_pairs(shop, feed, 0.01, carry=["copies"], common=common)
-        counts = pairs.groupBy(percent_bin()).agg(F.expr("sum(shop_copies * feed_copies)"))
-        return dict(counts.where("bin > 0").collect())
+    def scored_bins() -> list:
+        pairs = similarity.summed_cosines(shop, feed, 0.01, common, carry=["copies"])
+        return pairs.groupBy(percent_bin(), "rare_only").agg(F.expr("sum(shop_copies * feed_copies) AS n")).collect()
 
     def gold_bins() -> list:
         scored = similarity.score_pairs(gold, *sides(corpus.vectors))
         counts = F.expr("count(*) AS gold"), F.expr("count_if(similarity > 0) AS met")
         return scored.groupBy(percent_bin()).agg(*counts).collect()
 
-    candidates, labelled, total = run_concurrently(
-        spark, above_zero, gold_bins, lambda: count_candidates(shop, feed, common)
+    binned, labelled, by_common = run_concurrently(
+        spark, scored_bins, gold_bins, lambda: count_common_pairs(shop, feed, common)
     )
-    candidates[0] = total - sum(candidates.values())
+    candidates = {b: sum(row.n for row in binned if row.bin == b) for b in range(1, BINS)}
+    candidates[0] = by_common + sum(row.n for row in binned if row.rare_only) - sum(candidates.values())
     gold_pairs, gold_candidates = ({row.bin: row[name] for row in labelled} for name in ("gold", "met"))
-    rows = [
-        (b, candidates.get(b, 0), candidates.get(b, 0) - gold_candidates.get(b, 0), gold_pairs.get(b, 0))
-        for b in range(BINS)
-    ]
+    rows = [(b, candidates[b], candidates[b] - gold_candidates.get(b, 0), gold_pairs.get(b, 0)) for b in range(BINS)]
     return table_of_rows(spark, rows, "bin int, candidates bigint, not_gold bigint, gold bigint")
 
 

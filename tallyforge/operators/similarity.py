@@ -55,34 +55,31 @@ def score_pairs(
     return pairs.withColumn("similarity", computed_once(sparse_dot(*both))).drop(*both)
 
 
-def similar_pairs(
-    shop: DataFrame, feed: DataFrame, threshold: float, carry: Sequence[str] = (), common: set[str] | None = None
-) -> DataFrame:
-    """Every pair with a token in common whose rounded cosine is at least ``threshold``.
-
-    A low threshold leaves too many pairs to fetch two vectors for each. Naming the ``common`` tokens, in any choice,
-    has their cosines added up from the join instead.
-    """
+def similar_pairs(shop: DataFrame, feed: DataFrame, threshold: float, carry: Sequence[str] = ()) -> DataFrame:
+    """Every pair with a token in common whose rounded cosine is at least ``threshold``."""
     least = threshold - SLACK
-    scored = _by_vectors(shop, feed, least, carry) if common is None else _by_products(shop, feed, least, carry, common)
-    return scored.where(F.round("similarity", DECIMALS) >= threshold)
-
-
-def _by_vectors(shop: DataFrame, feed: DataFrame, least: float, carry: Sequence[str]) -> DataFrame:
     sides = (
         _postings(vectors, side, "reach").where(F.col(f"{side}_reach") >= least)
         for vectors, side in zip((shop, feed), SIDES)
     )
     close = tiled_join(*sides, ["token"]).where(F.col("shop_reach") * F.col("feed_reach") >= least)
-    return score_pairs(_distinct(close, PAIR), shop, feed, carry=carry)
+    scored = score_pairs(_distinct(close, PAIR), shop, feed, carry=carry)
+    return scored.where(F.round("similarity", DECIMALS) >= threshold)
 
 
-def _by_products(shop: DataFrame, feed: DataFrame, least: float, carry: Sequence[str], common: set[str]) -> DataFrame:
-    """A pair meets at each rare token that it shares, and at the common ones only where it has the reach.
+def summed_cosines(
+    shop: DataFrame, feed: DataFrame, threshold: float, common: set[str], carry: Sequence[str] = ()
+) -> DataFrame:
+    """The ``similarity`` of every pair that shares a token outside ``common`` or that may reach ``threshold``.
 
-    Records carry the units of their common tokens through the join, so all that is shuffled for a meeting is two
-    numbers: what its rare token adds to the cosine, and what all common tokens do.
+    This suits a low threshold, which leaves too many pairs to fetch two vectors for each. ``rare_only`` marks the
+    pairs that share no common token, all of which are here.
+
+    A pair meets at each rare token that it shares, and at the common ones only where it has the reach. Records carry
+    the units of their common tokens through the join, so all that is shuffled for a meeting is two numbers: what its
+    rare token adds to the cosine, and what all common tokens do.
     """
+    least = threshold - SLACK
 
     def postings(vectors: DataFrame, side: str) -> DataFrame:
         headed = vectors.selectExpr("*", f"filter(terms, term -> {is_among('term.token', common)}) AS head")
@@ -98,7 +95,8 @@ def _by_products(shop: DataFrame, feed: DataFrame, least: float, carry: Sequence
         *pair, F.expr("IF(shop_rare, shop_unit * feed_unit, 0) AS rare"), by_common.otherwise(0.0).alias("common")
     )
     # A pair's meetings lie in different tasks, so adding them up before the shuffle would only spill them.
-    return parts.repartition(*PAIR).groupBy(*pair).agg(F.expr("sum(rare) + max(common) AS similarity"))
+    meetings = parts.repartition(*PAIR).groupBy(*pair)
+    return meetings.agg(F.expr("sum(rare) + max(common) AS similarity"), F.expr("max(common) = 0 AS rare_only"))
 
 
 @dataclass(frozen=True)

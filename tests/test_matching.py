@@ -140,3 +140,13 @@ def test_the_histogram_shuffles_no_vector_with_its_pairs(spark, gold):
     with session_settings(spark, many_tasks), recorded_work(spark) as work:
         pairs = sum(row.candidates for row in linkage.score_histogram(corpus, gold).collect())
     assert pairs > 100_000 and work.shuffled_bytes < 120 * pairs
+
+
+def test_the_histogram_counts_and_scores_its_pairs_in_one_join(spark, gold):
+    text = "concat('a', id % 7, ' b', id % 11) AS record_text"
+    records = spark.range(90).selectExpr("IF(id % 2 = 0, 'shop', 'feed') catalog_name", "string(id) record_id", text)
+    corpus = Corpus.of(records)
+    with recorded_work(spark) as work:
+        pairs = sum(row.candidates for row in linkage.score_histogram(corpus, gold).collect())
+    assert pairs == sum(s % 7 == f % 7 or s % 11 == f % 11 for s in range(0, 90, 2) for f in range(1, 90, 2))
+    assert sum("SortMergeJoin" in plan for plan in work.plans) == 1
