@@ -35,7 +35,8 @@ class Corpus:
     def of(cls, records: DataFrame, stop_words: DataFrame | None = None) -> "Corpus":
         tokenized = materialize(tfidf.with_tokens(records, stop_words))
         frequencies = materialize(tfidf.document_frequencies(tokenized))
-        return cls(tokenized, frequencies, materialize(tfidf.unit_vectors(tokenized, frequencies)))
+        vectors = materialize(tfidf.unit_vectors(tokenized, frequencies, own_frequencies=True))
+        return cls(tokenized, frequencies, vectors)
 
     @cached_property
     def copies(self) -> Copies:

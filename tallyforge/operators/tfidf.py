@@ -90,9 +90,9 @@ def idf_histogram(frequencies: DataFrame, bins: int = 50) -> DataFrame:
     return counts.agg((low + F.col("bin") * (high - low) / bins).alias("bin_start"), F.sum("count").alias("tokens"))
 
 
-def _weighted(tokenized: DataFrame, frequencies: DataFrame) -> DataFrame:
+def _weighted(tokenized: DataFrame, frequencies: DataFrame, uses: str | None = None) -> DataFrame:
     terms = term_frequencies(across_cores(tokenized, RECORD))
-    return lookup(terms, frequencies, ["token"]).selectExpr("*", "tf * idf AS weight")
+    return lookup(terms, frequencies, ["token"], uses=uses).selectExpr("*", "tf * idf AS weight")
 
 
 def weights(tokenized: DataFrame, frequencies: DataFrame) -> DataFrame:
@@ -106,15 +106,17 @@ def norms(tokenized: DataFrame, frequencies: DataFrame) -> DataFrame:
     return _weighted(tokenized, frequencies).groupBy(*RECORD).agg(F.expr("sqrt(sum(weight * weight)) AS record_norm"))
 
 
-def unit_vectors(tokenized: DataFrame, frequencies: DataFrame) -> DataFrame:
+def unit_vectors(tokenized: DataFrame, frequencies: DataFrame, own_frequencies: bool = False) -> DataFrame:
     """Each record's ``terms``, commonest first, as ``array<struct<token, unit, reach>>``.
 
     ``unit`` is the token's weight over the record's norm, so a cosine is a plain dot product. ``reach`` is the length
     of the vector up to and including the token. Tokens that are not ``shared`` count towards the norm but are then
     left out, since they match nothing; a record without any other has no row.
+
+    ``own_frequencies`` says that they were counted over these very records, which spares counting their tokens again.
     """
     in_order = f"PARTITION BY {', '.join(RECORD)} ORDER BY df DESC, token ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    running = _weighted(tokenized, frequencies).selectExpr(
+    running = _weighted(tokenized, frequencies, "df" if own_frequencies else None).selectExpr(
         "*",
         f"sqrt(sum(weight * weight) OVER ({in_order} UNBOUNDED FOLLOWING)) AS norm",
         f"sqrt(sum(IF(shared, weight * weight, 0)) OVER ({in_order} CURRENT ROW)) AS so_far",

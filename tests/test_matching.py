@@ -18,6 +18,7 @@ from tests.support import (
     name_of,
     recorded_work,
     session_settings,
+    tuples,
     write_folder,
     write_text,
 )
@@ -150,3 +151,13 @@ def test_the_histogram_counts_and_scores_its_pairs_in_one_join(spark, gold):
         pairs = sum(row.candidates for row in linkage.score_histogram(corpus, gold).collect())
     assert pairs == sum(s % 7 == f % 7 or s % 11 == f % 11 for s in range(0, 90, 2) for f in range(1, 90, 2))
     assert sum("SortMergeJoin" in plan for plan in work.plans) == 1
+
+
+def test_a_vocabulary_too_large_to_broadcast_is_not_counted_twice(spark):
+    text = "concat('hot hot m', id DIV 2) AS record_text"
+    records = spark.range(200).selectExpr("IF(id % 2 = 0, 'shop', 'feed') catalog_name", "string(id) record_id", text)
+    with session_settings(spark, {BROADCAST_BYTES.key: 0}), recorded_work(spark) as work:
+        vectors = Corpus.of(records).vectors
+    terms = "record_id", "inline(terms)"
+    assert_rows(vectors.selectExpr(*terms), tuples(Corpus.of(records).vectors.selectExpr(*terms)))
+    assert sum("inline(" in plan for plan in work.plans) == 1
