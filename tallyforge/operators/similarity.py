Group only the postings that can be a best match

Symptom: best_match_per_record shuffled 375 MB for about 12 MB of catalogs.
Evidence: Building the two match indexes took 131 MB: every term went through a window by record (40), was doubled and grouped to find ties (70), and was grouped again for the peaks (21), although only a fifth of the postings ever met a probe.
Fix: Prefixes are hashed within the row, except in very long vectors. The index keeps one row per term and one per token, and ties are merged after the probes' bounds have ruled out the other postings.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1162 -> 1022 s, shuffle 7.46 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 239 -> 177 MB; at 6 GB of input CPU 4908 -> 4099 s, shuffle 55.06 -> 35.22 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 537 -> 310 MB; with hot keys, at 1 GB of input CPU 1075 -> 1010 s, shuffle 7.46 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 239 -> 177 MB.

@@ -27,6 +27,8 @@ WAY = ["token", "alone"]
 DECIMALS = 9
 SLACK = 2e-9
 
+SHORT_VECTOR = 1000
+
 
 def _postings(vectors: DataFrame, side: str, *fields: str) -> DataFrame:
     terms = vectors.select("record_id", F.inline("terms"))
@@ -105,7 +107,10 @@ class MatchIndex:
 
     A pair is found at the rarest token that it shares, in one of two ways. If that token is ``alone``, the cosine is
     the product of the two units. Otherwise it is at most that of the two reaches, and both records have an earlier
-    token. Targets that are alike in all that matters there would tie, so only their smallest id is posted.
+    token. Targets that are alike in all that matters there would tie, so only their smallest id meets the probes.
+
+    ``postings`` has a row per target and token. They are grouped only once the probes have ruled most of them out.
+    ``peaks`` has the highest strength of each token, for either way.
     """
 
     targets: DataFrame
@@ -114,21 +119,18 @@ class MatchIndex:
 
     @classmethod
     def of(cls, targets: DataFrame) -> "MatchIndex":
-        so_far = "bit_xor(xxhash64(token, unit)) OVER (PARTITION BY record_id ORDER BY place) AS so_far"
-        ways = _both_ways(_placed_terms(targets).selectExpr("*", so_far))
-        alike = ways.groupBy(*WAY, "strength", F.expr("IF(alone, 0, so_far)"))
-        postings = materialize(alike.agg(F.min("record_id").alias("target_id")).select(*WAY, "strength", "target_id"))
-        return cls(targets, postings, materialize(postings.groupBy(*WAY).agg(F.max("strength").alias("peak"))))
+        postings = materialize(_hashed_terms(targets))
+        peaks = F.expr("max(unit) AS peak_unit"), F.expr("max(IF(place > 0, reach, NULL)) AS peak_reach")
+        return cls(targets, postings, materialize(postings.groupBy("token").agg(*peaks)))
 
     def contenders(self, probes: DataFrame) -> DataFrame:
         """The pairs that may be a best match, which scores at least what the probe's best single token can."""
-        asked = lookup(_both_ways(_placed_terms(probes)), self.peaks, WAY)
+        ways = _both_ways(lookup(_placed_terms(probes), self.peaks, ["token"]))
+        asked = ways.selectExpr("*", "IF(alone, peak_unit, peak_reach) AS peak")
         need = f"(max(IF(alone, strength * peak, 0)) OVER (PARTITION BY record_id) - {SLACK}) / strength AS need"
         needs = materialize(asked.selectExpr(*WAY, "record_id AS probe_id", "peak", need).where("need <= peak"))
 
-        lowest = materialize(needs.groupBy(*WAY).agg(F.min("need").alias("lowest")))
-        reaching = lookup(self.postings, lowest, WAY).where("strength >= lowest").drop("lowest")
-        met = tiled_join(needs.drop("peak"), reaching, WAY).where("strength >= need")
+        met = tiled_join(needs.drop("peak"), self._reaching(needs), WAY).where("strength >= need")
         return _distinct(met, ["probe_id", "target_id"])
 
     def best_matches(self, probes: DataFrame) -> DataFrame:
@@ -140,9 +142,30 @@ class MatchIndex:
         scored = score_pairs(self.contenders(probes), probes, self.targets, ("probe", "target"))
         return scored.groupBy("probe_id").agg(best).select("probe_id", "best.target_id", "best.similarity")
 
+    def _reaching(self, needs: DataFrame) -> DataFrame:
+        """The postings that have the ``strength`` for any of the ``needs``, one of each set that would tie."""
+        lowest = needs.groupBy("token").agg(
+            F.expr("min(IF(alone, need, NULL)) AS lowest_unit"), F.expr("min(IF(alone, NULL, need)) AS lowest_reach")
+        )
+        ways = _both_ways(lookup(self.postings, materialize(lowest), ["token"]))
+        reaching = ways.where("strength >= IF(alone, lowest_unit, lowest_reach)")
+        alike = reaching.groupBy(*WAY, "strength", F.expr("IF(alone, 0, so_far)"))
+        return materialize(alike.agg(F.min("record_id").alias("target_id")).select(*WAY, "strength", "target_id"))
+
+
+def _placed_terms(vectors: DataFrame, *carry: str) -> DataFrame:
+    placed = vectors.selectExpr("record_id", *carry, "posexplode(terms) AS (place, term)")
+    return placed.select("record_id", *carry, "place", "term.*")
+
 
-def _placed_terms(vectors: DataFrame) -> DataFrame:
-    return vectors.selectExpr("record_id", "posexplode(terms) AS (place, term)").select("record_id", "place", "term.*")
+def _hashed_terms(vectors: DataFrame) -> DataFrame:
+    """The placed terms, each with a hash of its record's tokens and units ``so_far``."""
+    # Hashing every prefix within the row needs no shuffle but is quadratic, so long vectors get a running hash.
+    short = F.size("terms") <= SHORT_VECTOR
+    hashed = vectors.where(short).selectExpr("*", "transform(terms, term -> xxhash64(term.token, term.unit)) AS hashes")
+    sliced = _placed_terms(hashed, "hashes").selectExpr("*", "xxhash64(slice(hashes, 1, place + 1)) AS so_far")
+    running = "bit_xor(xxhash64(token, unit)) OVER (PARTITION BY record_id ORDER BY place) AS so_far"
+    return sliced.drop("hashes").union(_placed_terms(vectors.where(~short)).selectExpr("*", running))
 
 
 def _both_ways(terms: DataFrame) -> DataFrame:

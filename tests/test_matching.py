@@ -12,6 +12,8 @@ from tallyforge.plans import products, products_sql
 from tallyforge.runtime import table_of_rows
 from tallyforge.settings import BROADCAST_BYTES, PAIRS_PER_TILE
 from tallyforge.sources.readers import read_catalogs
+from tallyforge.streaming import results_sql
+from tallyforge.streaming.products import stream_product_matching
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -37,6 +39,15 @@ def skewed(spark) -> Corpus:
     return Corpus.of(ids.selectExpr("catalog_name", "string(k) AS record_id", text))
 
 
+@pytest.fixture(scope="module")
+def wordy(spark) -> Corpus:
+    """Record k of each catalog: the same model number, and 40 common words that are too weak to decide a match."""
+    words = "transform(sequence(1, 40), n -> concat('w', n, '_', pmod(hash(catalog_name, k, n), 10)))"
+    ids = spark.range(2000).selectExpr("id AS k", "explode(array('shop', 'feed')) AS catalog_name")
+    text = f"concat_ws(' ', concat('m', k), {words}) AS record_text"
+    return Corpus.of(ids.selectExpr("catalog_name", "string(k) AS record_id", text))
+
+
 @pytest.fixture
 def gold(spark):
     return table_of_rows(spark, [("0", "3"), ("1", "1"), ("1", "4"), ("1", "2")], "shop_id string, feed_id string")
@@ -66,6 +77,30 @@ def test_ties_form_pairs_in_proportion_to_the_records(spark, tmp_path, common):
     assert_matches_sql(products.best_match_per_record(spark, data_dir), data_dir, products_sql.BEST_MATCHES)
 
 
+def test_indexing_targets_shuffles_none_of_their_terms(spark, wordy):
+    with recorded_work(spark) as work:
+        MatchIndex.of(linkage.sides(wordy.vectors)[0])
+    assert work.shuffled_bytes < 4 * 2000 * 41
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (products.best_match_per_record, products_sql.BEST_MATCHES),
+        (stream_product_matching, results_sql.BEST_SHOP_MATCHES),
+    ],
+    ids=name_of,
+)
+def test_best_matches_among_long_empty_and_relisted_records(spark, tmp_path, query, sql):
+    # The listings are made up for the test, the null and the broken lines too.
+    long = " ".join(f"w{k}" for k in range(1200))
+    odd = [None, "", '"broken', ",no id,,,", "empty,,,,", "both,sofa,,,", "both,red lamp,,,", "both,red lamp,,,"]
+    shop = [*odd, *(f"s{k},{long} m{k},,," for k in range(3)), "short,w1 w2 red,,,"]
+    feed = [*odd, f"long,{long},,,", *(f"f{k},m{k},,," for k in range(3)), "short,w1 w3,,,", "alone,rug,,,"]
+    data_dir = write_folder(tmp_path, shop_catalog=shop, feed_catalog=feed)
+    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+
 def test_a_relisting_in_other_words_scores_low(spark, tmp_path):
     data_dir = write_folder(tmp_path, shop_catalog=["p,walnut dining table acme,,,", "p,acme,,,"])
     # Among the two texts, acme has an IDF of 1 and each of the other three words one of 2.
