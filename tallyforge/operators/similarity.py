Drop a listing's weak terms before they are shuffled

Symptom: stream_product_matching shuffled 228 MB for about 12 MB of catalogs.
Evidence: Its largest exchange sent every term of every arriving listing, twice, through a window by record (943,595 rows, 38 MB), which then discarded nearly four in five.
Fix: One lookup of a listing's rarest token gives a score that its best match is sure to reach. Terms that cannot reach it are dropped before the window. The same pairs are scored as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 848 -> 715 s, shuffle 4.13 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 237 -> 177 MB; at 6 GB of input CPU 3488 -> 2719 s, shuffle 32.79 -> 22.19 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 470 -> 285 MB; with hot keys, at 1 GB of input CPU 808 -> 708 s, shuffle 4.13 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 237 -> 177 MB.

@@ -125,8 +125,7 @@ class MatchIndex:
 
     def contenders(self, probes: DataFrame) -> DataFrame:
         """The pairs that may be a best match, which scores at least what the probe's best single token can."""
-        ways = _both_ways(lookup(_placed_terms(probes), self.peaks, ["token"]))
-        asked = ways.selectExpr("*", "IF(alone, peak_unit, peak_reach) AS peak")
+        asked = self._promising(probes)
         need = f"(max(IF(alone, strength * peak, 0)) OVER (PARTITION BY record_id) - {SLACK}) / strength AS need"
         needs = materialize(asked.selectExpr(*WAY, "record_id AS probe_id", "peak", need).where("need <= peak"))
 
@@ -142,6 +141,20 @@ class MatchIndex:
         scored = score_pairs(self.contenders(probes), probes, self.targets, ("probe", "target"))
         return scored.groupBy("probe_id").agg(best).select("probe_id", "best.target_id", "best.similarity")
 
+    def _promising(self, probes: DataFrame) -> DataFrame:
+        """The probes' terms in the ways that may beat a first score, with the ``peak`` of each.
+
+        A probe's rarest token assures it of that score. It takes one lookup per probe, and then rules out most terms
+        within the row.
+        """
+        rarest = probes.selectExpr("record_id", "terms", "inline(slice(terms, -1, 1))")
+        assured = lookup(rarest, self.peaks.drop("peak_reach"), ["token"], "left").selectExpr(
+            "record_id", "terms", f"nvl(unit * peak_unit, 0) - {SLACK} AS assured"
+        )
+        terms = materialize(_placed_terms(assured, "assured").where("reach >= assured"))
+        ways = _both_ways(lookup(terms, self.peaks, ["token"]))
+        return ways.selectExpr("*", "IF(alone, peak_unit, peak_reach) AS peak").where("strength * peak >= assured")
+
     def _reaching(self, needs: DataFrame) -> DataFrame:
         """The postings that have the ``strength`` for any of the ``needs``, one of each set that would tie."""
         lowest = needs.groupBy("token").agg(

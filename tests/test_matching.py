@@ -83,6 +83,24 @@ def test_indexing_targets_shuffles_none_of_their_terms(spark, wordy):
     assert work.shuffled_bytes < 4 * 2000 * 41
 
 
+def test_weak_terms_of_the_probes_are_dropped_before_they_are_shuffled(spark, wordy):
+    targets, probes = linkage.sides(wordy.vectors)
+    index = MatchIndex.of(targets)
+    with recorded_work(spark) as work:
+        assert_rows(index.contenders(probes), [(str(k), str(k)) for k in range(2000)])
+    assert work.shuffled_bytes < 15 * 2000 * 41
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, BROADCAST_BYTES.default])
+def test_the_best_match_need_not_hold_the_rarest_token(spark, tmp_path, broadcast_bytes):
+    shop = ["s1,rare a b c d e f,,,", "s2,red lamp,,,", "s3,red lamp shade,,,"]
+    feed = ["f1,rare red lamp,,,", "f2,rare red red red red,,,"]
+    data_dir = write_folder(tmp_path, shop_catalog=shop, feed_catalog=feed)
+    with session_settings(spark, {BROADCAST_BYTES.key: broadcast_bytes}):
+        matches = stream_product_matching(spark, data_dir)
+    assert_rows(matches.select("feed_id", "shop_id"), [("f1", "s2"), ("f2", "s2")])
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
