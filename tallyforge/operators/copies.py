@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyforge.operators.joins import lookup, tiled_join
 from tallyforge.runtime import materialize
+from tallyforge.settings import BROADCAST_BYTES
+
+BYTES_PER_SLOT = 64
 
 
 @dataclass(frozen=True)
@@ -21,10 +24,13 @@ class Copies:
 
     @classmethod
     def among(cls, vectors: DataFrame) -> "Copies":
+        """The ``vectors`` are read more than once, so they should be stored or materialized."""
         marked = vectors.selectExpr("*", "unhex(sha2(concat(catalog_name, to_json(terms)), 256)) AS fingerprint")
-        distinct = marked.groupBy("catalog_name", "fingerprint").agg(
+        unique, suspects = _split_off_unique(marked)
+        grouped = suspects.groupBy("catalog_name", "fingerprint").agg(
             F.min("record_id").alias("record_id"), F.first("terms").alias("terms"), F.count("*").alias("copies")
         )
+        distinct = grouped.union(unique.selectExpr("catalog_name", "fingerprint", "record_id", "terms", "1L AS copies"))
         numbered = distinct.withColumn("group_number", F.monotonically_increasing_id())
         return cls(materialize(numbered), marked.select("catalog_name", "record_id", "fingerprint"))
 
@@ -50,3 +56,16 @@ class Copies:
 
     def _members(self, catalog_name: str) -> DataFrame:
         return self.members.where(F.col("catalog_name") == catalog_name)
+
+
+def _split_off_unique(vectors: DataFrame) -> list[DataFrame]:
+    """The vectors that surely have no copy, and those that may. Only a hash of each is shuffled to tell them apart.
+
+    Repeated hashes are folded into as many slots as can always be broadcast. A unique vector that falls into a taken
+    slot is merely grouped in vain.
+    """
+    slots = max(BROADCAST_BYTES.of(vectors.sparkSession) // BYTES_PER_SLOT, 1)
+    hashed = F.xxhash64("catalog_name", "terms")
+    repeated = vectors.groupBy(hashed.alias("hash")).count().where("count > 1")
+    taken = F.broadcast(materialize(repeated.select(F.pmod("hash", slots).alias("slot")).distinct()))
+    return [vectors.join(taken, F.pmod(hashed, slots) == F.col("slot"), how) for how in ("left_anti", "left_semi")]

@@ -41,7 +41,7 @@ def follow_matches(
 
     stocked = tokenize(read_lines(spark, shop), SHOP)
     frequencies = materialize(tfidf.document_frequencies(stocked).withColumn("shared", F.lit(True)))
-    index = MatchIndex.of(Copies.among(tfidf.unit_vectors(stocked, frequencies)).distinct)
+    index = MatchIndex.of(Copies.among(materialize(tfidf.unit_vectors(stocked, frequencies))).distinct)
     table = matches_table(spark, output)
 
     def update(batch: DataFrame, batch_id: int) -> None:

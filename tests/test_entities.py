@@ -3,11 +3,13 @@
 import pytest
 
 from tallyforge.operators.components import connected_components
+from tallyforge.operators.copies import Copies
 from tallyforge.operators.entities import resolve_entities
 from tallyforge.operators.linkage import Corpus
 from tallyforge.plans import ingest_sql, products, products_sql
 from tallyforge.runtime import table_of_rows
-from tests.support import assert_rows, recorded_work, run_sql, tuples
+from tallyforge.settings import BROADCAST_BYTES
+from tests.support import assert_rows, recorded_work, run_sql, session_settings, tuples
 
 RECORDS = "catalog_name string, record_id string, record_text string"
 
@@ -66,3 +68,28 @@ def test_long_ids_are_not_shuffled_with_tokens_or_pairs(spark):
         sizes = tuples(resolve_entities(corpus, 1).select("shop_records", "feed_records"))
     assert sizes == [(count // 2, count // 2)] * count
     assert work.shuffled_bytes < 6 * count * id_length
+
+
+def test_vectors_without_a_copy_are_not_shuffled(spark):
+    count, words = 2000, 40
+    text = f"concat_ws(' ', transform(sequence(1, {words}), n -> string(pmod(hash(id % 1990, n), 500)))) AS record_text"
+    ids = "IF(id % 2 = 0, 'shop', 'feed') AS catalog_name", "string(id) AS record_id"
+    vectors = Corpus.of(spark.range(count).selectExpr(*ids, text)).vectors
+    with recorded_work(spark) as work:
+        copies = Copies.among(vectors)
+    assert_rows(copies.distinct.groupBy("copies").count(), [(1, 1980), (2, 10)])
+    assert work.shuffled_bytes < 2 * count * words
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 200, BROADCAST_BYTES.default])
+def test_copies_among_odd_records_do_not_depend_on_the_broadcast_limit(spark, broadcast_bytes):
+    shop = [("b", "red lamp"), ("a", "lamp red"), (None, "red lamp"), ("c", "lamp"), ("d", None), ("e", "")]
+    feed = [("a", "red lamp"), ("b", "lamp"), ("c", "lamp"), (None, "red"), ("twice", "red"), ("twice", "red")]
+    records = [("shop", *row) for row in shop] + [("feed", *row) for row in feed]
+    vectors = Corpus.of(table_of_rows(spark, records, RECORDS)).vectors
+    with session_settings(spark, {BROADCAST_BYTES.key: broadcast_bytes}):
+        distinct = Copies.among(vectors).distinct
+    groups = {"shop": [("a", 3), ("c", 1)], "feed": [("a", 1), ("b", 2), (None, 1), ("twice", 1)]}
+    expected = [(side, *group) for side in groups for group in groups[side]]
+    assert_rows(distinct.select("catalog_name", "record_id", "copies"), expected)
+    assert distinct.select("group_number").distinct().count() == len(expected)
