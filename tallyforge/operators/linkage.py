@@ -96,8 +96,8 @@ def score_histogram(corpus: Corpus, gold: DataFrame) -> DataFrame:
     spark, (shop, feed), common = gold.sparkSession, sides(corpus.copies.by_number()), common_tokens(corpus.frequencies)
 
     def scored_bins() -> list:
-        pairs = similarity.summed_cosines(shop, feed, 0.01, common, carry=["copies"])
-        return pairs.groupBy(percent_bin(), "rare_only").agg(F.expr("sum(shop_copies * feed_copies) AS n")).collect()
+        pairs = similarity.summed_cosines(shop, feed, 0.01, common, weight="copies")
+        return pairs.groupBy(percent_bin(), "rare_only").agg(F.expr("sum(weight) AS n")).collect()
 
     def gold_bins() -> list:
         scored = similarity.score_pairs(gold, *sides(corpus.vectors))

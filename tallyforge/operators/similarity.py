@@ -7,6 +7,7 @@ Anastasiu and Karypis, 2014). Common tokens come first and weigh little, so they
 Inputs are ``(record_id, terms)`` rows from :func:`tallyforge.operators.tfidf.unit_vectors`, stored or materialized.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ from tallyforge.functions.arrays import computed_once, sparse_dot
 from tallyforge.functions.text import is_among
 from tallyforge.operators.joins import lookup, tiled_join
 from tallyforge.runtime import across_cores, materialize
+from tallyforge.settings import PAIRS_PER_TILE
 from tallyforge.sources.readers import FEED, SHOP
 
 PAIR = ["shop_id", "feed_id"]
@@ -70,35 +72,44 @@ def similar_pairs(shop: DataFrame, feed: DataFrame, threshold: float, carry: Seq
 
 
 def summed_cosines(
-    shop: DataFrame, feed: DataFrame, threshold: float, common: set[str], carry: Sequence[str] = ()
+    shop: DataFrame, feed: DataFrame, threshold: float, common: set[str], weight: str = "1"
 ) -> DataFrame:
     """The ``similarity`` of every pair that shares a token outside ``common`` or that may reach ``threshold``.
 
     This suits a low threshold, which leaves too many pairs to fetch two vectors for each. ``rare_only`` marks the
-    pairs that share no common token, all of which are here.
+    pairs that share no common token, all of which are here. A pair's ``weight`` is the product of its records'.
 
     A pair meets at each rare token that it shares, and at the common ones only where it has the reach. Records carry
     the units of their common tokens through the join, so all that is shuffled for a meeting is two numbers: what its
     rare token adds to the cosine, and what all common tokens do.
     """
-    least = threshold - SLACK
+    least, edge = threshold - SLACK, math.isqrt(PAIRS_PER_TILE.of(shop.sparkSession))
 
     def postings(vectors: DataFrame, side: str) -> DataFrame:
         headed = vectors.selectExpr("*", f"filter(terms, term -> {is_among('term.token', common)}) AS head")
-        mapped = headed.withColumn("head", computed_once(F.map_from_arrays("head.token", "head.unit")))
-        terms = mapped.selectExpr("record_id AS id", *carry, "head", "inline(terms)")
+        marked = headed.selectExpr("*", f"size(terms) > {edge} OR exists(head, term -> term.reach >= {least}D) AS busy")
+        mapped = marked.withColumn("head", computed_once(F.map_from_arrays("head.token", "head.unit")))
+        terms = mapped.selectExpr("record_id AS id", f"{weight} AS weight", "busy", "head", "inline(terms)")
         posted = terms.withColumn("rare", ~F.expr(is_among("token", common))).where(f"rare OR reach >= {least}D")
-        return posted.selectExpr("token", *(f"{name} AS {side}_{name}" for name in posted.drop("token").columns))
+        lean = posted.withColumn("reach", F.expr("IF(rare, NULL, reach)"))
+        return lean.selectExpr("token", *(f"{name} AS {side}_{name}" for name in lean.drop("token").columns))
 
     met = tiled_join(*map(postings, (shop, feed), SIDES), ["token"])
-    pair = [*PAIR, *(f"{side}_{column}" for side in SIDES for column in carry)]
     by_common = F.when(F.expr("least(size(shop_head), size(feed_head)) > 0"), sparse_dot("shop_head", "feed_head"))
     parts = met.where(f"shop_rare OR shop_reach * feed_reach >= {least}D").select(
-        *pair, F.expr("IF(shop_rare, shop_unit * feed_unit, 0) AS rare"), by_common.otherwise(0.0).alias("common")
+        "shop_id",
+        F.expr("IF(shop_busy, hash(feed_id), 0) AS spread_by"),
+        F.expr("shop_weight * feed_weight AS weight"),
+        by_common.otherwise(0.0).alias("common"),
+        F.expr("IF(shop_rare, shop_unit * feed_unit, 0) AS rare"),
+        "feed_id",
     )
     # A pair's meetings lie in different tasks, so adding them up before the shuffle would only spill them.
-    meetings = parts.repartition(*PAIR).groupBy(*pair)
-    return meetings.agg(F.expr("sum(rare) + max(common) AS similarity"), F.expr("max(common) = 0 AS rare_only"))
+    # Those of a shop record leave the join in runs, which compress better if they stay together. Only a busy
+    # record, one that is long or meets at a common token, may have too many for one task and is dealt by pair.
+    meetings = parts.repartition("shop_id", "spread_by").groupBy(*PAIR, "spread_by", "weight")
+    summed = meetings.agg(F.expr("sum(rare) + max(common) AS similarity"), F.expr("max(common) = 0 AS rare_only"))
+    return summed.drop("spread_by")
 
 
 @dataclass(frozen=True)

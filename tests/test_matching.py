@@ -2,12 +2,13 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 
 from tallyforge.operators import linkage
 from tallyforge.operators.linkage import Corpus
-from tallyforge.operators.similarity import MatchIndex
+from tallyforge.operators.similarity import MatchIndex, summed_cosines
 from tallyforge.plans import products, products_sql
 from tallyforge.runtime import table_of_rows
 from tallyforge.settings import BROADCAST_BYTES, PAIRS_PER_TILE
@@ -196,6 +197,18 @@ def test_the_histogram_shuffles_no_vector_with_its_pairs(spark, gold):
     assert pairs > 100_000 and work.shuffled_bytes < 120 * pairs
 
 
+def test_the_pairs_of_a_shop_record_stay_together_unless_it_is_busy(spark):
+    shop = [("plain", "lamp"), ("popular", "hot"), ("long", " ".join(f"m{k}" for k in range(600))), (None, "rug")]
+    feed = [(str(k), f"hot hot hot hot m{k} {('lamp', 'rug')[k % 2]}") for k in range(600)]
+    records = [("shop", *row) for row in shop] + [("feed", *row) for row in [*feed, ("blank", None)]]
+    corpus = Corpus.of(table_of_rows(spark, records, "catalog_name string, record_id string, record_text string"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pairs = summed_cosines(*linkage.sides(corpus.vectors), 0.01, {"hot"})
+        placed = tuples(pairs.selectExpr("shop_id", "spark_partition_id()"))
+    assert Counter(shop_id for shop_id, _ in placed) == {"plain": 300, None: 300, "popular": 600, "long": 600}
+    assert Counter(shop_id for shop_id, _ in set(placed)) == {"plain": 1, None: 1, "popular": 8, "long": 8}
+
+
 def test_the_histogram_counts_and_scores_its_pairs_in_one_join(spark, gold):
     text = "concat('a', id % 7, ' b', id % 11) AS record_text"
     records = spark.range(90).selectExpr("IF(id % 2 = 0, 'shop', 'feed') catalog_name", "string(id) record_id", text)
